@@ -1,0 +1,18 @@
+"""Turning names and small collections into column expressions."""
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column, Row
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+
+def as_column(column: Column | str) -> Column:
+    """The column itself, or the column of that name."""
+    return F.col(column) if isinstance(column, str) else column
+
+
+def rows_literal(rows: Iterable[Row], schema: StructType) -> Column:
+    """A constant array of structs. It reaches the JVM as one string, however many rows it has."""
+    return F.from_json(F.lit(json.dumps([row.asDict() for row in rows], default=str)), ArrayType(schema))

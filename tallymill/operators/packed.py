@@ -1,0 +1,252 @@
+"""Exact and estimated statistics of packed integers.
+
+The functions take the chunks of ``tallymill.sources.packed``. Wherever the result allows it, a task boils its
+chunks down with NumPy and Spark combines those summaries, so that single values never become rows. A file is
+damaged if one of its chunks does not consist of whole records.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallymill.operators.ordering import BLOCK, running_sums, with_blocks
+from tallymill.sources.packed import MAX_VALUE, RECORD_BYTES, DecodedChunks, map_values
+
+VALUES_PER_TASK = 64 << 20
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+
+# 2 ** 14 registers give a standard error of 0.8 percent.
+_SKETCH_BITS = 14
+_HALF_BITS = 16
+_TOP_BYTE_SHIFT = 24
+_NUM_BYTE_VALUES = 256
+
+
+def _is_cut() -> Column:
+    return F.col("size_bytes") % RECORD_BYTES != 0
+
+
+def random_values(spark: SparkSession, count: int, seed: int = 0, num_tasks: int | None = None) -> DataFrame:
+    """``count`` uniform unsigned 32-bit values. Each hashes the seed and its position, so any division of work agrees."""
+    num_tasks = num_tasks or max(-(-count // VALUES_PER_TASK), spark.sparkContext.defaultParallelism)
+    value = F.xxhash64(F.lit(seed).cast("bigint"), "id").bitwiseAND(MAX_VALUE)
+    return spark.range(0, count, 1, num_tasks).select(F.col("id").alias("position"), value.alias("value"))
+
+
+def total_bytes(chunks: DataFrame) -> int:
+    """The summed size of all chunks."""
+    return chunks.agg(F.zeroifnull(F.sum("size_bytes"))).first()[0]
+
+
+def damaged_files(chunks: DataFrame) -> DataFrame:
+    """The ``file_name`` of every damaged file."""
+    return chunks.where(_is_cut()).select("file_name").distinct()
+
+
+def values(chunks: DataFrame, *carried: str) -> DataFrame:
+    """One row per record: the ``carried`` columns of its chunk and ``value``."""
+
+    def unpack(task: Iterator[DecodedChunks]) -> Iterator[pa.RecordBatch]:
+        for decoded in task:
+            owners = np.repeat(np.arange(len(decoded.starts)), decoded.counts) if carried else None
+            yield decoded.result(owners, value=decoded.values)
+
+    return map_values(chunks, carried, unpack, "value")
+
+
+def positioned_values(chunks: DataFrame, per_file: bool = True) -> DataFrame:
+    """``value`` and its ``position`` from 0, within its ``file_name`` or else in the files joined in name order."""
+    keys = ["file_name"] if per_file else []
+    if per_file and "offset" in chunks.columns:
+        placed = chunks.withColumn("bytes_before", F.col("offset"))
+    else:
+        order = ["file_name", "chunk_no"]
+        placed = running_sums(with_blocks(chunks, order), keys, order, bytes_so_far=F.col("size_bytes"))
+        placed = placed.withColumn("bytes_before", F.expr("bytes_so_far - size_bytes"))
+
+    def unpack(task: Iterator[DecodedChunks]) -> Iterator[pa.RecordBatch]:
+        for decoded in task:
+            owners = np.repeat(np.arange(len(decoded.starts)), decoded.counts)
+            shifts = decoded.rows["bytes_before"].to_numpy() // RECORD_BYTES - decoded.starts
+            yield decoded.result(owners, position=np.arange(len(owners)) + shifts[owners], value=decoded.values)
+
+    return map_values(placed, [*keys, "bytes_before"], unpack, "position", "value").drop("bytes_before")
+
+
+def _chunk_totals(task: Iterator[DecodedChunks]) -> Iterator[pa.RecordBatch]:
+    # A chunk is smaller than 8 GiB, so its sum fits 63 bits.
+    for decoded in task:
+        yield decoded.result(
+            total=np.add.reduceat(decoded.values, decoded.starts, dtype=np.uint64),
+            min_value=np.minimum.reduceat(decoded.values, decoded.starts),
+            max_value=np.maximum.reduceat(decoded.values, decoded.starts),
+        )
+
+
+def summarize(chunks: DataFrame, keys: Sequence[str] = ("file_name",)) -> DataFrame:
+    """Per ``keys``: ``num_chunks``, ``size_bytes``, ``damaged``, and the count, exact sum and extremes of the values.
+
+    The last four are null where anything is damaged. This is a single aggregate, so it also runs on a stream.
+    """
+    sizes = chunks.select(*keys, "size_bytes")
+    totals = map_values(chunks, keys, _chunk_totals, "total", "min_value", "max_value")
+    size_bytes, sound = F.zeroifnull(F.sum("size_bytes")), F.count_if(_is_cut()) == 0
+    figures = {
+        "num_values": F.call_function("div", size_bytes, F.lit(RECORD_BYTES)),
+        "total": F.zeroifnull(F.sum(F.col("total").cast("decimal(38,0)"))),
+        "min_value": F.min("min_value"),
+        "max_value": F.max("max_value"),
+    }
+    return (
+        sizes.unionByName(totals, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            F.count("size_bytes").alias("num_chunks"),
+            size_bytes.alias("size_bytes"),
+            (~sound).alias("damaged"),
+            *(F.when(sound, figure).alias(name) for name, figure in figures.items()),
+        )
+    )
+
+
+def histogram(chunks: DataFrame, bits: int) -> DataFrame:
+    """``num_values`` per ``bucket``, which is a value's top ``bits`` bits. Empty buckets have no row."""
+
+    def count(task: Iterator[DecodedChunks]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << bits, np.int64)
+        for decoded in task:
+            counts += np.bincount(decoded.values >> (8 * RECORD_BYTES - bits), minlength=len(counts))
+        buckets = np.flatnonzero(counts)
+        yield pa.record_batch({"bucket": buckets, "num_values": counts[buckets]})
+
+    per_task = map_values(chunks, [], count, "bucket", "num_values")
+    return per_task.groupBy("bucket").agg(F.sum("num_values").alias("num_values"))
+
+
+def percentiles(chunks: DataFrame) -> DataFrame:
+    """For each whole ``percent``, the exact ``value`` at that rank among all values and ``num_at_or_below`` it.
+
+    Two counting passes take the place of a sort. The first counts by the upper 16 bits, at most 65,536 numbers,
+    and shows which buckets hold the 101 ranks. The second counts the distinct values of only those buckets.
+    """
+    spark = chunks.sparkSession
+    counted = histogram(chunks, _HALF_BITS).toArrow().sort_by("bucket")
+    buckets, sizes = counted["bucket"].to_numpy(), counted["num_values"].to_numpy()
+    through = np.cumsum(sizes)
+    percents = np.arange(101 if len(buckets) else 0, dtype=np.int32)
+    ranks = np.maximum(-(-percents.astype(np.int64) * sizes.sum() // 100), 1)
+    places = np.searchsorted(through, ranks)
+    targets = spark.createDataFrame(
+        pa.table({"percent": percents, "rank": ranks, "bucket": buckets[places], "before": (through - sizes)[places]})
+    )
+    is_wanted = np.zeros(1 << _HALF_BITS, bool)
+    is_wanted[buckets[places]] = True
+
+    def count_wanted(task: Iterator[DecodedChunks]) -> Iterator[pa.RecordBatch]:
+        for decoded in task:
+            distinct, counts = np.unique(decoded.values[is_wanted[decoded.values >> _HALF_BITS]], return_counts=True)
+            yield decoded.result(value=distinct, count=counts)
+
+    so_far = Window.partitionBy("bucket").orderBy("value")
+    return (
+        map_values(chunks, [], count_wanted, "value", "count")
+        .groupBy(F.shiftright("value", _HALF_BITS).alias("bucket"), "value")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("so_far", F.sum("count").over(so_far))
+        .join(targets, "bucket")
+        .where("before + so_far - count < rank AND rank <= before + so_far")
+        .selectExpr("percent", "value", "before + so_far AS num_at_or_below")
+    )
+
+
+def sorted_values(chunks: DataFrame) -> DataFrame:
+    """All values in rising order. Equal values are told apart by their chunk, so that many tasks share a common one."""
+    tagged = chunks.withColumn("origin", F.hash("file_name", "chunk_no"))
+    return values(tagged, "origin").orderBy("value", "origin").select("value")
+
+
+def estimated_profile(chunks: DataFrame, rank_error: float = 0.002) -> DataFrame:
+    """Per file with values: their exact count, an estimate of how many differ, and estimated quartiles."""
+    quartiles = F.percentile_approx("value", list(QUARTILES.values()), int(1 / rank_error))
+    return (
+        values(chunks, "file_name")
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("num_values"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("value", _SKETCH_BITS)).alias("distinct_estimate"),
+            *(quartiles[at].alias(name) for at, name in enumerate(QUARTILES)),
+        )
+    )
+
+
+# What a stretch of values must tell so that runs can be followed across its ends.
+_STRETCH_FIELDS = ("length", "first_value", "first_run", "last_value", "last_run", "longest_run")
+
+
+def _chunk_stretches(task: Iterator[DecodedChunks]) -> Iterator[pa.RecordBatch]:
+    for decoded in task:
+        starts_run = np.r_[True, decoded.values[1:] != decoded.values[:-1]]
+        starts_run[decoded.starts] = True
+        run_starts = np.flatnonzero(starts_run)
+        run_lengths = np.diff(run_starts, append=len(decoded.values))
+        first_runs = np.searchsorted(run_starts, decoded.starts)
+        last_runs = np.r_[first_runs[1:], len(run_starts)] - 1
+        yield decoded.result(
+            length=decoded.counts,
+            first_value=decoded.values[decoded.starts],
+            first_run=run_lengths[first_runs],
+            last_value=decoded.values[run_starts[last_runs]],
+            last_run=run_lengths[last_runs],
+            longest_run=np.maximum.reduceat(run_lengths, first_runs),
+        )
+
+
+def _joined_stretch(left: Column, right: Column) -> Column:
+    meet = left["last_value"] == right["first_value"]
+    bridge = left["last_run"] + right["first_run"]
+    fields = (
+        left["length"] + right["length"],
+        left["first_value"],
+        F.when(meet & (left["first_run"] == left["length"]), bridge).otherwise(left["first_run"]),
+        right["last_value"],
+        F.when(meet & (right["last_run"] == right["length"]), bridge).otherwise(right["last_run"]),
+        F.greatest(left["longest_run"], right["longest_run"], F.when(meet, bridge)),
+    )
+    return F.struct(*(field.alias(name) for field, name in zip(fields, _STRETCH_FIELDS)))
+
+
+def _join_stretches(stretches: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    in_order = stretches.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(order, "stretch")))["stretch"].alias("all"))
+    return in_order.select(*keys, F.aggregate(F.expr("slice(all, 2, size(all))"), F.expr("all[0]"), _joined_stretch).alias("stretch"))
+
+
+def longest_runs(chunks: DataFrame) -> DataFrame:
+    """Per file with values, its ``longest_run`` of equal consecutive ones. Chunks join into blocks, blocks into files."""
+    blocked = with_blocks(chunks, ["file_name", "chunk_no"])
+    per_chunk = map_values(blocked, ["file_name", BLOCK, "chunk_no"], _chunk_stretches, *_STRETCH_FIELDS)
+    per_block = _join_stretches(per_chunk.withColumn("stretch", F.struct(*_STRETCH_FIELDS)), ["file_name", BLOCK], "chunk_no")
+    return _join_stretches(per_block, ["file_name"], BLOCK).select("file_name", "stretch.longest_run")
+
+
+def randomness_audit(chunks: DataFrame) -> DataFrame:
+    """Per file with values: their count, how many differ, the chi-square of their top bytes and the longest run."""
+    top_byte = F.shiftright("value", _TOP_BYTE_SHIFT)
+    expected = F.sum("count") / _NUM_BYTE_VALUES
+    deviations = F.aggregate(F.collect_list("count"), F.lit(0.0), lambda total, count: total + F.pow(count - expected, 2))
+    spread = (
+        values(chunks, "file_name")
+        .groupBy("file_name", "value")
+        .count()
+        .groupBy("file_name", top_byte)
+        .agg(F.sum("count").alias("count"), F.count("*").alias("num_distinct"))
+        .groupBy("file_name")
+        .agg(
+            F.sum("count").alias("num_values"),
+            F.sum("num_distinct").alias("num_distinct"),
+            (deviations / expected + (_NUM_BYTE_VALUES - F.count("*")) * expected).alias("chi_square"),
+        )
+    )
+    return spread.join(longest_runs(chunks), "file_name")
