@@ -26,10 +26,12 @@ def _widths(intervals: str | Sequence[str], allowed: Sequence[str], time_unit: s
     return [interval_ms(name, allowed) * TIME_UNITS[time_unit] for name in names]
 
 
-def _write_bars(rows: DataFrame, output: str, order_by: Sequence[str], time_unit: str) -> DataFrame:
-    """Save bars in a subfolder per interval."""
+def _write_bars(rows: DataFrame, output: str, widths: Sequence[int], time_unit: str) -> DataFrame:
+    """Save bars in time order per symbol; several intervals each get a subfolder."""
     interval = (F.col("width") / TIME_UNITS[time_unit]).cast("bigint").alias("interval_ms")
-    return write_table(rows.select(interval, "*").drop("width"), output, order_by, folder_per=["interval_ms"])
+    order_by = [name for name in ("symbol", "open_time", "side") if name in rows.columns]
+    folder_per = ["interval_ms"] if len(widths) > 1 else []
+    return write_table(rows.select(interval, "*").drop("width"), output, order_by, folder_per)
 
 
 def build_candles(
@@ -55,7 +57,7 @@ def build_candles(
     if skip_incomplete:
         trades = trades.dropna(subset=["trade_id", "price", "quantity", "timestamp"])
     candles = bars.candles_with_random_price(trades, widths, keys, seed)
-    return _write_bars(candles, output, [*keys, "open_time"], time_unit)
+    return _write_bars(candles, output, widths, time_unit)
 
 
 def build_discrete_trades(
@@ -71,7 +73,7 @@ def build_discrete_trades(
     widths = _widths(intervals, DISCRETE_INTERVALS, time_unit)
     keys = bars.BY_SYMBOL if per_symbol else ()
     discrete = bars.discrete_trades(read_trades(spark, source), widths, keys)
-    return _write_bars(discrete, output, [*keys, "open_time", "side"], time_unit)
+    return _write_bars(discrete, output, widths, time_unit)
 
 
 def roll_up_candles(
@@ -89,4 +91,4 @@ def roll_up_candles(
         seconds = seconds.where(F.col("interval_ms") == SECOND_MS)
     keys = [name for name in bars.BY_SYMBOL if name in seconds.columns]
     longer = bars.roll_up(seconds, widths, keys).withColumnRenamed("num_parts", "active_seconds")
-    return _write_bars(longer, output, [*keys, "open_time"], time_unit)
+    return _write_bars(longer, output, widths, time_unit)

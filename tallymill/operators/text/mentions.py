@@ -17,6 +17,8 @@ from tallymill.scratch import materialize
 
 # Russian case endings: those of adjective-like surnames, the instrumental and prepositional ones, and final vowels.
 _ENDINGS = "[ое]го|[оеыи]м|[аеиоуыэюяйь]"
+# The vowel that drops out when a name like Павел or Кравец is inflected.
+_FLEETING_VOWEL = "(?<=...)е(?=[лц]$)"
 
 _WORD = f"[{text.RUSSIAN_UPPER}][{text.RUSSIAN_LOWER}]++(?!\\p{{L}})"
 _RUN_PATTERN = rf"(?<!\p{{L}})(?:[{text.RUSSIAN_UPPER}]\.\h*+)?{_WORD}(?:\h++{_WORD})*+"
@@ -29,7 +31,8 @@ FORMS = ("full", "inflected", "initial", "surname", "given")
 
 
 def _stem(word: Column | str) -> Column:
-    return F.regexp_replace(text.normalized(word), f"(?<=..)(?:{_ENDINGS}){{1,4}}$", "")
+    without_ending = F.regexp_replace(text.normalized(word), f"(?<=..)(?:{_ENDINGS}){{1,4}}$", "")
+    return F.regexp_replace(without_ending, _FLEETING_VOWEL, "")
 
 
 def _capitalized_words(articles: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from tallymill.sources.files import open_input
 
 BLOCK_BYTES = 1 << 20
 BATCH_CHARACTERS = 8 << 20
+_SMALLEST_ARCHIVE_BYTES = 22
 
 # What damaged content makes the ZIP reader and its decompressors raise.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, ValueError, RuntimeError, OSError)
@@ -52,6 +53,8 @@ def _member_blocks(source: bytes | str | None, verify_first: bool) -> Iterator[_
         return
     with io.BytesIO(source) if isinstance(source, bytes) else open_input(source) as file:
         try:
+            if file.seek(0, io.SEEK_END) < _SMALLEST_ARCHIVE_BYTES:
+                raise zipfile.BadZipFile("File is not a zip file: it is too short")
             with zipfile.ZipFile(file) as archive:
                 if not archive.infolist():
                     raise zipfile.BadZipFile("the archive has no members")
