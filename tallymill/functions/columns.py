@@ -1,4 +1,4 @@
-"""Turning names and small collections into column expressions."""
+"""General helpers for building column expressions."""
 
 import json
 from collections.abc import Iterable
@@ -13,6 +13,14 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def computed_once(costly: Column) -> Column:
+    """The value of ``costly``, for a column of its own that later filters are not pushed through.
+
+    The optimizer would copy the expression into every such filter; it stops at the explosion of a one-element array.
+    """
+    return F.explode(F.array(costly))
+
+
 def rows_literal(rows: Iterable[Row], schema: StructType) -> Column:
     """A constant array of structs. It reaches the JVM as one string, however many rows it has."""
     return F.from_json(F.lit(json.dumps([row.asDict() for row in rows], default=str)), ArrayType(schema))

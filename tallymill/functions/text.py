@@ -8,7 +8,7 @@ differs between Java versions.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.literals import as_column
+from tallymill.functions.columns import as_column
 
 # The alphabets, as the insides of regular-expression classes.
 RUSSIAN_LOWER = "а-яё"

@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.literals import as_column
+from tallymill.functions.columns import as_column
 
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS

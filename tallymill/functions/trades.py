@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.literals import as_column
+from tallymill.functions.columns import as_column
 
 # The fields of a trade with their types, in the order of the daily CSV files.
 TRADE_FIELDS = {
@@ -54,9 +54,3 @@ def symbol_of_file(file_name: Column | str) -> Column:
 def sum_or_zero(number: Column | str) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there are none."""
     return F.zeroifnull(F.sum(number))
-
-
-def vwap() -> Column:
-    """Aggregate: the volume-weighted price of the trades with both price and quantity; null without volume."""
-    price, quantity = F.col("price"), F.col("quantity")
-    return F.try_divide(F.sum(price * quantity), F.sum(F.when(price.isNotNull(), quantity)))

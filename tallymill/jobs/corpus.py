@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import text
 from tallymill.operators.text import names, words
-from tallymill.operators.text.dumps import assemble_articles
+from tallymill.operators.text.dumps import assemble_articles, headers
 from tallymill.operators.text.report import corpus_report
 from tallymill.operators.text.tokens import raw_token_counts, word_occurrences
 from tallymill.operators.versions import highest_version
-from tallymill.scratch import materialize, temporary_folder
+from tallymill.scratch import materialize
 from tallymill.sources.lines import read_lines
 from tallymill.sources.parquet import write_table
 from tallymill.sources.tables import Journal, Rewrite, StoredTable
@@ -38,10 +38,8 @@ def analyze_dump(spark: SparkSession, source: str, lexicon: DataFrame) -> DataFr
 
     The text is tokenized once, and all six findings are drawn from the token counts.
     """
-    with temporary_folder(spark, "dump") as work:
-        articles = materialize(read_dump(spark, source).select("content"), work)
-        num_articles, raw_counts = articles.count(), materialize(raw_token_counts(articles))
-    return corpus_report(num_articles, raw_counts, lexicon)
+    lines = read_lines(spark, source)
+    return corpus_report(headers(lines), materialize(raw_token_counts(assemble_articles(lines))), lexicon)
 
 
 def write_vocabulary(articles: DataFrame, output: str) -> DataFrame:
@@ -88,13 +86,13 @@ class Corpus:
         if self._articles.exists():
             raise FileExistsError(f"{self._articles.path} already holds a corpus")
         newest = highest_version(articles, ["url"], "article_id").select("url", "title", "content")
-        self._articles.replace(self._in_buckets(newest, "url"))
+        self._articles.replace(self._in_buckets(newest, "url"), single_pass=True)
         if count_words:
             counts = words.word_counts(raw_token_counts(self.articles()))
             counts = counts.groupBy(text.normalized("raw_word").alias("word")).agg(F.sum("count").alias("count"))
             # The emptied extra bucket records that counts are kept, even while there are no words.
             marker = articles.sparkSession.range(1).select(F.lit(-1).alias("bucket"))
-            self._word_counts.replace(self._in_buckets(counts, "word"), emptied=marker)
+            self._word_counts.replace(self._in_buckets(counts, "word"), emptied=marker, single_pass=True)
 
     def merge(self, dump_articles: DataFrame) -> DataFrame:
         """Upsert each URL's last article of a dump, and correct the word counts by the articles that changed.

@@ -13,7 +13,7 @@ from tallymill.operators.market.bars import discrete_trades
 from tallymill.operators.market.csv_lines import parse_trade_lines
 from tallymill.scratch import materialize, temporary_folder
 from tallymill.sources.lines import read_lines
-from tallymill.sources.parquet import write_table
+from tallymill.sources.parquet import spread, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ class CsvBars(NamedTuple):
 
 
 def _parsed_lines(spark: SparkSession, source: str) -> DataFrame:
-    return parse_trade_lines(read_lines(spark, source)).withColumn("symbol", symbol_of_file("file_name"))
+    return parse_trade_lines(spread(read_lines(spark, source))).withColumn("symbol", symbol_of_file("file_name"))
 
 
 def load_csv(spark: SparkSession, source: str, output: str) -> CsvLoad:

@@ -11,7 +11,7 @@ from tallymill.functions.trades import TRADE_FIELDS, TRADE_KEY
 from tallymill.operators.market.bars import CANDLE_SCHEMA, candles
 from tallymill.operators.market.cleaning import distinct_trades
 from tallymill.operators.versions import highest_version
-from tallymill.scratch import materialize
+from tallymill.scratch import materialize, temporary_folder
 from tallymill.sources.tables import StoredTable
 from tallymill.sources.trade_store import BY_DAY, trade_store, write_days
 
@@ -48,10 +48,12 @@ class BarTable:
         self.table.journal().recover()
         open_time = time_bucket("timestamp", self.width)
         buckets = moments.select("symbol", open_time.alias("open_time"), utc_day("timestamp").alias("trade_date"))
-        affected = trades.withColumn("open_time", open_time).join(buckets, list(_BUCKET), "left_semi")
-        unaffected = self.table.read_partitions(buckets).join(buckets, list(_BUCKET), "left_anti")
-        rebuilt = self._bars(distinct_trades(affected), touched=True)
-        self.table.rewrite(unaffected.unionByName(rebuilt), may_empty=buckets)
+        with temporary_folder(self.table.spark, "bars") as work:
+            buckets = materialize(buckets.distinct(), work)
+            affected = trades.withColumn("open_time", open_time).join(buckets, list(_BUCKET), "left_semi")
+            unaffected = self.table.read_partitions(buckets).join(buckets, list(_BUCKET), "left_anti")
+            rebuilt = self._bars(distinct_trades(affected), touched=True)
+            self.table.rewrite(unaffected.unionByName(rebuilt), may_empty=buckets)
 
     def _bars(self, trades: DataFrame, touched: bool) -> DataFrame:
         return self.build(trades).withColumns({"touched": F.lit(touched), "trade_date": utc_day("open_time")})

@@ -51,7 +51,7 @@ def _load(candidates: DataFrame, outcomes: DataFrame, key: Sequence[str], store:
     """Replace the days of those ``candidates`` whose outcome, found by ``key``, is ``loaded``."""
     loaded = outcomes.where("status = 'loaded'")
     trades = archives.trades_of(candidates.join(loaded, list(key), "left_semi"), [*DAY, "archive_id"])
-    store.replace(trades, emptied=loaded.where("num_trades = 0"))
+    store.replace(trades, emptied=loaded.where("num_trades = 0"), single_pass=True)
 
 
 def _kept_days(manifest: DataFrame, store: StoredTable, log: IngestLog) -> DataFrame:

@@ -6,9 +6,10 @@ A ``source`` is a packed file of any size, a folder of them or a ``.parquet`` ta
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallymill.operators import packed
+from tallymill.operators.packed.records import damaged_files, random_chunks
+from tallymill.operators.packed.sorting import sorted_payloads
+from tallymill.operators.packed.statistics import summarize
 from tallymill.scratch import materialize
 from tallymill.sources.packed import RECORD_BYTES, read_chunks, write_packed
 
@@ -33,7 +34,8 @@ def create_random_files(spark: SparkSession, output: str, size_bytes: int = DEFA
     """
     if size_bytes < 0:
         raise ValueError("The size must not be negative")
-    return _report_written(write_packed(packed.random_values(spark, size_bytes // RECORD_BYTES, seed), output), output)
+    chunks = random_chunks(spark, size_bytes // RECORD_BYTES, seed)
+    return _report_written(write_packed(chunks, output, "payload"), output)
 
 
 def file_stats(spark: SparkSession, source: str, per_file: bool = True) -> DataFrame:
@@ -42,15 +44,14 @@ def file_stats(spark: SparkSession, source: str, per_file: bool = True) -> DataF
     A file that is cut inside a record has the ``status`` ``damaged`` and no figures but its size.
     """
     keys = ["file_name"] if per_file else []
-    return packed.summarize(read_chunks(spark, source), keys).selectExpr(
+    return summarize(read_chunks(spark, source), keys).selectExpr(
         *keys, "IF(damaged, 'damaged', 'ok') AS status", "size_bytes", "num_values", "total", "min_value", "max_value"
     )
 
 
-def read_sound_chunks(spark: SparkSession, source: str) -> DataFrame:
+def sound_chunks(chunks: DataFrame) -> DataFrame:
     """The chunks of the undamaged files. Each damaged file is left out whole and named in a logged warning."""
-    chunks = read_chunks(spark, source)
-    damaged = materialize(packed.damaged_files(chunks))
+    damaged = materialize(damaged_files(chunks))
     for (file_name,) in damaged.toLocalIterator():
         logger.warning("Leaving out %s: it is cut inside a record", file_name)
     return chunks.join(damaged, "file_name", "left_anti")
@@ -66,4 +67,5 @@ def export_column(rows: DataFrame, output: str, value: str, group: str | None =
 
 def sort_files(spark: SparkSession, source: str, output: str) -> int:
     """Write the values of all undamaged files in rising order, across the files of ``output`` in name order."""
-    return _report_written(write_packed(packed.sorted_values(read_sound_chunks(spark, source)), output), output)
+    payloads = sorted_payloads(sound_chunks(read_chunks(spark, source)))
+    return _report_written(write_packed(payloads, output, "payload"), output)

@@ -107,7 +107,7 @@ def _fit(word_sets: DataFrame, vocabulary: _Vocabulary, num_topics: int, seed: i
 
 
 def main_topics(
-    articles: DataFrame, num_topics: int = 10, words_per_topic: int = 10, max_words: int = 50_000, seed: int = 0
+    articles: DataFrame, num_topics: int = 10, words_per_topic: int = 10, max_words: int = 20_000, seed: int = 0
 ) -> DataFrame:
     """Per ``article_id``: its main ``topic``, that topic's ``topic_share`` of it, and the ``topic_words``.
 

@@ -38,7 +38,7 @@ def side_features(trades: DataFrame) -> DataFrame:
         }
 
     sequence = trade_sequence(usable_trades(trades), "price", "is_buyer_maker")
-    moves = materialize(with_neighbours(sequence, ["symbol"], TRADE_ORDER, 1, neighbours).drop("price"))
+    moves = with_neighbours(sequence, ["symbol"], TRADE_ORDER, 1, neighbours)
     move = F.when(F.col("change") != 0, F.struct(*TRADE_ORDER, "change"))
     return (
         running_maxima(moves, ["symbol"], TRADE_ORDER, latest_move=move)

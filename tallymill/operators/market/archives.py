@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.trades import TRADE_FIELDS
-from tallymill.operators.market.csv_lines import parse_trade_lines
+from tallymill.operators.market.csv_lines import line_status, with_trade_fields
 from tallymill.sources.zips import member_lines
 
 DAY = ("symbol", "trade_date")
@@ -46,10 +46,10 @@ def inspect(archives: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     An archive is good if its first member reads intact and every non-empty line of it is a trade.
     """
-    lines = member_lines(archives, keys, verify_first=False).drop("status")
     # With the error as a key the pass over the lines is a hash aggregate; taking its maximum would sort them.
     findings = (
-        parse_trade_lines(lines)
+        member_lines(archives, keys, verify_first=False)
+        .withColumn("status", line_status())
         .groupBy(*keys, "error")
         .agg(
             F.expr("count_if(status = 'ok')").alias("num_lines"),
@@ -65,8 +65,8 @@ def inspect(archives: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def trades_of(archives: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys`` and the typed fields of every non-empty line. Only meaningful for archives that ``inspect`` passes."""
-    lines = member_lines(archives, keys, verify_first=False).select(*keys, "line")
-    return parse_trade_lines(lines).where("status = 'ok'").select(*keys, *TRADE_FIELDS)
+    lines = member_lines(archives, keys, verify_first=False).where("line != ''").select(*keys, "line")
+    return with_trade_fields(lines).select(*keys, *TRADE_FIELDS)
 
 
 def _tallies() -> list[Column]:

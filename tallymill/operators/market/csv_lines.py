@@ -10,40 +10,49 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import computed_once
 from tallymill.functions.trades import TRADE_FIELDS, is_finite
 
-# How a value of each type is written.
-_SPELLINGS = {
-    "bigint": r"[+-]?\d++",
-    "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
-    "boolean": r"(?i:true|false)",
-}
+# How a value of each type is written, and the usual short forms, which are certain to fit their type.
+_FLAG = "(?i:true|false)"
+_SPELLINGS = {"bigint": r"[+-]?\d++", "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?", "boolean": _FLAG}
+_USUAL_SPELLINGS = {"bigint": r"\d{1,18}+", "double": r"\d{1,99}+\.?+\d{0,99}+", "boolean": "(?:True|False)"}
+
 _LINE_PATTERN = r"\A" + ",".join(f"(?:{_SPELLINGS[kind]})?" for kind in TRADE_FIELDS.values()) + r"\z"
+_USUAL_LINE_PATTERN = r"\A" + ",".join(_USUAL_SPELLINGS[kind] for kind in TRADE_FIELDS.values()) + r"\z"
+
+
+def _fields() -> Column:
+    return F.split("line", ",", len(TRADE_FIELDS) + 1)
 
 
-def _is_in_range(text: Column, value: Column, kind: str) -> Column:
+def _is_in_range(text: Column, kind: str) -> Column:
     """Whether a well-spelled number fits its type."""
+    value = text.try_cast(kind)
     return (text == "") | (is_finite(value) if kind == "double" else value.isNotNull())
 
 
-def parse_trade_lines(lines: DataFrame) -> DataFrame:
-    """Add a ``status`` and the seven typed fields of ``line``.
-
-    The status is ``blank`` for an empty line, ``field_count`` unless there are seven fields, ``bad_value`` if one
-    is not of its type, and otherwise ``ok``. The fields of a line that is not ok are all null.
-    """
-    texts = {name: F.get("fields", at) for at, name in enumerate(TRADE_FIELDS)}
-    # Exploding a one-element array keeps later filters from each splitting the line again.
-    split = lines.withColumn("fields", F.explode(F.array(F.split("line", ",", len(TRADE_FIELDS) + 1))))
-    cast = split.withColumns({name: texts[name].try_cast(kind) for name, kind in TRADE_FIELDS.items()})
-    numbers = {name: kind for name, kind in TRADE_FIELDS.items() if kind != "boolean"}
-    in_range = (_is_in_range(texts[name], F.col(name), kind) for name, kind in numbers.items())
-    status = (
-        F.when(F.expr("coalesce(line, '') = ''"), "blank")
-        .when(F.size("fields") != len(TRADE_FIELDS), "field_count")
-        .when(reduce(and_, in_range, F.col("line").rlike(_LINE_PATTERN)), "ok")
+def line_status() -> Column:
+    """``ok`` if ``line`` is a trade; else ``blank``, ``field_count`` without seven fields, or ``bad_value``."""
+    line, fields = F.col("line"), _fields()
+    in_range = (_is_in_range(fields[at], kind) for at, kind in enumerate(TRADE_FIELDS.values()) if kind != "boolean")
+    return (
+        F.when(line.rlike(_USUAL_LINE_PATTERN), "ok")
+        .when(line.isNull() | (line == ""), "blank")
+        .when(F.size(fields) != len(TRADE_FIELDS), "field_count")
+        .when(reduce(and_, in_range, line.rlike(_LINE_PATTERN)), "ok")
         .otherwise("bad_value")
     )
-    return cast.withColumn("status", F.explode(F.array(status))).selectExpr(
-        *lines.columns, "status", *(f"IF(status = 'ok', {name}, NULL) AS {name}" for name in TRADE_FIELDS)
-    )
+
+
+def with_trade_fields(good_lines: DataFrame) -> DataFrame:
+    """Add the seven typed fields to lines that are known to be trades; a null ``line`` gives null fields."""
+    typed = (f"try_cast(get(_fields, {at}) AS {kind}) AS {name}" for at, (name, kind) in enumerate(TRADE_FIELDS.items()))
+    return good_lines.withColumn("_fields", computed_once(_fields())).selectExpr(*good_lines.columns, *typed)
+
+
+def parse_trade_lines(lines: DataFrame) -> DataFrame:
+    """Add the ``line_status`` as ``status``, and the seven typed fields, which are all null unless it is ``ok``."""
+    judged = lines.withColumn("status", computed_once(line_status())).withColumnRenamed("line", "_raw_line")
+    typed = with_trade_fields(judged.withColumn("line", F.expr("IF(status = 'ok', _raw_line, NULL)")))
+    return typed.drop("line").withColumnRenamed("_raw_line", "line")

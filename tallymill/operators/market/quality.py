@@ -9,21 +9,22 @@ from tallymill.operators.market import archives
 from tallymill.operators.market.archives import DAY
 from tallymill.operators.market.cleaning import with_finite_amounts
 from tallymill.operators.ordering import with_blocks, with_neighbours
+from tallymill.scratch import materialize
 
 # How far quote_qty may be from price * quantity: this much, plus this share of the product.
 QUOTE_ABSOLUTE_TOLERANCE = 1e-8
 QUOTE_RELATIVE_TOLERANCE = 1e-6
 
 
-def _with_predecessors(trades: DataFrame) -> DataFrame:
-    """Each trade once, with its number of ``copies`` and the id and time of the symbol's next smaller id."""
+def _with_predecessors(trades: DataFrame, where: Column) -> DataFrame:
+    """Each trade once ``where`` a test holds, which can use its ``copies`` and the symbol's next smaller id."""
 
     def predecessor(window: WindowSpec) -> dict[str, Column]:
         return {"previous_id": F.lag("trade_id").over(window), "previous_timestamp": F.lag("timestamp").over(window)}
 
     blocked = with_blocks(trades, TRADE_KEY)
     distinct = blocked.groupBy(*blocked.columns).agg(F.count("*").alias("copies"))
-    return with_neighbours(distinct, ["symbol"], ["trade_id"], 1, predecessor)
+    return with_neighbours(distinct, ["symbol"], ["trade_id"], 1, predecessor, where)
 
 
 def _follows_gap() -> Column:
@@ -44,17 +45,13 @@ def day_summaries(stored: DataFrame, *keys: str) -> DataFrame:
 
 def id_gaps(trades: DataFrame) -> DataFrame:
     """The runs of trade ids that are missing between a symbol's smallest and largest, with the times around them."""
-    return (
-        _with_predecessors(trades.select(*TRADE_KEY, "timestamp"))
-        .where(_follows_gap())
-        .selectExpr(
-            "symbol",
-            "previous_id + 1 AS first_missing",
-            "trade_id - 1 AS last_missing",
-            "trade_id - 1 - previous_id AS num_missing",
-            "previous_timestamp AS timestamp_before",
-            "timestamp AS timestamp_after",
-        )
+    return _with_predecessors(trades.select(*TRADE_KEY, "timestamp"), where=_follows_gap()).selectExpr(
+        "symbol",
+        "previous_id + 1 AS first_missing",
+        "trade_id - 1 AS last_missing",
+        "trade_id - 1 - previous_id AS num_missing",
+        "previous_timestamp AS timestamp_before",
+        "timestamp AS timestamp_after",
     )
 
 
@@ -69,14 +66,20 @@ def audit(trades: DataFrame) -> DataFrame:
         "quote_mismatch": F.abs(F.col("quote_qty") - product) > tolerance,
         "after_gap": _follows_gap(),
     }
+    day = ("symbol", utc_day("timestamp").alias("trade_date"))
+    notable = _with_predecessors(
+        with_finite_amounts(trades.select(*TRADE_KEY, "timestamp", *checked)),
+        where=F.greatest(F.col("copies") > 1, *faults.values()),
+    )
+    findings = notable.groupBy(*day).agg(
+        F.sum(F.col("copies") - 1).alias("repeats"), *(F.count_if(fault).alias(name) for name, fault in faults.items())
+    )
     return (
-        _with_predecessors(with_finite_amounts(trades.select(*TRADE_KEY, "timestamp", *checked)))
-        .groupBy("symbol", utc_day("timestamp").alias("trade_date"))
-        .agg(
-            F.sum("copies").alias("num_rows"),
-            F.count("*").alias("num_trades"),
-            *(F.count_if(fault).alias(name) for name, fault in faults.items()),
-        )
+        trades.groupBy(*day)
+        .count()
+        .join(findings, list(DAY), "left")
+        .fillna(0)
+        .selectExpr(*DAY, "count AS num_rows", "count - repeats AS num_trades", *faults)
     )
 
 
@@ -86,26 +89,25 @@ def reconcile(trades: DataFrame, published: DataFrame) -> DataFrame:
     Counts the trade ids that only one side has, and those on both whose price, quantity or time differ or match.
     """
     chosen = archives.newest_versions(published.join(trades.select("symbol").distinct(), "symbol", "left_semi"))
-    good_days = archives.inspect(chosen, DAY).where("error IS NULL").select(*DAY)
-    terms = F.struct("price", "quantity", "timestamp")
-    in_archive = archives.trades_of(chosen, DAY).select(*DAY, "trade_id", terms.alias("published"))
-    in_store = (
-        trades.withColumn("trade_date", utc_day("timestamp"))
-        .join(published.select(*DAY).distinct(), list(DAY), "left_semi")
-        .select(*DAY, "trade_id", terms.alias("stored"))
+    good_days = materialize(archives.inspect(chosen, [*DAY, "archive_id"]).where("error IS NULL"))
+    in_archive = archives.trades_of(published.join(good_days, "archive_id", "left_semi"), DAY)
+    in_store = trades.withColumn("trade_date", utc_day("timestamp")).join(good_days, list(DAY), "left_semi")
+    terms = ("price", "quantity", "timestamp")
+    both = in_archive.select(*DAY, "trade_id", *terms, F.lit(False).alias("is_stored")).union(
+        in_store.select(*DAY, "trade_id", *terms, F.lit(True))
     )
-    # An id's lines all agree with the store exactly if the least and the greatest of them do.
+    # An id's rows agree on a value if all of them lack it, or all have it and its extremes coincide.
+    agreement = " AND ".join(f"count({name}) IN (0, count(*)) AND min({name}) <=> max({name})" for name in terms)
     by_id = (
-        in_archive.unionByName(in_store, allowMissingColumns=True)
-        .where("trade_id IS NOT NULL")
+        both.where("trade_id IS NOT NULL")
         .groupBy(*DAY, "trade_id")
-        .agg(F.min("published").alias("least"), F.max("published").alias("greatest"), F.min("stored").alias("stored"))
+        .agg(F.expr("any(is_stored) AS stored"), F.expr("any(NOT is_stored) AS published"), F.expr(agreement).alias("agree"))
     )
     verdicts = {
-        "only_archive": "stored IS NULL",
-        "only_store": "least IS NULL",
-        "different": "least != stored OR greatest != stored",
-        "matching": "least = stored AND greatest = stored",
+        "only_archive": "NOT stored",
+        "only_store": "NOT published",
+        "different": "stored AND published AND NOT agree",
+        "matching": "stored AND published AND agree",
     }
     counts = by_id.groupBy(*DAY).agg(*(F.count_if(F.expr(test)).alias(name) for name, test in verdicts.items()))
-    return good_days.join(counts, list(DAY), "left").fillna(0, list(verdicts))
+    return good_days.select(*DAY).join(counts, list(DAY), "left").fillna(0, list(verdicts))

@@ -4,17 +4,18 @@ One symbol, day or even millisecond may hold a large part of all trades, so none
 partition here: the work runs in blocks of bounded size. Repeated rows count once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import MINUTE_MS, SECOND_MS, time_bucket, utc_day
-from tallymill.functions.trades import TRADE_KEY, TRADE_ORDER, is_positive, trade_side, vwap
+from tallymill.functions.trades import TRADE_KEY, TRADE_ORDER, is_positive, trade_side
 from tallymill.operators.market.bars import candle_aggregates
-from tallymill.operators.market.cleaning import trade_sequence, usable_trades
+from tallymill.operators.market.cleaning import distinct_trades, trade_sequence, usable_trades
 from tallymill.operators.market.series import symbol_history
-from tallymill.operators.ordering import BLOCK, running_sums, with_blocks, with_neighbours
+from tallymill.operators.ordering import running_sums, with_neighbours
+from tallymill.scratch import materialize
 
 MARKOUT_HORIZONS = {"price_1s": SECOND_MS, "price_1m": MINUTE_MS}
 
@@ -56,65 +57,54 @@ def price_spikes(trades: DataFrame, reach: int = 10, above: float = 1.03, below:
     """The trades priced beyond ``above`` or ``below`` times the median of the ``reach`` trades on either side."""
 
     def neighbourhood(window: WindowSpec) -> dict[str, Column]:
-        return {"prices": F.collect_list("price").over(window.rowsBetween(-reach, reach))}
+        prices = F.collect_list("price").over(window.rowsBetween(-reach, reach))
+        return {"median_price": F.get(F.sort_array(prices), F.shiftright(F.size(prices) - 1, 1))}
 
     sequence = trade_sequence(trades.where(is_positive("price")), "price")
     price, median = F.col("price"), F.col("median_price")
-    # The median lies between the extremes, so a trade that is near both needs no sort to be cleared.
-    suspect = (price > above * F.array_min("prices")) | (price < below * F.array_max("prices"))
     direction = F.when(price > above * median, "up").when(price < below * median, "down")
-    return (
-        with_neighbours(sequence, ["symbol"], TRADE_ORDER, reach, neighbourhood)
-        .where(suspect)
-        .withColumn("median_price", F.expr("sort_array(prices)[int((size(prices) - 1) / 2)]"))
-        .select(*TRADE_KEY, "timestamp", "price", "median_price", direction.alias("direction"))
-        .where("direction IS NOT NULL")
-    )
+    spikes = with_neighbours(sequence, ["symbol"], TRADE_ORDER, reach, neighbourhood, where=direction.isNotNull())
+    return spikes.select(*TRADE_KEY, "timestamp", "price", "median_price", direction.alias("direction"))
 
 
-def _join_runs(runs: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Join runs whose ids follow on and whose time, price and side agree. ``at_end`` marks the outermost ones."""
-    by_id = Window.partitionBy(*within).orderBy("first_id")
+def _join_runs(runs: DataFrame, *within: str) -> DataFrame:
+    """Join the runs with the same terms whose ids follow on: those have the same number of absent ids before them."""
     terms = ("timestamp", "price", "side")
-    continues = (F.lag("last_id").over(by_id) + 1 == F.col("first_id")) & (
-        F.lag(F.struct(*terms)).over(by_id) == F.struct(*terms)
-    )
-    marked = runs.withColumns(
-        {
-            "starts": ~continues.eqNullSafe(True),
-            "at_end": F.lag("last_id").over(by_id).isNull() | F.lead("first_id").over(by_id).isNull(),
-        }
-    )
-    run_no = F.count_if("starts").over(by_id.rowsBetween(Window.unboundedPreceding, 0))
+    so_far = Window.partitionBy("symbol", *terms, *within).orderBy("last_id").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        marked.withColumn("run_no", run_no)
-        .groupBy(*within, "run_no", *terms)
+        runs.withColumn("absent_ids", F.col("last_id") - F.sum("num_trades").over(so_far))
+        .groupBy("symbol", *terms, *within, "absent_ids")
         .agg(
             F.min("first_id").alias("first_id"),
             F.max("last_id").alias("last_id"),
             F.sum("quantity").alias("quantity"),
             F.sum("num_trades").alias("num_trades"),
-            F.max("at_end").alias("at_end"),
         )
-        .select("symbol", "first_id", "last_id", *terms, "quantity", "num_trades", "at_end")
+        .select("symbol", "first_id", "last_id", *terms, "quantity", "num_trades")
     )
 
 
-def aggregate_trades(trades: DataFrame) -> DataFrame:
-    """One row per run of fills with consecutive ids and the same time, price and side."""
-    fills = usable_trades(trades).select(*TRADE_KEY, "timestamp", "price", trade_side().alias("side"), "quantity")
-    singles = (
-        with_blocks(fills, TRADE_KEY)
-        .distinct()
-        .selectExpr("*", "trade_id AS first_id", "trade_id AS last_id", "1L AS num_trades")
+def aggregate_trades(trades: DataFrame, stripe_ids: int = 1 << 16) -> DataFrame:
+    """One row per run of fills with consecutive ids and the same time, price and side.
+
+    Runs are found within stripes of ``stripe_ids`` ids, and only those at a stripe's edge are looked at again.
+    """
+    singles = distinct_trades(usable_trades(trades)).withColumns(
+        {
+            "side": trade_side(),
+            "stripe": time_bucket("trade_id", stripe_ids),
+            "first_id": F.col("trade_id"),
+            "last_id": F.col("trade_id"),
+            "num_trades": F.lit(1),
+        }
     )
-    runs = _join_runs(singles, ["symbol", BLOCK])
-    # Only a block's first and last run can go on in another block.
-    return runs.where("NOT at_end").unionByName(_join_runs(runs.where("at_end"), ["symbol"])).drop("at_end")
+    runs = materialize(_join_runs(singles, "stripe"))
+    at_edge = (F.pmod("first_id", stripe_ids) == 0) | (F.pmod("last_id", stripe_ids) == stripe_ids - 1)
+    return runs.where(~at_edge).unionByName(_join_runs(runs.where(at_edge)))
 
 
-def _later_prices(trades: DataFrame, horizons: Mapping[str, int]) -> DataFrame:
-    """Per symbol and traded millisecond, the price that prevails each of ``horizons`` later.
+def _with_later_prices(ticks: DataFrame, horizons: Mapping[str, int]) -> DataFrame:
+    """Add to each symbol's traded milliseconds the ``last_price`` that prevails each of ``horizons`` later.
 
     Time is cut into stretches, and the start of each is also lent to the one before. A window then holds at most
     one row per millisecond of a stretch and its look-ahead.
@@ -123,20 +113,13 @@ def _later_prices(trades: DataFrame, horizons: Mapping[str, int]) -> DataFrame:
     width = 10 * reach
     timestamp = F.col("timestamp")
     own_stretch = time_bucket(timestamp, width)
+    stretches = F.sequence(time_bucket(timestamp - reach, width), own_stretch, F.lit(width))
     by_time = Window.partitionBy("symbol", "stretch").orderBy("timestamp")
-    return (
-        trades.groupBy("symbol", "timestamp")
-        .agg(F.max_by("price", "trade_id").alias("price"))
-        .withColumn("stretch", F.explode(F.sequence(time_bucket(timestamp - reach, width), own_stretch, F.lit(width))))
-        .withColumns(
-            {
-                name: F.last("price").over(by_time.rangeBetween(Window.unboundedPreceding, horizon))
-                for name, horizon in horizons.items()
-            }
-        )
-        .where(F.col("stretch") == own_stretch)
-        .select("symbol", "timestamp", *horizons)
-    )
+    later = {
+        name: F.last("last_price").over(by_time.rangeBetween(Window.unboundedPreceding, horizon))
+        for name, horizon in horizons.items()
+    }
+    return ticks.withColumn("stretch", F.explode(stretches)).withColumns(later).where(F.col("stretch") == own_stretch)
 
 
 def markouts(trades: DataFrame, horizons: Mapping[str, int] = MARKOUT_HORIZONS) -> DataFrame:
@@ -145,15 +128,21 @@ def markouts(trades: DataFrame, horizons: Mapping[str, int] = MARKOUT_HORIZONS)
     ``horizons`` maps column names to milliseconds after the trade. The price prevailing then is that of the
     symbol's last trade up to that time, which may be the trade itself.
     """
-    usable = usable_trades(trades)
-    fills = (
-        usable.select(*TRADE_KEY, "timestamp", "price", "quantity", "is_buyer_maker")
-        .distinct()
-        .withColumn("open_time", time_bucket("timestamp", MINUTE_MS))
+    tick = ["symbol", "timestamp"]
+    # With the join's own null filter stated up front, both uses of the fills share one shuffle.
+    fills = usable_trades(trades).where("symbol IS NOT NULL AND timestamp IS NOT NULL")
+    fills = fills.select(*tick, "trade_id", "price", "quantity", "is_buyer_maker").distinct()
+    ticks = fills.groupBy(*tick).agg(
+        time_bucket("timestamp", MINUTE_MS).alias("open_time"),
+        F.max_by("price", "trade_id").alias("last_price"),
+        F.sum(F.expr("price * quantity")).alias("value"),
+        F.sum("quantity").alias("volume"),
     )
-    prior_minutes = fills.groupBy("symbol", "open_time").agg(F.lag(vwap()).over(symbol_history()).alias("prior_vwap"))
-    return (
-        fills.join(_later_prices(usable, horizons), ["symbol", "timestamp"])
-        .join(prior_minutes, ["symbol", "open_time"])
-        .select(*TRADE_KEY, trade_side().alias("side"), "price", "prior_vwap", *horizons)
+    prior_vwap = F.lag(F.sum("value") / F.sum("volume")).over(symbol_history()).alias("prior_vwap")
+    minutes = ticks.groupBy("symbol", "open_time").agg(prior_vwap).toDF("minute_symbol", "minute", "prior_vwap")
+    marks = (
+        _with_later_prices(ticks, horizons)
+        .join(minutes, F.expr("symbol = minute_symbol AND open_time <=> minute"))
+        .select(*tick, "prior_vwap", *horizons)
     )
+    return fills.join(marks, tick).select(*TRADE_KEY, trade_side().alias("side"), "price", "prior_vwap", *horizons)

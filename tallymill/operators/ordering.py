@@ -12,45 +12,49 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallymill.functions.literals import rows_literal
+from tallymill.functions.columns import rows_literal
+from tallymill.scratch import materialize
 
 BLOCK = "_block"
 
-MIN_BLOCK_ROWS = 5_000
+MIN_BLOCK_ROWS = 2_000
 MAX_BLOCK_ROWS = 1_000_000
 MAX_BLOCKS = 100_000
-_BLOCKS_PER_CORE = 4
+_BLOCKS_PER_CORE = 16
 _DRAWS_PER_BLOCK = 10
 
 
-def with_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_blocks(rows: DataFrame, order: Sequence[str], weight: int = 1) -> DataFrame:
     """Add ``BLOCK``, cutting the rows by the non-null columns ``order`` into stretches of about equal size.
 
     As in Spark's own sort, the borders come from a sample of bounded size, so a hot key or instant is cut as
     finely as its weight demands. They are then constants: a row gets the same block whenever it is computed.
+    ``weight`` says how many ordinary rows each of these is worth.
     """
     sort_keys = rows.select(*order)
     num_rows = max(sort_keys.count(), 1)
-    for_cores = min(_BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, num_rows // MIN_BLOCK_ROWS)
-    num_blocks = min(max(math.ceil(num_rows / MAX_BLOCK_ROWS), for_cores, 1), MAX_BLOCKS)
+    work = num_rows * weight
+    for_cores = min(_BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, work // MIN_BLOCK_ROWS)
+    num_blocks = min(max(math.ceil(work / MAX_BLOCK_ROWS), for_cores, 1), MAX_BLOCKS)
     borders = []
     if num_blocks > 1:
         drawn = sorted(set(sort_keys.sample(min(1.0, num_blocks * _DRAWS_PER_BLOCK / num_rows), seed=0).collect()))
         step = max(len(drawn) // num_blocks, 1)
         borders = drawn[step::step]
-    return rows.withColumn(BLOCK, _count_at_or_below(rows_literal(borders, sort_keys.schema), len(borders), order))
+    return _place_among(rows, borders, sort_keys.schema)
 
 
-def _count_at_or_below(borders: Column, num_borders: int, order: Sequence[str]) -> Column:
-    """Binary search for the row's place among the sorted ``borders``."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(num_borders.bit_length(), 1)))])
-    sort_key = F.struct(*order)
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(borders, passed + stride) <= sort_key, passed + stride).otherwise(passed)
-
-    return F.zeroifnull(F.aggregate(strides, F.lit(0), advance))
+def _place_among(rows: DataFrame, borders: list[Row], key_type: StructType) -> DataFrame:
+    """Set ``BLOCK`` to the number of sorted ``borders`` at or below the row: a binary search, one bit per step."""
+    placed = rows.withColumns({"_sort_key": F.struct(*key_type.names), BLOCK: F.lit(0)})
+    for bit in reversed(range(max(len(borders).bit_length(), 1))):
+        probes = rows_literal(borders[(1 << bit) - 1 :: 2 << bit], key_type)
+        placed = placed.withColumn("_probes", probes).withColumn(
+            BLOCK, F.expr(f"2 * {BLOCK} + IF(get(_probes, {BLOCK}) <= _sort_key, 1, 0)")
+        )
+    return placed.drop("_sort_key", "_probes")
 
 
 def _running(
@@ -93,23 +97,26 @@ def with_neighbours(
     keys: Sequence[str],
     order: Sequence[str],
     reach: int,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    columns: Callable[[WindowSpec], dict[str, Column]],
+    where: Column | None = None,
 ) -> DataFrame:
-    """Add ``columns(window)``: window expressions that look at most ``reach`` rows back and ahead within a key.
+    """Add ``columns(window)``, which look at most ``reach`` rows back and ahead, and keep the rows ``where`` holds.
 
     Rows deep inside a block see all their neighbours there. Those near its ends are computed again in a
-    window over the ends of all the key's blocks. ``order`` must be unique within a key.
+    window over the ends of all the key's blocks. ``order`` must be unique within a key. The pass over the
+    blocks runs at once and is saved, so the result is cheap to read several times.
     """
     in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     across_blocks = Window.partitionBy(*keys).orderBy(*order)
+    wanted = F.lit(True) if where is None else where
 
     def within(distance: int) -> Column:
         return (F.row_number().over(in_block) <= distance) | F.lead(BLOCK, distance).over(in_block).isNull()
 
-    marked = rows.withColumns({"_at_end": within(reach), "_seen_from_end": within(2 * reach)})
-    inner = marked.withColumns(dict(columns(in_block))).where("NOT _at_end")
-    ends = marked.where("_seen_from_end").withColumns(dict(columns(across_blocks))).where("_at_end")
-    return inner.unionByName(ends).drop("_at_end", "_seen_from_end")
+    computed = rows.withColumns({"_at_end": within(reach), "_seen_from_end": within(2 * reach), **columns(in_block)})
+    saved = materialize(computed.where(F.col("_seen_from_end") | wanted))
+    ends = saved.where("_seen_from_end").withColumns(columns(across_blocks)).where("_at_end")
+    return saved.where("NOT _at_end").unionByName(ends).where(wanted).drop("_at_end", "_seen_from_end")
 
 
 def ranked(counts: DataFrame, count: str, item: str, running_count: str | None = None) -> DataFrame:

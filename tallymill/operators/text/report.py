@@ -25,10 +25,10 @@ HEADINGS = {
 }
 
 
-def corpus_report(num_articles: int, raw_counts: DataFrame, lexicon: DataFrame, rows: int = REPORT_ROWS) -> DataFrame:
+def corpus_report(articles: DataFrame, raw_counts: DataFrame, lexicon: DataFrame, rows: int = REPORT_ROWS) -> DataFrame:
     """All findings as ``task``, ``item`` and ``value``, each list cut to its ``rows`` highest counts.
 
-    Every finding reads ``raw_counts``, so pass a stored table.
+    The ``articles`` are only counted. Every other finding reads their ``raw_counts``, so pass a stored table.
     """
 
     def section(task: str, found: DataFrame, item: str | None, value: str) -> DataFrame:
@@ -40,7 +40,7 @@ def corpus_report(num_articles: int, raw_counts: DataFrame, lexicon: DataFrame,
     word_counts = words.word_counts(raw_counts)
     mean_length = words.mean_word_length(word_counts)
     sections = [
-        section("articles", raw_counts.sparkSession.range(num_articles, num_articles + 1, 1, 1), None, "id"),
+        section("articles", articles.groupBy().count(), None, "count"),
         section("longest", words.longest_word(word_counts), "raw_word", "length"),
         section("average", mean_length, None, "avg_length"),
         section("latin", words.top_latin_word(word_counts), "word", "count"),

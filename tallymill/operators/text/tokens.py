@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions import text
+from tallymill.functions.columns import computed_once
 
 
 def raw_token_counts(articles: DataFrame) -> DataFrame:
@@ -17,9 +18,7 @@ def raw_token_counts(articles: DataFrame) -> DataFrame:
 
 def cleaned_counts(raw_counts: DataFrame, keep: str) -> DataFrame:
     """``raw_token_counts`` with each token cleaned. A token may now be empty or have several rows."""
-    # Exploding a one-element array keeps the optimizer from moving later filters, and with them the cleaning,
-    # below the count.
-    return raw_counts.select(F.explode(F.array(text.cleaned("token", keep))).alias("token"), "count")
+    return raw_counts.select(computed_once(text.cleaned("token", keep)).alias("token"), "count")
 
 
 def word_occurrences(articles: DataFrame, *carried: str) -> DataFrame:

@@ -10,7 +10,6 @@ from tallymill.operators.market.archives import DAY
 from tallymill.scratch import scratch_path
 from tallymill.sources.catalog import read_table, table_path
 from tallymill.sources.hosts import ArchiveHost, open_host
-from tallymill.sources.parquet import spread
 from tallymill.sources.tables import StoredTable
 from tallymill.sources.trade_store import trade_store, write_days
 from tallymill.sources.zips import member_lines
@@ -21,7 +20,7 @@ def _host(spark: SparkSession, tables: str) -> ArchiveHost:
 
 
 def _published(spark: SparkSession, tables: str) -> DataFrame:
-    return spread(read_table(spark, tables, "trade_archives"))
+    return read_table(spark, tables, "trade_archives")
 
 
 def _store_of_trades(spark: SparkSession, tables: str) -> StoredTable:

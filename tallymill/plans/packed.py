@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs import packed as jobs
-from tallymill.operators import packed
+from tallymill.operators.packed import randomness, records, statistics
 from tallymill.scratch import scratch_path
 from tallymill.sources.catalog import read_table, table_path
 from tallymill.sources.packed import read_chunks
+from tallymill.sources.parquet import spread
 
 _SPREAD_BITS = 4
 
@@ -16,13 +17,22 @@ def _source(tables: str) -> str:
     return table_path(tables, "packed_chunks")
 
 
+def _sound_chunks(spark: SparkSession, tables: str) -> DataFrame:
+    return jobs.sound_chunks(read_chunks(spark, _source(tables)))
+
+
+def _spread_sound_chunks(spark: SparkSession, tables: str) -> DataFrame:
+    """For the queries that make a row of every value, which is much work even for a small table."""
+    return jobs.sound_chunks(spread(read_chunks(spark, _source(tables))))
+
+
 def packed_file_create(spark: SparkSession, tables: str, seed: int = 0) -> DataFrame:
     """How evenly freshly written random files, as large as all of ``packed_chunks``, fill 16 value ranges."""
-    size_bytes = packed.total_bytes(read_chunks(spark, _source(tables)))
+    size_bytes = records.total_bytes(read_chunks(spark, _source(tables)))
     output = scratch_path(spark, "random-values")
     total_bytes = jobs.create_random_files(spark, output, size_bytes, seed)
     all_buckets = spark.range(1 << _SPREAD_BITS, numPartitions=1).toDF("bucket")
-    return all_buckets.join(packed.histogram(read_chunks(spark, output), _SPREAD_BITS), "bucket", "left").select(
+    return all_buckets.join(statistics.histogram(read_chunks(spark, output), _SPREAD_BITS), "bucket", "left").select(
         F.col("bucket").cast("int"),
         F.zeroifnull("num_values").alias("num_values"),
         F.lit(total_bytes).cast("bigint").alias("total_bytes"),
@@ -31,7 +41,7 @@ def packed_file_create(spark: SparkSession, tables: str, seed: int = 0) -> DataF
 
 def packed_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Every value of the undamaged files with its position in its file."""
-    return packed.positioned_values(jobs.read_sound_chunks(spark, _source(tables)))
+    return records.positioned_values(_sound_chunks(spark, tables))
 
 
 PACKED_SCAN_SQL = """
@@ -92,7 +102,7 @@ def packed_sort(spark: SparkSession, tables: str) -> DataFrame:
     """The values of all undamaged files, written as one sorted packed data set and read back with their positions."""
     output = scratch_path(spark, "sorted-values")
     jobs.sort_files(spark, _source(tables), output)
-    return packed.positioned_values(read_chunks(spark, output), per_file=False)
+    return records.positioned_values(read_chunks(spark, output), per_file=False)
 
 
 PACKED_SORT_SQL = f"SELECT row_number() OVER (ORDER BY value) - 1 AS position, value FROM ({PACKED_SCAN_SQL})"
@@ -100,7 +110,7 @@ PACKED_SORT_SQL = f"SELECT row_number() OVER (ORDER BY value) - 1 AS position, v
 
 def packed_percentiles(spark: SparkSession, tables: str) -> DataFrame:
     """The exact percentiles, from 0 to 100, of the values of all undamaged files together."""
-    return packed.percentiles(jobs.read_sound_chunks(spark, _source(tables)))
+    return statistics.percentiles(_sound_chunks(spark, tables))
 
 
 PACKED_PERCENTILES_SQL = f"""
@@ -113,7 +123,7 @@ PACKED_PERCENTILES_SQL = f"""
 
 def packed_randomness_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each undamaged file looks uniformly random: its repeats, its spread and its longest run."""
-    return packed.randomness_audit(jobs.read_sound_chunks(spark, _source(tables)))
+    return randomness.randomness_audit(_spread_sound_chunks(spark, tables))
 
 
 PACKED_RANDOMNESS_AUDIT_SQL = f"""
@@ -140,4 +150,4 @@ PACKED_RANDOMNESS_AUDIT_SQL = f"""
 
 def packed_profile_estimate(spark: SparkSession, tables: str) -> DataFrame:
     """The estimated number of different values and the estimated quartiles of each undamaged file."""
-    return packed.estimated_profile(jobs.read_sound_chunks(spark, _source(tables)))
+    return statistics.estimated_profile(_spread_sound_chunks(spark, tables))

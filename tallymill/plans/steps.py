@@ -7,10 +7,11 @@ from tallymill.functions import text, times
 from tallymill.functions import trades as trade
 from tallymill.functions.times import HOUR_MS, INTERVALS, MINUTE_MS, SECOND_MS
 from tallymill.jobs import packed as packed_jobs
-from tallymill.operators import packed
 from tallymill.operators.market import archives, bars
 from tallymill.operators.market.csv_lines import parse_trade_lines
 from tallymill.operators.ordering import top_k
+from tallymill.operators.packed import records
+from tallymill.operators.packed.statistics import summarize
 from tallymill.operators.text import dumps, tokens, words
 from tallymill.operators.text import names as name_search
 from tallymill.plans.ingest import ARCHIVE_MIRROR_SQL
@@ -37,16 +38,20 @@ from tallymill.sources.parquet import spread, write_table
 from tallymill.sources.zips import member_lines
 
 
+def _chunks(spark: SparkSession, tables: str) -> DataFrame:
+    return read_chunks(spark, table_path(tables, "packed_chunks"))
+
+
 def u32_generate(spark: SparkSession, tables: str, seed: int = 0) -> DataFrame:
     """As many uniform random values, with their positions, as fit the bytes of ``packed_chunks``."""
-    size_bytes = packed.total_bytes(read_chunks(spark, table_path(tables, "packed_chunks")))
-    return packed.random_values(spark, size_bytes // RECORD_BYTES, seed)
+    size_bytes = records.total_bytes(_chunks(spark, tables))
+    return records.positioned_values(records.random_chunks(spark, size_bytes // RECORD_BYTES, seed)).drop("file_name")
 
 
 def u32_stats(spark: SparkSession, tables: str) -> DataFrame:
     """The exact sum, minimum and maximum of all undamaged packed files taken as one."""
-    chunks = packed_jobs.read_sound_chunks(spark, table_path(tables, "packed_chunks"))
-    return packed.summarize(chunks, keys=[]).select("total", "min_value", "max_value")
+    chunks = packed_jobs.sound_chunks(_chunks(spark, tables))
+    return summarize(chunks, keys=[]).select("total", "min_value", "max_value")
 
 
 POOLED_STATS_SQL = f"""
@@ -57,7 +62,7 @@ POOLED_STATS_SQL = f"""
 
 def u32_write(spark: SparkSession, tables: str) -> DataFrame:
     """How many values and bytes are written when the undamaged files of the chunk table become one packed data set."""
-    values = packed.values(packed_jobs.read_sound_chunks(spark, table_path(tables, "packed_chunks")))
+    values = records.values(packed_jobs.sound_chunks(_chunks(spark, tables)))
     index = packed_jobs.export_column(values, scratch_path(spark, "packed-values"), "value")
     return index.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("num_values", "size_bytes")))
 
@@ -75,13 +80,13 @@ ARCHIVE_MANIFEST_SQL = f"SELECT symbol, trade_date, file_name, url, num_requests
 
 def zip_csv_scan(spark: SparkSession, tables: str) -> DataFrame:
     """The raw CSV lines of each day's newest archive, where that can be read."""
-    newest = archives.newest_versions(spread(read_table(spark, tables, "trade_archives")))
+    newest = archives.newest_versions(read_table(spark, tables, "trade_archives"))
     return member_lines(newest, archives.DAY).where("status = 'ok'").select(*archives.DAY, "line_no", "line")
 
 
 def trades_csv_parse(spark: SparkSession, tables: str) -> DataFrame:
     """The well-formed CSV lines as typed trades."""
-    parsed = parse_trade_lines(read_table(spark, tables, "trade_csv_lines"))
+    parsed = parse_trade_lines(spread(read_table(spark, tables, "trade_csv_lines")))
     return parsed.where("status = 'ok'").drop("line", "status")
 
 

@@ -18,11 +18,11 @@ from tallymill.operators.market.archives import DAY, newest_versions
 from tallymill.scratch import materialize
 from tallymill.sources.catalog import is_table_path, read_as
 from tallymill.sources.files import SharedPath, atomic_output, open_input
-from tallymill.sources.parquet import spread
 
 DEFAULT_PARALLEL_FETCHES = 4
 TIMEOUT_SECONDS = 60
 _COPY_BYTES = 1 << 20
+_TASK_BYTES = 32 << 20
 _WEB_SCHEMES = ("http://", "https://")
 
 _RESULT_SCHEMA = "missing boolean, error string, path string, size_bytes bigint, sha256 string"
@@ -97,7 +97,8 @@ class RemoteHost:
         """The manifest's archives that the host has, readable any number of times while ``work_folder`` lasts."""
         landed = materialize(self.mirror(manifest, f"{work_folder}/archives"), work_folder).where("NOT missing")
         # Fetching is throttled for the host's sake; the work on what was fetched is not.
-        return landed.repartition(max(landed.count(), 1)).selectExpr(
+        (size_bytes,) = landed.selectExpr("zeroifnull(sum(size_bytes))").first()
+        return landed.repartition(1 + size_bytes // _TASK_BYTES).selectExpr(
             *DAY, "CAST(NULL AS bigint) AS archive_id", "error AS fetch_error", "path"
         )
 
@@ -117,7 +118,7 @@ class TableHost:
 
     def fetch(self, manifest: DataFrame, work_folder: str) -> DataFrame:
         """As ``RemoteHost.fetch``, but the archives are read where they are."""
-        served = newest_versions(spread(self.archives)).join(manifest, list(DAY), "left_semi")
+        served = newest_versions(self.archives).join(manifest, list(DAY), "left_semi")
         return served.selectExpr(*DAY, "archive_id", "CAST(NULL AS string) AS fetch_error", "payload")
 
 

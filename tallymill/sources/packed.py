@@ -28,7 +28,11 @@ RECORD_BYTES = RECORD.itemsize
 MAX_VALUE = 2**32 - 1
 
 CHUNK_BYTES = 4 << 20
-TASK_BYTES = 256 << 20
+MIN_TASK_BYTES = 1 << 20
+MAX_TASK_BYTES = 256 << 20
+
+# Rows that point at bytes say nothing of the work behind them, so the listing notes how many tasks it deserves.
+_NUM_TASKS = "num_tasks"
 
 _INDEX_SCHEMA = "group string, file_name string, num_values bigint, num_rejected bigint, size_bytes bigint"
 _INDEX_TYPES = pa.schema(
@@ -60,6 +64,16 @@ class DecodedChunks(NamedTuple):
         return pa.record_batch([*rows.columns, *added], [*rows.schema.names, *columns])
 
 
+def tasks_for(spark: SparkSession, size_bytes: int) -> int:
+    """How many tasks should share that many bytes of records."""
+    for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size_bytes / MIN_TASK_BYTES))
+    return max(math.ceil(size_bytes / MAX_TASK_BYTES), for_cores, 1)
+
+
+def encode(values: np.ndarray) -> bytes:
+    return values.astype(RECORD).tobytes()
+
+
 def with_sizes(chunk_table: DataFrame) -> DataFrame:
     """Turn a table or stream of ``file_name``, ``chunk_no`` and ``payload`` into chunks."""
     return chunk_table.withColumn("size_bytes", F.length("payload").cast("bigint"))
@@ -96,8 +110,7 @@ def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES)
     if chunk_bytes <= 0 or chunk_bytes % RECORD_BYTES:
         raise ValueError(f"Chunks must hold whole records of {RECORD_BYTES} bytes")
     files = _list_files(spark, path)
-    total_bytes = pc.sum(files["file_bytes"], min_count=0).as_py()
-    for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / chunk_bytes))
+    num_tasks = tasks_for(spark, pc.sum(files["file_bytes"], min_count=0).as_py())
     return (
         spark.createDataFrame(files)
         .selectExpr("*", f"explode(sequence(0, greatest(file_bytes - 1, 0) DIV {chunk_bytes})) AS chunk_no")
@@ -108,7 +121,7 @@ def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES)
             "path",
             f"chunk_no * {chunk_bytes} AS offset",
         )
-        .repartition(max(math.ceil(total_bytes / TASK_BYTES), for_cores, 1))
+        .withMetadata("path", {_NUM_TASKS: num_tasks})
     )
 
 
@@ -135,22 +148,28 @@ def map_values(
     chunks: DataFrame,
     carried: Sequence[str],
     function: Callable[[Iterator[DecodedChunks]], Iterable[pa.RecordBatch]],
-    *added: str,
+    added: str,
+    order: Sequence[str] = (),
 ) -> DataFrame:
-    """Run ``function`` on each task's decoded chunks; it yields the ``carried`` columns and the bigints ``added``.
+    """Run ``function`` on each task's decoded chunks; it yields the ``carried`` columns and the schema ``added``.
 
-    Chunks that are empty or do not consist of whole records are left out.
+    Chunks that are empty or do not consist of whole records are left out. ``order`` sorts those of each task.
     """
     carried = list(carried)
-    inline = "payload" in chunks.columns
-    decode, source = (_decode_payloads, ["payload"]) if inline else (_decode_ranges, ["path", "offset", "size_bytes"])
-    types = dict(chunks.dtypes)
-    schema = ", ".join([*(f"`{name}` {types[name]}" for name in carried), *(f"`{name}` bigint" for name in added)])
+    whole = chunks.where(f"size_bytes > 0 AND size_bytes % {RECORD_BYTES} = 0")
+    if "payload" in chunks.columns:
+        decode, source = _decode_payloads, ["payload"]
+    else:
+        decode, source = _decode_ranges, ["path", "offset", "size_bytes"]
+        whole = whole.repartition(chunks.schema["path"].metadata[_NUM_TASKS])
+    if order:
+        whole = whole.sortWithinPartitions(*order)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         return function(decoded for batch in batches if batch.num_rows for decoded in decode(batch, carried))
 
-    whole = chunks.where(f"size_bytes > 0 AND size_bytes % {RECORD_BYTES} = 0")
+    types = dict(chunks.dtypes)
+    schema = ", ".join([*(f"`{name}` {types[name]}" for name in carried), added])
     return whole.select(*carried, *source).mapInArrow(run, schema)
 
 
@@ -165,37 +184,47 @@ def _runs_by_group(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str | No
             yield group, batch["value"][start:end]
 
 
+def _records(run: pa.Array) -> Iterator[tuple[bytes | pa.Buffer, int]]:
+    """The bytes to write for a run of integers or of payloads, with the number of values that were left out."""
+    if pa.types.is_integer(run.type):
+        values = run.fill_null(-1).to_numpy()
+        accepted = values[(values >= 0) & (values <= MAX_VALUE)]
+        yield encode(accepted), len(values) - len(accepted)
+    else:
+        yield from ((payload.as_buffer(), 0) for payload in run)
+
+
 def _write_parts(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     task = TaskContext.get().partitionId()
     index = []
     for group, runs in groupby(_runs_by_group(batches), itemgetter(0)):
         label = "" if group is None else f"{quote(group, safe='')}-"
-        entry = {"group": group, "file_name": f"values-{label}{task:08d}.bin", "num_values": 0, "num_rejected": 0}
+        entry = {"group": group, "file_name": f"values-{label}{task:08d}.bin", "num_rejected": 0}
         with atomic_output(f"{folder}/{entry['file_name']}") as file:
             for _, run in runs:
-                values = run.fill_null(-1).to_numpy()
-                accepted = values[(values >= 0) & (values <= MAX_VALUE)]
-                file.write(accepted.astype(RECORD).view(np.uint8))
-                entry["num_values"] += len(accepted)
-                entry["num_rejected"] += len(values) - len(accepted)
-            index.append({**entry, "size_bytes": file.tell()})
+                for records, num_rejected in _records(run):
+                    file.write(records)
+                    entry["num_rejected"] += num_rejected
+            index.append({**entry, "size_bytes": file.tell(), "num_values": file.tell() // RECORD_BYTES})
     yield pa.RecordBatch.from_pylist(index, _INDEX_TYPES)
 
 
 def write_packed(rows: DataFrame, path: str, value: str = "value", group: str | None = None) -> DataFrame:
-    """Save the integer column ``value`` as packed ``*.bin`` files in the folder ``path``, in place of earlier output.
+    """Save the column ``value`` as packed ``*.bin`` files in the folder ``path``, in place of earlier output.
 
+    The column holds either integers or, if it is binary, whole records that are already packed.
     Each partition writes one file, or one per value of ``group``. Without groups, the files joined in name order
     hold the rows in their order. Values that are null or do not fit 32 unsigned bits are counted and left out.
 
     The folder also gets a Parquet index with a row per file, which is returned: ``group``, ``file_name``,
     ``num_values``, ``num_rejected`` and ``size_bytes``. Its ``_SUCCESS`` marker thus covers the packed files too.
     """
-    if dict(rows.dtypes)[value] not in ("tinyint", "smallint", "int", "bigint"):
-        raise TypeError(f"{value} is not an integer column")
+    kind = dict(rows.dtypes)[value]
+    if kind not in ("tinyint", "smallint", "int", "bigint", "binary"):
+        raise TypeError(f"{value} is not an integer or binary column")
     spark = rows.sparkSession
     folder = SharedPath(spark, path).qualified()
-    values = F.col(value).cast("bigint").alias("value")
+    values = F.col(value).cast("binary" if kind == "binary" else "bigint").alias("value")
     if group is None:
         rows = rows.select(values)
     else:

@@ -20,6 +20,13 @@ from tallymill.sources.parquet import empty_table
 VACANT = "_vacant"
 
 
+def _with_vacancies(rows: DataFrame, partitions: DataFrame | None, partition_by: Sequence[str]) -> DataFrame:
+    if partitions is None:
+        return rows
+    vacancies = partitions.select(*partition_by).distinct().withColumn(VACANT, F.lit(True))
+    return rows.unionByName(vacancies, allowMissingColumns=True)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet table at ``path`` with a folder per value of ``partition_by``; ``schema`` includes those columns."""
@@ -50,20 +57,27 @@ class StoredTable:
         return written.groupBy(*self.partition_by).agg(F.count_if(F.isnull(VACANT)).alias("num_rows"))
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` without a shuffle, which suits input whose splits each cover few partitions."""
         self._writer(rows).mode("append").parquet(self.path)
 
-    def replace(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
-        """Make ``rows`` the whole content of their partitions, empty those of ``emptied``, and leave the others."""
-        if emptied is not None:
-            vacancies = emptied.select(*self.partition_by, F.lit(True).alias(VACANT))
-            rows = rows.unionByName(vacancies, allowMissingColumns=True)
+    def replace(self, rows: DataFrame, emptied: DataFrame | None = None, single_pass: bool = False) -> None:
+        """Make ``rows`` the whole content of their partitions, empty those of ``emptied``, and leave the others.
+
+        A small partition gets one file and a large one is spread over many tasks, normally by a sort, so that its
+        files do not overlap. A sort samples its input first; ``single_pass`` spares costly rows that extra run.
+        """
+        rows = _with_vacancies(rows, emptied, self.partition_by)
+        if single_pass:
+            rows = rows.hint("rebalance", *self.partition_by)
+        else:
+            rows = rows.repartitionByRange(*self.partition_by, *self.sort_by)
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert ``rows`` in place of the stored rows with their ``key``; a key must keep to one partition."""
         self.journal().recover()
         if not self.exists():
-            self.replace(rows)
+            self.replace(rows, single_pass=True)
             return
         with temporary_folder(self.spark, "upsert") as work:
             rows = materialize(rows, work)
@@ -98,12 +112,7 @@ class StoredTable:
         return self.spark.read.schema(empty.schema).parquet(self.path).selectExpr(*columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        return (
-            rows.hint("rebalance", *self.partition_by)
-            .sortWithinPartitions(*self.partition_by, *self.sort_by)
-            .write.partitionBy(*self.partition_by)
-        )
+        return rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
 
 
 @dataclass(frozen=True)
@@ -143,25 +152,17 @@ class Journal:
         entry = self._pending / f"{change_id}.{uuid.uuid4().hex}"
         entry.make_folder()
         for rewrite in rewrites:
-            number = self._tables.index(rewrite.table)
-            rewrite.rows.write.parquet(f"{entry}/rows-{number}")
-            if rewrite.may_empty is not None:
-                partitions = rewrite.may_empty.select(*rewrite.table.partition_by).distinct()
-                partitions.write.parquet(f"{entry}/partitions-{number}")
+            rows = _with_vacancies(rewrite.rows, rewrite.may_empty, rewrite.table.partition_by)
+            rows.write.parquet(f"{entry}/{self._tables.index(rewrite.table)}")
         (entry / "_SAVED").make_marker()
         self._publish(entry, change_id)
         entry.remove_if_made_here()
 
     def _publish(self, entry: SharedPath, change_id: str) -> None:
-        saved = entry.child_names()
-        for number, table in enumerate(self._tables):
-            if f"rows-{number}" not in saved:
-                continue
-            rows = table.spark.read.parquet(f"{entry}/rows-{number}")
-            emptied = None
-            if f"partitions-{number}" in saved:
-                partitions = table.spark.read.parquet(f"{entry}/partitions-{number}")
-                filled = rows.select(*table.partition_by).distinct()
-                emptied = partitions.join(filled, list(table.partition_by), "left_anti")
-            table.replace(rows, emptied)
+        for number in filter(str.isdigit, entry.child_names()):
+            table = self._tables[int(number)]
+            saved = table.spark.read.schema(f"{table.schema}, {VACANT} boolean").parquet(f"{entry}/{number}")
+            rows = saved.where(F.isnull(VACANT)).drop(VACANT)
+            filled = rows.select(*table.partition_by).distinct()
+            table.replace(rows, emptied=saved.where(VACANT).join(filled, list(table.partition_by), "left_anti"))
         (self._applied / change_id).make_marker()

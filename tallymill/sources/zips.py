@@ -106,6 +106,8 @@ def member_lines(archives: DataFrame, keys: Sequence[str], verify_first: bool =
     source = "payload" if "payload" in archives.columns else "path"
     schema = f"{archives.select(*keys).schema.toDDL()}, {_BLOCK_SCHEMA}"
     blocks = archives.select(*keys, source).mapInArrow(lambda batches: _inflate(batches, source, verify_first), schema)
+    # One task must inflate a whole archive, but the far costlier work on its lines is shared out block by block.
+    blocks = blocks.hint("rebalance", *keys, "first_line_no")
     status = F.when(F.isnotnull("error"), "unreadable").when(F.isnull("line"), "empty").otherwise("ok")
     line_no = F.expr("first_line_no + zeroifnull(place)")
     return blocks.select("*", F.posexplode_outer(F.split("text", "\n")).alias("place", "line")).select(

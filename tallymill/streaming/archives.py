@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.jobs.ingest import reload_archives
-from tallymill.sources.parquet import spread
 from tallymill.streaming.runner import start
 
 
@@ -12,6 +11,6 @@ def ingest_published(archives: DataFrame, store_path: str, every: str | None = N
     """Keep the newest good version of each day in the trade store; bad archives go to its ingest log."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        reload_archives(spread(batch), store_path)
+        reload_archives(batch, store_path)
 
     return start(archives, store_path, handle, every)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.functions.times import MINUTE_MS, SECOND_MS, utc_day
 from tallymill.jobs.feed import BarTable, candle_table, merge_feed
 from tallymill.operators.market.bars import discrete_trades
-from tallymill.scratch import materialize, temporary_folder
+from tallymill.scratch import temporary_folder
 from tallymill.sources.trade_store import BY_DAY, trade_store
 from tallymill.streaming.runner import start
 
@@ -35,11 +35,10 @@ def maintain_candles(trades: DataFrame, output: str, every: str | None = None, w
     def handle(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
         seen = trade_store(spark, f"{output}/trades", BY_DAY)
-        with temporary_folder(spark, "batch") as work:
-            arrived = materialize(batch.withColumn("trade_date", utc_day("timestamp")), work)
-            # A replayed batch only appends more copies, which the rebuild disregards.
-            seen.append(arrived)
-            live_candles(spark, output, width).refresh(arrived, seen.read_partitions(arrived))
+        arrived = batch.withColumn("trade_date", utc_day("timestamp"))
+        # A replayed batch only appends more copies, which the rebuild disregards.
+        seen.append(arrived)
+        live_candles(spark, output, width).refresh(arrived, seen.read_partitions(arrived))
 
     return start(trades, output, handle, every)
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.functions import text
 from tallymill.functions.trades import TRADE_ORDER, is_finite
 from tallymill.jobs.corpus import DEFAULT_BUCKETS, hash_bucket
-from tallymill.operators.packed import summarize
+from tallymill.operators.packed.statistics import summarize
 from tallymill.operators.text.words import word_uses
 from tallymill.sources.packed import with_sizes
 from tallymill.sources.tables import StoredTable

@@ -29,10 +29,10 @@ def dying_in_write(number: int = 1) -> Iterator[None]:
     """Let the ``number``th replacement of partitions store only one of its rows and then fail."""
     replace, calls = StoredTable.replace, []
 
-    def failing(table, rows, emptied=None):
+    def failing(table, rows, emptied=None, **options):
         calls.append(table)
         if len(calls) < number:
-            return replace(table, rows, emptied)
+            return replace(table, rows, emptied, **options)
         replace(table, rows.limit(1))
         raise Interrupted("interrupted on purpose")
 

@@ -4,13 +4,14 @@ import math
 import struct
 from bisect import bisect_left, bisect_right
 
+import numpy as np
 import pytest
 
 from tallymill.jobs import packed as jobs
-from tallymill.operators import packed
+from tallymill.operators.packed import records
 from tallymill.plans.packed import packed_file_create, packed_profile_estimate
 from tallymill.plans.steps import u32_generate
-from tallymill.sources.packed import MAX_VALUE, read_chunks, write_packed
+from tallymill.sources.packed import MAX_VALUE, read_chunks, tasks_for, write_packed
 from tests import brute_force, made_up
 from tests.comparing import assert_rows, rows_of
 
@@ -59,7 +60,7 @@ def test_a_file_beyond_two_gibibytes_is_read_to_its_end(spark, tmp_path):
 @pytest.mark.parametrize("chunk_bytes", [4, 16])
 def test_positions_do_not_depend_on_how_a_file_is_split(spark, folder, chunk_bytes):
     chunks = read_chunks(spark, str(folder / "extremes.bin"), chunk_bytes)
-    assert_rows(packed.positioned_values(chunks), [("extremes.bin", *pair) for pair in enumerate(EXTREMES)])
+    assert_rows(records.positioned_values(chunks), [("extremes.bin", *pair) for pair in enumerate(EXTREMES)])
 
 
 def test_sorting_leaves_out_and_names_the_damaged_file(spark, folder, tmp_path, caplog):
@@ -68,19 +69,30 @@ def test_sorting_leaves_out_and_names_the_damaged_file(spark, folder, tmp_path,
     assert "cut.bin" in caplog.text
 
 
+def test_sorting_shares_a_very_common_value_among_tasks(spark, tmp_path):
+    values = np.random.default_rng(0).integers(0, 2**32, 1_200_000)
+    values[::2] = 2**31
+    (tmp_path / "values.bin").write_bytes(values.astype(">u4").tobytes())
+    jobs.sort_files(spark, str(tmp_path / "values.bin"), str(tmp_path / "sorted"))
+    assert _joined(tmp_path / "sorted") == np.sort(values).tolist()
+    sizes = [file.stat().st_size for file in (tmp_path / "sorted").glob("*.bin")]
+    assert max(sizes) < 1.5 * 4 * len(values) / tasks_for(spark, 4 * len(values))
+
+
 def test_a_missing_path_fails_clearly(spark, tmp_path):
     with pytest.raises(ValueError, match="does not exist"):
         jobs.file_stats(spark, str(tmp_path / "absent.bin"))
 
 
 def test_a_seed_and_size_give_one_sequence_however_the_work_is_divided(spark, tmp_path):
-    assert jobs.create_random_files(spark, str(tmp_path), 4003, seed=5) == 4000
+    assert jobs.create_random_files(spark, str(tmp_path), 4_000_003, seed=5) == 4_000_000
     sequence = _joined(tmp_path)
-    assert len(set(sequence)) == 1000
-    write_packed(packed.random_values(spark, 1000, seed=5, num_tasks=3), str(tmp_path))
+    # A million draws from 2 ** 32 values are expected to repeat about 116 times.
+    assert 60 < len(sequence) - len(set(sequence)) < 180
+    write_packed(records.random_chunks(spark, 1_000_000, seed=5, num_tasks=3), str(tmp_path), "payload")
     assert _joined(tmp_path) == sequence
     jobs.create_random_files(spark, str(tmp_path), 4000, seed=6)
-    assert not set(_joined(tmp_path)) & set(sequence)
+    assert len(_joined(tmp_path)) == 1000 and not set(_joined(tmp_path)) & set(sequence[:1000])
 
 
 def test_values_that_do_not_fit_are_rejected_and_reported(spark, tmp_path, caplog):
