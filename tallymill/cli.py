@@ -16,6 +16,7 @@ from tallymill.jobs import bars, corpus, csv_files, feed, ingest, packed
 from tallymill.operators.market.archives import DEFAULT_START_DATE, symbol_report
 from tallymill.operators.market.cleaning import distinct_trades
 from tallymill.operators.text.report import format_report
+from tallymill.scratch import scratch_space
 from tallymill.session import build_session
 from tallymill.sources.catalog import read_as
 from tallymill.sources.hosts import DEFAULT_PARALLEL_FETCHES, open_host
@@ -43,7 +44,8 @@ STREAMS = {
 
 def named_queries() -> dict[str, Query]:
     """Every query of ``tallymill.plans`` by its name."""
-    modules = (importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__))
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
     return {
         name: function
         for module in modules
@@ -164,7 +166,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable[[SparkSession, argparse.Namespace], None], *paths: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        name = run.__name__.strip("_").replace("_", "-")
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for path in paths:
             added.add_argument(f"--{path}", required=True, metavar="PATH")
@@ -216,7 +219,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        args.run(build_session(), args)
+        with scratch_space(spark):
+            args.run(spark, args)
     except ValueError as error:
         parser.error(str(error))

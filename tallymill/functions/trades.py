@@ -47,10 +47,23 @@ def trade_side(is_buyer_maker: Column | str = "is_buyer_maker") -> Column:
 
 
 def symbol_of_file(file_name: Column | str) -> Column:
-    """The upper-cased symbol of a file named like ``btcusdt-trades-2025-01-01.csv``."""
-    return F.upper(F.substring_index(file_name, "-", 1))
+    """The upper-cased symbol of a file named like ``btcusdt-trades-2025-01-01.csv``, in whatever folder."""
+    return F.upper(F.substring_index(F.substring_index(file_name, "/", -1), "-", 1))
 
 
 def sum_or_zero(number: Column | str) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there are none."""
     return F.zeroifnull(F.sum(number))
+
+
+def id_group() -> Column:
+    """A grouping key that 64 consecutive trade ids share, for ``ids_in_group``."""
+    return F.shiftright("trade_id", 6).alias("id_group")
+
+
+def ids_in_group() -> Column:
+    """Aggregate: the exact number of distinct ids in one ``id_group``, kept as the bits of one integer.
+
+    Summing these counts distinct trades while shuffling one row for up to 64 of them.
+    """
+    return F.expr("bit_count(bit_or(shiftleft(1L, int(trade_id & 63))))")

@@ -43,20 +43,22 @@ def build_candles(
     seed: int = 0,
     time_unit: str = "ms",
     per_symbol: bool = True,
-    skip_incomplete: bool = False,
+    as_published: bool = False,
 ) -> DataFrame:
     """Save the candles of the trades at ``source`` in time order, in place of earlier output, and return them.
 
     ``source`` is a Parquet file, a folder of them or a daily store. Several intervals share one pass over it.
     ``open_time`` is in ``time_unit``, like the trades. Without ``per_symbol`` all trades form one series.
-    Trades that lack an id, price, quantity or time count as far as they can, or with ``skip_incomplete`` not at all.
+
+    Set ``as_published`` for trades that come unchecked from archives: those without id, price, quantity or time
+    are then skipped, and lines that share both time and id are taken in the order of their prices.
     """
     widths = _widths(intervals, CANDLE_INTERVALS, time_unit)
     keys = bars.BY_SYMBOL if per_symbol else ()
-    trades = read_trades(spark, source)
-    if skip_incomplete:
-        trades = trades.dropna(subset=["trade_id", "price", "quantity", "timestamp"])
-    candles = bars.candles_with_random_price(trades, widths, keys, seed)
+    trades, order = read_trades(spark, source), None
+    if as_published:
+        trades, order = trades.dropna(subset=["trade_id", "price", "quantity", "timestamp"]), bars.general_order()
+    candles = bars.candles_with_random_price(trades, widths, keys, seed, order)
     return _write_bars(candles, output, widths, time_unit)
 
 

@@ -2,19 +2,19 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions import text
 from tallymill.operators.text import names, words
-from tallymill.operators.text.dumps import assemble_articles, headers
+from tallymill.operators.text.dumps import assemble_articles, assemble_contents, headers
 from tallymill.operators.text.report import corpus_report
 from tallymill.operators.text.tokens import raw_token_counts, word_occurrences
-from tallymill.operators.versions import highest_version
-from tallymill.scratch import materialize
+from tallymill.operators.versions import change_from, highest_version
+from tallymill.scratch import materialize, temporary_folder
 from tallymill.sources.lines import read_lines
 from tallymill.sources.parquet import write_table
-from tallymill.sources.tables import Journal, Rewrite, StoredTable
+from tallymill.sources.tables import Journal, Rewrite, StoredTable, hash_bucket
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def analyze_dump(spark: SparkSession, source: str, lexicon: DataFrame) -> DataFr
     The text is tokenized once, and all six findings are drawn from the token counts.
     """
     lines = read_lines(spark, source)
-    return corpus_report(headers(lines), materialize(raw_token_counts(assemble_articles(lines))), lexicon)
+    return corpus_report(headers(lines), materialize(raw_token_counts(assemble_contents(lines))), lexicon)
 
 
 def write_vocabulary(articles: DataFrame, output: str) -> DataFrame:
@@ -52,9 +52,11 @@ def write_name_index(articles: DataFrame, lexicon: DataFrame, output: str) -> Da
     return write_table(names.name_index(articles, lexicon), output, ["name", "article_id"])
 
 
-def hash_bucket(key: str, num_buckets: int) -> Column:
-    """The partition of a row in a table that is spread evenly by ``key``."""
-    return F.pmod(F.xxhash64(key), num_buckets).cast("int")
+def _compared(incoming: DataFrame, former: DataFrame) -> DataFrame:
+    """``url``, ``bucket`` and ``change`` of each incoming article."""
+    version = F.struct("title", "content")
+    compared = incoming.join(former.select("url", version.alias("former")), "url", "left")
+    return compared.select("url", "bucket", change_from(F.col("former"), version).alias("change"))
 
 
 class Corpus:
@@ -101,36 +103,30 @@ class Corpus:
         same dump twice changes nothing. Returns ``url`` and ``change``: ``inserted``, ``updated`` or ``unchanged``.
         """
         self._journal.recover()
-        incoming = highest_version(dump_articles, ["url"], F.struct("file_name", "line_no"))
-        incoming = materialize(self._in_buckets(incoming.select("url", "title", "content"), "url"))
-        former = self._articles.read_partitions(incoming).join(incoming, "url", "left_semi")
-        compared = materialize(
-            incoming.join(former.selectExpr("url", "struct(title, content) AS former"), "url", "left").selectExpr(
-                *incoming.columns,
-                "former.content AS former_content",
-                """CASE WHEN former IS NULL THEN 'inserted'
-                        WHEN former = struct(title, content) THEN 'unchanged'
-                        ELSE 'updated' END AS change""",
-            )
-        )
-        changed = compared.where("change != 'unchanged'")
-        others = self._articles.read_partitions(changed).join(changed, "url", "left_anti")
-        rewrites = [Rewrite(self._articles, others.unionByName(changed.select(*incoming.columns)))]
-        if self._word_counts.exists():
-            rewrites.append(self._corrected_counts(changed))
-        self._journal.apply(*rewrites)
-        return compared.select("url", "change")
-
-    def _corrected_counts(self, changed: DataFrame) -> Rewrite:
+        with temporary_folder(dump_articles.sparkSession, "merge") as work:
+            incoming = highest_version(dump_articles, ["url"], F.struct("file_name", "line_no"))
+            incoming = materialize(self._in_buckets(incoming.select("url", "title", "content"), "url"), work)
+            former = self._articles.read_partitions(incoming).join(incoming, "url", "left_semi")
+            changes = materialize(_compared(incoming, former))
+            changed = changes.where("change != 'unchanged'")
+            stored = self._articles.read_partitions(changed)
+            added, replaced = (rows.join(changed, "url", "left_semi") for rows in (incoming, stored))
+            rewrites = [Rewrite(self._articles, stored.join(changed, "url", "left_anti").unionByName(added))]
+            if self._word_counts.exists():
+                rewrites.append(self._corrected_counts(added, replaced, work))
+            self._journal.apply(*rewrites)
+        return changes.drop("bucket")
+
+    def _corrected_counts(self, added: DataFrame, replaced: DataFrame, work_folder: str) -> Rewrite:
         """Add the words of the new versions and take away those of the former ones; drop words that reach zero."""
-        signed = changed.selectExpr("stack(2, 1L, content, -1L, former_content) AS (sign, content)")
+        signed = added.selectExpr("content", "1L AS sign").union(replaced.selectExpr("content", "-1L"))
         corrections = (
             word_occurrences(signed, "sign")
             .groupBy(text.normalized("raw_word").alias("word"))
             .agg(F.sum("sign").alias("count"))
             .where("count != 0")
         )
-        corrections = materialize(self._in_buckets(corrections, "word"))
+        corrections = materialize(self._in_buckets(corrections, "word"), work_folder)
         counts = (
             self._word_counts.read_partitions(corrections)
             .unionByName(corrections)

@@ -12,7 +12,7 @@ from tallymill.jobs.bars import DISCRETE_INTERVALS
 from tallymill.operators.market.bars import discrete_trades
 from tallymill.operators.market.csv_lines import parse_trade_lines
 from tallymill.scratch import materialize, temporary_folder
-from tallymill.sources.lines import read_lines
+from tallymill.sources.lines import read_lines, read_unnumbered_lines
 from tallymill.sources.parquet import spread, write_table
 
 logger = logging.getLogger(__name__)
@@ -32,8 +32,8 @@ class CsvBars(NamedTuple):
     skipped_lines: int
 
 
-def _parsed_lines(spark: SparkSession, source: str) -> DataFrame:
-    return parse_trade_lines(spread(read_lines(spark, source))).withColumn("symbol", symbol_of_file("file_name"))
+def _parsed(lines: DataFrame) -> DataFrame:
+    return parse_trade_lines(spread(lines)).withColumn("symbol", symbol_of_file("file_name"))
 
 
 def load_csv(spark: SparkSession, source: str, output: str) -> CsvLoad:
@@ -42,14 +42,10 @@ def load_csv(spark: SparkSession, source: str, output: str) -> CsvLoad:
     One write fills ``{output}/kind=trades`` and ``{output}/kind=quarantine`` in place of earlier output, so the
     two always belong together and a rerun adds nothing.
     """
-    routed = (
-        _parsed_lines(spark, source)
-        .where("status != 'blank'")
-        .withColumns(
-            {"kind": F.expr("IF(status = 'ok', 'trades', 'quarantine')"), "line": F.expr("IF(status = 'ok', NULL, line)")}
-        )
-    )
-    stored = write_table(routed, output, folder_per=["kind"])
+    lines = _parsed(read_lines(spark, source)).where("status != 'blank'")
+    is_bad = F.col("status") != "ok"
+    routing = {"kind": F.when(is_bad, "quarantine").otherwise("trades"), "line": F.when(is_bad, F.col("line"))}
+    stored = write_table(lines.withColumns(routing), output, folder_per=["kind"])
     origin = ("file_name", "line_no", "symbol", "status")
     return CsvLoad(
         trades=stored.where("kind = 'trades'").select(*origin, *TRADE_FIELDS),
@@ -64,7 +60,7 @@ def csv_to_bars(spark: SparkSession, source: str, output: str, interval: str = "
     milliseconds.
     """
     width = interval_ms(interval, DISCRETE_INTERVALS)
-    trades = _parsed_lines(spark, source).withColumns(
+    trades = _parsed(read_unnumbered_lines(spark, source)).withColumns(
         {
             "timestamp": epoch_millis("timestamp"),
             "skipped": F.expr("price IS NULL OR quantity IS NULL OR timestamp IS NULL"),

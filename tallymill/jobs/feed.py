@@ -3,21 +3,22 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import MINUTE_MS, time_bucket, utc_day
 from tallymill.functions.trades import TRADE_FIELDS, TRADE_KEY
-from tallymill.operators.market.bars import CANDLE_SCHEMA, candles
+from tallymill.operators.market.bars import CANDLE_SCHEMA, candles, general_order
 from tallymill.operators.market.cleaning import distinct_trades
-from tallymill.operators.versions import highest_version
+from tallymill.operators.versions import change_from, highest_version
 from tallymill.scratch import materialize, temporary_folder
 from tallymill.sources.tables import StoredTable
 from tallymill.sources.trade_store import BY_DAY, trade_store, write_days
 
+_KEY = list(TRADE_KEY)
 _DELIVERY = ("symbol", *TRADE_FIELDS, "delivery_id")
 _VALUES = tuple(name for name in TRADE_FIELDS if name not in TRADE_KEY)
-_BUCKET = ("symbol", "open_time")
+_BUCKET = ["symbol", "open_time"]
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,8 @@ class BarTable:
     @classmethod
     def at(cls, spark: SparkSession, path: str, schema: str, width: int, build: Callable) -> "BarTable":
         """The table at ``path``; besides ``schema`` it has ``touched``, true for the bars that ``refresh`` made."""
-        return cls(StoredTable(spark, path, f"{schema}, touched boolean, trade_date date", BY_DAY, _BUCKET), width, build)
+        table = StoredTable(spark, path, f"{schema}, touched boolean, trade_date date", BY_DAY, tuple(_BUCKET))
+        return cls(table, width, build)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("trade_date")
@@ -50,8 +52,11 @@ class BarTable:
         buckets = moments.select("symbol", open_time.alias("open_time"), utc_day("timestamp").alias("trade_date"))
         with temporary_folder(self.table.spark, "bars") as work:
             buckets = materialize(buckets.distinct(), work)
-            affected = trades.withColumn("open_time", open_time).join(buckets, list(_BUCKET), "left_semi")
-            unaffected = self.table.read_partitions(buckets).join(buckets, list(_BUCKET), "left_anti")
+            # As a plain range, the buckets' span lets Parquet skip the earlier hours of a day.
+            start, end = buckets.agg(F.min("open_time"), F.max("open_time") + self.width - 1).first()
+            within_span = trades.where(F.col("timestamp").between(start, end))
+            affected = within_span.withColumn("open_time", open_time).join(buckets, _BUCKET, "left_semi")
+            unaffected = self.table.read_partitions(buckets).join(buckets, _BUCKET, "left_anti")
             rebuilt = self._bars(distinct_trades(affected), touched=True)
             self.table.rewrite(unaffected.unionByName(rebuilt), may_empty=buckets)
 
@@ -61,7 +66,7 @@ class BarTable:
 
 def candle_table(spark: SparkSession, path: str, width: int = MINUTE_MS) -> BarTable:
     """The candles of ``width`` milliseconds at ``path``."""
-    return BarTable.at(spark, path, CANDLE_SCHEMA, width, lambda trades: candles(trades, width))
+    return BarTable.at(spark, path, CANDLE_SCHEMA, width, lambda trades: candles(trades, width, order=general_order()))
 
 
 def start_store(trades: DataFrame, path: str) -> StoredTable:
@@ -71,45 +76,49 @@ def start_store(trades: DataFrame, path: str) -> StoredTable:
     return store
 
 
+def _effective(winners: DataFrame, store: StoredTable, searched: DataFrame, precedence: Column) -> DataFrame:
+    """The ``winners`` that outrank what the store holds, with their ``change`` and ``former_timestamp``."""
+    # A corrected time can point to another day, so trades are looked up by id, at first in the key columns only.
+    former_places = searched.join(winners, _KEY, "left_semi")
+    former = distinct_trades(store.read_partitions(former_places).join(winners, _KEY, "left_semi")).select(
+        *_KEY, F.struct(*_VALUES).alias("former"), precedence.alias("former_precedence")
+    )
+    return (
+        winners.join(former, _KEY, "left")
+        .where(F.isnull("former_precedence") | (F.col("former_precedence") < precedence))
+        .select(
+            *winners.columns,
+            change_from(F.col("former"), F.struct(*_VALUES)).alias("change"),
+            F.col("former.timestamp").alias("former_timestamp"),
+        )
+    )
+
+
 def merge_feed(
     feed: DataFrame,
     store: StoredTable,
     bars: BarTable | None = None,
     *,
     first_wins: bool = False,
+    search_in: DataFrame | None = None,
     work_folder: str | None = None,
 ) -> DataFrame:
     """Upsert each trade's latest delivery, or with ``first_wins`` its earliest, and keep ``bars`` in step.
 
     The store remembers the delivery behind each row, so feeds may be merged in any order, in parts or again.
     Only the days that a trade enters or leaves are rewritten. A merge that was stopped can simply be rerun: the
-    bars are settled first, while the store still shows where each trade used to be.
+    bars are settled first, while the store still shows where each trade used to be. A caller who knows in which
+    partitions the feed's trades can be, names them in ``search_in`` and spares the search of all the others.
 
     Returns the deliveries that took effect, with ``change`` set to ``inserted``, ``updated`` or ``unchanged``.
     They and other intermediate results are saved under ``work_folder``, or else in the scratch space.
     """
-    key = list(TRADE_KEY)
     precedence = F.bitwise_not("delivery_id") if first_wins else F.col("delivery_id")
     store.journal().recover()
-    winners = highest_version(feed.select(*_DELIVERY), key, precedence).withColumn("trade_date", utc_day("timestamp"))
+    winners = highest_version(feed.select(*_DELIVERY), _KEY, precedence).withColumn("trade_date", utc_day("timestamp"))
     winners = materialize(winners, work_folder)
-
-    # A corrected time can point to another day, so trades are looked up by id; that reads the key columns only.
-    former_places = store.read().join(winners, key, "left_semi").select(*store.partition_by)
-    stored = store.read_partitions(former_places.union(winners.select(*store.partition_by)))
-    former = distinct_trades(stored.join(winners, key, "left_semi")).select(
-        *key, F.struct(*_VALUES).alias("former"), precedence.alias("former_precedence")
-    )
-    change = (
-        F.when(F.isnull("former"), "inserted")
-        .when(F.struct(*_VALUES) == F.col("former"), "unchanged")
-        .otherwise("updated")
-    )
-    effective = (
-        winners.join(former, key, "left")
-        .where(F.isnull("former_precedence") | (F.col("former_precedence") < precedence))
-        .select(*winners.columns, F.col("former.timestamp").alias("former_timestamp"), change.alias("change"))
-    )
+    searched = store.read() if search_in is None else store.read_partitions(search_in)
+    effective = _effective(winners, store, searched, precedence)
     if store.exists():
         effective = materialize(effective, work_folder)
 
@@ -117,7 +126,7 @@ def merge_feed(
     days = moments.withColumn("trade_date", utc_day("timestamp"))
     merged = (
         store.read_partitions(days)
-        .join(effective, key, "left_anti")
+        .join(effective, _KEY, "left_anti")
         .unionByName(effective.select(*winners.columns), allowMissingColumns=True)
     )
     if bars is not None:

@@ -59,8 +59,10 @@ def sound_chunks(chunks: DataFrame) -> DataFrame:
 
 def export_column(rows: DataFrame, output: str, value: str, group: str | None = None) -> DataFrame:
     """Export an integer column as packed files, apart for each ``group``; log the outcome and return the index."""
-    # Rebalancing keeps a small group in one file and spreads a large one over many tasks.
-    index = write_packed(rows if group is None else rows.select(value, group).hint("rebalance", group), output, value, group)
+    if group is not None:
+        # Ranges keep a small group in one file and spread a large one over many tasks.
+        rows = rows.select(group, value).repartitionByRange(group, value)
+    index = write_packed(rows, output, value, group)
     _report_written(index, output)
     return index
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import utc_hour
-from tallymill.operators.market.cleaning import distinct_trades
+from tallymill.functions.trades import id_group, ids_in_group
 from tallymill.scratch import materialize
 
 HOURS = range(24)
@@ -15,9 +15,12 @@ MAX_ATTEMPTS = 20
 
 def hourly_profiles(trades: DataFrame) -> DataFrame:
     """Per symbol: ``num_trades``, the busiest UTC hour, and in ``profile`` each hour's share of its trades."""
-    by_hour = distinct_trades(trades).groupBy("symbol", utc_hour("timestamp").alias("hour")).count()
     return (
-        by_hour.groupBy("symbol")
+        trades.groupBy("symbol", utc_hour("timestamp").alias("hour"), id_group())
+        .agg(ids_in_group().alias("count"))
+        .groupBy("symbol", "hour")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("symbol")
         .agg(
             F.sum("count").alias("num_trades"),
             F.expr("min(struct(-count, hour)).hour").alias("peak_hour"),

@@ -47,7 +47,8 @@ def _fit(examples: DataFrame) -> Column:
     """The fitted chance of ``went_up`` as an expression; an even chance unless both outcomes were seen."""
     if examples.select("went_up").distinct().count() < 2:
         return F.lit(0.5)
-    labelled = examples.select(array_to_vector(F.array(*FEATURES)).alias("features"), F.expr("double(went_up) AS label"))
+    features = array_to_vector(F.array(*FEATURES)).alias("features")
+    labelled = examples.select(features, F.expr("double(went_up) AS label"))
     model = LogisticRegression(regParam=REGULARIZATION, tol=1e-5).fit(labelled)
     terms = (weight * F.col(name) for weight, name in zip(model.coefficients.toArray().tolist(), FEATURES))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

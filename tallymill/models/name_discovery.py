@@ -59,6 +59,7 @@ def score_names(articles: DataFrame, lexicon: DataFrame, more_than: int = 5) ->
     words = materialize(_usage(articles, more_than).join(labels, "token", "left").fillna({"listed": False}))
 
     observed = words.select("token", "count", "listed", F.explode(_features()).alias("feature"))
+    # The alphabet bounds this table: there are at most 33 ** 3 endings of each kind, and few other values.
     evidence = observed.groupBy("feature").agg(F.count_if("listed").alias("names"), F.count("*").alias("seen"))
     overall = words.select(F.struct(F.count_if("listed").alias("names"), F.count("*").alias("seen"))).scalar()
     own = F.col("listed").cast("int")
@@ -71,7 +72,7 @@ def score_names(articles: DataFrame, lexicon: DataFrame, more_than: int = 5) ->
     total_log_odds = log_odds(prior) + EVIDENCE_DISCOUNT * F.sum(log_odds(rate) - log_odds(prior))
     return (
         observed.withColumn("prior", (overall["names"] - own + 1) / (overall["seen"] + 1))
-        .join(evidence, "feature")
+        .join(F.broadcast(evidence), "feature")
         .groupBy("token", "count", "listed", "prior")
         .agg((1 / (1 + F.exp(-total_log_odds))).alias("score"))
         .drop("prior")

@@ -56,8 +56,8 @@ def _product(targets: np.ndarray, sources: np.ndarray, values: np.ndarray, dense
 def _vocabulary(word_sets: DataFrame, max_words: int) -> _Vocabulary:
     num_articles = word_sets.count()
     counts = word_sets.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = counts.where(text.is_word("word") & F.col("count").between(MIN_ARTICLES, MAX_ARTICLE_SHARE * num_articles))
-    known = top_k(telling, "count", "word", max_words).toArrow()
+    is_telling = text.is_word("word") & F.col("count").between(MIN_ARTICLES, MAX_ARTICLE_SHARE * num_articles)
+    known = top_k(counts.where(is_telling), "count", "word", max_words).toArrow()
     return _Vocabulary(known["word"].combine_chunks(), np.log(num_articles / known["count"].to_numpy()))
 
 
@@ -130,9 +130,10 @@ def main_topics(
             strength = np.maximum(reach, 0) ** 2
             unknown = ~reach.any(axis=0)
             topic = pa.array(reach.argmax(axis=0), pa.int32(), mask=unknown)
-            share = pa.array(strength.max(axis=0) / np.maximum(strength.sum(axis=0), np.finfo(float).tiny), mask=unknown)
+            share = strength.max(axis=0) / np.maximum(strength.sum(axis=0), np.finfo(float).tiny)
             yield pa.record_batch(
-                {"article_id": batch["article_id"], "topic": topic, "topic_share": share, "topic_words": labels.take(topic)}
+                [batch["article_id"], topic, pa.array(share, mask=unknown), labels.take(topic)],
+                ["article_id", "topic", "topic_share", "topic_words"],
             )
 
     return word_sets.mapInArrow(assign, "article_id bigint, topic int, topic_share double, topic_words string")

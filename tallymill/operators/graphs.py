@@ -4,13 +4,17 @@ No node's neighbours are ever gathered into one row, and every pass ends in a ta
 lost executor costs at most that pass.
 """
 
+from operator import itemgetter
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.scratch import materialize, temporary_folder
 
-_STEPS_PER_PASS = 12
+# The steps of one PageRank pass, and what each of them changes.
+_STEPS = range(10)
+_CHANGES = [f"(x{step + 1} - x{step})" for step in _STEPS]
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -51,41 +55,41 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _iterates(scores: DataFrame, flows: DataFrame) -> DataFrame:
     """The columns x0 to xN of successive steps from the x0 in ``scores``, at one shuffle per step."""
-    for step in range(_STEPS_PER_PASS):
-        kept = [f"sum(IF(is_self, x{earlier}, NULL)) AS x{earlier}" for earlier in range(step + 1)]
-        scores = scores.sparkSession.sql(
-            f"SELECT target AS node, {', '.join(kept)}, 1 + sum(share * x{step}) AS x{step + 1} "
-            "FROM {flows} JOIN {scores} USING (node) GROUP BY target",
-            flows=flows,
-            scores=scores,
-        )
+    target, kept = F.col("target").alias("node"), []
+    for step in _STEPS:
+        kept.append(F.expr(f"sum(IF(is_self, x{step}, NULL)) AS x{step}"))
+        following = F.expr(f"1 + sum(share * x{step}) AS x{step + 1}")
+        scores = flows.join(scores, "node").groupBy(target).agg(*kept, following)
     return scores
 
 
-def _best_blend(iterates: DataFrame) -> tuple[str, float]:
-    """The blend of the iterates that leaves the least residual, as an expression, and its largest residual."""
-    steps = range(_STEPS_PER_PASS)
-    changes = [f"(x{step + 1} - x{step})" for step in steps]
-    products = iterates.selectExpr(*(f"sum({changes[i]} * {changes[j]})" for i in steps for j in steps if j <= i))
-    gram = np.zeros((len(steps), len(steps)))
-    gram[np.tril_indices(len(steps))] = [product or 0.0 for product in products.first()]
-    gram += np.tril(gram, -1).T
-    candidates = [np.eye(len(steps))[-1]]
-    if gram.diagonal().all():
-        scale = gram.diagonal() ** -0.5
-        weights = scale * np.linalg.solve(gram * np.outer(scale, scale) + 1e-14 * np.eye(len(steps)), scale)
-        candidates.append(weights / weights.sum())
-
-    def residual(weights: np.ndarray) -> str:
-        return f"abs({' + '.join(f'{weight!r}D * {change}' for weight, change in zip(weights.tolist(), changes))})"
-
-    # Keeping the plain last iterate as a candidate guarantees at least the progress of plain iteration.
-    norms = iterates.selectExpr(
-        *(f"struct(zeroifnull(sum({residual(one)})), zeroifnull(max({residual(one)})))" for one in candidates)
-    ).first()
-    (_, largest), weights = min(zip(norms, candidates), key=lambda candidate: candidate[0][0])
-    onward = np.cumsum(weights[::-1])[::-1].tolist()
-    return " + ".join(["x0", *(f"{weight!r}D * {change}" for weight, change in zip(onward, changes))]), largest
+def _weighted_changes(weights: np.ndarray) -> str:
+    return " + ".join(f"{weight!r}D * {change}" for weight, change in zip(weights.tolist(), _CHANGES))
+
+
+def _extrapolation_weights(iterates: DataFrame) -> np.ndarray:
+    """The weights with sum 1 under which the steps' changes cancel best, by least squares."""
+    rows, columns = np.tril_indices(len(_STEPS))
+    products = (f"zeroifnull(sum({_CHANGES[row]} * {_CHANGES[column]}))" for row, column in zip(rows, columns))
+    gram = np.zeros((len(_STEPS), len(_STEPS)))
+    gram[rows, columns] = gram[columns, rows] = iterates.selectExpr(*products).first()
+    # Successive changes are nearly parallel, so the system is scaled and slightly regularized.
+    scale = 1 / np.maximum(np.sqrt(gram.diagonal()), 1e-100)
+    weights = scale * np.linalg.solve(gram * np.outer(scale, scale) + 1e-14 * np.eye(len(_STEPS)), scale)
+    return weights / weights.sum()
+
+
+def _blend(iterates: DataFrame) -> tuple[DataFrame, float]:
+    """The next pass's x0, and the largest residual that any node is left with.
+
+    The plain last iterate competes with the extrapolation, so a pass never does worse than plain iteration.
+    """
+    candidates = (np.eye(len(_STEPS))[-1], _extrapolation_weights(iterates))
+    residuals = (f"abs({_weighted_changes(weights)})" for weights in candidates)
+    norms = iterates.selectExpr(*(f"array(zeroifnull(sum({one})), zeroifnull(max({one})))" for one in residuals))
+    (_, largest), weights = min(zip(norms.first(), candidates), key=itemgetter(0))
+    weights_from_here_on = np.cumsum(weights[::-1])[::-1]
+    return iterates.selectExpr("node", f"x0 + {_weighted_changes(weights_from_here_on)} AS x0"), largest
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -114,8 +118,6 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         )
         scores, residual = degrees.selectExpr("node", "1D AS x0"), np.inf
         while residual > tolerance:
-            iterates = materialize(_iterates(scores, flows), work)
-            blend, residual = _best_blend(iterates)
-            scores = iterates.selectExpr("node", f"{blend} AS x0")
+            scores, residual = _blend(materialize(_iterates(scores, flows), work))
         shares = scores.select("node", (F.col("x0") / scores.agg(F.sum("x0")).scalar()).alias("score"))
         return materialize(degrees.join(shares, "node"))

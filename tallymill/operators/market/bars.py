@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import time_bucket
-from tallymill.functions.trades import TRADE_ORDER, is_finite, sum_or_zero, trade_side
-from tallymill.operators.market.cleaning import distinct_trades, with_finite_amounts
+from tallymill.functions.trades import TRADE_ORDER, id_group, ids_in_group, is_finite, sum_or_zero, trade_side
+from tallymill.operators.market.cleaning import with_finite_amounts
 
 BY_SYMBOL = ("symbol",)
 CANDLE_SCHEMA = (
@@ -22,14 +22,31 @@ CANDLE_SCHEMA = (
 )
 
 
-def candle_aggregates() -> list[Column]:
-    """Open, high, low, close, volume and trade count of a group of trades, whatever order they come in."""
-    priced = F.when(F.isnotnull("price"), F.struct(*TRADE_ORDER, "price"))
+def general_order() -> Column:
+    """A sort key for any trades: by time, then id, then price."""
+    return F.struct(*TRADE_ORDER, "price")
+
+
+def compact_order(trades: DataFrame, width: int) -> Column:
+    """A sort key by time and id for the trades of one bucket, as a single integer wherever all ids allow it.
+
+    Spark aggregates by hashing with such a key but has to sort for a struct, which takes about three times as
+    long. The check of the ids runs at once, and on Parquet the file statistics answer it.
+    """
+    id_bits = 63 - width.bit_length()
+    if trades.where(f"trade_id IS NULL OR trade_id < 0 OR trade_id >= {1 << id_bits}").count():
+        return general_order()
+    return F.shiftleft(F.pmod("timestamp", width), id_bits) + F.col("trade_id")
+
+
+def candle_aggregates(order: Column) -> list[Column]:
+    """Open, high, low, close, volume and count of a group of trades, where ``order`` says which is first and last."""
+    priced_order = F.when(F.isnotnull("price"), order)
     return [
-        F.min(priced)["price"].alias("open"),
+        F.min_by("price", priced_order).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.max(priced)["price"].alias("close"),
+        F.max_by("price", priced_order).alias("close"),
         sum_or_zero("quantity").alias("volume"),
         F.count("*").alias("num_trades"),
     ]
@@ -66,23 +83,29 @@ def _in_wider_buckets(bars: DataFrame, widths: Sequence[int]) -> DataFrame:
     )
 
 
-def candles(trades: DataFrame, width: int, keys: Sequence[str] = BY_SYMBOL) -> DataFrame:
-    """One candle per series and bucket that has trades. Repeated rows count each time."""
-    return _in_buckets(trades, width).groupBy(*keys, "open_time").agg(*candle_aggregates())
+def candles(trades: DataFrame, width: int, keys: Sequence[str] = BY_SYMBOL, order: Column | None = None) -> DataFrame:
+    """One candle per series and bucket that has trades, in ``compact_order`` by default. Repeats count each time."""
+    order = compact_order(trades, width) if order is None else order
+    return _in_buckets(trades, width).groupBy(*keys, "open_time").agg(*candle_aggregates(order))
 
 
 def candles_with_random_price(
-    trades: DataFrame, widths: Sequence[int], keys: Sequence[str] = BY_SYMBOL, seed: int = 0
+    trades: DataFrame,
+    widths: Sequence[int],
+    keys: Sequence[str] = BY_SYMBOL,
+    seed: int = 0,
+    order: Column | None = None,
 ) -> DataFrame:
-    """Candles at each of ``widths``, with the price of one uniformly drawn trade in ``random``.
+    """``candles`` at each of ``widths``, with the price of one uniformly drawn trade in ``random``.
 
     The trades are read once, into the widest buckets that fit all widths; the rest is work on those.
     """
-    lot = _lot(keys, seed)
+    finest, lot = math.gcd(*widths), _lot(keys, seed)
+    order = compact_order(trades, finest) if order is None else order
     bars = (
-        _in_buckets(trades, math.gcd(*widths))
+        _in_buckets(trades, finest)
         .groupBy(*keys, "open_time")
-        .agg(*candle_aggregates(), F.min_by("price", lot).alias("random"), F.min(lot).alias("lot"))
+        .agg(*candle_aggregates(order), F.min_by("price", lot).alias("random"), F.min(lot).alias("lot"))
     )
     if len(widths) == 1:
         bars = bars.withColumn("width", F.lit(widths[0]).cast("bigint"))
@@ -137,10 +160,14 @@ def discrete_trades(trades: DataFrame, widths: Sequence[int], keys: Sequence[str
 
 def random_trades(trades: DataFrame, width: int, seed: int = 0) -> DataFrame:
     """One uniformly drawn priced trade per symbol and bucket, and how many it was drawn from. Copies count once."""
-    priced = distinct_trades(trades.where(is_finite("price"))).withColumn("lot", _lot(BY_SYMBOL, seed))
-    return priced.groupBy("symbol", time_bucket("timestamp", width).alias("open_time")).agg(
-        F.count("*").alias("num_trades"),
-        *(F.min_by(name, "lot").alias(name) for name in ("trade_id", "timestamp", "price")),
+    drawn = [F.min_by(name, "lot").alias(name) for name in ("trade_id", "timestamp", "price")]
+    return (
+        trades.where(is_finite("price"))
+        .withColumns({"lot": _lot(BY_SYMBOL, seed), "open_time": time_bucket("timestamp", width)})
+        .groupBy("symbol", "open_time", id_group())
+        .agg(ids_in_group().alias("num_trades"), F.min("lot").alias("lot"), *drawn)
+        .groupBy("symbol", "open_time")
+        .agg(F.sum("num_trades").alias("num_trades"), *drawn)
     )
 
 

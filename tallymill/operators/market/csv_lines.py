@@ -47,7 +47,8 @@ def line_status() -> Column:
 
 def with_trade_fields(good_lines: DataFrame) -> DataFrame:
     """Add the seven typed fields to lines that are known to be trades; a null ``line`` gives null fields."""
-    typed = (f"try_cast(get(_fields, {at}) AS {kind}) AS {name}" for at, (name, kind) in enumerate(TRADE_FIELDS.items()))
+    numbered = enumerate(TRADE_FIELDS.items())
+    typed = (f"try_cast(get(_fields, {at}) AS {kind}) AS {name}" for at, (name, kind) in numbered)
     return good_lines.withColumn("_fields", computed_once(_fields())).selectExpr(*good_lines.columns, *typed)
 
 

@@ -88,7 +88,7 @@ def reconcile(trades: DataFrame, published: DataFrame) -> DataFrame:
 
     Counts the trade ids that only one side has, and those on both whose price, quantity or time differ or match.
     """
-    chosen = archives.newest_versions(published.join(trades.select("symbol").distinct(), "symbol", "left_semi"))
+    chosen = archives.newest_versions(published, trades.select("symbol").distinct())
     good_days = materialize(archives.inspect(chosen, [*DAY, "archive_id"]).where("error IS NULL"))
     in_archive = archives.trades_of(published.join(good_days, "archive_id", "left_semi"), DAY)
     in_store = trades.withColumn("trade_date", utc_day("timestamp")).join(good_days, list(DAY), "left_semi")
@@ -101,7 +101,7 @@ def reconcile(trades: DataFrame, published: DataFrame) -> DataFrame:
     by_id = (
         both.where("trade_id IS NOT NULL")
         .groupBy(*DAY, "trade_id")
-        .agg(F.expr("any(is_stored) AS stored"), F.expr("any(NOT is_stored) AS published"), F.expr(agreement).alias("agree"))
+        .agg(*map(F.expr, ("any(is_stored) AS stored", "any(NOT is_stored) AS published", f"{agreement} AS agree")))
     )
     verdicts = {
         "only_archive": "NOT stored",

@@ -43,12 +43,12 @@ def turnover_bars(trades: DataFrame, bar_cents: int = 1_000_000) -> DataFrame:
     cents = F.floor(F.col("quote_qty") * 100).cast("decimal(20,0)")
     bar_no = F.call_function("div", F.col("cents_so_far") - cents, F.lit(bar_cents))
     return (
-        running_sums(sequence, ["symbol"], TRADE_ORDER, cents_so_far=cents)
+        running_sums(sequence, ["symbol"], TRADE_ORDER, cents_so_far=cents, trade_no=F.lit(1))
         .groupBy("symbol", bar_no.alias("bar_no"))
         .agg(
             F.min("timestamp").alias("first_timestamp"),
             F.max("timestamp").alias("last_timestamp"),
-            *candle_aggregates(),
+            *candle_aggregates(F.col("trade_no")),
         )
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import DAY_MS, MINUTE_MS, time_bucket, utc_day
 from tallymill.functions.trades import sum_or_zero, trade_side
-from tallymill.operators.market.bars import candle_aggregates
+from tallymill.operators.market.bars import candle_aggregates, compact_order
 from tallymill.operators.market.cleaning import usable_trades
 
 _PRICES = ("open", "high", "low", "close")
@@ -29,7 +29,7 @@ def minute_bars(trades: DataFrame) -> DataFrame:
     return (
         usable_trades(trades)
         .groupBy("symbol", time_bucket("timestamp", MINUTE_MS).alias("open_time"))
-        .agg(*candle_aggregates(), F.sum(value).alias("value"), *by_side)
+        .agg(*candle_aggregates(compact_order(trades, MINUTE_MS)), F.sum(value).alias("value"), *by_side)
         .withColumn("trade_date", utc_day("open_time"))
     )
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import HOUR_MS, utc_day
-from tallymill.functions.trades import is_positive, sum_or_zero, trade_side
-from tallymill.operators.market.bars import candles
+from tallymill.functions.times import HOUR_MS, time_bucket, utc_day
+from tallymill.functions.trades import id_group, ids_in_group, is_positive, sum_or_zero, trade_side
+from tallymill.operators.market.bars import compact_order
 from tallymill.operators.market.cleaning import distinct_trades, usable_trades
 from tallymill.operators.market.series import minute_bars, symbol_history
 from tallymill.operators.ordering import top_k
@@ -73,6 +73,18 @@ def price_impact(trades: DataFrame) -> DataFrame:
     )
 
 
+def _hourly_closes(trades: DataFrame) -> DataFrame:
+    """Per symbol and traded hour, the last price and the number of distinct trades."""
+    return (
+        usable_trades(trades)
+        .withColumns({"open_time": time_bucket("timestamp", HOUR_MS), "order": compact_order(trades, HOUR_MS)})
+        .groupBy("symbol", "open_time", id_group())
+        .agg(F.max_by("price", "order").alias("price"), F.max("order").alias("order"), ids_in_group().alias("ids"))
+        .groupBy("symbol", "open_time")
+        .agg(F.max_by("price", "order").alias("close"), F.sum("ids").alias("num_trades"))
+    )
+
+
 def _hourly_returns(hours: DataFrame) -> DataFrame:
     """A log return for every hour after a symbol's first traded one, up to its last; idle hours return 0."""
     moves = hours.withColumns(
@@ -91,8 +103,7 @@ def leader_correlations(trades: DataFrame, num_leaders: int = 20, min_hours: int
 
     Pairs with returns in fewer than ``min_hours`` common hours are left out. Repeated rows count once.
     """
-    hourly = candles(distinct_trades(usable_trades(trades)), HOUR_MS)
-    hours = materialize(hourly.select("symbol", "open_time", "close", "num_trades"))
+    hours = materialize(_hourly_closes(trades))
     activity = hours.groupBy("symbol").agg(F.sum("num_trades").alias("num_trades"))
     leaders = top_k(activity, "num_trades", "symbol", num_leaders)
     returns = _hourly_returns(hours)

@@ -37,12 +37,9 @@ def with_blocks(rows: DataFrame, order: Sequence[str], weight: int = 1) -> DataF
     num_rows = max(sort_keys.count(), 1)
     work = num_rows * weight
     for_cores = min(_BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, work // MIN_BLOCK_ROWS)
-    num_blocks = min(max(math.ceil(work / MAX_BLOCK_ROWS), for_cores, 1), MAX_BLOCKS)
-    borders = []
-    if num_blocks > 1:
-        drawn = sorted(set(sort_keys.sample(min(1.0, num_blocks * _DRAWS_PER_BLOCK / num_rows), seed=0).collect()))
-        step = max(len(drawn) // num_blocks, 1)
-        borders = drawn[step::step]
+    num_blocks = min(max(math.ceil(work / MAX_BLOCK_ROWS), for_cores, 2), MAX_BLOCKS)
+    drawn = sorted(set(sort_keys.sample(min(1.0, num_blocks * _DRAWS_PER_BLOCK / num_rows), seed=0).collect()))
+    borders = sorted({drawn[len(drawn) * number // num_blocks] for number in range(1, num_blocks) if drawn})
     return _place_among(rows, borders, sort_keys.schema)
 
 
@@ -62,17 +59,18 @@ def _running(
     keys: Sequence[str],
     order: Sequence[str],
     values: Mapping[str, Column],
-    aggregate: Callable[[Column], Column],
+    aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     so_far = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     earlier_blocks = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = {name: f"_carried_{name}" for name in values}
+    rows = rows.withColumns(dict(values))
     carries = rows.groupBy(*keys, BLOCK).agg(
-        *(aggregate(aggregate(value)).over(earlier_blocks).alias(carried[name]) for name, value in values.items())
+        *(aggregate(aggregate(name)).over(earlier_blocks).alias(carried[name]) for name in values)
     )
     return (
-        rows.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
+        rows.withColumns({name: aggregate(name).over(so_far) for name in values})
         .join(carries, [*keys, BLOCK])
         .withColumns({name: combine(F.col(carried[name]), F.col(name)) for name in values})
         .drop(*carried.values())

@@ -1,6 +1,6 @@
 """Encyclopedia dumps, in which ``url TAB title TAB text`` starts an article and other lines continue it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.ordering import BLOCK, running_maxima
@@ -25,12 +25,10 @@ def headers(lines: DataFrame) -> DataFrame:
     return _split_header(lines.where(F.col("line").rlike(HEADER_PATTERN)), "line")
 
 
-def _with_headers(lines: DataFrame, block_lines: int) -> DataFrame:
-    """Add ``header``, the ``line_no`` and ``url`` of the file's latest header so far, however large the file is."""
-    own_header = F.when(
-        F.col("line").rlike(HEADER_PATTERN), F.struct("line_no", F.substring_index("line", "\t", 1).alias("url"))
-    )
+def _with_header(lines: DataFrame, header: Column, block_lines: int) -> DataFrame:
+    """Give each line the value of ``header`` on its file's latest header line so far; it must rise with ``line_no``."""
     blocked = lines.withColumn(BLOCK, F.call_function("div", "line_no", F.lit(block_lines)))
+    own_header = F.when(F.col("line").rlike(HEADER_PATTERN), header)
     return running_maxima(blocked, ["file_name"], ["line_no"], header=own_header)
 
 
@@ -39,8 +37,9 @@ def line_owners(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
 
     ``near_header`` marks lines that start like a URL but are no header, the usual sign of a damaged dump.
     """
+    header = F.struct("line_no", F.substring_index("line", "\t", 1).alias("url"))
     role = F.expr("CASE WHEN header IS NULL THEN 'orphan' WHEN header.line_no = line_no THEN 'header' ELSE 'body' END")
-    return _with_headers(lines, block_lines).select(
+    return _with_header(lines, header, block_lines).select(
         "file_name",
         "line_no",
         role.alias("role"),
@@ -50,18 +49,34 @@ def line_owners(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     )
 
 
+def _joined_lines(lines: DataFrame, block_lines: int, *within: str) -> DataFrame:
+    """The ``text`` of each article's lines, from its first ``line_no``, kept apart by the columns ``within``."""
+    return (
+        _with_header(lines, F.col("line_no"), block_lines)
+        .where("header IS NOT NULL")
+        .groupBy("file_name", "header", *within)
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n").alias("text"),
+            F.count("*").alias("num_lines"),
+        )
+    )
+
+
 def assemble_articles(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """One row per header: ``file_name``, ``line_no``, ``url``, ``title``, ``content`` and ``num_lines``.
 
     The content is the rest of the header line and the lines up to the next header, joined by newlines and
     otherwise untouched. Lines before a file's first header are dropped, and repeated URLs stay separate.
     """
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
-    joined = (
-        _with_headers(lines, block_lines)
-        .where("header IS NOT NULL")
-        .groupBy("file_name", F.col("header.line_no").alias("header_line_no"))
-        .agg(text.alias("text"), F.count("*").alias("num_lines"))
-        .withColumnRenamed("header_line_no", "line_no")
-    )
-    return _split_header(joined, "text").select("file_name", "line_no", *_ARTICLE_FIELDS, "num_lines")
+    articles = _split_header(_joined_lines(lines, block_lines), "text")
+    return articles.select("file_name", "line_no", *_ARTICLE_FIELDS, "num_lines")
+
+
+def assemble_contents(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """The reassembled ``content`` of all articles, with one that crosses a block border left in one row per block.
+
+    No token crosses a line, so word statistics come out the same, with one shuffle less and no outsized row.
+    """
+    content = F.expr(r"IF(line_no = header, split(text, '\t', 3)[2], text)")
+    return _joined_lines(lines, block_lines, BLOCK).select(content.alias("content"))

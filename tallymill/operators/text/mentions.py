@@ -37,7 +37,7 @@ def _stem(word: Column | str) -> Column:
 
 def _capitalized_words(articles: DataFrame) -> DataFrame:
     """Every title-case word with its ``stem``, the ``initial`` before it and its title-case neighbours, if any."""
-    runs = articles.select("article_id", F.explode(F.regexp_extract_all("content", F.lit(_RUN_PATTERN), 0)).alias("run"))
+    runs = articles.withColumn("run", F.explode(F.regexp_extract_all("content", F.lit(_RUN_PATTERN), 0)))
     triples = F.expr("arrays_zip(array_prepend(words, NULL), words, slice(words, 2, size(words)))")
     is_initial = F.length("previous") == 1
     return (
@@ -111,7 +111,8 @@ def resolve_mentions(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     resolved = (
         short.join(local, ["article_id", "alias"], "left")
         .join(unique, "alias", "left")
-        .selectExpr("article_id", "coalesce(local, unique).person AS person", "coalesce(local, unique).form AS form", "count")
+        .withColumn("chosen", F.coalesce("local", "unique"))
+        .select("article_id", "chosen.*", "count")
         .where("person IS NOT NULL")
     )
 

@@ -12,3 +12,8 @@ def highest_version(rows: DataFrame, key: Sequence[str], version: Column | str)
     This is an aggregate, so a key with very many versions is reduced before the shuffle.
     """
     return rows.groupBy(*key).agg(*(F.max_by(name, version).alias(name) for name in rows.columns if name not in key))
+
+
+def change_from(former: Column, current: Column) -> Column:
+    """``inserted`` without a ``former`` struct, else ``unchanged`` or ``updated``; null and NaN equal themselves."""
+    return F.when(former.isNull(), "inserted").when(former == current, "unchanged").otherwise("updated")

@@ -23,7 +23,8 @@ def candles_build(spark: SparkSession, tables: str) -> DataFrame:
 
 
 CANDLES_WITHOUT_RANDOM_PRICE_SQL = f"""
-    SELECT CAST(interval_ms AS BIGINT) AS interval_ms, symbol, {bucket_sql("interval_ms")} AS open_time, {CANDLE_COLUMNS}
+    SELECT CAST(interval_ms AS BIGINT) AS interval_ms, symbol, {bucket_sql("interval_ms")} AS open_time,
+           {CANDLE_COLUMNS}
     FROM (SELECT {FINITE_AMOUNTS}, unnest([500, 1000, 60000]) AS interval_ms FROM trades)
     GROUP BY ALL
 """

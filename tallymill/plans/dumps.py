@@ -73,7 +73,9 @@ def articles_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 
 _MERGED_ARTICLES = f"""
-    WITH stored AS (SELECT url, title, content FROM articles QUALIFY article_id = max(article_id) OVER (PARTITION BY url)),
+    WITH stored AS (
+        SELECT url, title, content FROM articles QUALIFY article_id = max(article_id) OVER (PARTITION BY url)
+    ),
     incoming AS (
         SELECT url, title, content
         FROM ({DUMP_ARTICLES})
@@ -105,7 +107,11 @@ def word_counts_incremental(spark: SparkSession, tables: str) -> DataFrame:
 
 WORD_COUNTS_INCREMENTAL_SQL = f"""
     {_MERGED_ARTICLES},
-    versions AS (SELECT true AS is_old, content FROM stored UNION ALL SELECT false, content FROM (FROM kept UNION ALL FROM incoming))
+    versions AS (
+        SELECT true AS is_old, content FROM stored
+        UNION ALL
+        SELECT false, content FROM (FROM kept UNION ALL FROM incoming)
+    )
     SELECT normal_form AS word, count(*) FILTER (is_old) AS old_count, count(*) FILTER (NOT is_old) AS new_count
     FROM ({words_sql("versions")})
     GROUP BY word

@@ -61,7 +61,7 @@ def archives_to_candles(spark: SparkSession, tables: str) -> DataFrame:
     """The whole flow: each day's newest archive into the daily store, and from there into saved one-second candles."""
     store = scratch_path(spark, "trade-store")
     jobs.reload_archives(archives.newest_versions(_published(spark, tables)), store)
-    return build_candles(spark, store, scratch_path(spark, "candles"), "1s", skip_incomplete=True).drop("interval_ms")
+    return build_candles(spark, store, scratch_path(spark, "candles"), "1s", as_published=True).drop("interval_ms")
 
 
 def archive_store_reconcile(spark: SparkSession, tables: str) -> DataFrame:

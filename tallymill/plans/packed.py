@@ -131,7 +131,9 @@ PACKED_RANDOMNESS_AUDIT_SQL = f"""
         SELECT *, position - row_number() OVER (PARTITION BY file_name, value ORDER BY position) AS run
         FROM ({PACKED_SCAN_SQL})
     ),
-    files AS (SELECT file_name, count(*) AS num_values, count(DISTINCT value) AS num_distinct FROM records GROUP BY ALL),
+    files AS (
+        SELECT file_name, count(*) AS num_values, count(DISTINCT value) AS num_distinct FROM records GROUP BY ALL
+    ),
     spreads AS (
         SELECT file_name, sum(pow(coalesce(seen, 0) - num_values / 256, 2) / (num_values / 256)) AS chi_square
         FROM (SELECT *, unnest(range(256)) AS top_byte FROM files)

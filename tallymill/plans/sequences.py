@@ -85,7 +85,8 @@ TRADE_MARKOUTS_SQL = f"""
     WITH fills AS ({DISTINCT_USABLE_TRADES}),
     minutes AS (SELECT symbol, open_time, sum(price * quantity) / sum(quantity) AS vwap FROM fills GROUP BY ALL),
     ticks AS (SELECT symbol, timestamp, arg_max(price, trade_id) AS price FROM fills GROUP BY ALL)
-    SELECT fills.symbol, trade_id, side, fills.price, vwap AS prior_vwap, soon.price AS price_1s, later.price AS price_1m
+    SELECT fills.symbol, trade_id, side, fills.price, vwap AS prior_vwap,
+           soon.price AS price_1s, later.price AS price_1m
     FROM fills
     ASOF LEFT JOIN minutes ON fills.symbol = minutes.symbol AND fills.open_time > minutes.open_time
     ASOF JOIN ticks soon ON fills.symbol = soon.symbol AND fills.timestamp + 1000 >= soon.timestamp

@@ -76,7 +76,11 @@ ROLLING_DAY_TICKER_SQL = f"""
     SELECT symbol, open_time, first(open) OVER past AS open, max(high) OVER past AS high, min(low) OVER past AS low,
            close, sum(volume) OVER past AS volume, sum(turnover) OVER past / sum(volume) OVER past AS vwap_price,
            CAST(sum(num_trades) OVER past AS BIGINT) AS num_trades
-    FROM (SELECT symbol, open_time, {CANDLE_COLUMNS}, sum(price * quantity) AS turnover FROM ({USABLE_TRADES}) GROUP BY ALL)
+    FROM (
+        SELECT symbol, open_time, {CANDLE_COLUMNS}, sum(price * quantity) AS turnover
+        FROM ({USABLE_TRADES})
+        GROUP BY ALL
+    )
     WINDOW past AS (PARTITION BY symbol ORDER BY open_time RANGE 1439 * 60000 PRECEDING)
 """
 

@@ -69,11 +69,11 @@ def bucket_sql(width: int | str) -> str:
 
 def tokens_sql(keep: str, source: str = "articles") -> str:
     """The rows of ``source`` once per ``token`` of their content, with its ``place`` from 1."""
+    cleaned = rf"regexp_replace(content, '[^а-яёА-ЯЁ{keep} \t-\r]', '', 'g')"
     return rf"""
         SELECT * EXCLUDE (tokens), unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place
         FROM (
-            SELECT * EXCLUDE (content),
-                   regexp_extract_all(regexp_replace(content, '[^а-яёА-ЯЁ{keep} \t-\r]', '', 'g'), '[^ \t-\r]+') AS tokens
+            SELECT * EXCLUDE (content), regexp_extract_all({cleaned}, '[^ \t-\r]+') AS tokens
             FROM {source}
         )
     """
@@ -93,4 +93,6 @@ def words_sql(source: str = "articles") -> str:
 
 def token_pairs_sql(keep: str) -> str:
     """The tokens of the articles, each with its ``next_token``."""
-    return f"SELECT *, lead(token) OVER (PARTITION BY article_id ORDER BY place) AS next_token FROM ({tokens_sql(keep)})"
+    return f"""
+        SELECT *, lead(token) OVER (PARTITION BY article_id ORDER BY place) AS next_token FROM ({tokens_sql(keep)})
+    """

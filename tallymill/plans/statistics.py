@@ -28,7 +28,9 @@ TRADES_QUALITY_AUDIT_SQL = f"""
         FROM trades
     )
     SELECT symbol, trade_date, count(*) AS num_rows, count(DISTINCT trade_id) AS num_trades,
-           count(DISTINCT trade_id) FILTER (price + quantity + quote_qty IS NULL OR is_buyer_maker IS NULL) AS incomplete,
+           count(DISTINCT trade_id) FILTER (
+               price IS NULL OR quantity IS NULL OR quote_qty IS NULL OR is_buyer_maker IS NULL
+           ) AS incomplete,
            count(DISTINCT trade_id) FILTER (price <= 0 OR quantity <= 0) AS not_positive,
            count(DISTINCT trade_id) FILTER (
                abs(quote_qty - price * quantity) > 1e-8 + 1e-6 * abs(price * quantity)
@@ -108,7 +110,9 @@ def symbol_correlations(spark: SparkSession, tables: str) -> DataFrame:
 
 SYMBOL_CORRELATIONS_SQL = f"""
     WITH traded AS (
-        SELECT symbol, {bucket_sql(3600000)} AS hour_start, {CANDLE_COLUMNS} FROM ({DISTINCT_USABLE_TRADES}) GROUP BY ALL
+        SELECT symbol, {bucket_sql(3600000)} AS hour_start, {CANDLE_COLUMNS}
+        FROM ({DISTINCT_USABLE_TRADES})
+        GROUP BY ALL
     ),
     leaders AS (SELECT symbol FROM traded GROUP BY symbol ORDER BY sum(num_trades) DESC, symbol LIMIT 20),
     grid AS (

@@ -39,8 +39,9 @@ TRADES_CSV_LOAD_SQL = r"""
         FROM (SELECT *, string_split(line, ',') AS f FROM trade_csv_lines WHERE line != '')
     )
     SELECT file_name, line_no, upper(split_part(file_name, '-', 1)) AS symbol, status,
-           TRY_CAST(f[1] AS BIGINT) AS trade_id, TRY_CAST(f[2] AS DOUBLE) AS price, TRY_CAST(f[3] AS DOUBLE) AS quantity,
-           TRY_CAST(f[4] AS DOUBLE) AS quote_qty, TRY_CAST(f[5] AS BIGINT) AS timestamp,
+           TRY_CAST(f[1] AS BIGINT) AS trade_id, TRY_CAST(f[2] AS DOUBLE) AS price,
+           TRY_CAST(f[3] AS DOUBLE) AS quantity, TRY_CAST(f[4] AS DOUBLE) AS quote_qty,
+           TRY_CAST(f[5] AS BIGINT) AS timestamp,
            TRY_CAST(f[6] AS BOOLEAN) AS is_buyer_maker, TRY_CAST(f[7] AS BOOLEAN) AS is_best_match
     FROM (SELECT * REPLACE (CASE WHEN status = 'ok' THEN f END AS f) FROM checked)
 """
@@ -92,7 +93,8 @@ def trades_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 _MERGED_TRADES = """
     WITH stored AS (
-        SELECT DISTINCT symbol, trade_id, price, quantity, quote_qty, timestamp, is_buyer_maker, is_best_match FROM trades
+        SELECT DISTINCT symbol, trade_id, price, quantity, quote_qty, timestamp, is_buyer_maker, is_best_match
+        FROM trades
     ),
     winners AS (
         SELECT symbol, trade_id, price, quantity, quote_qty, timestamp, is_buyer_maker, is_best_match

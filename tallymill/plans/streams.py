@@ -73,7 +73,9 @@ def stream_feed_monitor(spark: SparkSession, tables: str) -> DataFrame:
 
 
 STREAM_FEED_MONITOR_SQL = """
-    WITH delays AS (SELECT symbol, CAST(floor(epoch_us(received_at) / 1000) AS BIGINT) - timestamp AS delay FROM trade_feed),
+    WITH delays AS (
+        SELECT symbol, CAST(floor(epoch_us(received_at) / 1000) AS BIGINT) - timestamp AS delay FROM trade_feed
+    ),
     latest AS (
         SELECT symbol, trade_id AS last_trade_id, timestamp AS last_timestamp, price AS last_price
         FROM trade_feed
@@ -94,7 +96,8 @@ def stream_trade_bursts(spark: SparkSession, tables: str) -> DataFrame:
 
 STREAM_TRADE_BURSTS_SQL = f"""
     WITH spaced AS (
-        SELECT *, timestamp - lag(timestamp) OVER (PARTITION BY symbol ORDER BY timestamp) AS pause FROM ({USABLE_TRADES})
+        SELECT *, timestamp - lag(timestamp) OVER (PARTITION BY symbol ORDER BY timestamp) AS pause
+        FROM ({USABLE_TRADES})
     )
     SELECT symbol, min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp,
            max(price) AS high, min(price) AS low, sum(quantity) AS volume, count(*) AS num_trades
@@ -117,7 +120,8 @@ def stream_word_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 STREAM_WORD_COUNTS_SQL = f"""
-    SELECT lower(token) AS word, CASE WHEN is_russian THEN 'russian' WHEN is_latin THEN 'latin' ELSE 'mixed' END AS script,
+    SELECT lower(token) AS word,
+           CASE WHEN is_russian THEN 'russian' WHEN is_latin THEN 'latin' ELSE 'mixed' END AS script,
            count(*) AS total_count, count(*) FILTER (token[1] != lower(token[1])) AS uppercase_count,
            count(DISTINCT article_id) AS num_articles
     FROM ({words_sql()})

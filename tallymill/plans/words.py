@@ -96,7 +96,7 @@ PROPER_NOUNS_SQL = rf"""
     WITH sentences AS (SELECT unnest(regexp_split_to_array(content, '[.!?\n]')) AS content FROM articles)
     SELECT lower(token) AS word, count(*) FILTER (regexp_matches(token, '^[А-ЯЁ]')) AS uppercase_count,
            count(*) AS total_count
-    FROM ({words_sql("(SELECT 0 AS article_id, content FROM sentences)")})
+    FROM ({words_sql("sentences")})
     WHERE is_russian AND place > 1
     GROUP BY word
     HAVING uppercase_count > 10 AND uppercase_count > total_count / 2
@@ -158,10 +158,13 @@ def mixed_script_words(spark: SparkSession, tables: str) -> DataFrame:
 
 
 MIXED_SCRIPT_WORDS_SQL = f"""
-    WITH counts AS (SELECT lower(token) AS word, is_russian, is_latin, count(*) AS count FROM ({words_sql()}) GROUP BY ALL),
+    WITH counts AS (
+        SELECT lower(token) AS word, is_russian, is_latin, count(*) AS count FROM ({words_sql()}) GROUP BY ALL
+    ),
     mixed AS (
         SELECT word, count,
-               CASE WHEN regexp_full_match(word, '[а-яёaceopxy]+') THEN translate(word, 'aceopxy', 'асеорху') END AS repaired
+               CASE WHEN regexp_full_match(word, '[а-яёaceopxy]+')
+                    THEN translate(word, 'aceopxy', 'асеорху') END AS repaired
         FROM counts
         WHERE NOT is_russian AND NOT is_latin
     )
@@ -228,7 +231,11 @@ COMPOUND_ABBREVIATIONS_SQL = f"""
         WHERE regexp_full_match(token, '([а-яё][.])+')
     )
     SELECT abbrev, count(*) AS count, count(*) FILTER (num_pieces > 1) AS spaced_count
-    FROM (SELECT string_agg(token, '' ORDER BY place) AS abbrev, count(*) AS num_pieces FROM pieces GROUP BY article_id, run)
+    FROM (
+        SELECT string_agg(token, '' ORDER BY place) AS abbrev, count(*) AS num_pieces
+        FROM pieces
+        GROUP BY article_id, run
+    )
     WHERE length(abbrev) >= 4
     GROUP BY abbrev
     HAVING count(*) > 10

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,22 +25,39 @@ def _scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{_scratch_root(spark)}/tallymill-{spark.sparkContext.applicationId}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, inside this application's part of the scratch space."""
-    return f"{_scratch_root(spark)}/tallymill-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """Make a new scratch folder and remove it, with all that was put in it, when the block ends."""
-    folder = SharedPath(spark, scratch_path(spark, label))
-    folder.make_folder()
+def _removed_afterwards(folder: SharedPath) -> Iterator[str]:
+    if not folder.exists():
+        folder.make_folder()
     try:
         yield str(folder)
     finally:
         folder.remove_if_made_here()
 
 
+def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new scratch folder that is removed, with all that was put in it, when the ``with`` block ends."""
+    return _removed_afterwards(SharedPath(spark, scratch_path(spark, label)))
+
+
+def scratch_space(spark: SparkSession) -> AbstractContextManager[str]:
+    """Wrap all of an application's work in this to have its scratch files removed at the end.
+
+    Lazy results may rest on those files, so save or collect them inside the block. If the application used
+    scratch space before the block, nothing is removed.
+    """
+    return _removed_afterwards(SharedPath(spark, _application_folder(spark)))
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, under ``folder`` or in the scratch space, and read it back.
 

@@ -39,6 +39,12 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def require(self) -> "SharedPath":
+        """This path; raises ``ValueError`` if nothing is there."""
+        if not self.exists():
+            raise ValueError(f"{self} does not exist")
+        return self
+
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 

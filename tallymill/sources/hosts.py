@@ -42,6 +42,10 @@ def _open_archive(entry: dict) -> AbstractContextManager[IO[bytes]]:
     return BytesIO(entry["payload"])
 
 
+def _means_absent(error: Exception) -> bool:
+    return isinstance(error, FileNotFoundError) or (isinstance(error, HTTPError) and error.code == HTTPStatus.NOT_FOUND)
+
+
 def _land_one(entry: dict, folder: str) -> dict:
     path = f"{folder}/{entry['file_name']}"
     digest, size = hashlib.sha256(), 0
@@ -57,8 +61,7 @@ def _land_one(entry: dict, folder: str) -> dict:
             if outstanding := getattr(source, "length", None):
                 raise IncompleteRead(b"", outstanding)
     except (OSError, HTTPException, ValueError) as error:
-        not_found = isinstance(error, HTTPError) and error.code == HTTPStatus.NOT_FOUND
-        return {"missing": not_found or isinstance(error, FileNotFoundError), "error": f"{type(error).__name__}: {error}"}
+        return {"missing": _means_absent(error), "error": f"{type(error).__name__}: {error}"}
     return {"missing": False, "path": path, "size_bytes": size, "sha256": digest.hexdigest()}
 
 
@@ -113,12 +116,12 @@ class TableHost:
 
     def mirror(self, manifest: DataFrame, folder: str) -> DataFrame:
         """As ``RemoteHost.mirror``."""
-        served = newest_versions(self.archives).select(*DAY, "archive_id", "payload")
+        served = newest_versions(self.archives, manifest.select(*DAY)).select(*DAY, "archive_id", "payload")
         return _land(manifest.join(served, list(DAY), "left"), folder, self.parallel_fetches).drop("archive_id")
 
     def fetch(self, manifest: DataFrame, work_folder: str) -> DataFrame:
         """As ``RemoteHost.fetch``, but the archives are read where they are."""
-        served = newest_versions(self.archives).join(manifest, list(DAY), "left_semi")
+        served = newest_versions(self.archives, manifest.select(*DAY), work_folder)
         return served.selectExpr(*DAY, "archive_id", "CAST(NULL AS string) AS fetch_error", "payload")
 
 

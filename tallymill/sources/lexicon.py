@@ -27,4 +27,6 @@ def read_lexicon(spark: SparkSession, path: str | None = None) -> DataFrame:
     if path is None:
         entries = [(word, kind) for kind, words in DEFAULT_WORDS.items() for word in words.split()]
         return spark.createDataFrame(entries, schema)
-    return read_as(spark, path, "name_lexicon") if is_table_path(path) else spark.read.csv(path, schema, mode="FAILFAST")
+    if is_table_path(path):
+        return read_as(spark, path, "name_lexicon")
+    return spark.read.csv(path, schema, mode="FAILFAST")

@@ -1,27 +1,44 @@
-"""Text files as numbered lines."""
+"""Text files as lines. A ``path`` is a UTF-8 file, a folder of them or a ``.parquet`` table of numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.scratch import materialize
-from tallymill.sources.catalog import is_table_path, read_as
+from tallymill.sources.catalog import LINES_SCHEMA, is_table_path
 from tallymill.sources.files import SharedPath
 
 
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    SharedPath(spark, path).require()
+    return spark.read.text(path, recursiveFileLookup=True)
+
+
+def _relative_name(file_uri: str, root: SharedPath) -> Column:
+    """A file's path below the folder ``root``, or its bare name if ``root`` is the file itself."""
+    root_depth = sum(map(bool, root.qualified().split("/"))) - (not root.is_folder())
+    decoded = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))
+    segments = F.array_remove(F.split(decoded, "/"), "")
+    return F.array_join(F.slice(segments, root_depth + 1, F.size(segments)), "/")
+
+
+def read_unnumbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` with its bare ``file_name``, straight from the scan."""
+    if is_table_path(path):
+        return read_lines(spark, path).drop("line_no")
+    return _scan(spark, path).selectExpr("_metadata.file_name", "value AS line")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` from 1 and ``line`` of a UTF-8 file, a folder of them or a ``.parquet`` line table.
+    """Each ``line`` with its ``file_name``, relative to the folder, and its ``line_no`` from 1.
 
-    File names are relative to the folder. Large files are read in parallel splits: each split numbers its own
-    lines, and the sizes of the splits before it turn those into line numbers, without a sort of the text.
+    Large files are read in parallel splits. Each split numbers its own lines, and the sizes of the splits before
+    it turn those into line numbers, without a sort of the text.
     """
     if is_table_path(path):
-        return read_as(spark, path, "dump_lines")
-    location = SharedPath(spark, path)
-    if not location.exists():
-        raise ValueError(f"{path} does not exist")
+        return spark.read.schema(LINES_SCHEMA).parquet(path)
     # The ids count up within a split only in one and the same scan, so that scan is saved.
     scanned = materialize(
-        spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        _scan(spark, path).selectExpr(
             "_metadata.file_path",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS id",
@@ -30,10 +47,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     split = ["file_path", "split_start"]
     earlier_splits = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    segments = F.array_remove(F.split(F.url_decode(F.expr("replace(file_path, '+', '%2B')")), "/"), "")
-    root_depth = len([part for part in location.qualified().split("/") if part]) - (not location.is_folder())
     splits = scanned.groupBy(*split).agg(
-        F.array_join(F.slice(segments, root_depth + 1, F.size(segments)), "/").alias("file_name"),
+        _relative_name("file_path", SharedPath(spark, path)).alias("file_name"),
         (F.zeroifnull(F.sum(F.count("*")).over(earlier_splits)) + 1 - F.min("id")).alias("shift"),
     )
     return scanned.join(materialize(splits), split).selectExpr("file_name", "id + shift AS line_no", "line")

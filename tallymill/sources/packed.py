@@ -81,9 +81,7 @@ def with_sizes(chunk_table: DataFrame) -> DataFrame:
 
 def _list_files(spark: SparkSession, path: str) -> pa.Table:
     """The file at ``path`` or the files below it, except hidden ones and the Parquet index of ``write_packed``."""
-    location = SharedPath(spark, path)
-    if not location.exists():
-        raise ValueError(f"{path} does not exist")
+    location = SharedPath(spark, path).require()
     qualified = location.qualified()
     filesystem, root = arrow_location(qualified)
     if location.is_folder():
@@ -104,7 +102,7 @@ def _list_files(spark: SparkSession, path: str) -> pa.Table:
 
 
 def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The chunks of a packed file, a folder of them or a ``.parquet`` chunk table. An empty file has one empty chunk."""
+    """The chunks of a packed file, a folder of them or a ``.parquet`` chunk table; an empty file has one too."""
     if is_table_path(path):
         return with_sizes(read_as(spark, path, "packed_chunks"))
     if chunk_bytes <= 0 or chunk_bytes % RECORD_BYTES:

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.scratch import materialize, temporary_folder
@@ -20,6 +20,11 @@ from tallymill.sources.parquet import empty_table
 VACANT = "_vacant"
 
 
+def hash_bucket(key: str, num_buckets: int) -> Column:
+    """The partition of a row in a table that is spread evenly by ``key``."""
+    return F.pmod(F.xxhash64(key), num_buckets).cast("int")
+
+
 def _with_vacancies(rows: DataFrame, partitions: DataFrame | None, partition_by: Sequence[str]) -> DataFrame:
     if partitions is None:
         return rows

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.functions.times import MINUTE_MS, SECOND_MS, utc_day
 from tallymill.jobs.feed import BarTable, candle_table, merge_feed
 from tallymill.operators.market.bars import discrete_trades
-from tallymill.scratch import temporary_folder
+from tallymill.scratch import materialize, temporary_folder
+from tallymill.sources.tables import StoredTable
 from tallymill.sources.trade_store import BY_DAY, trade_store
 from tallymill.streaming.runner import start
 
@@ -29,7 +30,9 @@ def live_candles(spark: SparkSession, output: str, width: int = SECOND_MS) -> Ba
     return candle_table(spark, f"{output}/candles", width)
 
 
-def maintain_candles(trades: DataFrame, output: str, every: str | None = None, width: int = SECOND_MS) -> StreamingQuery:
+def maintain_candles(
+    trades: DataFrame, output: str, every: str | None = None, width: int = SECOND_MS
+) -> StreamingQuery:
     """Keep candles current while trades arrive in any order, counting each trade once however often it comes."""
 
     def handle(batch: DataFrame, _: int) -> None:
@@ -55,6 +58,23 @@ def late_deliveries(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(f"{output}/late")
 
 
+def _days_with_nearby_ids(deliveries: DataFrame, output: str, work_folder: str) -> DataFrame:
+    """Note the span of ids that each symbol delivers for each day, and return the days whose spans meet this batch's.
+
+    Ids count up, so this keeps the search for earlier deliveries from growing with the history.
+    """
+    schema = "symbol string, first_id bigint, last_id bigint, trade_date date"
+    noted = StoredTable(deliveries.sparkSession, f"{output}/id_spans", schema, BY_DAY)
+    day = ["symbol", "trade_date"]
+    span = (F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
+    ids = {"trade_date": utc_day("timestamp"), "first_id": F.col("trade_id"), "last_id": F.col("trade_id")}
+    spans = materialize(deliveries.withColumns(ids).groupBy(*day).agg(*span), work_folder)
+    noted.journal().recover()
+    noted.rewrite(noted.read_partitions(spans).unionByName(spans).groupBy(*day).agg(*span))
+    overlap = F.expr("known.symbol = new.symbol AND known.first_id <= new.last_id AND new.first_id <= known.last_id")
+    return noted.read().alias("known").join(spans.alias("new"), overlap, "left_semi")
+
+
 def maintain_discrete_trades(
     feed: DataFrame, output: str, every: str | None = None, width: int = SECOND_MS, late_after_ms: int = LATE_AFTER_MS
 ) -> StreamingQuery:
@@ -67,9 +87,10 @@ def maintain_discrete_trades(
         spark = batch.sparkSession
         is_late = F.col("received_at") > F.timestamp_millis(F.col("timestamp") + late_after_ms)
         batch.where(is_late).write.mode("overwrite").parquet(f"{output}/late/batch={batch_id}")
-        counted = trade_store(spark, f"{output}/trades", BY_DAY)
+        on_time = batch.where(~is_late)
+        counted, bars = trade_store(spark, f"{output}/trades", BY_DAY), live_discrete_trades(spark, output, width)
         with temporary_folder(spark, "batch") as work:
-            bars = live_discrete_trades(spark, output, width)
-            merge_feed(batch.where(~is_late), counted, bars, first_wins=True, work_folder=work)
+            days = _days_with_nearby_ids(on_time, output, work)
+            merge_feed(on_time, counted, bars, first_wins=True, search_in=days, work_folder=work)
 
     return start(feed, output, handle, every)

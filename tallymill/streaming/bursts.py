@@ -71,7 +71,9 @@ def live_bursts(spark: SparkSession, output: str) -> DataFrame:
     return _table(spark, output).read().drop("last_date")
 
 
-def maintain_bursts(trades: DataFrame, output: str, every: str | None = None, quiet_ms: int = QUIET_MS) -> StreamingQuery:
+def maintain_bursts(
+    trades: DataFrame, output: str, every: str | None = None, quiet_ms: int = QUIET_MS
+) -> StreamingQuery:
     """Keep one row per burst while trades arrive in any order; a late trade can merge two bursts into one."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:

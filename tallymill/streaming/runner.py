@@ -20,9 +20,7 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores a file that is a week older than the newest, as a restored or copied one may be.
     reader = reader.option("maxFileAge", "36500d")
-    location = SharedPath(spark, path)
-    if not location.exists():
-        raise ValueError(f"{path} does not exist")
+    location = SharedPath(spark, path).require()
     if location.is_folder():
         return reader.parquet(path)
     # The source takes a single file only in the form of a pattern.
@@ -37,7 +35,7 @@ def start(
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start the query. It works off what has arrived and ends, or with ``every``, like ``"10 seconds"``, keeps polling."""
+    """Start a query that works off what has arrived and ends, or polls ``every`` so often, such as "10 seconds"."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)

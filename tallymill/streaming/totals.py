@@ -12,11 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions import text
 from tallymill.functions.trades import TRADE_ORDER, is_finite
-from tallymill.jobs.corpus import DEFAULT_BUCKETS, hash_bucket
 from tallymill.operators.packed.statistics import summarize
 from tallymill.operators.text.words import word_uses
 from tallymill.sources.packed import with_sizes
-from tallymill.sources.tables import StoredTable
+from tallymill.sources.tables import StoredTable, hash_bucket
 from tallymill.streaming.bars import LATE_AFTER_MS
 from tallymill.streaming.runner import start
 
@@ -53,7 +52,7 @@ FEED_BOARD = Totals(
 WORD_COUNTS = Totals(
     key="word",
     schema="word string, script string, total_count bigint, uppercase_count bigint, num_articles bigint",
-    num_buckets=DEFAULT_BUCKETS,
+    num_buckets=16,
 )
 PACKED_STATS = Totals(
     key="file_name",

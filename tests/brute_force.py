@@ -35,6 +35,10 @@ def is_finite(number: float | None) -> bool:
     return number is not None and math.isfinite(number)
 
 
+def is_positive(number: float | None) -> bool:
+    return is_finite(number) and number > 0
+
+
 def all_trades(tables: str) -> list[Trade]:
     return [Trade(**vars(row)) for row in load(tables, "trades")]
 
@@ -43,7 +47,7 @@ def usable_trades(tables: str) -> list[Trade]:
     """Each trade with a positive price and quantity once, in time order per symbol."""
     once = {(trade.symbol, trade.timestamp, trade.trade_id): trade for trade in all_trades(tables)}
     ordered = (once[key] for key in sorted(once))
-    return [trade for trade in ordered if all(is_finite(value) and value > 0 for value in (trade.price, trade.quantity))]
+    return [trade for trade in ordered if is_positive(trade.price) and is_positive(trade.quantity)]
 
 
 def first_member(payload: bytes | None) -> tuple[str, list[str]] | None:

@@ -1,11 +1,14 @@
 """Comparing results as bags of rows, with a tolerance for floating-point sums."""
 
 import math
+from collections import namedtuple
 from collections.abc import Iterable
+from functools import reduce
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallymill.sources.catalog import SCHEMAS, table_path
@@ -44,8 +47,20 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple], toleran
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    """The rows as named tuples."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    row_type = namedtuple("Row", table.column_names, rename=True)
+    return list(map(row_type, *(column.to_pylist() for column in table.columns)))
+
+
+def _without_common_rows(found: pa.Table, wanted: pa.Table) -> tuple[pa.Table, list[tuple]]:
+    """Both tables without the rows that agree exactly after sorting, which Arrow settles much faster than Python."""
+    if found.num_rows == wanted.num_rows:
+        order = [(name, "ascending") for name in found.column_names]
+        found, wanted = found.sort_by(order), wanted.sort_by(order)
+        differs = reduce(pc.or_, map(pc.not_equal, found.columns, wanted.columns)).fill_null(True)
+        found, wanted = found.filter(differs), wanted.filter(differs)
+    return found, rows_of(wanted)
 
 
 def assert_matches_sql(actual: DataFrame | pa.Table, statement: str, tables: str) -> None:
@@ -53,4 +68,4 @@ def assert_matches_sql(actual: DataFrame | pa.Table, statement: str, tables: str
     found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     wanted = run_sql(statement, tables)
     assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in wanted.schema]
-    assert_rows(found, rows_of(wanted))
+    assert_rows(*_without_common_rows(found, wanted))

@@ -2,12 +2,23 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from tallymill.operators import ordering
 from tallymill.session import build_session
 from tests import made_up
+from tests.running import Finished, run_queries
+
+TINY_BLOCK_ROWS = 25
+
+# The tests are many tiny jobs, which the optimizing compiler only slows down.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+
+def pytest_configure(config: pytest.Config) -> None:
+    config.addinivalue_line("markers", "query(run): the ready-made query whose `result` the test examines")
 
 
 @pytest.fixture(scope="session")
@@ -21,8 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # Far from UTC on purpose: no result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.driver.memory": "4g",
-            # The tests are many tiny jobs, which the optimizing compiler only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -50,12 +60,31 @@ def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def tiny_blocks(monkeypatch: pytest.MonkeyPatch) -> None:
     """Cut even small inputs into many blocks, some of them shorter than any window's reach."""
-    monkeypatch.setattr(ordering, "MAX_BLOCK_ROWS", 25)
+    monkeypatch.setattr(ordering, "MAX_BLOCK_ROWS", TINY_BLOCK_ROWS)
 
 
-@pytest.fixture(params=["sample", "odd"])
+@pytest.fixture(scope="session", params=["sample_tables", "odd_tables"])
 def tables(request: pytest.FixtureRequest) -> str:
-    """Each of the two sets of tables in turn, the odd ones in tiny blocks."""
-    if request.param == "odd":
-        request.getfixturevalue("tiny_blocks")
-    return request.getfixturevalue(f"{request.param}_tables")
+    """Each of the two sets of tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def finished_queries(request: pytest.FixtureRequest, spark: SparkSession, tables: str, odd_tables: str) -> dict:
+    """The runs of all queries that the selected tests are marked with; on the odd tables, in tiny blocks."""
+    marks = filter(None, (item.get_closest_marker("query") for item in request.session.items))
+    with pytest.MonkeyPatch.context() as patch:
+        if tables == odd_tables:
+            patch.setattr(ordering, "MAX_BLOCK_ROWS", TINY_BLOCK_ROWS)
+        return run_queries(spark, tables, {mark.kwargs["run"] for mark in marks})
+
+
+@pytest.fixture
+def finished(request: pytest.FixtureRequest, finished_queries: dict) -> Finished:
+    """The run on ``tables`` of the query in this test's ``query`` mark."""
+    return finished_queries[request.node.get_closest_marker("query").kwargs["run"]].result()
+
+
+@pytest.fixture
+def result(finished: Finished) -> pa.Table:
+    return finished.rows

@@ -151,7 +151,7 @@ def _odd_feed(rng: random.Random, trades: list[Trade]) -> list[tuple]:
         *known,
         *rng.choices(known, k=20),
         *(trade._replace(price=rng.choice([None, NAN, 7.0])) for trade in rng.choices(known, k=20)),
-        *(trade._replace(timestamp=trade.timestamp + rng.choice([-DAY_MS, 61_000])) for trade in rng.choices(known, k=30)),
+        *(one._replace(timestamp=one.timestamp + rng.choice([-DAY_MS, 61_000])) for one in rng.choices(known, k=30)),
         Trade("ALONE", 1, timestamp=NEW_YEAR),
         Trade("UNPRICED", 2, price=NAN),
     ]
@@ -169,7 +169,8 @@ def _odd_csv_lines() -> list[tuple]:
         "-9223372036854775808,1e-400,0,,-1,,",
         "00000000000000000000012,2,0,4,99999999999999,true,",
         *(f"{bad},2,3,4,5,True,True" for bad in ("9223372036854775808", "1.0", " 1", "1e3", "+", "١", "0x1")),
-        *(f"1,{bad},3,4,5,True,True" for bad in ("NaN", "Infinity", "inf", "1e999", "1d", "1f", ".", "1e", '"2"', "1_0")),
+        *(f"1,{bad},3,4,5,True,True" for bad in ("NaN", "Infinity", "inf", "1e999", "1d", "1f")),
+        *(f"1,2,{bad},4,5,True,True" for bad in (".", "1e", '"2"', "1_0", "9" * 400)),
         *(f"1,2,3,4,5,True,{bad}" for bad in ("t", "yes", "1", "True ", "True\t")),
     ]
     files = ("ABC-trades-2025-01-01.csv", "abc-trades-2025-01-01.csv", "nohyphen.csv")
@@ -177,7 +178,7 @@ def _odd_csv_lines() -> list[tuple]:
 
 
 def _odd_archives(trades: list[Trade]) -> list[tuple]:
-    good = EIGHT_TRADES_CSV
+    good, untidy = EIGHT_TRADES_CSV, "\r\n\n,,,,,,\n9,,1,,1735689600000,,true\n1,7,1,7,1735689600000,,"
     stored = sorted({trade for trade in trades if trade.symbol == "FLAT" and trade.timestamp < NEW_YEAR + DAY_MS})
     altered = [*stored[2:], stored[5]._replace(price=9.0), stored[6]._replace(quantity=None), Trade("FLAT", 99)]
     flat_csv = "".join(",".join("" if value is None else str(value) for value in trade[1:]) + "\n" for trade in altered)
@@ -190,7 +191,7 @@ def _odd_archives(trades: list[Trade]) -> list[tuple]:
         ("ARC", 4, zipped()),
         ("ARC", 5, zipped(good)[:-30]),
         ("ARC", 6, with_bad_checksum(good)),
-        ("ARC", 7, zipped(good.replace("\n", "\r\n") + "\r\n\n,,,,,,\n9,,1,,1735689600000,,true\n1,7,1,7,1735689600000,,", "no")),
+        ("ARC", 7, zipped(good.replace("\n", "\r\n") + untidy, "a second member")),
         ("ARC", 8, zipped("trade_id,price,quantity,quote_qty,timestamp,is_buyer_maker,is_best_match\n" + good)),
         ("ARC", 9, zipped(good.encode() + b"9,\xff\xfe,1\rstill one line\r")),
         ("ARC", 10, zipped("\n")),
@@ -217,7 +218,8 @@ def _prose(rng: random.Random, length: int) -> str:
     phrases += ["т. е.", "и т. д. т.п.", "дом сад", "ёж", "не раз", "пе­ре", "ѐЀ \u0085ё"]
     circle = rng.randrange(len(SURNAMES))
     phrases += 3 * [f"{given} {SURNAMES[circle]}" for given in GIVEN_NAMES]
-    return "".join(rng.choice(phrases) + rng.choice([" "] * 9 + ["  ", ", ", "\n", "\t", "\v", "\f"]) for _ in range(length))
+    gaps = 9 * [" "] + ["  ", ", ", "\n", "\t", "\v", "\f"]
+    return "".join(rng.choice(phrases) + rng.choice(gaps) for _ in range(length))
 
 
 def _odd_articles(rng: random.Random) -> list[tuple]:
@@ -234,12 +236,13 @@ def _odd_articles(rng: random.Random) -> list[tuple]:
 
 
 def _odd_dump_lines(rng: random.Random, articles: list[tuple]) -> list[tuple]:
-    lookalikes = ["HTTP://x\tа\tб", "  https://x\tа\tб", "https://x y\tа\tб", "https://x\t\tб", "https://\tа\tб", "http://x\tа"]
+    lookalikes = ["HTTP://x\tа\tб", "  https://x\tа\tб", "https://x y\tа\tб"]
+    lookalikes += ["https://x\t\tб", "https://\tа\tб", "http://x\tа"]
     first = ["строка до заголовка", ""]
     for _, url, title, content in articles[35:55]:
         first += f"{url}\t{title.strip()}\t{rng.choice([content or '', _prose(rng, 200)])}".split("\n")
-    second = [*lookalikes, "https://example.org/40\tПовтор\t", "http://example.org/new\tНовая\tодин\tдва", "", *lookalikes]
-    second += ["http://example.org/new\tНовая\tдлинная", *_prose(rng, 900).split("\n"), ""]
+    second = [*lookalikes, "https://example.org/40\tПовтор\t", "http://example.org/new\tНовая\tодин\tдва", ""]
+    second += [*lookalikes, "http://example.org/new\tНовая\tдлинная", *_prose(rng, 900).split("\n"), ""]
     files = {"dump-1.txt": first, "dump-2.txt": second, "dump-3.txt": ["без заголовка"]}
     return [(name, 1 + 300 * place, line) for name, lines in files.items() for place, line in enumerate(lines)]
 

@@ -4,7 +4,6 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tallymill.functions.times import DAY_MS, MINUTE_MS, time_bucket
 from tallymill.jobs.bars import build_candles, build_discrete_trades
@@ -82,30 +81,51 @@ def test_saved_bars_are_ordered_and_replace_earlier_output(spark, sample_tables,
     assert keys == sorted(set(keys))
 
 
-@pytest.mark.parametrize("job, interval", [(build_candles, "250ms"), (build_candles, "1h"), (build_discrete_trades, "1m")])
+@pytest.mark.parametrize(
+    "job, interval", [(build_candles, "250ms"), (build_candles, "1h"), (build_discrete_trades, "1m")]
+)
 def test_other_intervals_are_rejected(spark, trade_file, tmp_path, job, interval):
     with pytest.raises(ValueError, match="Unsupported interval"):
         job(spark, str(trade_file), str(tmp_path / "out"), interval)
 
 
-def test_candles_match_their_statement_and_draw_one_of_their_own_prices(spark, tables):
-    candles = plans.candles_build(spark, tables)
-    assert_matches_sql(candles.drop("random"), plans.CANDLES_WITHOUT_RANDOM_PRICE_SQL, tables)
-    prices = {
-        (width, trade.symbol, trade.timestamp // width * width, trade.price)
-        for trade in brute_force.all_trades(tables)
-        for width in (500, 1000, 60_000)
+def _prices(tables, width):
+    """The finite prices of each symbol and bucket."""
+    buckets = brute_force.grouped(brute_force.all_trades(tables), lambda one: (one.symbol, one.timestamp // width))
+    return {
+        (symbol, number * width): {one.price for one in trades if brute_force.is_finite(one.price)}
+        for (symbol, number), trades in buckets.items()
     }
-    drawn = candles.select("interval_ms", "symbol", "open_time", "random")
-    assert set(rows_of(drawn.where(F.col("random").between(F.col("low"), F.col("high"))))) <= prices
-    assert candles.where("(random BETWEEN low AND high) IS NOT TRUE AND coalesce(random, open) IS NOT NULL").isEmpty()
-    assert_rows(random_price(spark, tables), rows_of(drawn.where("interval_ms = 1000").drop("interval_ms")))
 
 
-def test_sampled_trades_are_real_and_uniformly_drawn(spark, tables):
+@pytest.mark.query(run=plans.candles_build)
+def test_candles_match_their_statement_and_draw_one_of_their_own_prices(result, tables):
+    assert_matches_sql(result.drop_columns("random"), plans.CANDLES_WITHOUT_RANDOM_PRICE_SQL, tables)
+    prices = {width: _prices(tables, width) for width in (500, 1000, 60_000)}
+    assert all(row.random in (prices[row.interval_ms][row.symbol, row.open_time] or {None}) for row in rows_of(result))
+
+
+@pytest.mark.query(run=random_price)
+def test_every_second_has_a_random_price_unless_it_has_no_price(result, tables):
+    prices = _prices(tables, 1000)
+    assert_rows(result.drop_columns("random"), prices)
+    assert all(row.random in (prices[row[:2]] or {None}) for row in rows_of(result))
+
+
+@pytest.mark.parametrize("largest_id, compact", [(2**53 - 1, True), (2**53, False), (2**63 - 1, False)])
+def test_open_and_close_hold_on_both_sides_of_the_compact_order_limit(spark, largest_id, compact):
+    places = [(0, largest_id - 1), (0, largest_id), (1, 0), (998, largest_id - 2), (999, 1)]
+    rows = [Trade("ABC", id_, float(price), timestamp=time) for price, (time, id_) in enumerate(places)]
+    trades = frame(spark, "trades", rows)
+    assert (trades.select(bars.compact_order(trades, 1000)).dtypes[0][1] == "bigint") == compact
+    assert rows_of(bars.candles(trades, 1000).select("open", "close")) == [(0.0, 4.0)]
+
+
+@pytest.mark.query(run=plans.random_trade_sample)
+def test_sampled_trades_are_real_and_uniformly_drawn(result, tables):
     priced = {trade[:2]: trade for trade in brute_force.all_trades(tables) if brute_force.is_finite(trade.price)}
     minutes = brute_force.grouped(priced.values(), lambda trade: (trade.symbol, trade.timestamp // 60_000 * 60_000))
-    sample = plans.random_trade_sample(spark, tables).collect()
+    sample = rows_of(result)
     assert sorted(row[:3] for row in sample) == sorted((*key, len(trades)) for key, trades in minutes.items())
     places = []
     for row in sample:
@@ -142,7 +162,8 @@ def test_a_range_opens_only_its_days_of_a_store(spark, tmp_path):
     write_days(frame(spark, "trades", days), trade_store(spark, str(tmp_path)))
     for file in tmp_path.glob("*/trade_date=2025-01-0[13]/*.parquet"):
         file.write_text("deliberately broken")
-    assert rows_of(read_trades(spark, str(tmp_path), NEW_YEAR + DAY_MS, NEW_YEAR + 2 * DAY_MS).select("trade_id")) == [(1,)]
+    second_day = read_trades(spark, str(tmp_path), NEW_YEAR + DAY_MS, NEW_YEAR + 2 * DAY_MS)
+    assert rows_of(second_day.select("trade_id")) == [(1,)]
 
 
 @pytest.mark.parametrize("name, message", [("", "holds no"), ("trades.csv", "neither"), ("absent.parquet", "neither")])

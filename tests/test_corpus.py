@@ -70,7 +70,8 @@ def test_the_report_reads_well_and_survives_questions_without_answers(spark, tmp
         *("Frequent names:", "  Иван 7", "  Анна 6"),
     ]
     dump.write_text("")
-    assert_rows(corpus.analyze_dump(spark, str(dump), read_lexicon(spark)), [("articles", "", 0.0), ("average", "", None)])
+    findings = corpus.analyze_dump(spark, str(dump), read_lexicon(spark))
+    assert_rows(findings, [("articles", "", 0.0), ("average", "", None)])
 
 
 @pytest.mark.parametrize("failing_write", [None, 1, 2], ids=["undisturbed", "articles", "counts"])

@@ -11,7 +11,7 @@ from tests.comparing import assert_matches_sql, assert_rows
 from tests.files import data_files, dying_in_write
 from tests.made_up import NEW_YEAR, Trade, delivery, frame
 
-STORED = [Trade("ABC", 1), Trade("ABC", 2), *(Trade("ABC", day + 2, timestamp=NEW_YEAR + day * DAY_MS) for day in (1, 2))]
+STORED = [Trade("ABC", number, timestamp=NEW_YEAR + day * DAY_MS) for number, day in enumerate([0, 0, 1, 2], 1)]
 # Trade 3, the only one of its day, moves to the day before; trade 5 is new.
 FEED = [delivery(1, Trade("ABC", 3, price=9.0)), delivery(2, Trade("ABC", 3, price=2.0)), delivery(3, Trade("ABC", 5))]
 MERGED = [*STORED[:2], Trade("ABC", 3, price=2.0), STORED[3], Trade("ABC", 5)]
@@ -22,7 +22,8 @@ CANDLES = [
 
 
 def _start(spark, folder, layout=BY_DAY):
-    store, candles = trade_store(spark, str(folder / "trades"), layout), feed.candle_table(spark, str(folder / "candles"))
+    store = trade_store(spark, str(folder / "trades"), layout)
+    candles = feed.candle_table(spark, str(folder / "candles"))
     write_days(frame(spark, "trades", STORED), store)
     candles.fill(store.read())
     return store, candles
@@ -59,7 +60,8 @@ def test_a_feed_merged_in_parts_and_backwards_gives_the_same_tables(spark, odd_t
     candles.fill(store.read())
     for part in ("delivery_id >= 90", "delivery_id < 110"):
         feed.merge_feed(read_table(spark, odd_tables, "trade_feed").where(part), store, candles)
-    assert_matches_sql(store.read().select(*Trade._fields), f"SELECT * EXCLUDE (change) FROM ({TRADES_UPSERT_SQL})", odd_tables)
+    merged = f"SELECT * EXCLUDE (change) FROM ({TRADES_UPSERT_SQL})"
+    assert_matches_sql(store.read().select(*Trade._fields), merged, odd_tables)
     rebuilt = f"SELECT * EXCLUDE (touched) FROM ({CANDLES_INCREMENTAL_MERGE_SQL})"
     assert_matches_sql(candles.read().drop("touched"), rebuilt, odd_tables)
 

@@ -31,19 +31,29 @@ def _outcome(newest, day):
     return "missing" if day not in newest else "failed" if trades is None else "loaded", len(trades or [])
 
 
-def test_lines_of_every_archive(spark, tables):
+def _numbered_lines(tables):
     expected = []
     for one in load(tables, "trade_archives"):
         name, lines = brute_force.first_member(one.payload) or (None, [])
         numbered = [(one.archive_id, number, "ok", name, line) for number, line in enumerate(lines, 1)]
         expected += numbered or [(one.archive_id, 0, "empty" if name else "unreadable", name, None)]
-    assert_rows(plans.archive_lines_scan(spark, tables), expected)
+    return expected
+
+
+@pytest.mark.query(run=plans.archive_lines_scan)
+def test_lines_of_every_archive(result, tables):
+    assert_rows(result, _numbered_lines(tables))
+
+
+@pytest.mark.query(run=zip_csv_scan)
+def test_lines_of_the_newest_archives(result, tables):
     days = {one.archive_id: day for day, one in newest_archives(tables).items()}
-    newest = [(*days[row[0]], row[1], row[4]) for row in expected if row[0] in days and row[2] == "ok"]
-    assert_rows(zip_csv_scan(spark, tables), newest)
+    newest = [(*days[row[0]], row[1], row[4]) for row in _numbered_lines(tables) if row[0] in days and row[2] == "ok"]
+    assert_rows(result, newest)
 
 
-def test_ingest_stores_the_requested_good_days(spark, tables):
+@pytest.mark.query(run=plans.archive_ingest)
+def test_ingest_stores_the_requested_good_days(result, tables):
     asked = _all_days_asked(tables)
     expected = [
         (*day, *trade[1:])
@@ -51,46 +61,52 @@ def test_ingest_stores_the_requested_good_days(spark, tables):
         if day in asked
         for trade in archive_trades(one) or []
     ]
-    assert_rows(plans.archive_ingest(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_report_judges_each_request_by_itself(spark, tables):
+@pytest.mark.query(run=plans.archive_ingest_report)
+def test_report_judges_each_request_by_itself(result, tables):
     newest, expected = newest_archives(tables), []
     for request in load(tables, "ingest_requests"):
         outcomes = [_outcome(newest, day) for day in days_asked(request)]
         tallies = (sum(status == wanted for status, _ in outcomes) for wanted in ("loaded", "missing", "failed"))
         num_trades = sum(count for _, count in outcomes)
         expected.append((request.request_id, request.symbol.upper(), len(outcomes), *tallies, num_trades))
-    assert_rows(plans.archive_ingest_report(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_resume_keeps_stored_days(spark, odd_tables):
-    stored, newest = grouped(brute_force.all_trades(odd_tables), brute_force.day_of), newest_archives(odd_tables)
+@pytest.mark.query(run=plans.archive_ingest_resume)
+def test_resume_keeps_stored_days(result, tables):
+    stored, newest = grouped(brute_force.all_trades(tables), brute_force.day_of), newest_archives(tables)
     expected = [
         (*day, "kept", len(stored[day])) if day in stored else (*day, *_outcome(newest, day))
-        for day in _all_days_asked(odd_tables)
+        for day in _all_days_asked(tables)
     ]
-    assert_rows(plans.archive_ingest_resume(spark, odd_tables), expected)
+    assert_rows(result, expected)
 
 
-def test_reload_leaves_the_newest_good_version_of_each_day(spark, odd_tables):
-    days = {day: (None, trades) for day, trades in grouped(brute_force.all_trades(odd_tables), brute_force.day_of).items()}
-    days |= {day: (one.archive_id, archive_trades(one)) for day, one in newest_archives(odd_tables, True).items()}
+@pytest.mark.query(run=plans.archive_reload_merge)
+def test_reload_leaves_the_newest_good_version_of_each_day(result, tables):
+    stored = grouped(brute_force.all_trades(tables), brute_force.day_of)
+    days = {day: (None, trades) for day, trades in stored.items()}
+    days |= {day: (one.archive_id, archive_trades(one)) for day, one in newest_archives(tables, True).items()}
     expected = []
     for day, (archive_id, trades) in days.items():
         ids = [trade.trade_id for trade in trades if trade.trade_id is not None]
         quantity = sum((trade.quantity for trade in trades if brute_force.is_finite(trade.quantity)), 0.0)
         expected += [(*day, archive_id, len(trades), min(ids), max(ids), quantity)] if trades else []
-    assert_rows(plans.archive_reload_merge(spark, odd_tables), expected)
+    assert_rows(result, expected)
 
 
-def test_streamed_archives_leave_the_newest_good_version_of_each_day(spark, tables):
+@pytest.mark.query(run=stream_archive_ingest)
+def test_streamed_archives_leave_the_newest_good_version_of_each_day(result, tables):
     good = newest_archives(tables, only_good=True)
     expected = [(*day, one.archive_id, *trade[1:]) for day, one in good.items() for trade in archive_trades(one)]
-    assert_rows(stream_archive_ingest(spark, tables), expected)
+    assert_rows(result, expected)
 
 
-def test_archives_become_candles(spark, tables):
+@pytest.mark.query(run=plans.archives_to_candles)
+def test_archives_become_candles(result, tables):
     trades = (trade for one in newest_archives(tables).values() for trade in archive_trades(one) or [])
     complete = (one for one in trades if None not in (one.trade_id, one.price, one.quantity, one.timestamp))
     seconds = grouped(complete, lambda trade: (trade.symbol, trade.timestamp // 1000 * 1000))
@@ -99,12 +115,12 @@ def test_archives_become_candles(spark, tables):
         prices = [price for *_, price in sorted((one.timestamp, one.trade_id, one.price) for one in members)]
         volume = sum(one.quantity for one in members)
         expected.append((*key, prices[0], max(prices), min(prices), prices[-1], volume, len(prices)))
-    candles = plans.archives_to_candles(spark, tables)
-    assert_rows(candles.drop("random"), expected)
-    assert all(row.random in {one.price for one in seconds[row[:2]]} for row in candles.collect())
+    assert_rows(result.drop_columns("random"), expected)
+    assert all(row.random in {one.price for one in seconds[row[:2]]} for row in rows_of(result))
 
 
-def test_reconciliation_counts_lost_gained_and_changed_trades(spark, tables):
+@pytest.mark.query(run=plans.archive_store_reconcile)
+def test_reconciliation_counts_lost_gained_and_changed_trades(result, tables):
     stored = grouped(brute_force.all_trades(tables), brute_force.day_of)
     symbols, expected = {symbol for symbol, _ in stored}, []
 
@@ -117,7 +133,7 @@ def test_reconciliation_counts_lost_gained_and_changed_trades(spark, tables):
             theirs, ours = by_id(lines), by_id(stored[day])
             same = [theirs[key] == ours[key] for key in theirs.keys() & ours.keys()]
             expected.append((*day, len(theirs) - len(same), len(ours) - len(same), same.count(False), same.count(True)))
-    assert_rows(plans.archive_store_reconcile(spark, tables), expected)
+    assert_rows(result, expected)
 
 
 def test_members_longer_than_a_block_keep_their_lines_and_are_verified_first(spark, monkeypatch):
@@ -226,9 +242,14 @@ def test_web_failures_are_told_apart_and_leave_no_file(tmp_path, monkeypatch, an
 
 def test_reloading_ignores_order_and_repeats_and_spares_other_days(spark, tmp_path):
     store = trade_store(spark, str(tmp_path))
-    write_days(frame(spark, "trades", [Trade("ABC", day, timestamp=NEW_YEAR + day * DAY_MS) for day in range(3)]), store)
+    three_days = [Trade("ABC", day, timestamp=NEW_YEAR + day * DAY_MS) for day in range(3)]
+    write_days(frame(spark, "trades", three_days), store)
     third_day = data_files(tmp_path, "*/trade_date=2025-01-03")
-    newer = [archive(5, "ABC", 1, zipped(EIGHT_TRADES_CSV)), archive(6, "ABC", 2, zipped("")), archive(7, "ABC", 3, None)]
+    newer = [
+        archive(5, "ABC", 1, zipped(EIGHT_TRADES_CSV)),
+        archive(6, "ABC", 2, zipped("")),
+        archive(7, "ABC", 3, None),
+    ]
     older = [archive(1, "ABC", 1, zipped("1,1,1,1,1,,")), archive(2, "ABC", 2, zipped(EIGHT_TRADES_CSV))]
 
     def reload(rows):

@@ -7,12 +7,14 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from tallymill.functions.times import MINUTE_MS
-from tallymill.plans.sequences import range_bars
+from tallymill.operators.market.sequences import aggregate_trades
+from tallymill.plans.sequences import AGGREGATE_TRADES_SQL, range_bars
 from tallymill.plans.series import candle_exponential_averages
 from tallymill.plans.statistics import trade_size_quantiles
+from tallymill.sources.catalog import read_table
 from tests import brute_force
 from tests.brute_force import grouped
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.made_up import NEW_YEAR, Trade, write_tables
 
 
@@ -29,8 +31,9 @@ def _range_bars(tables):
                 bar, bar_no = [], bar_no + 1
 
 
-def test_range_bars_match_a_sequential_pass(spark, tables):
-    assert_rows(range_bars(spark, tables), _range_bars(tables))
+@pytest.mark.query(run=range_bars)
+def test_range_bars_match_a_sequential_pass(result, tables):
+    assert_rows(result, _range_bars(tables))
 
 
 @pytest.mark.usefixtures("tiny_blocks")
@@ -47,6 +50,11 @@ def test_range_bars_that_span_many_blocks_or_never_fall_into_step(spark, tmp_pat
     assert_rows(range_bars(spark, tables), _range_bars(tables))
 
 
+def test_runs_of_fills_continue_across_stripes(spark, odd_tables):
+    runs = aggregate_trades(read_table(spark, odd_tables, "trades"), stripe_ids=4)
+    assert_matches_sql(runs, AGGREGATE_TRADES_SQL, odd_tables)
+
+
 def _smoothed(values, weight):
     results = values[:1]
     for value in values[1:]:
@@ -65,22 +73,24 @@ def _exponential_averages(tables):
             yield symbol, *row
 
 
-def test_exponential_averages_match_the_recurrence(spark, tables):
-    assert_rows(candle_exponential_averages(spark, tables), _exponential_averages(tables))
+@pytest.mark.query(run=candle_exponential_averages)
+def test_exponential_averages_match_the_recurrence(result, tables):
+    assert_rows(result, _exponential_averages(tables))
 
 
 def test_exponential_averages_stay_exact_over_full_days_and_long_flat_spells(spark, tmp_path):
     closes = [5.0] * 3 + [1e6 + 1e4 * math.sin(minute) for minute in range(3000)] + [1e-4] * 4000
-    trades = [Trade("ABC", minute, close, timestamp=NEW_YEAR + minute * MINUTE_MS) for minute, close in enumerate(closes)]
+    trades = [Trade("ABC", step, close, timestamp=NEW_YEAR + step * MINUTE_MS) for step, close in enumerate(closes)]
     tables = write_tables(tmp_path, trades=trades)
     assert_rows(candle_exponential_averages(spark, tables), _exponential_averages(tables))
 
 
-def test_size_quantiles_keep_their_rank_error(spark, tables):
-    sized = [one for one in brute_force.all_trades(tables) if brute_force.is_finite(one.quote_qty) and one.quote_qty > 0]
+@pytest.mark.query(run=trade_size_quantiles)
+def test_size_quantiles_keep_their_rank_error(result, tables):
+    sized = [one for one in brute_force.all_trades(tables) if brute_force.is_positive(one.quote_qty)]
     groups = grouped(sized, lambda trade: (trade.symbol, "sell" if trade.is_buyer_maker else "buy"))
     groups |= grouped(sized, lambda trade: (trade.symbol, "all"))
-    rows = trade_size_quantiles(spark, tables).collect()
+    rows = rows_of(result)
     assert sorted(row[:3] for row in rows) == sorted((*key, len(trades)) for key, trades in groups.items())
     for row in rows:
         sizes = sorted(trade.quote_qty for trade in groups[row.symbol, row.side])

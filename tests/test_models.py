@@ -24,11 +24,12 @@ from tests.made_up import Trade, articles_of, frame
 CUTOFF = millis_of(plans.HELD_OUT_FROM)
 
 
-def test_every_trade_outside_the_training_set_gets_a_side(spark, tables):
-    held_out = [one for one in brute_force.usable_trades(tables) if one.is_buyer_maker is None or one.timestamp >= CUTOFF]
-    predictions = plans.trade_side_imputation(spark, tables)
-    assert_rows(predictions.select("symbol", "trade_id", "actual"), [(*one[:2], one.is_buyer_maker) for one in held_out])
-    assert all(0 < row.p_sell < 1 and (row.p_sell >= 0.5) == (row.predicted_side == "sell") for row in predictions.collect())
+@pytest.mark.query(run=plans.trade_side_imputation)
+def test_every_trade_outside_the_training_set_gets_a_side(result, tables):
+    trades = brute_force.usable_trades(tables)
+    held_out = [one for one in trades if one.is_buyer_maker is None or one.timestamp >= CUTOFF]
+    assert_rows(result.select(["symbol", "trade_id", "actual"]), [(*one[:2], one.is_buyer_maker) for one in held_out])
+    assert all(0 < row.p_sell < 1 and (row.p_sell >= 0.5) == (row.predicted_side == "sell") for row in rows_of(result))
 
 
 @pytest.mark.usefixtures("tiny_blocks")
@@ -48,14 +49,16 @@ def test_sides_beat_the_tick_rule_without_looking_at_held_out_flags(spark, sampl
     assert_rows(impute_sides(flipped, CUTOFF).predictions.drop("actual"), rows_of(predictions.drop("actual")))
 
 
-def test_every_held_out_candle_gets_its_label_and_a_chance(spark, tables):
+@pytest.mark.query(run=plans.next_candle_direction)
+def test_every_held_out_candle_gets_its_label_and_a_chance(result, tables):
     expected = []
     for symbol, trades in grouped(brute_force.usable_trades(tables), lambda trade: trade.symbol).items():
         closes = {trade.timestamp // MINUTE_MS * MINUTE_MS: trade.price for trade in trades}
         prices = list(closes.values())
         labels = [*(later > earlier for earlier, later in zip(prices, prices[1:])), None]
         expected += [(symbol, minute, label) for minute, label in zip(closes, labels) if minute >= CUTOFF]
-    assert_rows(plans.next_candle_direction(spark, tables).where("p_up BETWEEN 0 AND 1").drop("p_up"), expected)
+    assert_rows(result.drop_columns("p_up"), expected)
+    assert all(0 < row.p_up < 1 for row in rows_of(result))
 
 
 def test_direction_beats_the_buy_share_without_looking_ahead(spark, sample_tables):
@@ -69,14 +72,16 @@ def test_direction_beats_the_buy_share_without_looking_ahead(spark, sample_table
     assert_rows(shortened.drop("went_up"), rows_of(predictions.where(F.col("open_time") < end).drop("went_up")))
 
 
-def test_activity_clusters_are_settled(spark, tables):
+@pytest.mark.query(run=plans.symbol_activity_clusters)
+def test_activity_clusters_are_settled(result, tables):
     once = {trade[:2]: trade for trade in brute_force.all_trades(tables)}
     hours = {
         symbol: np.bincount([trade.timestamp // HOUR_MS % 24 for trade in trades], minlength=24)
         for symbol, trades in grouped(once.values(), lambda trade: trade.symbol).items()
     }
-    rows = plans.symbol_activity_clusters(spark, tables).collect()
-    assert sorted(row[:3] for row in rows) == sorted((name, counts.sum(), counts.argmax()) for name, counts in hours.items())
+    rows = rows_of(result)
+    totals = [(symbol, counts.sum().item(), counts.argmax().item()) for symbol, counts in hours.items()]
+    assert_rows(result.select(["symbol", "num_trades", "peak_hour"]), totals)
     profiles = {symbol: counts / counts.sum() for symbol, counts in hours.items()}
     clusters = grouped(rows, lambda row: row.cluster)
     assert sorted(clusters) == [0, 1, 2, 3]
@@ -94,7 +99,8 @@ def test_few_profiles_give_as_many_clusters(spark, num_profiles):
 
 
 def test_name_scores_beat_the_capital_share_and_ignore_the_own_label(spark, sample_tables):
-    uses = Counter(token for one in brute_force.load(sample_tables, "articles") for token in brute_force.tokens(one.content))
+    articles = brute_force.load(sample_tables, "articles")
+    uses = Counter(token for one in articles for token in brute_force.tokens(one.content))
     entries = grouped(brute_force.load(sample_tables, "name_lexicon"), lambda entry: entry.word)
     frequent = [token for token, count in uses.items() if count > 5 and re.fullmatch("[А-ЯЁ][а-яё]{2,20}", token)]
     listed = {word for word, group in entries.items() if all(entry.kind != "stop" for entry in group)}
@@ -125,7 +131,7 @@ def test_planted_topics_are_recovered(spark):
     assert [row[1:] for row in rows[-2:]] == 2 * [(None, None, None)]
 
 
-def test_every_article_gets_one_topic_row(spark, tables):
-    topics = plans.article_topics(spark, tables)
-    assert_rows(topics.select("article_id"), [(one.article_id,) for one in brute_force.load(tables, "articles")])
-    assert 1 < topics.dropna().select("topic", "topic_words").distinct().count() <= 10
+@pytest.mark.query(run=plans.article_topics)
+def test_every_article_gets_one_topic_row(result, tables):
+    assert_rows(result.select(["article_id"]), [(one.article_id,) for one in brute_force.load(tables, "articles")])
+    assert 1 < len({(row.topic, row.topic_words) for row in rows_of(result.drop_null())}) <= 10

@@ -105,23 +105,25 @@ def test_values_that_do_not_fit_are_rejected_and_reported(spark, tmp_path, caplo
         write_packed(rows, str(tmp_path), "name")
 
 
-def test_created_files_have_the_asked_size_and_an_even_spread(spark, tables):
+@pytest.mark.query(run=packed_file_create)
+def test_created_files_have_the_asked_size_and_an_even_spread(spark, result, tables):
     count = sum(len(chunk.payload) for chunk in brute_force.load(tables, "packed_chunks")) // 4
     positions, values = zip(*rows_of(u32_generate(spark, tables)))
     assert sorted(positions) == list(range(count))
     sizes = [sum(value >> 28 == bucket for value in values) for bucket in range(16)]
-    assert_rows(packed_file_create(spark, tables), [(bucket, size, 4 * count) for bucket, size in enumerate(sizes)])
+    assert_rows(result, [(bucket, size, 4 * count) for bucket, size in enumerate(sizes)])
     assert all(abs(size - count / 16) < 4 * math.sqrt(count / 16) for size in sizes)
 
 
-def test_the_estimated_profile_keeps_its_error_bounds(spark, tables):
+@pytest.mark.query(run=packed_profile_estimate)
+def test_the_estimated_profile_keeps_its_error_bounds(result, tables):
     files = brute_force.grouped(brute_force.load(tables, "packed_chunks"), lambda chunk: chunk.file_name)
     sound = {
         name: sorted(value for chunk in chunks for (value,) in struct.iter_unpack(">I", chunk.payload))
         for name, chunks in files.items()
         if not any(len(chunk.payload) % 4 for chunk in chunks)
     }
-    rows = packed_profile_estimate(spark, tables).collect()
+    rows = rows_of(result)
     assert sorted(row[:2] for row in rows) == sorted((name, len(values)) for name, values in sound.items() if values)
     for row in rows:
         values = sound[row.file_name]

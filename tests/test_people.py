@@ -30,14 +30,15 @@ def _solved_ranks(nodes, links):
     return zip(nodes, linked.sum(axis=1).tolist(), outgoing.tolist(), scores.tolist())
 
 
-def test_title_ranks_solve_the_linear_system(spark, tables):
+@pytest.mark.query(run=title_mention_rank)
+def test_title_ranks_solve_the_linear_system(result, tables):
     articles = [one for one in brute_force.load(tables, "articles") if TWO_WORD_NAME.fullmatch(one.title)]
     titles, links = {one.title for one in articles}, set()
     for article in articles:
         tokens = brute_force.tokens(article.content)
         named = titles.intersection(map(" ".join, zip(tokens, tokens[1:])))
         links |= {(article.title, other) for other in named - {article.title}}
-    assert_rows(title_mention_rank(spark, tables), _solved_ranks(sorted(titles), links), tolerance=1e-7)
+    assert_rows(result, _solved_ranks(sorted(titles), links), tolerance=1e-7)
 
 
 def test_page_rank_of_cycles_chains_hubs_and_lone_nodes(spark):
@@ -51,7 +52,7 @@ def test_page_rank_of_cycles_chains_hubs_and_lone_nodes(spark):
 def test_components_of_a_long_shuffled_chain_and_a_hub(spark):
     chain = random.Random(3).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(300, 400)), (500, 501), (501, 500)]
-    expected = [*((node, 0) for node in chain), *((node, 300) for node in [999, *range(300, 400)]), (500, 500), (501, 500)]
+    expected = [(node, min(group)) for group in (chain, [999, *range(300, 400)], [500, 501]) for node in group]
     assert_rows(graphs.connected_components(spark.createDataFrame(links, "one long, other long")), expected)
 
 

@@ -1,10 +1,7 @@
 """Every query that has a SQL statement returns exactly what the statement does."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tallymill.operators import ordering
 from tallymill.plans import (
     bars,
     dumps,
@@ -107,20 +104,10 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module", params=["sample_tables", "odd_tables"])
-def results(request, spark):
-    """One set of tables and every query's result on it. Such small jobs mostly wait, so several run at once."""
-    tables = request.getfixturevalue(request.param)
-    chosen = {item.callspec.params["query"] for item in request.session.items if item.module is request.module}
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
-        if request.param == "odd_tables":
-            patch.setattr(ordering, "MAX_BLOCK_ROWS", 25)
-        return tables, {query: pool.submit(lambda run: run(spark, tables).toArrow(), query) for query in chosen}
-
-
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(results, query):
-    tables, finished = results
-    result = finished[query].result()
+@pytest.mark.parametrize(
+    "statement",
+    [pytest.param(sql, marks=pytest.mark.query(run=query), id=query.__name__) for query, sql in STATEMENTS.items()],
+)
+def test_query_matches_its_statement(result, tables, statement):
     assert result.num_rows > 0
-    assert_matches_sql(result, STATEMENTS[query], tables)
+    assert_matches_sql(result, statement, tables)

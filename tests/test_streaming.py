@@ -33,7 +33,8 @@ class Inbox:
         os.utime(path, (number + 1, number + 1))
 
     def work_off(self):
-        self.job(read_stream(self.spark, str(self.folder), self.table, files_per_batch=1), self.output).awaitTermination()
+        arriving = read_stream(self.spark, str(self.folder), self.table, files_per_batch=1)
+        self.job(arriving, self.output).awaitTermination()
 
 
 @pytest.fixture
@@ -112,12 +113,14 @@ def test_a_late_trade_joins_two_bursts_over_midnight_and_a_replay_adds_nothing(s
     for record in (tmp_path / "output" / "_checkpoint" / "commits").glob("*1*"):
         record.unlink()
     inbox.work_off()
-    assert_rows(bursts.live_bursts(spark, inbox.output), [("ABC", midnight - 30_001, midnight + 29_999, 1.0, 1.0, 3.0, 3)])
+    joined = ("ABC", midnight - 30_001, midnight + 29_999, 1.0, 1.0, 3.0, 3)
+    assert_rows(bursts.live_bursts(spark, inbox.output), [joined])
 
 
 def test_late_lines_extend_split_and_adopt(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "dump_lines", lambda rows, out: dumps.maintain_articles(rows, out, segment_lines=3))
-    lines = ["http://a\tА\tодин", "два", "http://b\tБ\tтри", "четыре", "http://c\tВ\tпять", "шесть", "http://d\tГ\t", "семь"]
+    lines = ["http://a\tА\tодин", "два", "http://b\tБ\tтри", "четыре"]
+    lines += ["http://c\tВ\tпять", "шесть", "http://d\tГ\t", "семь"]
     for numbers in ([2, 3, 4, 6, 7], [5], [8], [1]):
         inbox.deliver(as_arrow("dump_lines", [("dump", number, lines[number - 1]) for number in numbers]))
     inbox.work_off()

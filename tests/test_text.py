@@ -77,15 +77,18 @@ def _uses(tables):
     return +uses
 
 
-def test_vocabulary_sizes_are_close_and_uses_exact(spark, tables):
+@pytest.mark.query(run=vocabulary_size_estimate)
+def test_vocabulary_sizes_are_close_and_uses_exact(result, tables):
     uses = _uses(tables)
-    groups = brute_force.grouped(uses, lambda key: (key[0], len(key[1]))) | brute_force.grouped(uses, lambda key: (key[0], 0))
-    rows = vocabulary_size_estimate(spark, tables).collect()
+    groups = brute_force.grouped(uses, lambda key: (key[0], len(key[1])))
+    groups |= brute_force.grouped(uses, lambda key: (key[0], 0))
+    rows = rows_of(result)
     assert sorted(row[:3] for row in rows) == sorted((*key, sum(map(uses.get, group))) for key, group in groups.items())
     assert all(row.distinct_estimate == pytest.approx(len(groups[row[:2]]), rel=0.03) for row in rows)
 
 
-def test_frequent_words_are_all_found_and_rare_ones_never(spark, tables):
+@pytest.mark.query(run=frequent_words_estimate)
+def test_frequent_words_are_all_found_and_rare_ones_never(result, tables):
     uses, totals = _uses(tables), Counter()
     for (script, _), count in uses.items():
         totals[script] += count
@@ -93,7 +96,7 @@ def test_frequent_words_are_all_found_and_rare_ones_never(spark, tables):
     def with_share(share):
         return {key for key, count in uses.items() if key[0] != "mixed" and count >= share * totals[key[0]]}
 
-    rows = frequent_words_estimate(spark, tables).collect()
+    rows = rows_of(result)
     assert with_share(0.002) <= {row[:2] for row in rows} <= with_share(0.001)
     for row in rows:
         assert row.script_total == totals[row.script]
