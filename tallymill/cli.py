@@ -142,7 +142,10 @@ def _analyze_dump(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge_dump(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge dump files into a stored corpus by URL."""
-    changes = corpus.Corpus(spark, args.output).merge(corpus.read_dump(spark, args.input))
+    stored = corpus.Corpus(spark, args.output)
+    changes = stored.merge(corpus.read_dump(spark, args.input))
+    if args.count_words:
+        stored.count_words()
     _print_rows(changes.groupBy("change").count())
 
 
@@ -201,7 +204,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_load_dump, "input", "output")
     command(_analyze_dump, "input").add_argument("--lexicon", help="a .parquet table or CSV file of word and kind")
-    command(_merge_dump, "input", "output")
+    merging = command(_merge_dump, "input", "output")
+    merging.add_argument("--count-words", action="store_true", help="keep a table of word counts from now on")
 
     stream = command(_stream, "input", "output")
     stream.add_argument("job", choices=STREAMS)

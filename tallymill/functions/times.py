@@ -1,6 +1,7 @@
 """Epoch times. All arithmetic is on integers, so no result depends on the session's time zone."""
 
-from collections.abc import Collection
+import math
+from collections.abc import Collection, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -23,11 +24,25 @@ TIME_UNITS = {"ms": 1, "us": 1_000}
 FIRST_MICROSECOND_TIMESTAMP = 10**14
 
 
-def interval_ms(name: str, allowed: Collection[str] = tuple(INTERVALS)) -> int:
-    """The length of the interval ``name``; raises ``ValueError`` unless it is one of ``allowed``."""
-    if name not in allowed:
-        raise ValueError(f"Unsupported interval {name!r}; choose from {', '.join(allowed)}")
-    return INTERVALS[name]
+class Intervals:
+    """Bar lengths, named as in ``INTERVALS``, for timestamps in ``time_unit``.
+
+    Raises ``ValueError`` for a name that is not ``allowed`` and for an unknown unit.
+    """
+
+    def __init__(self, names: str | Sequence[str], allowed: Collection[str] = tuple(INTERVALS), time_unit: str = "ms"):
+        chosen = {names} if isinstance(names, str) else set(names)
+        if not chosen or not chosen.issubset(allowed):
+            raise ValueError(f"Unsupported interval {names!r}; choose from {', '.join(allowed)}")
+        if time_unit not in TIME_UNITS:
+            raise ValueError(f"Unsupported time unit {time_unit!r}; choose from {', '.join(TIME_UNITS)}")
+        self.lengths_ms = tuple(sorted(INTERVALS[name] for name in chosen))
+        self.units_per_ms = TIME_UNITS[time_unit]
+
+    @property
+    def common_width(self) -> int:
+        """The widest bucket that all the lengths are multiples of, in the unit of the timestamps."""
+        return math.gcd(*self.lengths_ms) * self.units_per_ms
 
 
 def millis_of(moment: datetime) -> int:

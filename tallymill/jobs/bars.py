@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import SECOND_MS, TIME_UNITS, interval_ms
+from tallymill.functions.times import SECOND_MS, Intervals
 from tallymill.operators.market import bars
 from tallymill.sources.parquet import read_parquet, write_table
 from tallymill.sources.trade_store import read_trades
@@ -16,22 +16,10 @@ DISCRETE_INTERVALS = ("250ms", "500ms", "1s", "1h")
 ROLLUP_INTERVALS = ("1m", "1h", "1d")
 
 
-def _widths(intervals: str | Sequence[str], allowed: Sequence[str], time_unit: str) -> list[int]:
-    """The chosen intervals in the unit of the timestamps."""
-    if time_unit not in TIME_UNITS:
-        raise ValueError(f"Unsupported time unit {time_unit!r}; choose from {', '.join(TIME_UNITS)}")
-    names = [intervals] if isinstance(intervals, str) else intervals
-    if not names:
-        raise ValueError("Name at least one interval")
-    return [interval_ms(name, allowed) * TIME_UNITS[time_unit] for name in names]
-
-
-def _write_bars(rows: DataFrame, output: str, widths: Sequence[int], time_unit: str) -> DataFrame:
+def _write_bars(rows: DataFrame, output: str, intervals: Intervals) -> DataFrame:
     """Save bars in time order per symbol; several intervals each get a subfolder."""
-    interval = (F.col("width") / TIME_UNITS[time_unit]).cast("bigint").alias("interval_ms")
     order_by = [name for name in ("symbol", "open_time", "side") if name in rows.columns]
-    folder_per = ["interval_ms"] if len(widths) > 1 else []
-    return write_table(rows.select(interval, "*").drop("width"), output, order_by, folder_per)
+    return write_table(rows, output, order_by, folder_per=["interval_ms"] if len(intervals.lengths_ms) > 1 else [])
 
 
 def build_candles(
@@ -53,13 +41,13 @@ def build_candles(
     Set ``as_published`` for trades that come unchecked from archives: those without id, price, quantity or time
     are then skipped, and lines that share both time and id are taken in the order of their prices.
     """
-    widths = _widths(intervals, CANDLE_INTERVALS, time_unit)
+    chosen = Intervals(intervals, CANDLE_INTERVALS, time_unit)
     keys = bars.BY_SYMBOL if per_symbol else ()
     trades, order = read_trades(spark, source), None
     if as_published:
         trades, order = trades.dropna(subset=["trade_id", "price", "quantity", "timestamp"]), bars.general_order()
-    candles = bars.candles_with_random_price(trades, widths, keys, seed, order)
-    return _write_bars(candles, output, widths, time_unit)
+    candles = bars.candles_with_random_price(trades, chosen, keys, seed, order)
+    return _write_bars(candles, output, chosen)
 
 
 def build_discrete_trades(
@@ -72,10 +60,10 @@ def build_discrete_trades(
     per_symbol: bool = True,
 ) -> DataFrame:
     """Save volume-weighted bars per side, buys before sells, and return them. Arguments as in ``build_candles``."""
-    widths = _widths(intervals, DISCRETE_INTERVALS, time_unit)
+    chosen = Intervals(intervals, DISCRETE_INTERVALS, time_unit)
     keys = bars.BY_SYMBOL if per_symbol else ()
-    discrete = bars.discrete_trades(read_trades(spark, source), widths, keys)
-    return _write_bars(discrete, output, widths, time_unit)
+    discrete = bars.discrete_trades(read_trades(spark, source), chosen, keys)
+    return _write_bars(discrete, output, chosen)
 
 
 def roll_up_candles(
@@ -87,10 +75,10 @@ def roll_up_candles(
     time_unit: str = "ms",
 ) -> DataFrame:
     """Save longer candles made from the one-second candles at ``source``, without the trades, and return them."""
-    widths = _widths(intervals, ROLLUP_INTERVALS, time_unit)
+    chosen = Intervals(intervals, ROLLUP_INTERVALS, time_unit)
     seconds = read_parquet(spark, source)
     if "interval_ms" in seconds.columns:
         seconds = seconds.where(F.col("interval_ms") == SECOND_MS)
     keys = [name for name in bars.BY_SYMBOL if name in seconds.columns]
-    longer = bars.roll_up(seconds, widths, keys).withColumnRenamed("num_parts", "active_seconds")
-    return _write_bars(longer, output, widths, time_unit)
+    longer = bars.roll_up(seconds, chosen, keys).withColumnRenamed("num_parts", "active_seconds")
+    return _write_bars(longer, output, chosen)

@@ -20,6 +20,8 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_BUCKETS = 16
 
+_FIRST_COUNT = "first-word-count"
+
 
 def read_dump(spark: SparkSession, source: str) -> DataFrame:
     """The articles of a dump file, a folder of them or a ``.parquet`` table of their lines."""
@@ -83,18 +85,21 @@ class Corpus:
         """Each normalized ``word`` of the stored articles with its ``count``."""
         return self._word_counts.read().drop("bucket")
 
-    def create(self, articles: DataFrame, count_words: bool = False) -> None:
+    def create(self, articles: DataFrame) -> None:
         """Start the corpus with each URL's row of highest ``article_id``. The folder must not hold one yet."""
         if self._articles.exists():
             raise FileExistsError(f"{self._articles.path} already holds a corpus")
         newest = highest_version(articles, ["url"], "article_id").select("url", "title", "content")
-        self._articles.replace(self._in_buckets(newest, "url"), single_pass=True)
-        if count_words:
-            counts = words.word_counts(raw_token_counts(self.articles()))
-            counts = counts.groupBy(text.normalized("raw_word").alias("word")).agg(F.sum("count").alias("count"))
-            # The emptied extra bucket records that counts are kept, even while there are no words.
-            marker = articles.sparkSession.range(1).select(F.lit(-1).alias("bucket"))
-            self._word_counts.replace(self._in_buckets(counts, "word"), emptied=marker, single_pass=True)
+        self._articles.replace(self._in_buckets(newest, "url").hint("rebalance", "bucket"), distributed=True)
+
+    def count_words(self) -> None:
+        """Count the words of the stored articles, unless that was done before. Merges then keep the counts current."""
+        self._journal.recover()
+        if self._journal.has_applied(_FIRST_COUNT):
+            return
+        counts = words.word_counts(raw_token_counts(self.articles()))
+        counts = counts.groupBy(text.normalized("raw_word").alias("word")).agg(F.sum("count").alias("count"))
+        self._journal.apply(Rewrite(self._word_counts, self._in_buckets(counts, "word")), change_id=_FIRST_COUNT)
 
     def merge(self, dump_articles: DataFrame) -> DataFrame:
         """Upsert each URL's last article of a dump, and correct the word counts by the articles that changed.
@@ -112,7 +117,7 @@ class Corpus:
             stored = self._articles.read_partitions(changed)
             added, replaced = (rows.join(changed, "url", "left_semi") for rows in (incoming, stored))
             rewrites = [Rewrite(self._articles, stored.join(changed, "url", "left_anti").unionByName(added))]
-            if self._word_counts.exists():
+            if self._journal.has_applied(_FIRST_COUNT):
                 rewrites.append(self._corrected_counts(added, replaced, work))
             self._journal.apply(*rewrites)
         return changes.drop("bucket")

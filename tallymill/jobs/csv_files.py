@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import epoch_millis, interval_ms
+from tallymill.functions.times import Intervals, epoch_millis
 from tallymill.functions.trades import TRADE_FIELDS, symbol_of_file
 from tallymill.jobs.bars import DISCRETE_INTERVALS
 from tallymill.operators.market.bars import discrete_trades
@@ -59,7 +59,7 @@ def csv_to_bars(spark: SparkSession, source: str, output: str, interval: str = "
     Lines that are malformed or lack a price, quantity or time are skipped and counted. ``open_time`` is in
     milliseconds.
     """
-    width = interval_ms(interval, DISCRETE_INTERVALS)
+    chosen = Intervals(interval, DISCRETE_INTERVALS)
     trades = _parsed(read_unnumbered_lines(spark, source)).withColumns(
         {
             "timestamp": epoch_millis("timestamp"),
@@ -68,7 +68,7 @@ def csv_to_bars(spark: SparkSession, source: str, output: str, interval: str = "
     )
     with temporary_folder(spark, "csv-bars") as work:
         # The skipped lines form series of their own, which counts them in the same pass.
-        series = materialize(discrete_trades(trades, [width], ["skipped", "symbol"]).drop("width"), work)
+        series = materialize(discrete_trades(trades, chosen, ["skipped", "symbol"]).drop("interval_ms"), work)
         skipped_lines = series.where("skipped").agg(F.sum("num_trades")).first()[0] or 0
         bars = write_table(series.where("NOT skipped").drop("skipped"), output, ["symbol", "open_time", "side"])
     logger.info("Skipped %d lines of %s", skipped_lines, source)

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import MINUTE_MS, time_bucket, utc_day
+from tallymill.functions.times import Intervals, time_bucket, utc_day
 from tallymill.functions.trades import TRADE_FIELDS, TRADE_KEY
-from tallymill.operators.market.bars import CANDLE_SCHEMA, candles, general_order
+from tallymill.operators.market.bars import CANDLE_SCHEMA, DISCRETE_SCHEMA, candles, discrete_trades, general_order
 from tallymill.operators.market.cleaning import distinct_trades
 from tallymill.operators.versions import change_from, highest_version
 from tallymill.scratch import materialize, temporary_folder
@@ -40,6 +40,7 @@ class BarTable:
 
     def fill(self, trades: DataFrame) -> None:
         """Build the bars of all ``trades``, which must be free of repeats, replacing their days."""
+        self.table.journal().recover()
         self.table.replace(self._bars(trades, touched=False))
 
     def refresh(self, moments: DataFrame, trades: DataFrame) -> None:
@@ -64,11 +65,22 @@ class BarTable:
         return self.build(trades).withColumns({"touched": F.lit(touched), "trade_date": utc_day("open_time")})
 
 
-def candle_table(spark: SparkSession, path: str, width: int = MINUTE_MS) -> BarTable:
-    """The candles of ``width`` milliseconds at ``path``."""
+def candle_table(spark: SparkSession, path: str, interval: str = "1m") -> BarTable:
+    """The candles of one ``interval`` at ``path``."""
+    width = Intervals(interval).common_width
     return BarTable.at(spark, path, CANDLE_SCHEMA, width, lambda trades: candles(trades, width, order=general_order()))
 
 
+def discrete_trade_table(spark: SparkSession, path: str, interval: str) -> BarTable:
+    """The volume-weighted bars per side of one ``interval`` at ``path``."""
+    chosen = Intervals(interval)
+
+    def build(trades: DataFrame) -> DataFrame:
+        return discrete_trades(trades, chosen).drop("interval_ms")
+
+    return BarTable.at(spark, path, DISCRETE_SCHEMA, chosen.common_width, build)
+
+
 def start_store(trades: DataFrame, path: str) -> StoredTable:
     """Lay out ``trades`` by day with one row per trade, ready for a feed."""
     store = trade_store(trades.sparkSession, path, BY_DAY)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.market import archives
-from tallymill.operators.market.archives import DAY
+from tallymill.operators.market.archives import DAY, VERSION
 from tallymill.scratch import materialize, temporary_folder
 from tallymill.sources.catalog import SCHEMAS
 from tallymill.sources.hosts import ArchiveHost
@@ -36,8 +36,14 @@ def requests_for(
     return spark.createDataFrame(rows, SCHEMAS["ingest_requests"])
 
 
+def _open_store(spark: SparkSession, path: str) -> tuple[StoredTable, IngestLog]:
+    store = trade_store(spark, path, BY_SYMBOL_AND_DAY)
+    store.journal().recover()
+    return store, IngestLog(spark, path)
+
+
 def _outcomes(manifest: DataFrame, fetched: DataFrame) -> DataFrame:
-    verdicts = archives.inspect(fetched, [*DAY, "archive_id", "fetch_error"])
+    verdicts = archives.inspect(fetched, [*VERSION, "fetch_error"])
     return manifest.join(verdicts, list(DAY), "left").selectExpr(
         *DAY,
         "archive_id",
@@ -50,8 +56,8 @@ def _outcomes(manifest: DataFrame, fetched: DataFrame) -> DataFrame:
 def _load(candidates: DataFrame, outcomes: DataFrame, key: Sequence[str], store: StoredTable) -> None:
     """Replace the days of those ``candidates`` whose outcome, found by ``key``, is ``loaded``."""
     loaded = outcomes.where("status = 'loaded'")
-    trades = archives.trades_of(candidates.join(loaded, list(key), "left_semi"), [*DAY, "archive_id"])
-    store.replace(trades, emptied=loaded.where("num_trades = 0"), single_pass=True)
+    trades = archives.trades_of(candidates, loaded, key)
+    store.replace(trades, emptied=loaded.where("num_trades = 0"), distributed=True)
 
 
 def _kept_days(manifest: DataFrame, store: StoredTable, log: IngestLog) -> DataFrame:
@@ -71,7 +77,7 @@ def ingest(requests: DataFrame, host: ArchiveHost, store_path: str, *, resume: b
     live in a scratch folder that is gone when the job ends. Returns one outcome per requested symbol and day.
     """
     spark = requests.sparkSession
-    store, log = trade_store(spark, store_path, BY_SYMBOL_AND_DAY), IngestLog(spark, store_path)
+    store, log = _open_store(spark, store_path)
     manifest = archives.manifest(requests, host.base_url)
     with temporary_folder(spark, "ingest") as work:
         if resume:
@@ -100,7 +106,7 @@ def reload_archives(published: DataFrame, store_path: str) -> DataFrame:
     Returns one outcome per archive.
     """
     spark = published.sparkSession
-    store, log = trade_store(spark, store_path, BY_SYMBOL_AND_DAY), IngestLog(spark, store_path)
+    store, log = _open_store(spark, store_path)
     # The version that an interrupted run was loading is still due; a finished one is not.
     due = log.latest_loads().selectExpr(*DAY, "archive_id + int(finished) AS due_from")
     newest_good = F.max(F.expr("IF(error IS NULL, archive_id, NULL)")).over(Window.partitionBy(*DAY))
@@ -110,9 +116,9 @@ def reload_archives(published: DataFrame, store_path: str) -> DataFrame:
         .otherwise("superseded")
     )
     outcomes = (
-        archives.inspect(published, [*DAY, "archive_id"])
+        archives.inspect(published, VERSION)
         .join(due, list(DAY), "left")
-        .select(*DAY, "archive_id", status.alias("status"), "error", "num_trades")
+        .select(*VERSION, status.alias("status"), "error", "num_trades")
     )
     with log.run(outcomes) as recorded:
         _load(published, recorded, ["archive_id"], store)

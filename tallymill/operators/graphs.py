@@ -10,8 +10,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import join_summary
 from tallymill.scratch import materialize, temporary_folder
 
+# A node with more out-links than this is too much for one task.
+HUB_LINKS = 1_000_000
+
 # The steps of one PageRank pass, and what each of them changes.
 _STEPS = range(10)
 _CHANGES = [f"(x{step + 1} - x{step})" for step in _STEPS]
@@ -24,13 +28,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _hook_larger_neighbours(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the least of it and its neighbours."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return edges.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low").distinct()
+    return join_summary(edges, least, "low", "left").selectExpr("high", "coalesce(least, low) AS low").distinct()
 
 
 def _hook_smaller_neighbours(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    return edges.join(least, "high").selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
+    hooked = join_summary(edges, least, "high")
+    return hooked.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
 
 
 def _is_stars(edges: DataFrame) -> bool:
@@ -53,13 +58,14 @@ def connected_components(links: DataFrame) -> DataFrame:
                 return materialize(edges.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct())
 
 
-def _iterates(scores: DataFrame, flows: DataFrame) -> DataFrame:
-    """The columns x0 to xN of successive steps from the x0 in ``scores``, at one shuffle per step."""
+def _iterates(scores: DataFrame, flows: DataFrame, has_hub: bool) -> DataFrame:
+    """The columns x0 to xN of successive steps from the x0 in ``scores``, at one shuffle per step or two with a hub."""
+    join = join_summary if has_hub else DataFrame.join
     target, kept = F.col("target").alias("node"), []
     for step in _STEPS:
         kept.append(F.expr(f"sum(IF(is_self, x{step}, NULL)) AS x{step}"))
         following = F.expr(f"1 + sum(share * x{step}) AS x{step + 1}")
-        scores = flows.join(scores, "node").groupBy(target).agg(*kept, following)
+        scores = join(flows, scores, "node").groupBy(target).agg(*kept, following)
     return scores
 
 
@@ -108,6 +114,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     )
     with temporary_folder(nodes.sparkSession, "page-rank") as work:
         degrees = materialize(degrees, work)
+        has_hub = not degrees.where(F.col("out_links") > HUB_LINKS).isEmpty()
         passed_on = links.select(F.col("source").alias("node"), "target").join(degrees, "node")
         # A weightless link from each node to itself keeps it, and its earlier iterates, in every step's result.
         flows = materialize(
@@ -118,6 +125,6 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         )
         scores, residual = degrees.selectExpr("node", "1D AS x0"), np.inf
         while residual > tolerance:
-            scores, residual = _blend(materialize(_iterates(scores, flows), work))
+            scores, residual = _blend(materialize(_iterates(scores, flows, has_hub), work))
         shares = scores.select("node", (F.col("x0") / scores.agg(F.sum("x0")).scalar()).alias("score"))
         return materialize(degrees.join(shares, "node"))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from tallymill.functions.trades import TRADE_FIELDS
 from tallymill.operators.market.csv_lines import line_status, with_trade_fields
 from tallymill.scratch import materialize
-from tallymill.sources.zips import member_lines
+from tallymill.sources.tables import MIN_FILE_ROWS, writing_tasks
+from tallymill.sources.zips import OnDamage, block_lines, member_blocks, member_lines
 
 DAY = ("symbol", "trade_date")
+VERSION = (*DAY, "archive_id")
 
 # Where a backfill begins unless it says otherwise.
 DEFAULT_START_DATE = date(2025, 1, 1)
@@ -55,7 +57,7 @@ def inspect(archives: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     # With the error as a key the pass over the lines is a hash aggregate; taking its maximum would sort them.
     findings = (
-        member_lines(archives, keys, verify_first=False)
+        member_lines(archives, keys, OnDamage.APPEND)
         .withColumn("status", line_status())
         .groupBy(*keys, "error")
         .agg(
@@ -70,10 +72,18 @@ def inspect(archives: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def trades_of(archives: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``keys`` and the typed fields of every non-empty line. Only meaningful for archives that ``inspect`` passes."""
-    lines = member_lines(archives, keys, verify_first=False).where("line != ''").select(*keys, "line")
-    return with_trade_fields(lines).select(*keys, *TRADE_FIELDS)
+def trades_of(archives: DataFrame, verdicts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The typed trades of those ``archives`` whose ``key`` is among the saved, good ``verdicts`` of ``inspect``.
+
+    The verdicts tell the size of the work, so the result comes ready for writing: evenly spread, with a small
+    archive in one task and a large one in long stretches.
+    """
+    num_trades, num_archives = verdicts.selectExpr("zeroifnull(sum(num_trades))", "count(*)").first()
+    num_tasks = writing_tasks(archives.sparkSession, num_trades, num_archives)
+    stretch = F.expr(f"first_line_no DIV {max(num_trades // (2 * num_tasks), MIN_FILE_ROWS)}")
+    blocks = member_blocks(archives.join(verdicts, list(key), "left_semi"), VERSION, OnDamage.FAIL)
+    lines = block_lines(blocks.repartition(num_tasks, *DAY, stretch), VERSION)
+    return with_trade_fields(lines.where("line != ''")).select(*VERSION, *TRADE_FIELDS)
 
 
 def _tallies() -> list[Column]:

@@ -5,13 +5,12 @@ no more to shuffle than a quiet one. Widths are in the unit of ``timestamp``. ``
 separate series; with none, all trades form one series.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import time_bucket
+from tallymill.functions.times import Intervals, time_bucket
 from tallymill.functions.trades import TRADE_ORDER, id_group, ids_in_group, is_finite, sum_or_zero, trade_side
 from tallymill.operators.market.cleaning import with_finite_amounts
 
@@ -20,6 +19,10 @@ CANDLE_SCHEMA = (
     "symbol string, open_time bigint, open double, high double, low double, close double, "
     "volume double, num_trades bigint"
 )
+DISCRETE_SCHEMA = (
+    "symbol string, open_time bigint, side string, vwap_price double, "
+    "total_quantity double, total_quote_qty double, num_trades bigint"
+)
 
 
 def general_order() -> Column:
@@ -74,15 +77,24 @@ def _in_buckets(trades: DataFrame, width: int) -> DataFrame:
     return with_finite_amounts(trades).withColumn("open_time", time_bucket("timestamp", width))
 
 
-def _in_wider_buckets(bars: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Each bar once per ``width``, with the wider bucket as ``open_time`` and its own start as ``part_time``."""
+def _in_wider_buckets(bars: DataFrame, intervals: Intervals) -> DataFrame:
+    """Each bar once per ``interval_ms``, with that bucket as ``open_time`` and its own start as ``part_time``."""
     return (
         bars.withColumnRenamed("open_time", "part_time")
-        .withColumn("width", F.explode(F.lit(sorted(set(widths))).cast("array<bigint>")))
-        .withColumn("open_time", time_bucket("part_time", F.col("width")))
+        .withColumn("interval_ms", F.explode(F.lit(list(intervals.lengths_ms)).cast("array<bigint>")))
+        .withColumn("open_time", time_bucket("part_time", F.col("interval_ms") * intervals.units_per_ms))
     )
 
 
+def _at_each(intervals: Intervals, finest: DataFrame, group: Sequence[str], merged: Sequence[Column]) -> DataFrame:
+    """The bars of all ``intervals`` from those of their common width."""
+    if len(intervals.lengths_ms) == 1:
+        return finest.withColumn("interval_ms", F.lit(intervals.lengths_ms[0]).cast("bigint"))
+    # A group holds at most one row per fine bucket, and shuffling by range lets a sorted write skip its own shuffle.
+    group = ("interval_ms", *group)
+    return _in_wider_buckets(finest, intervals).repartitionByRange(*group).groupBy(*group).agg(*merged)
+
+
 def candles(trades: DataFrame, width: int, keys: Sequence[str] = BY_SYMBOL, order: Column | None = None) -> DataFrame:
     """One candle per series and bucket that has trades, in ``compact_order`` by default. Repeats count each time."""
     order = compact_order(trades, width) if order is None else order
@@ -90,72 +102,47 @@ def candles(trades: DataFrame, width: int, keys: Sequence[str] = BY_SYMBOL, orde
 
 
 def candles_with_random_price(
-    trades: DataFrame,
-    widths: Sequence[int],
-    keys: Sequence[str] = BY_SYMBOL,
-    seed: int = 0,
-    order: Column | None = None,
+    trades: DataFrame, intervals: Intervals, keys: Sequence[str] = BY_SYMBOL, seed: int = 0, order: Column | None = None
 ) -> DataFrame:
-    """``candles`` at each of ``widths``, with the price of one uniformly drawn trade in ``random``.
-
-    The trades are read once, into the widest buckets that fit all widths; the rest is work on those.
-    """
-    finest, lot = math.gcd(*widths), _lot(keys, seed)
-    order = compact_order(trades, finest) if order is None else order
-    bars = (
-        _in_buckets(trades, finest)
-        .groupBy(*keys, "open_time")
+    """``candles`` at each of ``intervals``, from one pass, with the price of a uniformly drawn trade in ``random``."""
+    lot, group = _lot(keys, seed), (*keys, "open_time")
+    order = compact_order(trades, intervals.common_width) if order is None else order
+    finest = (
+        _in_buckets(trades, intervals.common_width)
+        .groupBy(*group)
         .agg(*candle_aggregates(order), F.min_by("price", lot).alias("random"), F.min(lot).alias("lot"))
     )
-    if len(widths) == 1:
-        bars = bars.withColumn("width", F.lit(widths[0]).cast("bigint"))
-    else:
-        bars = (
-            _in_wider_buckets(bars, widths)
-            .groupBy("width", *keys, "open_time")
-            .agg(*_merged_candle_aggregates(), F.min_by("random", "lot").alias("random"))
-        )
-    return bars.select("width", *keys, "open_time", "open", "high", "low", "close", "random", "volume", "num_trades")
-
-
-def roll_up(short_candles: DataFrame, widths: Sequence[int], keys: Sequence[str] = BY_SYMBOL) -> DataFrame:
-    """Candles at each of ``widths`` from candles whose width divides them; ``num_parts`` counts those."""
+    bars = _at_each(intervals, finest, group, [*_merged_candle_aggregates(), F.min_by("random", "lot").alias("random")])
+    return bars.select("interval_ms", *group, "open", "high", "low", "close", "random", "volume", "num_trades")
+
+
+def roll_up(short_candles: DataFrame, intervals: Intervals, keys: Sequence[str] = BY_SYMBOL) -> DataFrame:
+    """Candles at each of ``intervals`` from candles whose width divides them; ``num_parts`` counts those."""
     return (
-        _in_wider_buckets(short_candles, widths)
-        .groupBy("width", *keys, "open_time")
+        _in_wider_buckets(short_candles, intervals)
+        .groupBy("interval_ms", *keys, "open_time")
         .agg(*_merged_candle_aggregates(), F.count("*").alias("num_parts"))
     )
 
 
-def discrete_trades(trades: DataFrame, widths: Sequence[int], keys: Sequence[str] = BY_SYMBOL) -> DataFrame:
-    """One bar per width, series, bucket and side that has trades, as if each were a single trade.
+def discrete_trades(trades: DataFrame, intervals: Intervals, keys: Sequence[str] = BY_SYMBOL) -> DataFrame:
+    """One bar per interval, series, bucket and side that has trades, as if each were a single trade.
 
     ``vwap_price`` weighs the trades that have both price and quantity; ``quote_qty`` is only summed.
     """
     price, quantity = F.col("price"), F.col("quantity")
-    terms = {
-        "priced_value": price * quantity,
-        "priced_quantity": F.when(price.isNotNull(), quantity),
-        "total_quantity": quantity,
-        "total_quote_qty": F.col("quote_qty"),
-        "num_trades": F.lit(1),
-    }
-    bars = (
-        _in_buckets(trades, math.gcd(*widths))
-        .groupBy(*keys, "open_time", trade_side().alias("side"))
+    totals = {"total_quantity": quantity, "total_quote_qty": F.col("quote_qty"), "num_trades": F.lit(1)}
+    terms = {"priced_value": price * quantity, "priced_quantity": F.when(price.isNotNull(), quantity), **totals}
+    group = (*keys, "open_time", "side")
+    finest = (
+        _in_buckets(trades, intervals.common_width)
+        .withColumn("side", trade_side())
+        .groupBy(*group)
         .agg(*(sum_or_zero(term).alias(name) for name, term in terms.items()))
     )
-    if len(widths) == 1:
-        bars = bars.withColumn("width", F.lit(widths[0]).cast("bigint"))
-    else:
-        bars = (
-            _in_wider_buckets(bars, widths)
-            .groupBy("width", *keys, "open_time", "side")
-            .agg(*(F.sum(name).alias(name) for name in terms))
-        )
+    bars = _at_each(intervals, finest, group, [F.sum(name).alias(name) for name in terms])
     vwap_price = F.try_divide("priced_value", "priced_quantity").alias("vwap_price")
-    totals = ("total_quantity", "total_quote_qty", "num_trades")
-    return bars.select("width", *keys, "open_time", "side", vwap_price, *totals)
+    return bars.select("interval_ms", *group, vwap_price, *totals)
 
 
 def random_trades(trades: DataFrame, width: int, seed: int = 0) -> DataFrame:

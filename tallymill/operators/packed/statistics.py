@@ -36,8 +36,8 @@ def summarize(chunks: DataFrame, keys: Sequence[str] = ("file_name",)) -> DataFr
 
     The last four are null where anything is damaged. This is a single aggregate, so it also runs on a stream.
     """
-    sizes = chunks.select(*keys, "size_bytes")
-    totals = map_values(chunks, keys, _chunk_totals, "total bigint, min_value bigint, max_value bigint")
+    added = "total bigint, min_value bigint, max_value bigint"
+    per_chunk = map_values(chunks, [*keys, "size_bytes"], _chunk_totals, added, outer=True)
     size_bytes, sound = F.zeroifnull(F.sum("size_bytes")), F.count_if(is_cut()) == 0
     figures = {
         "num_values": F.call_function("div", size_bytes, F.lit(RECORD_BYTES)),
@@ -45,15 +45,11 @@ def summarize(chunks: DataFrame, keys: Sequence[str] = ("file_name",)) -> DataFr
         "min_value": F.min("min_value"),
         "max_value": F.max("max_value"),
     }
-    return (
-        sizes.unionByName(totals, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(
-            F.count("size_bytes").alias("num_chunks"),
-            size_bytes.alias("size_bytes"),
-            (~sound).alias("damaged"),
-            *(F.when(sound, figure).alias(name) for name, figure in figures.items()),
-        )
+    return per_chunk.groupBy(*keys).agg(
+        F.count("*").alias("num_chunks"),
+        size_bytes.alias("size_bytes"),
+        (~sound).alias("damaged"),
+        *(F.when(sound, figure).alias(name) for name, figure in figures.items()),
     )
 
 

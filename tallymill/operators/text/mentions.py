@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions import text
+from tallymill.operators.joins import join_summary
 from tallymill.operators.text.names import without_stop_words
 from tallymill.operators.text.tokens import cleaned_counts, raw_token_counts
 from tallymill.operators.versions import highest_version
@@ -109,8 +110,7 @@ def resolve_mentions(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     ).drop("count")
     unique = _with_aliases(people).groupBy("alias").agg(F.when(F.count("*") == 1, F.min(choice)).alias("unique"))
     resolved = (
-        short.join(local, ["article_id", "alias"], "left")
-        .join(unique, "alias", "left")
+        join_summary(short.join(local, ["article_id", "alias"], "left"), unique, "alias", "left")
         .withColumn("chosen", F.coalesce("local", "unique"))
         .select("article_id", "chosen.*", "count")
         .where("person IS NOT NULL")

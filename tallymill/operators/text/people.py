@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import text
 from tallymill.operators.graphs import connected_components, page_rank
+from tallymill.operators.joins import join_summary
 from tallymill.operators.text.names import only_listed, title_case_pairs, without_stop_words
 from tallymill.scratch import materialize
 
@@ -20,11 +21,11 @@ def person_mentions(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def _probes(mentions: DataFrame) -> DataFrame:
     """Each person's mentions except that in their most ``crowded`` article, with their number of ``articles``."""
-    sized = mentions.join(mentions.groupBy("article_id").agg(F.count("*").alias("crowd")), "article_id")
+    sized = join_summary(mentions, mentions.groupBy("article_id").agg(F.count("*").alias("crowd")), "article_id")
     people = sized.groupBy("person").agg(
         F.count("*").alias("articles"), F.max(F.struct("crowd", "article_id")).alias("crowded")
     )
-    return sized.join(people, "person").where("article_id != crowded.article_id")
+    return join_summary(sized, people, "person").where("article_id != crowded.article_id")
 
 
 def cooccurrence(mentions: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def circles(pairs: DataFrame, one_in: int = 6) -> DataFrame:
     sizes = members.groupBy("circle").agg(F.count("*").alias("circle_size"))
     ends = links.selectExpr("explode(array(person_a, person_b)) AS person")
     degrees = ends.groupBy("person").agg(F.count("*").alias("num_links"))
-    return members.join(sizes, "circle").join(degrees, "person").select("person", "circle", "circle_size", "num_links")
+    return join_summary(members, sizes, "circle").join(degrees, "person")
 
 
 def title_ranks(articles: DataFrame) -> DataFrame:

@@ -123,7 +123,7 @@ def collocations(articles: DataFrame, more_than: int = 10) -> DataFrame:
         .where(text.is_word("first_word") & text.is_russian("first_word"))
     )
     singles = pairs.groupBy("first_word").agg(F.sum("count").alias("first_count"))
-    singles = singles.where(F.col("first_count") > more_than)
+    singles = materialize(singles.where(F.col("first_count") > more_than))
     total = pairs.agg(F.sum("count").cast("double")).scalar()
     return (
         pairs.where(F.col("count") > more_than)

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.functions.times import MINUTE_MS, interval_ms, millis_of
+from tallymill.functions.times import MINUTE_MS, Intervals, millis_of
 from tallymill.jobs import bars as jobs
 from tallymill.operators.market import bars
 from tallymill.plans.shared_sql import CANDLE_COLUMNS, DISCRETE_COLUMNS, FINITE_AMOUNTS, SIDE, bucket_sql
@@ -64,7 +64,7 @@ def trades_range_scan(
 ) -> DataFrame:
     """The trades from ``start`` up to but excluding ``end``, each with its side and the start of its bucket."""
     trades = read_trades(spark, table_path(tables, "trades"), millis_of(start), millis_of(end))
-    return bars.labelled_trades(trades, interval_ms(interval)).select(
+    return bars.labelled_trades(trades, Intervals(interval).common_width).select(
         "symbol", "trade_id", "timestamp", "price", "quantity", "side", "open_time"
     )
 

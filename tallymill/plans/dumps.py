@@ -99,7 +99,8 @@ ARTICLES_UPSERT_SQL = f"""
 def word_counts_incremental(spark: SparkSession, tables: str) -> DataFrame:
     """The stored word counts before and after the dump, where the update read only the articles that changed."""
     corpus = jobs.Corpus(spark, scratch_path(spark, "corpus"))
-    corpus.create(read_table(spark, tables, "articles"), count_words=True)
+    corpus.create(read_table(spark, tables, "articles"))
+    corpus.count_words()
     before = materialize(corpus.word_counts().toDF("word", "old_count"))
     corpus.merge(jobs.read_dump(spark, table_path(tables, "dump_lines")))
     return before.join(corpus.word_counts().toDF("word", "new_count"), "word", "full").fillna(0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import text, times
 from tallymill.functions import trades as trade
-from tallymill.functions.times import HOUR_MS, INTERVALS, MINUTE_MS, SECOND_MS
+from tallymill.functions.times import HOUR_MS, INTERVALS, MINUTE_MS, SECOND_MS, Intervals
 from tallymill.jobs import packed as packed_jobs
 from tallymill.operators.market import archives, bars
 from tallymill.operators.market.csv_lines import parse_trade_lines
@@ -128,7 +128,7 @@ MINUTE_CANDLES_SQL = f"""
 
 def random_price(spark: SparkSession, tables: str, seed: int = 0) -> DataFrame:
     """The price of one uniformly drawn trade per symbol and second."""
-    drawn = bars.candles_with_random_price(read_table(spark, tables, "trades"), [SECOND_MS], seed=seed)
+    drawn = bars.candles_with_random_price(read_table(spark, tables, "trades"), Intervals("1s"), seed=seed)
     return drawn.select("symbol", "open_time", "random")
 
 
@@ -137,14 +137,14 @@ def parquet_write(spark: SparkSession, tables: str) -> DataFrame:
     return write_table(candles(spark, tables), scratch_path(spark, "candles"), ["symbol", "open_time"])
 
 
-def discrete_trades(spark: SparkSession, tables: str, width: int = SECOND_MS) -> DataFrame:
+def discrete_trades(spark: SparkSession, tables: str, interval: str = "1s") -> DataFrame:
     """The volume-weighted bars per symbol and side, by default of one second."""
-    return bars.discrete_trades(read_table(spark, tables, "trades"), [width]).drop("width")
+    return bars.discrete_trades(read_table(spark, tables, "trades"), Intervals(interval)).drop("interval_ms")
 
 
 def sort_bars(spark: SparkSession, tables: str) -> DataFrame:
     """The hourly volume-weighted bars of all symbols as one tape: by time, then symbol, then buys before sells."""
-    return discrete_trades(spark, tables, HOUR_MS).orderBy("open_time", "symbol", "side")
+    return discrete_trades(spark, tables, "1h").orderBy("open_time", "symbol", "side")
 
 
 def _discrete_sql(width: int) -> str:

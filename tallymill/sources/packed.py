@@ -19,6 +19,8 @@ import pyarrow.fs as arrow_fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallymill.sources.catalog import is_table_path, read_as
 from tallymill.sources.files import SharedPath, arrow_location, atomic_output, open_input
@@ -147,28 +149,44 @@ def map_values(
     carried: Sequence[str],
     function: Callable[[Iterator[DecodedChunks]], Iterable[pa.RecordBatch]],
     added: str,
+    *,
     order: Sequence[str] = (),
+    outer: bool = False,
 ) -> DataFrame:
     """Run ``function`` on each task's decoded chunks; it yields the ``carried`` columns and the schema ``added``.
 
-    Chunks that are empty or do not consist of whole records are left out. ``order`` sorts those of each task.
+    Chunks that are empty or do not consist of whole records are left out, or with ``outer`` get one row with nulls
+    in the added columns. ``order`` sorts the chunks of each task.
     """
     carried = list(carried)
-    whole = chunks.where(f"size_bytes > 0 AND size_bytes % {RECORD_BYTES} = 0")
     if "payload" in chunks.columns:
         decode, source = _decode_payloads, ["payload"]
     else:
-        decode, source = _decode_ranges, ["path", "offset", "size_bytes"]
-        whole = whole.repartition(chunks.schema["path"].metadata[_NUM_TASKS])
+        decode, source = _decode_ranges, ["path", "offset"]
+        chunks = chunks.repartition(chunks.schema["path"].metadata[_NUM_TASKS])
     if order:
-        whole = whole.sortWithinPartitions(*order)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        return function(decoded for batch in batches if batch.num_rows for decoded in decode(batch, carried))
-
-    types = dict(chunks.dtypes)
-    schema = ", ".join([*(f"`{name}` {types[name]}" for name in carried), added])
-    return whole.select(*carried, *source).mapInArrow(run, schema)
+        chunks = chunks.sortWithinPartitions(*order)
+    schema = StructType([*(chunks.schema[name] for name in carried), *StructType.fromDDL(added)]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left_out = []
+
+        def decodable() -> Iterator[DecodedChunks]:
+            for batch in batches:
+                sizes = batch["size_bytes"].to_numpy()
+                is_whole = (sizes > 0) & (sizes % RECORD_BYTES == 0)
+                if outer:
+                    left_out.append(batch.select(carried).filter(~is_whole))
+                if is_whole.any():
+                    yield from decode(batch if is_whole.all() else batch.filter(is_whole), carried)
+
+        yield from function(decodable())
+        for rows in left_out:
+            nulls = [pa.nulls(rows.num_rows, kind) for kind in arrow_schema.types[len(carried) :]]
+            yield pa.record_batch([*rows.columns, *nulls], arrow_schema.names)
+
+    return chunks.select(*dict.fromkeys([*carried, *source, "size_bytes"])).mapInArrow(run, schema)
 
 
 def _runs_by_group(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str | None, pa.Array]]:

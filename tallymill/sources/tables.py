@@ -5,6 +5,7 @@ it cannot empty a partition, and a job that dies while it swaps folders can lose
 A table takes one writer at a time.
 """
 
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,6 +20,15 @@ from tallymill.sources.parquet import empty_table
 # An emptied partition holds a single row with this flag set and nulls elsewhere.
 VACANT = "_vacant"
 
+MIN_FILE_ROWS = 100_000
+MAX_FILE_ROWS = 4_000_000
+
+
+def writing_tasks(spark: SparkSession, num_rows: int, num_partitions: int) -> int:
+    """How many tasks should share a write. Going by bytes alone, Spark would leave hundreds of small files to one."""
+    useful = max(num_partitions, num_rows // MIN_FILE_ROWS)
+    return max(math.ceil(num_rows / MAX_FILE_ROWS), min(spark.sparkContext.defaultParallelism, useful), 1)
+
 
 def hash_bucket(key: str, num_buckets: int) -> Column:
     """The partition of a row in a table that is spread evenly by ``key``."""
@@ -65,24 +75,20 @@ class StoredTable:
         """Add ``rows`` without a shuffle, which suits input whose splits each cover few partitions."""
         self._writer(rows).mode("append").parquet(self.path)
 
-    def replace(self, rows: DataFrame, emptied: DataFrame | None = None, single_pass: bool = False) -> None:
+    def replace(self, rows: DataFrame, emptied: DataFrame | None = None, distributed: bool = False) -> None:
         """Make ``rows`` the whole content of their partitions, empty those of ``emptied``, and leave the others.
 
-        A small partition gets one file and a large one is spread over many tasks, normally by a sort, so that its
-        files do not overlap. A sort samples its input first; ``single_pass`` spares costly rows that extra run.
+        A sort gives a small partition one file and spreads a large one over many tasks. It reads its input more
+        than once, so a caller with costly rows brings them suitably ``distributed`` instead.
         """
-        rows = _with_vacancies(rows, emptied, self.partition_by)
-        if single_pass:
-            rows = rows.hint("rebalance", *self.partition_by)
-        else:
-            rows = rows.repartitionByRange(*self.partition_by, *self.sort_by)
+        rows = _with_vacancies(rows if distributed else self._in_ranges(rows), emptied, self.partition_by)
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert ``rows`` in place of the stored rows with their ``key``; a key must keep to one partition."""
         self.journal().recover()
         if not self.exists():
-            self.replace(rows, single_pass=True)
+            self.replace(rows.hint("rebalance", *self.partition_by), distributed=True)
             return
         with temporary_folder(self.spark, "upsert") as work:
             rows = materialize(rows, work)
@@ -116,6 +122,13 @@ class StoredTable:
         ]
         return self.spark.read.schema(empty.schema).parquet(self.path).selectExpr(*columns)
 
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        order = (*self.partition_by, *self.sort_by)
+        if len(self.partition_by) == 1:
+            return rows.repartitionByRange(*order)
+        sizes = rows.groupBy(*self.partition_by).count().agg(F.zeroifnull(F.sum("count")), F.count("*"))
+        return rows.repartitionByRange(writing_tasks(self.spark, *sizes.first()), *order)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
 

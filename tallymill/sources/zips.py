@@ -10,11 +10,11 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from enum import Enum, auto
 from typing import IO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallymill.sources.files import open_input
 
@@ -26,6 +26,17 @@ _SMALLEST_ARCHIVE_BYTES = 22
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, ValueError, RuntimeError, OSError)
 
 
+class OnDamage(Enum):
+    """What to do about an archive that cannot be read to its end."""
+
+    # Give only an error. Large members are inflated twice for that, as the checksum comes last.
+    REPLACE = auto()
+    # Give an error after whatever was read before it.
+    APPEND = auto()
+    # Fail the task so that Spark repeats it. For archives known to be good, where only the storage can be at fault.
+    FAIL = auto()
+
+
 class _Block(NamedTuple):
     """Whole lines of a member joined by LF. A member without lines has no ``text``; a failure has an ``error``."""
 
@@ -47,7 +58,7 @@ def _whole_lines(stream: IO[bytes]) -> Iterator[str]:
         yield block.replace(b"\r\n", b"\n").removesuffix(b"\n").decode("utf-8", "replace")
 
 
-def _member_blocks(source: bytes | str | None, verify_first: bool) -> Iterator[_Block]:
+def _member_blocks(source: bytes | str | None, on_damage: OnDamage) -> Iterator[_Block]:
     if source is None:
         yield _Block(error="the archive has no content")
         return
@@ -59,8 +70,8 @@ def _member_blocks(source: bytes | str | None, verify_first: bool) -> Iterator[_
                 if not archive.infolist():
                     raise zipfile.BadZipFile("the archive has no members")
                 member = archive.infolist()[0]
-                # The checksum is only tested at the end, which a short member reaches within its first block.
-                if verify_first and member.file_size >= BLOCK_BYTES:
+                # A short member reaches its checksum within its first block anyway.
+                if on_damage is OnDamage.REPLACE and member.file_size >= BLOCK_BYTES:
                     with archive.open(member) as stream:
                         while stream.read(BLOCK_BYTES):
                             pass
@@ -72,6 +83,8 @@ def _member_blocks(source: bytes | str | None, verify_first: bool) -> Iterator[_
                 if line_no == 1:
                     yield _Block(member.filename)
         except _DAMAGE as error:
+            if on_damage is OnDamage.FAIL:
+                raise
             yield _Block(error=f"{type(error).__name__}: {error}")
 
 
@@ -80,12 +93,12 @@ def _as_batch(keys: pa.RecordBatch, rows: list[int], blocks: list[_Block]) -> pa
     return pa.record_batch([*keys.take(rows).columns, *columns], [*keys.schema.names, *_Block._fields])
 
 
-def _inflate(batches: Iterable[pa.RecordBatch], source: str, verify_first: bool) -> Iterator[pa.RecordBatch]:
+def _inflate(batches: Iterable[pa.RecordBatch], source: str, on_damage: OnDamage) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = batch.drop_columns([source])
         rows, blocks, size = [], [], 0
         for row, archive in enumerate(batch[source]):
-            for block in _member_blocks(archive.as_py(), verify_first):
+            for block in _member_blocks(archive.as_py(), on_damage):
                 rows.append(row)
                 blocks.append(block)
                 size += len(block.text or "")
@@ -96,20 +109,29 @@ def _inflate(batches: Iterable[pa.RecordBatch], source: str, verify_first: bool)
             yield _as_batch(keys, rows, blocks)
 
 
-def member_lines(archives: DataFrame, keys: Sequence[str], verify_first: bool = True) -> DataFrame:
-    """The lines of each archive's first member, as ``keys``, ``line_no``, ``status``, ``member``, ``line``, ``error``.
+def member_blocks(archives: DataFrame, keys: Sequence[str], on_damage: OnDamage) -> DataFrame:
+    """Each archive's first member in blocks: ``keys``, ``member``, ``first_line_no``, ``text`` and ``error``."""
+    source = "payload" if "payload" in archives.columns else "path"
+    schema = f"{archives.select(*keys).schema.toDDL()}, {_BLOCK_SCHEMA}"
+    return archives.select(*keys, source).mapInArrow(lambda batches: _inflate(batches, source, on_damage), schema)
+
+
+def block_lines(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The lines of ``member_blocks``, as ``keys``, ``line_no``, ``status``, ``member``, ``line`` and ``error``.
 
     Lines are numbered from 1 and have the status ``ok``. A member without lines gives one row with the status
-    ``empty``, and a damaged archive one with ``unreadable``. Without ``verify_first`` a large member is inflated
-    once instead of twice, but lines from before the damage may accompany that row.
+    ``empty``, and damage one with ``unreadable``.
     """
-    source = "payload" if "payload" in archives.columns else "path"
-    schema = f"{archives.select(*keys).schema.toDDL()}, {_BLOCK_SCHEMA}"
-    blocks = archives.select(*keys, source).mapInArrow(lambda batches: _inflate(batches, source, verify_first), schema)
-    # One task must inflate a whole archive, but the far costlier work on its lines is shared out block by block.
-    blocks = blocks.hint("rebalance", *keys, "first_line_no")
-    status = F.when(F.isnotnull("error"), "unreadable").when(F.isnull("line"), "empty").otherwise("ok")
-    line_no = F.expr("first_line_no + zeroifnull(place)")
-    return blocks.select("*", F.posexplode_outer(F.split("text", "\n")).alias("place", "line")).select(
-        *keys, line_no.alias("line_no"), status.alias("status"), "member", "line", "error"
+    return blocks.selectExpr("*", r"posexplode_outer(split(text, '\n')) AS (place, line)").selectExpr(
+        *keys,
+        "first_line_no + zeroifnull(place) AS line_no",
+        "CASE WHEN error IS NOT NULL THEN 'unreadable' WHEN line IS NULL THEN 'empty' ELSE 'ok' END AS status",
+        "member",
+        "line",
+        "error",
     )
+
+
+def member_lines(archives: DataFrame, keys: Sequence[str], on_damage: OnDamage = OnDamage.REPLACE) -> DataFrame:
+    """The ``block_lines`` of all archives. One task inflates an archive, but its blocks are then shared out."""
+    return block_lines(member_blocks(archives, keys, on_damage).hint("rebalance", *keys, "first_line_no"), keys)

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.functions.times import MINUTE_MS, SECOND_MS, utc_day
-from tallymill.jobs.feed import BarTable, candle_table, merge_feed
-from tallymill.operators.market.bars import discrete_trades
+from tallymill.functions.times import MINUTE_MS, utc_day
+from tallymill.jobs.feed import BarTable, candle_table, discrete_trade_table, merge_feed
 from tallymill.scratch import materialize, temporary_folder
 from tallymill.sources.tables import StoredTable
 from tallymill.sources.trade_store import BY_DAY, trade_store
@@ -19,19 +18,14 @@ from tallymill.streaming.runner import start
 
 LATE_AFTER_MS = 10 * MINUTE_MS
 
-_DISCRETE_SCHEMA = (
-    "symbol string, open_time bigint, side string, vwap_price double, "
-    "total_quantity double, total_quote_qty double, num_trades bigint"
-)
 
-
-def live_candles(spark: SparkSession, output: str, width: int = SECOND_MS) -> BarTable:
+def live_candles(spark: SparkSession, output: str, interval: str = "1s") -> BarTable:
     """The table that ``maintain_candles`` keeps in ``output``."""
-    return candle_table(spark, f"{output}/candles", width)
+    return candle_table(spark, f"{output}/candles", interval)
 
 
 def maintain_candles(
-    trades: DataFrame, output: str, every: str | None = None, width: int = SECOND_MS
+    trades: DataFrame, output: str, every: str | None = None, interval: str = "1s"
 ) -> StreamingQuery:
     """Keep candles current while trades arrive in any order, counting each trade once however often it comes."""
 
@@ -41,16 +35,14 @@ def maintain_candles(
         arrived = batch.withColumn("trade_date", utc_day("timestamp"))
         # A replayed batch only appends more copies, which the rebuild disregards.
         seen.append(arrived)
-        live_candles(spark, output, width).refresh(arrived, seen.read_partitions(arrived))
+        live_candles(spark, output, interval).refresh(arrived, seen.read_partitions(arrived))
 
     return start(trades, output, handle, every)
 
 
-def live_discrete_trades(spark: SparkSession, output: str, width: int = SECOND_MS) -> BarTable:
+def live_discrete_trades(spark: SparkSession, output: str, interval: str = "1s") -> BarTable:
     """The table that ``maintain_discrete_trades`` keeps in ``output``."""
-    return BarTable.at(
-        spark, f"{output}/bars", _DISCRETE_SCHEMA, width, lambda trades: discrete_trades(trades, [width]).drop("width")
-    )
+    return discrete_trade_table(spark, f"{output}/bars", interval)
 
 
 def late_deliveries(spark: SparkSession, output: str) -> DataFrame:
@@ -76,7 +68,7 @@ def _days_with_nearby_ids(deliveries: DataFrame, output: str, work_folder: str)
 
 
 def maintain_discrete_trades(
-    feed: DataFrame, output: str, every: str | None = None, width: int = SECOND_MS, late_after_ms: int = LATE_AFTER_MS
+    feed: DataFrame, output: str, every: str | None = None, interval: str = "1s", late_after_ms: int = LATE_AFTER_MS
 ) -> StreamingQuery:
     """Keep volume-weighted bars per side current from each trade's first delivery that is not late.
 
@@ -88,7 +80,7 @@ def maintain_discrete_trades(
         is_late = F.col("received_at") > F.timestamp_millis(F.col("timestamp") + late_after_ms)
         batch.where(is_late).write.mode("overwrite").parquet(f"{output}/late/batch={batch_id}")
         on_time = batch.where(~is_late)
-        counted, bars = trade_store(spark, f"{output}/trades", BY_DAY), live_discrete_trades(spark, output, width)
+        counted, bars = trade_store(spark, f"{output}/trades", BY_DAY), live_discrete_trades(spark, output, interval)
         with temporary_folder(spark, "batch") as work:
             days = _days_with_nearby_ids(on_time, output, work)
             merge_feed(on_time, counted, bars, first_wins=True, search_in=days, work_folder=work)

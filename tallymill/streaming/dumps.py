@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallymill.operators.joins import join_summary
 from tallymill.operators.text.dumps import assemble_articles
 from tallymill.scratch import materialize, temporary_folder
 from tallymill.sources.catalog import LINES_SCHEMA
@@ -36,7 +37,7 @@ def _stretches(arrived: DataFrame, articles: StoredTable) -> DataFrame:
     extents = arrived.groupBy("file_name").agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
     headers = articles.read_partitions(arrived, by=["file_name"]).select(*_LINE)
     nearest = (
-        headers.join(extents, "file_name")
+        join_summary(headers, extents, "file_name")
         .groupBy("file_name")
         .agg(
             F.expr("max(IF(line_no <= first, line_no, NULL))").alias("start"),

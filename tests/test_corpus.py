@@ -24,13 +24,6 @@ https://example.org/c без табуляции
 """
 
 
-@pytest.fixture
-def small_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 4096)
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
 def test_a_worked_dump_is_reassembled(spark, tmp_path):
     (tmp_path / "dump.txt").write_text(DUMP, encoding="utf-8")
     assert_rows(
@@ -43,8 +36,8 @@ def test_a_worked_dump_is_reassembled(spark, tmp_path):
     )
 
 
-@pytest.mark.usefixtures("small_splits")
-def test_lines_keep_their_order_over_splits_and_articles_never_cross_files(spark, tmp_path):
+def test_lines_keep_their_order_over_splits_and_articles_never_cross_files(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 4096})
     body = [f"строка {number}" * (number % 4) for number in range(900)] + ["я" * 9000, "конец"]
     files = {"a b+c%.txt": ["https://example.org/a\tДлинная\tначало", *body], "more/b.txt.gz": ["сирота", ""]}
     (tmp_path / "more").mkdir()
@@ -77,7 +70,8 @@ def test_the_report_reads_well_and_survives_questions_without_answers(spark, tmp
 @pytest.mark.parametrize("failing_write", [None, 1, 2], ids=["undisturbed", "articles", "counts"])
 def test_a_merge_counts_words_once_however_often_it_is_run(spark, tmp_path, failing_write):
     stored = corpus.Corpus(spark, str(tmp_path), num_buckets=2)
-    stored.create(frame(spark, "articles", articles_of("старый дом", "дом", None, "сад")), count_words=True)
+    stored.create(frame(spark, "articles", articles_of("старый дом", "дом", None, "сад")))
+    stored.count_words()
     lines = [("d", 1, "https://example.org/0\tСтатья\tновый Дом"), ("d", 2, "https://example.org/9\tСтатья\tёлка сад")]
     dump = assemble_articles(frame(spark, "dump_lines", lines))
     if failing_write:
