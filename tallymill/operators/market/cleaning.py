@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from tallymill.functions.times import utc_day
 from tallymill.functions.trades import TRADE_KEY, TRADE_ORDER, finite_or_null, is_positive
-from tallymill.operators.ordering import with_blocks
+from tallymill.operators.ordering import distinct_with_blocks
 
 _AMOUNTS = ("price", "quantity", "quote_qty")
 
@@ -23,7 +24,11 @@ def distinct_trades(trades: DataFrame) -> DataFrame:
     return trades.dropDuplicates(list(TRADE_KEY))
 
 
-def trade_sequence(trades: DataFrame, *columns: str) -> DataFrame:
-    """Each trade once, with its symbol, time, id and ``columns``, in blocks along each symbol's time order."""
-    order = ["symbol", *TRADE_ORDER]
-    return with_blocks(trades.select(*order, *columns), order).distinct()
+def trade_sequence(trades: DataFrame, *columns: str, by_day: bool = False) -> DataFrame:
+    """Each trade once, with its symbol, time, id and ``columns``, in blocks along each symbol's time order.
+
+    ``by_day`` adds ``trade_date``, for sequences that restart at midnight.
+    """
+    keys = ["symbol", "trade_date"] if by_day else ["symbol"]
+    narrow = trades.withColumn("trade_date", utc_day("timestamp")).select(*keys, *TRADE_ORDER, *columns)
+    return distinct_with_blocks(narrow, ["symbol", *TRADE_ORDER], keys).drop("copies")

@@ -8,7 +8,7 @@ from tallymill.functions.trades import TRADE_KEY, finite_or_null, sum_or_zero
 from tallymill.operators.market import archives
 from tallymill.operators.market.archives import DAY, VERSION
 from tallymill.operators.market.cleaning import with_finite_amounts
-from tallymill.operators.ordering import with_blocks, with_neighbours
+from tallymill.operators.ordering import distinct_with_blocks, with_neighbours
 from tallymill.scratch import materialize
 
 # How far quote_qty may be from price * quantity: this much, plus this share of the product.
@@ -22,8 +22,7 @@ def _with_predecessors(trades: DataFrame, where: Column) -> DataFrame:
     def predecessor(window: WindowSpec) -> dict[str, Column]:
         return {"previous_id": F.lag("trade_id").over(window), "previous_timestamp": F.lag("timestamp").over(window)}
 
-    blocked = with_blocks(trades, TRADE_KEY)
-    distinct = blocked.groupBy(*blocked.columns).agg(F.count("*").alias("copies"))
+    distinct = distinct_with_blocks(trades, TRADE_KEY, ["symbol"])
     return with_neighbours(distinct, ["symbol"], ["trade_id"], 1, predecessor, where)
 
 

@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import utc_day
 from tallymill.functions.trades import TRADE_ORDER
 from tallymill.operators.market.cleaning import trade_sequence, usable_trades
 from tallymill.operators.ordering import BLOCK
@@ -151,7 +150,7 @@ def range_bars(trades: DataFrame, ratio: float = 1.005) -> DataFrame:
 
     Only a day's last bar can be left with ``closed`` false. Repeated rows count once.
     """
-    sequence = trade_sequence(usable_trades(trades), "price", "quantity").withColumn("trade_date", utc_day("timestamp"))
+    sequence = trade_sequence(usable_trades(trades), "price", "quantity", by_day=True)
     blocks = sequence.groupBy(*_DAY_BLOCK)
     entries = (
         blocks.applyInArrow(lambda block: _block_outcomes(block, ratio), _OUTCOME_SCHEMA)

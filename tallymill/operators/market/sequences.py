@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import MINUTE_MS, SECOND_MS, time_bucket, utc_day
+from tallymill.functions.times import MINUTE_MS, SECOND_MS, time_bucket
 from tallymill.functions.trades import TRADE_KEY, TRADE_ORDER, is_positive, trade_side
 from tallymill.operators.market.bars import candle_aggregates
 from tallymill.operators.market.cleaning import distinct_trades, trade_sequence, usable_trades
@@ -22,7 +22,7 @@ MARKOUT_HORIZONS = {"price_1s": SECOND_MS, "price_1m": MINUTE_MS}
 
 def running_day_vwap(trades: DataFrame) -> DataFrame:
     """Each trade with the quantity and volume-weighted price of its symbol's UTC day so far, itself included."""
-    sequence = trade_sequence(usable_trades(trades), "price", "quantity").withColumn("trade_date", utc_day("timestamp"))
+    sequence = trade_sequence(usable_trades(trades), "price", "quantity", by_day=True)
     so_far = running_sums(
         sequence,
         ["symbol", "trade_date"],
@@ -129,20 +129,12 @@ def markouts(trades: DataFrame, horizons: Mapping[str, int] = MARKOUT_HORIZONS)
     symbol's last trade up to that time, which may be the trade itself.
     """
     tick = ["symbol", "timestamp"]
-    # With the join's own null filter stated up front, both uses of the fills share one shuffle.
-    fills = usable_trades(trades).where("symbol IS NOT NULL AND timestamp IS NOT NULL")
-    fills = fills.select(*tick, "trade_id", "price", "quantity", "is_buyer_maker").distinct()
-    ticks = fills.groupBy(*tick).agg(
-        time_bucket("timestamp", MINUTE_MS).alias("open_time"),
-        F.max_by("price", "trade_id").alias("last_price"),
-        F.sum(F.expr("price * quantity")).alias("value"),
-        F.sum("quantity").alias("volume"),
-    )
-    prior_vwap = F.lag(F.sum("value") / F.sum("volume")).over(symbol_history()).alias("prior_vwap")
-    minutes = ticks.groupBy("symbol", "open_time").agg(prior_vwap).toDF("minute_symbol", "minute", "prior_vwap")
-    marks = (
-        _with_later_prices(ticks, horizons)
-        .join(minutes, F.expr("symbol = minute_symbol AND open_time <=> minute"))
-        .select(*tick, "prior_vwap", *horizons)
-    )
+    # With the joins' own null filters stated up front, both uses of the fills share one shuffle.
+    usable = usable_trades(trades).withColumn("open_time", time_bucket("timestamp", MINUTE_MS))
+    usable = usable.where("symbol IS NOT NULL AND timestamp IS NOT NULL AND open_time IS NOT NULL")
+    fills = usable.select(*tick, "open_time", "trade_id", "price", "quantity", "is_buyer_maker").distinct()
+    ticks = usable.groupBy(*tick, "open_time").agg(F.max_by("price", "trade_id").alias("last_price"))
+    prior_vwap = F.lag(F.expr("sum(price * quantity) / sum(quantity)")).over(symbol_history())
+    minutes = fills.groupBy("symbol", "open_time").agg(prior_vwap.alias("prior_vwap"))
+    marks = _with_later_prices(ticks, horizons).join(minutes, ["symbol", "open_time"])
     return fills.join(marks, tick).select(*TRADE_KEY, trade_side().alias("side"), "price", "prior_vwap", *horizons)

@@ -26,21 +26,14 @@ _BLOCKS_PER_CORE = 16
 _DRAWS_PER_BLOCK = 10
 
 
-def with_blocks(rows: DataFrame, order: Sequence[str], weight: int = 1) -> DataFrame:
-    """Add ``BLOCK``, cutting the rows by the non-null columns ``order`` into stretches of about equal size.
-
-    As in Spark's own sort, the borders come from a sample of bounded size, so a hot key or instant is cut as
-    finely as its weight demands. They are then constants: a row gets the same block whenever it is computed.
-    ``weight`` says how many ordinary rows each of these is worth.
-    """
-    sort_keys = rows.select(*order)
+def _borders(sort_keys: DataFrame, weight: int = 1) -> list[Row]:
+    """Rising sort keys that cut the rows into equal stretches. One with more than a stretch's copies is repeated."""
     num_rows = max(sort_keys.count(), 1)
     work = num_rows * weight
-    for_cores = min(_BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, work // MIN_BLOCK_ROWS)
+    for_cores = min(_BLOCKS_PER_CORE * sort_keys.sparkSession.sparkContext.defaultParallelism, work // MIN_BLOCK_ROWS)
     num_blocks = min(max(math.ceil(work / MAX_BLOCK_ROWS), for_cores, 2), MAX_BLOCKS)
-    drawn = sorted(set(sort_keys.sample(min(1.0, num_blocks * _DRAWS_PER_BLOCK / num_rows), seed=0).collect()))
-    borders = sorted({drawn[len(drawn) * number // num_blocks] for number in range(1, num_blocks) if drawn})
-    return _place_among(rows, borders, sort_keys.schema)
+    drawn = sorted(sort_keys.sample(min(1.0, num_blocks * _DRAWS_PER_BLOCK / num_rows), seed=0).collect())
+    return [drawn[len(drawn) * number // num_blocks] for number in range(1, num_blocks) if drawn]
 
 
 def _place_among(rows: DataFrame, borders: list[Row], key_type: StructType) -> DataFrame:
@@ -54,6 +47,34 @@ def _place_among(rows: DataFrame, borders: list[Row], key_type: StructType) -> D
     return placed.drop("_sort_key", "_probes")
 
 
+def with_blocks(rows: DataFrame, order: Sequence[str], weight: int = 1) -> DataFrame:
+    """Add ``BLOCK``, cutting the rows by the non-null columns ``order`` into stretches of about equal size.
+
+    As in Spark's own sort, the borders come from a sample of bounded size, so a hot key or instant is cut as
+    finely as its weight demands. They are then constants: a row gets the same block whenever it is computed.
+    ``weight`` says how many ordinary rows each of these is worth.
+    """
+    sort_keys = rows.select(*order)
+    return _place_among(rows, _borders(sort_keys, weight), sort_keys.schema)
+
+
+def distinct_with_blocks(rows: DataFrame, order: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Each different row once, with its number of ``copies`` and a ``BLOCK``, ready for windows by ``keys``.
+
+    Copies share a block, so the windows' shuffle and sort also bring them together. Only if the sample shows a row
+    with more copies than fit a block are they reduced beforehand, at the price of a second shuffle.
+    """
+    sort_keys = rows.select(*order)
+    borders = _borders(sort_keys)
+    blocked = _place_among(rows, borders, sort_keys.schema)
+    if len(set(borders)) < len(borders):
+        return blocked.groupBy(*blocked.columns).agg(F.count("*").alias("copies"))
+    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*(name for name in order if name not in keys))
+    is_first = F.row_number().over(in_block) == F.rank().over(in_block)
+    counted = blocked.withColumns({"copies": F.count("*").over(in_block.rangeBetween(0, 0)), "_is_first": is_first})
+    return counted.where("_is_first").drop("_is_first")
+
+
 def _running(
     rows: DataFrame,
     keys: Sequence[str],

@@ -5,7 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.cli import Query
 
@@ -19,12 +19,16 @@ class Finished(NamedTuple):
     plan: str
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_queries(spark: SparkSession, tables: str, queries: Iterable[Query]) -> dict[Query, Future[Finished]]:
     """Run all ``queries`` to their end. A failure is raised when that query's result is asked for."""
 
     def run(query: Query) -> Finished:
         result = query(spark, tables)
-        return Finished(result.toArrow(), result._jdf.queryExecution().executedPlan().toString())
+        return Finished(result.toArrow(), plan_of(result))
 
     with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
         return {query: pool.submit(run, query) for query in sorted(queries, key=lambda query: query.__name__)}
