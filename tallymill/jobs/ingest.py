@@ -16,8 +16,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.trades import DAY
 from tallymill.operators.market import archives
-from tallymill.operators.market.archives import DAY, VERSION
+from tallymill.operators.market.archives import VERSION
 from tallymill.scratch import materialize, temporary_folder
 from tallymill.sources.catalog import SCHEMAS
 from tallymill.sources.hosts import ArchiveHost

@@ -6,13 +6,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.trades import TRADE_FIELDS
+from tallymill.functions.trades import DAY, TRADE_FIELDS
 from tallymill.operators.market.csv_lines import line_status, with_trade_fields
-from tallymill.scratch import materialize
 from tallymill.sources.tables import MIN_FILE_ROWS, writing_tasks
 from tallymill.sources.zips import OnDamage, block_lines, member_blocks, member_lines
 
-DAY = ("symbol", "trade_date")
 VERSION = (*DAY, "archive_id")
 
 # Where a backfill begins unless it says otherwise.
@@ -38,18 +36,6 @@ def manifest(requests: DataFrame, base_url: str) -> DataFrame:
     )
 
 
-def newest_versions(archives: DataFrame, wanted: DataFrame | None = None, work_folder: str | None = None) -> DataFrame:
-    """Of each symbol and day's archives, the one with the highest ``archive_id``.
-
-    ``wanted`` narrows them to the symbols, or symbols and days, that it lists. The choice is made without the
-    payloads and saved, so that these are not shuffled unless the list of chosen ids is itself large.
-    """
-    newest = archives.groupBy(*DAY).agg(F.max("archive_id").alias("archive_id"))
-    if wanted is not None:
-        newest = newest.join(wanted, wanted.columns, "left_semi")
-    return archives.join(materialize(newest.select("archive_id"), work_folder), "archive_id", "left_semi")
-
-
 def inspect(archives: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per archive: its ``keys``, its first ``error`` or null if it is good, and then its ``num_trades``.
 

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import utc_day
-from tallymill.functions.trades import TRADE_KEY, finite_or_null, sum_or_zero
+from tallymill.functions.trades import DAY, TRADE_KEY, finite_or_null, sum_or_zero
 from tallymill.operators.market import archives
-from tallymill.operators.market.archives import DAY, VERSION
 from tallymill.operators.market.cleaning import with_finite_amounts
 from tallymill.operators.ordering import distinct_with_blocks, with_neighbours
 from tallymill.scratch import materialize
+from tallymill.sources.hosts import newest_versions
 
 # How far quote_qty may be from price * quantity: this much, plus this share of the product.
 QUOTE_ABSOLUTE_TOLERANCE = 1e-8
@@ -87,8 +87,8 @@ def reconcile(trades: DataFrame, published: DataFrame) -> DataFrame:
 
     Counts the trade ids that only one side has, and those on both whose price, quantity or time differ or match.
     """
-    chosen = archives.newest_versions(published, trades.select("symbol").distinct())
-    good_days = materialize(archives.inspect(chosen, VERSION).where("error IS NULL"))
+    chosen = newest_versions(published, trades.select("symbol").distinct())
+    good_days = materialize(archives.inspect(chosen, archives.VERSION).where("error IS NULL"))
     in_archive = archives.trades_of(published, good_days, ["archive_id"])
     in_store = trades.withColumn("trade_date", utc_day("timestamp")).join(good_days, list(DAY), "left_semi")
     terms = ("price", "quantity", "timestamp")

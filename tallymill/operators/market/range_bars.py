@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.trades import TRADE_ORDER
+from tallymill.functions.trades import DAY, TRADE_ORDER
 from tallymill.operators.market.cleaning import trade_sequence, usable_trades
 from tallymill.operators.ordering import BLOCK
 
-_DAY = ("symbol", "trade_date")
-_DAY_BLOCK = (*_DAY, BLOCK)
+_DAY_BLOCK = (*DAY, BLOCK)
 _KEY_SCHEMA = f"symbol string, trade_date date, {BLOCK} int"
 _OUTCOME_SCHEMA = f"{_KEY_SCHEMA}, low double, high double, num_closed bigint, exit_low double, exit_high double"
 _ENTRY_SCHEMA = f"{_KEY_SCHEMA}, num_closed bigint, low double, high double"
@@ -154,13 +153,13 @@ def range_bars(trades: DataFrame, ratio: float = 1.005) -> DataFrame:
     blocks = sequence.groupBy(*_DAY_BLOCK)
     entries = (
         blocks.applyInArrow(lambda block: _block_outcomes(block, ratio), _OUTCOME_SCHEMA)
-        .groupBy(*_DAY)
+        .groupBy(*DAY)
         .applyInArrow(lambda outcomes: _entry_states(outcomes, ratio), _ENTRY_SCHEMA)
     )
     pieces = blocks.cogroup(entries.groupBy(*_DAY_BLOCK)).applyInArrow(
         lambda block, entry: _bar_pieces(block, entry, ratio), _PIECE_SCHEMA
     )
-    return pieces.groupBy(*_DAY, "bar_no").agg(
+    return pieces.groupBy(*DAY, "bar_no").agg(
         F.min_by("first_id", BLOCK).alias("first_id"),
         F.max_by("last_id", BLOCK).alias("last_id"),
         F.min_by("open", BLOCK).alias("open"),

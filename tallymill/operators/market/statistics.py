@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import HOUR_MS, time_bucket, utc_day
-from tallymill.functions.trades import id_group, ids_in_group, is_positive, sum_or_zero, trade_side
+from tallymill.functions.trades import DAY, id_group, ids_in_group, is_positive, sum_or_zero, trade_side
 from tallymill.operators.market.bars import compact_order
 from tallymill.operators.market.cleaning import distinct_trades, usable_trades
 from tallymill.operators.market.series import minute_bars, symbol_history
@@ -22,22 +22,21 @@ def _varies(name: str) -> Column:
 
 def volume_profile(trades: DataFrame, num_levels: int = 50) -> DataFrame:
     """Buying and selling in each of ``num_levels`` equal price bands between a symbol's low and high of a day."""
-    day = ["symbol", "trade_date"]
     dated = usable_trades(trades).withColumn("trade_date", utc_day("timestamp"))
-    extremes = dated.groupBy(*day).agg(F.min("price").alias("low"), F.max("price").alias("high"))
+    extremes = dated.groupBy(*DAY).agg(F.min("price").alias("low"), F.max("price").alias("high"))
     height = F.expr("zeroifnull(try_divide(price - low, high - low))")
     level = F.least(F.floor(height * num_levels), F.lit(num_levels - 1)).cast("int")
     side, quantity = trade_side(), F.col("quantity")
     return (
-        dated.join(materialize(extremes), day)
-        .groupBy(*day, level.alias("level"))
+        dated.join(materialize(extremes), list(DAY))
+        .groupBy(*DAY, level.alias("level"))
         .agg(
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
             sum_or_zero(F.when(side == "buy", quantity)).alias("buy_quantity"),
             sum_or_zero(F.when(side == "sell", quantity)).alias("sell_quantity"),
             F.count("*").alias("num_trades"),
-            (F.sum(quantity) / F.sum(F.sum(quantity)).over(Window.partitionBy(*day))).alias("volume_share"),
+            (F.sum(quantity) / F.sum(F.sum(quantity)).over(Window.partitionBy(*DAY))).alias("volume_share"),
         )
     )
 

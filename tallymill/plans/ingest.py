@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.functions.trades import TRADE_FIELDS
+from tallymill.functions.trades import DAY, TRADE_FIELDS
 from tallymill.jobs import ingest as jobs
 from tallymill.jobs.bars import build_candles
 from tallymill.operators.market import archives, quality
-from tallymill.operators.market.archives import DAY
 from tallymill.scratch import scratch_path
 from tallymill.sources.catalog import read_table, table_path
-from tallymill.sources.hosts import ArchiveHost, open_host
+from tallymill.sources.hosts import ArchiveHost, newest_versions, open_host
 from tallymill.sources.tables import StoredTable
 from tallymill.sources.trade_store import trade_store, write_days
 from tallymill.sources.zips import member_lines
@@ -60,7 +59,7 @@ def archive_reload_merge(spark: SparkSession, tables: str) -> DataFrame:
 def archives_to_candles(spark: SparkSession, tables: str) -> DataFrame:
     """The whole flow: each day's newest archive into the daily store, and from there into saved one-second candles."""
     store = scratch_path(spark, "trade-store")
-    jobs.reload_archives(archives.newest_versions(_published(spark, tables)), store)
+    jobs.reload_archives(newest_versions(_published(spark, tables)), store)
     return build_candles(spark, store, scratch_path(spark, "candles"), "1s", as_published=True).drop("interval_ms")
 
 

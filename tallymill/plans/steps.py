@@ -32,7 +32,7 @@ from tallymill.plans.store import TRADES_CSV_LOAD_SQL
 from tallymill.plans.words import CAPITALIZED_WORDS_SQL
 from tallymill.scratch import scratch_path
 from tallymill.sources.catalog import read_articles, read_table, table_path
-from tallymill.sources.hosts import TableHost
+from tallymill.sources.hosts import TableHost, newest_versions
 from tallymill.sources.packed import RECORD_BYTES, read_chunks
 from tallymill.sources.parquet import spread, write_table
 from tallymill.sources.zips import member_lines
@@ -80,8 +80,8 @@ ARCHIVE_MANIFEST_SQL = f"SELECT symbol, trade_date, file_name, url, num_requests
 
 def zip_csv_scan(spark: SparkSession, tables: str) -> DataFrame:
     """The raw CSV lines of each day's newest archive, where that can be read."""
-    newest = archives.newest_versions(read_table(spark, tables, "trade_archives"))
-    return member_lines(newest, archives.DAY).where("status = 'ok'").select(*archives.DAY, "line_no", "line")
+    newest = newest_versions(read_table(spark, tables, "trade_archives"))
+    return member_lines(newest, trade.DAY).where("status = 'ok'").select(*trade.DAY, "line_no", "line")
 
 
 def trades_csv_parse(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import utc_day
-from tallymill.functions.trades import TRADE_SCHEMA, symbol_of_file
+from tallymill.functions.trades import TRADE_FIELDS, TRADE_SCHEMA, symbol_of_file
 from tallymill.sources.files import SharedPath
 from tallymill.sources.ingest_log import IngestLog
 from tallymill.sources.parquet import read_parquet
@@ -48,6 +48,8 @@ def read_trades(spark: SparkSession, path: str, start_ms: int | None = None, end
     trades = trade_store(spark, path).read() if is_store else read_parquet(spark, path)
     if "symbol" not in trades.columns:
         trades = trades.withColumn("symbol", symbol_of_file("_metadata.file_name"))
+    mistyped = (name for name, kind in trades.dtypes if TRADE_FIELDS.get(name, kind) != kind)
+    trades = trades.withColumns({name: F.col(name).cast(TRADE_FIELDS[name]) for name in mistyped})
     if start_ms is not None:
         trades = trades.where(F.col("timestamp") >= start_ms)
         if is_store:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.times import MINUTE_MS, utc_day
+from tallymill.functions.trades import DAY
 from tallymill.jobs.feed import BarTable, candle_table, discrete_trade_table, merge_feed
 from tallymill.scratch import materialize, temporary_folder
 from tallymill.sources.tables import StoredTable
@@ -57,12 +58,11 @@ def _days_with_nearby_ids(deliveries: DataFrame, output: str, work_folder: str)
     """
     schema = "symbol string, first_id bigint, last_id bigint, trade_date date"
     noted = StoredTable(deliveries.sparkSession, f"{output}/id_spans", schema, BY_DAY)
-    day = ["symbol", "trade_date"]
     span = (F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
     ids = {"trade_date": utc_day("timestamp"), "first_id": F.col("trade_id"), "last_id": F.col("trade_id")}
-    spans = materialize(deliveries.withColumns(ids).groupBy(*day).agg(*span), work_folder)
+    spans = materialize(deliveries.withColumns(ids).groupBy(*DAY).agg(*span), work_folder)
     noted.journal().recover()
-    noted.rewrite(noted.read_partitions(spans).unionByName(spans).groupBy(*day).agg(*span))
+    noted.rewrite(noted.read_partitions(spans).unionByName(spans).groupBy(*DAY).agg(*span))
     overlap = F.expr("known.symbol = new.symbol AND known.first_id <= new.last_id AND new.first_id <= known.last_id")
     return noted.read().alias("known").join(spans.alias("new"), overlap, "left_semi")
 

@@ -10,6 +10,8 @@ import pytest
 
 from tallymill.sources.tables import StoredTable
 
+INTERRUPTION = "interrupted on purpose"
+
 
 class Interrupted(Exception):
     """Stands for the death of the application."""
@@ -25,17 +27,24 @@ def in_file_order(folder: Path) -> pa.Table:
 
 
 @contextmanager
-def dying_in_write(number: int = 1) -> Iterator[None]:
-    """Let the ``number``th replacement of partitions store only one of its rows and then fail."""
+def failing_writes(first: int = 1) -> Iterator[None]:
+    """From the ``first`` on, let every replacement of partitions store only one of its rows and then fail."""
     replace, calls = StoredTable.replace, []
 
     def failing(table, rows, emptied=None, **options):
         calls.append(table)
-        if len(calls) < number:
+        if len(calls) < first:
             return replace(table, rows, emptied, **options)
         replace(table, rows.limit(1))
-        raise Interrupted("interrupted on purpose")
+        raise Interrupted(INTERRUPTION)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="interrupted on purpose"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(StoredTable, "replace", failing)
         yield
+
+
+@contextmanager
+def dying_in_write(number: int = 1) -> Iterator[None]:
+    """The code in the block must die in the middle of its ``number``th write."""
+    with failing_writes(number), pytest.raises(Interrupted):
+        yield

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import ordering
 from tallymill.operators.ordering import BLOCK
+from tallymill.scratch import materialize
 from tests.comparing import assert_rows, rows_of
 from tests.running import plan_of
 
@@ -35,7 +36,7 @@ def test_blocks_follow_the_order_and_stay_small(rows):
 @pytest.mark.parametrize("copies, num_shuffles", [(2, 1), (500, 2)])
 def test_copies_get_a_shuffle_of_their_own_only_when_they_would_swamp_a_block(rows, copies, num_shuffles):
     repeated = rows.withColumn("copy", F.explode(F.expr(f"sequence(1, IF(id = 4, {copies}, 1))"))).drop("copy")
-    distinct = ordering.distinct_with_blocks(repeated, PLAIN, ["key"])
+    distinct = ordering.distinct_with_blocks(materialize(repeated), PLAIN, ["key"])
     assert_rows(distinct.groupBy("copies").count(), [(1, 999), (copies, 1)])
     numbered = distinct.select(F.row_number().over(Window.partitionBy("key", BLOCK).orderBy("id")))
     assert plan_of(numbered).count("Exchange ") == num_shuffles

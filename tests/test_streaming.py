@@ -1,20 +1,23 @@
 """The streaming jobs give the batch answer when their input comes shuffled, in pieces and across a crash."""
 
 import os
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from tallymill.cli import STREAMS
 from tallymill.functions.times import DAY_MS
 from tallymill.plans import streams as plans
 from tallymill.sources.catalog import table_path
 from tallymill.sources.ingest_log import IngestLog
 from tallymill.sources.trade_store import trade_store
-from tallymill.streaming import archives, bars, bursts, dumps, totals
+from tallymill.streaming import bars, bursts, dumps, totals
 from tallymill.streaming.runner import read_stream
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.files import dying_in_write
+from tests.files import INTERRUPTION, failing_writes
 from tests.made_up import NEW_YEAR, Trade, as_arrow
 
 
@@ -32,68 +35,68 @@ class Inbox:
         pq.write_table(rows, path)
         os.utime(path, (number + 1, number + 1))
 
-    def work_off(self):
-        arriving = read_stream(self.spark, str(self.folder), self.table, files_per_batch=1)
-        self.job(arriving, self.output).awaitTermination()
-
-
-@pytest.fixture
-def stream(spark, odd_tables, tmp_path):
-    """Stream an odd table in three pieces; the job dies while writing the second and is started again."""
-
-    def run(table, job):
-        rows = pq.read_table(table_path(odd_tables, table))
-        third, inbox = rows.num_rows // 3, Inbox(spark, tmp_path, table, job)
-        inbox.deliver(rows[:third])
-        inbox.work_off()
-        inbox.deliver(rows[third : 2 * third])
-        with dying_in_write():
-            inbox.work_off()
-        inbox.deliver(rows[2 * third :])
-        inbox.work_off()
-        return inbox.output
-
-    return run
-
+    def start(self):
+        return self.job(read_stream(self.spark, str(self.folder), self.table, files_per_batch=1), self.output)
 
-def test_candles(spark, stream, odd_tables):
-    candles = bars.live_candles(spark, stream("trades", bars.maintain_candles))
+    def work_off(self):
+        self.start().awaitTermination()
+
+
+@pytest.fixture(scope="module")
+def outputs(spark, odd_tables, tmp_path_factory):
+    """Every job's output after its odd table came in three pieces, and it died while writing the second."""
+    jobs = STREAMS | {"articles": (partial(dumps.maintain_articles, segment_lines=20_000), "dump_lines")}
+    inboxes = {name: Inbox(spark, tmp_path_factory.mktemp(name), table, job) for name, (job, table) in jobs.items()}
+
+    def start_on_piece(number):
+        for inbox in inboxes.values():
+            rows = pq.read_table(table_path(odd_tables, inbox.table))
+            inbox.deliver(rows[number * rows.num_rows // 3 : (number + 1) * rows.num_rows // 3])
+        return [inbox.start() for inbox in inboxes.values()]
+
+    for query in start_on_piece(0):
+        query.awaitTermination()
+    with failing_writes():
+        for query in start_on_piece(1):
+            with pytest.raises(StreamingQueryException, match=INTERRUPTION):
+                query.awaitTermination()
+    for query in start_on_piece(2):
+        query.awaitTermination()
+    return {name: inbox.output for name, inbox in inboxes.items()}
+
+
+def test_candles(spark, outputs, odd_tables):
+    candles = bars.live_candles(spark, outputs["candles"])
     assert_matches_sql(candles.read().drop("touched"), plans.STREAM_CANDLES_SQL, odd_tables)
 
 
-def test_discrete_trades_and_late_deliveries(spark, stream, odd_tables):
-    output = stream("trade_feed", bars.maintain_discrete_trades)
+def test_discrete_trades_and_late_deliveries(spark, outputs, odd_tables):
+    output = outputs["discrete-trades"]
     found = bars.live_discrete_trades(spark, output).read().drop("touched")
     assert_matches_sql(found, plans.STREAM_DISCRETE_TRADES_SQL, odd_tables)
     late = "SELECT delivery_id FROM trade_feed WHERE epoch_us(received_at) > (timestamp + 600000) * 1000"
     assert_matches_sql(bars.late_deliveries(spark, output).select("delivery_id"), late, odd_tables)
 
 
-def test_bursts(spark, stream, odd_tables):
-    found = bursts.live_bursts(spark, stream("trades", bursts.maintain_bursts))
-    assert_matches_sql(found, plans.STREAM_TRADE_BURSTS_SQL, odd_tables)
-
-
-def test_articles(spark, stream, odd_tables):
-    output = stream("dump_lines", lambda lines, folder: dumps.maintain_articles(lines, folder, segment_lines=20_000))
-    assert_matches_sql(dumps.live_articles(spark, output), plans.STREAM_DUMP_ARTICLES_SQL, odd_tables)
-
-
 @pytest.mark.parametrize(
-    "table, job, kind, statement",
+    "job, read, statement",
     [
-        ("trade_feed", totals.maintain_feed_board, totals.FEED_BOARD, plans.STREAM_FEED_MONITOR_SQL),
-        ("articles", totals.maintain_word_counts, totals.WORD_COUNTS, plans.STREAM_WORD_COUNTS_SQL),
-        ("packed_chunks", totals.maintain_packed_stats, totals.PACKED_STATS, plans.STREAM_PACKED_STATS_SQL),
+        pytest.param(job, read, statement, id=job)
+        for job, read, statement in [
+            ("bursts", bursts.live_bursts, plans.STREAM_TRADE_BURSTS_SQL),
+            ("articles", dumps.live_articles, plans.STREAM_DUMP_ARTICLES_SQL),
+            ("feed-board", totals.FEED_BOARD.read, plans.STREAM_FEED_MONITOR_SQL),
+            ("word-counts", totals.WORD_COUNTS.read, plans.STREAM_WORD_COUNTS_SQL),
+            ("packed-stats", totals.PACKED_STATS.read, plans.STREAM_PACKED_STATS_SQL),
+        ]
     ],
-    ids=["feed board", "word counts", "packed stats"],
 )
-def test_totals(spark, stream, odd_tables, table, job, kind, statement):
-    assert_matches_sql(kind.read(spark, stream(table, job)), statement, odd_tables)
+def test_stored_table(spark, outputs, odd_tables, job, read, statement):
+    assert_matches_sql(read(spark, outputs[job]), statement, odd_tables)
 
 
-def test_archives(spark, stream, odd_tables):
-    output = stream("trade_archives", archives.ingest_published)
+def test_archives(spark, outputs, odd_tables):
+    output = outputs["archives"]
     good = brute_force.newest_archives(odd_tables, only_good=True).values()
     expected = [(one.archive_id, *trade) for one in good for trade in brute_force.archive_trades(one)]
     assert_rows(trade_store(spark, output).read().select("archive_id", *Trade._fields), expected)
@@ -118,7 +121,7 @@ def test_a_late_trade_joins_two_bursts_over_midnight_and_a_replay_adds_nothing(s
 
 
 def test_late_lines_extend_split_and_adopt(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, "dump_lines", lambda rows, out: dumps.maintain_articles(rows, out, segment_lines=3))
+    inbox = Inbox(spark, tmp_path, "dump_lines", partial(dumps.maintain_articles, segment_lines=3))
     lines = ["http://a\tА\tодин", "два", "http://b\tБ\tтри", "четыре"]
     lines += ["http://c\tВ\tпять", "шесть", "http://d\tГ\t", "семь"]
     for numbers in ([2, 3, 4, 6, 7], [5], [8], [1]):
