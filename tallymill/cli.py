@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill import plans
 from tallymill.functions.times import TIME_UNITS
 from tallymill.jobs import bars, corpus, csv_files, feed, ingest, packed
+from tallymill.jobs.bar_tables import candle_table
 from tallymill.operators.market.archives import DEFAULT_START_DATE, symbol_report
 from tallymill.operators.market.cleaning import distinct_trades
 from tallymill.operators.text.report import format_report
@@ -124,8 +125,8 @@ def _roll_up(spark: SparkSession, args: argparse.Namespace) -> None:
 def _merge_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert a Parquet feed of trade deliveries into a trade store."""
     store = trade_store(spark, args.output)
-    candles = feed.candle_table(spark, args.candles) if args.candles else None
-    if candles and not candles.table.exists():
+    candles = candle_table(spark, args.candles) if args.candles else None
+    if candles and not candles.exists():
         candles.fill(distinct_trades(store.read()))
     _print_rows(feed.merge_feed(read_as(spark, args.input, "trade_feed"), store, candles).groupBy("change").count())
 

@@ -1,14 +1,11 @@
 """Merging a feed of new, late, redelivered and corrected trades into a trade store and the bars built on it."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import Intervals, time_bucket, utc_day
+from tallymill.functions.times import utc_day
 from tallymill.functions.trades import TRADE_FIELDS, TRADE_KEY
-from tallymill.operators.market.bars import CANDLE_SCHEMA, DISCRETE_SCHEMA, candles, discrete_trades, general_order
+from tallymill.jobs.bar_tables import BarTable
 from tallymill.operators.market.cleaning import distinct_trades
 from tallymill.operators.versions import change_from, highest_version
 from tallymill.scratch import materialize, temporary_folder
@@ -18,67 +15,6 @@ from tallymill.sources.trade_store import BY_DAY, trade_store, write_days
 _KEY = list(TRADE_KEY)
 _DELIVERY = ("symbol", *TRADE_FIELDS, "delivery_id")
 _VALUES = tuple(name for name in TRADE_FIELDS if name not in TRADE_KEY)
-_BUCKET = ["symbol", "open_time"]
-
-
-@dataclass(frozen=True)
-class BarTable:
-    """Stored bars, laid out by day, that follow a trade store. ``build`` makes bars of ``width`` from trades."""
-
-    table: StoredTable
-    width: int
-    build: Callable[[DataFrame], DataFrame]
-
-    @classmethod
-    def at(cls, spark: SparkSession, path: str, schema: str, width: int, build: Callable) -> "BarTable":
-        """The table at ``path``; besides ``schema`` it has ``touched``, true for the bars that ``refresh`` made."""
-        table = StoredTable(spark, path, f"{schema}, touched boolean, trade_date date", BY_DAY, tuple(_BUCKET))
-        return cls(table, width, build)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("trade_date")
-
-    def fill(self, trades: DataFrame) -> None:
-        """Build the bars of all ``trades``, which must be free of repeats, replacing their days."""
-        self.table.journal().recover()
-        self.table.replace(self._bars(trades, touched=False))
-
-    def refresh(self, moments: DataFrame, trades: DataFrame) -> None:
-        """Rebuild the bars at the ``symbol`` and ``timestamp`` of ``moments``; one left without trades is deleted.
-
-        ``trades`` must include all current trades of those bars. Days without such a bar are not opened.
-        """
-        self.table.journal().recover()
-        open_time = time_bucket("timestamp", self.width)
-        buckets = moments.select("symbol", open_time.alias("open_time"), utc_day("timestamp").alias("trade_date"))
-        with temporary_folder(self.table.spark, "bars") as work:
-            buckets = materialize(buckets.distinct(), work)
-            # As a plain range, the buckets' span lets Parquet skip the earlier hours of a day.
-            start, end = buckets.agg(F.min("open_time"), F.max("open_time") + self.width - 1).first()
-            within_span = trades.where(F.col("timestamp").between(start, end))
-            affected = within_span.withColumn("open_time", open_time).join(buckets, _BUCKET, "left_semi")
-            unaffected = self.table.read_partitions(buckets).join(buckets, _BUCKET, "left_anti")
-            rebuilt = self._bars(distinct_trades(affected), touched=True)
-            self.table.rewrite(unaffected.unionByName(rebuilt), may_empty=buckets)
-
-    def _bars(self, trades: DataFrame, touched: bool) -> DataFrame:
-        return self.build(trades).withColumns({"touched": F.lit(touched), "trade_date": utc_day("open_time")})
-
-
-def candle_table(spark: SparkSession, path: str, interval: str = "1m") -> BarTable:
-    """The candles of one ``interval`` at ``path``."""
-    width = Intervals(interval).common_width
-    return BarTable.at(spark, path, CANDLE_SCHEMA, width, lambda trades: candles(trades, width, order=general_order()))
-
-
-def discrete_trade_table(spark: SparkSession, path: str, interval: str) -> BarTable:
-    """The volume-weighted bars per side of one ``interval`` at ``path``."""
-    chosen = Intervals(interval)
-
-    def build(trades: DataFrame) -> DataFrame:
-        return discrete_trades(trades, chosen).drop("interval_ms")
-
-    return BarTable.at(spark, path, DISCRETE_SCHEMA, chosen.common_width, build)
 
 
 def start_store(trades: DataFrame, path: str) -> StoredTable:
@@ -88,60 +24,40 @@ def start_store(trades: DataFrame, path: str) -> StoredTable:
     return store
 
 
-def _effective(winners: DataFrame, store: StoredTable, searched: DataFrame, precedence: Column) -> DataFrame:
-    """The ``winners`` that outrank what the store holds, with their ``change`` and ``former_timestamp``."""
-    # A corrected time can point to another day, so trades are looked up by id, at first in the key columns only.
-    former_places = searched.join(winners, _KEY, "left_semi")
-    former = distinct_trades(store.read_partitions(former_places).join(winners, _KEY, "left_semi")).select(
-        *_KEY, F.struct(*_VALUES).alias("former"), precedence.alias("former_precedence")
-    )
-    return (
-        winners.join(former, _KEY, "left")
-        .where(F.isnull("former_precedence") | (F.col("former_precedence") < precedence))
-        .select(
-            *winners.columns,
-            change_from(F.col("former"), F.struct(*_VALUES)).alias("change"),
-            F.col("former.timestamp").alias("former_timestamp"),
+def _effective_deliveries(feed: DataFrame, store: StoredTable) -> DataFrame:
+    """Each trade's latest delivery unless the store has that or a later one, with ``change`` and the former time."""
+    with temporary_folder(store.spark, "feed") as work:
+        winners = materialize(highest_version(feed.select(*_DELIVERY), _KEY, "delivery_id"), work)
+        # A corrected time can point to another day, so trades are looked up by id, at first in the key columns only.
+        former_places = store.read().join(winners, _KEY, "left_semi")
+        former = distinct_trades(store.read_partitions(former_places).join(winners, _KEY, "left_semi")).select(
+            *_KEY, F.struct(*_VALUES).alias("former"), F.col("delivery_id").alias("former_delivery_id")
         )
-    )
+        newer = winners.join(former, _KEY, "left").where("(former_delivery_id >= delivery_id) IS NOT TRUE")
+        change = change_from(F.col("former"), F.struct(*_VALUES)).alias("change")
+        return materialize(newer.select(*_DELIVERY, change, F.col("former.timestamp").alias("former_timestamp")))
 
 
-def merge_feed(
-    feed: DataFrame,
-    store: StoredTable,
-    bars: BarTable | None = None,
-    *,
-    first_wins: bool = False,
-    search_in: DataFrame | None = None,
-    work_folder: str | None = None,
-) -> DataFrame:
-    """Upsert each trade's latest delivery, or with ``first_wins`` its earliest, and keep ``bars`` in step.
+def merge_feed(feed: DataFrame, store: StoredTable, bars: BarTable | None = None) -> DataFrame:
+    """Upsert each trade's latest delivery into ``store``, and keep ``bars`` in step.
 
     The store remembers the delivery behind each row, so feeds may be merged in any order, in parts or again.
     Only the days that a trade enters or leaves are rewritten. A merge that was stopped can simply be rerun: the
-    bars are settled first, while the store still shows where each trade used to be. A caller who knows in which
-    partitions the feed's trades can be, names them in ``search_in`` and spares the search of all the others.
+    bars are settled first, while the store still shows where each trade used to be.
 
     Returns the deliveries that took effect, with ``change`` set to ``inserted``, ``updated`` or ``unchanged``.
-    They and other intermediate results are saved under ``work_folder``, or else in the scratch space.
     """
-    precedence = F.bitwise_not("delivery_id") if first_wins else F.col("delivery_id")
     store.journal().recover()
-    winners = highest_version(feed.select(*_DELIVERY), _KEY, precedence).withColumn("trade_date", utc_day("timestamp"))
-    winners = materialize(winners, work_folder)
-    searched = store.read() if search_in is None else store.read_partitions(search_in)
-    effective = _effective(winners, store, searched, precedence)
-    if store.exists():
-        effective = materialize(effective, work_folder)
-
+    effective = _effective_deliveries(feed, store)
     moments = effective.selectExpr("symbol", "explode(array_compact(array(timestamp, former_timestamp))) AS timestamp")
-    days = moments.withColumn("trade_date", utc_day("timestamp"))
+    trade_date = utc_day("timestamp").alias("trade_date")
+    days = moments.select("symbol", trade_date)
     merged = (
         store.read_partitions(days)
         .join(effective, _KEY, "left_anti")
-        .unionByName(effective.select(*winners.columns), allowMissingColumns=True)
+        .unionByName(effective.select(*_DELIVERY, trade_date), allowMissingColumns=True)
     )
     if bars is not None:
         bars.refresh(moments, merged)
     store.rewrite(merged, may_empty=days)
-    return effective.select(*_DELIVERY, "change")
+    return effective.drop("former_timestamp")

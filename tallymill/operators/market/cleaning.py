@@ -1,6 +1,7 @@
 """The selections of trades that analyses start from."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.functions.times import utc_day
 from tallymill.functions.trades import TRADE_KEY, TRADE_ORDER, finite_or_null, is_positive
@@ -24,6 +25,15 @@ def distinct_trades(trades: DataFrame) -> DataFrame:
     return trades.dropDuplicates(list(TRADE_KEY))
 
 
+def within_span(trades: DataFrame, starts: DataFrame, width: int) -> DataFrame:
+    """The trades from the first to the last of the buckets of ``width`` that the one column of ``starts`` lists.
+
+    The span is looked up at once, so that it reaches Parquet as a plain range and the other hours are skipped.
+    """
+    first, last = starts.toDF("start").agg(F.min("start"), F.max("start") + width - 1).first()
+    return trades.where(F.col("timestamp").between(first, last))
+
+
 def trade_sequence(trades: DataFrame, *columns: str, by_day: bool = False) -> DataFrame:
     """Each trade once, with its symbol, time, id and ``columns``, in blocks along each symbol's time order.
 

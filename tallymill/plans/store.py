@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.times import DAY_MS, time_bucket
 from tallymill.functions.trades import TRADE_FIELDS, TRADE_KEY
 from tallymill.jobs import csv_files, feed
+from tallymill.jobs.bar_tables import candle_table
 from tallymill.operators.market.quality import day_summaries
 from tallymill.plans.shared_sql import CANDLE_COLUMNS, DISCRETE_COLUMNS, FINITE_AMOUNTS, SIDE, TRADE_DATE, bucket_sql
 from tallymill.scratch import scratch_path
@@ -117,7 +118,7 @@ TRADES_UPSERT_SQL = f"""
 def candles_incremental_merge(spark: SparkSession, tables: str) -> DataFrame:
     """Stored one-minute candles after the feed was applied to them, with those that it ``touched`` marked."""
     store = feed.start_store(read_table(spark, tables, "trades"), scratch_path(spark, "trade-store"))
-    candles = feed.candle_table(spark, scratch_path(spark, "candles"))
+    candles = candle_table(spark, scratch_path(spark, "candles"))
     candles.fill(store.read())
     feed.merge_feed(read_table(spark, tables, "trade_feed"), store, candles)
     return candles.read()

@@ -1,17 +1,19 @@
 """Bars that follow a stream of trades.
 
 No trade is too late and no copy too far apart, so a watermark could never release anything and Spark's state
-store would hold every trade for ever. The trades are kept in a store laid out by day instead, and each batch
-rebuilds just the bars that it touches.
+store would hold every trade for ever. What arrives is appended to a log by day instead, and each batch rebuilds
+from that log just the bars that it touches. A replayed batch only appends copies, which the rebuild disregards.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.functions.times import MINUTE_MS, utc_day
-from tallymill.functions.trades import DAY
-from tallymill.jobs.feed import BarTable, candle_table, discrete_trade_table, merge_feed
+from tallymill.functions.times import HOUR_MS, MINUTE_MS, time_bucket, utc_day
+from tallymill.functions.trades import TRADE_KEY
+from tallymill.jobs.bar_tables import BarTable, candle_table, discrete_trade_table
+from tallymill.operators.joins import join_summary
+from tallymill.operators.market.cleaning import within_span
 from tallymill.scratch import materialize, temporary_folder
 from tallymill.sources.tables import StoredTable
 from tallymill.sources.trade_store import BY_DAY, trade_store
@@ -19,24 +21,23 @@ from tallymill.streaming.runner import start
 
 LATE_AFTER_MS = 10 * MINUTE_MS
 
+_ID_SPAN_SCHEMA = "symbol string, hour bigint, first_id bigint, last_id bigint, trade_date date"
+_OUTRANKED_SCHEMA = "delivery_id bigint, symbol string, timestamp bigint, trade_date date"
+
 
 def live_candles(spark: SparkSession, output: str, interval: str = "1s") -> BarTable:
     """The table that ``maintain_candles`` keeps in ``output``."""
     return candle_table(spark, f"{output}/candles", interval)
 
 
-def maintain_candles(
-    trades: DataFrame, output: str, every: str | None = None, interval: str = "1s"
-) -> StreamingQuery:
+def maintain_candles(trades: DataFrame, output: str, every: str | None = None, interval: str = "1s") -> StreamingQuery:
     """Keep candles current while trades arrive in any order, counting each trade once however often it comes."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        spark = batch.sparkSession
-        seen = trade_store(spark, f"{output}/trades", BY_DAY)
+        log = trade_store(batch.sparkSession, f"{output}/trades", BY_DAY)
         arrived = batch.withColumn("trade_date", utc_day("timestamp"))
-        # A replayed batch only appends more copies, which the rebuild disregards.
-        seen.append(arrived)
-        live_candles(spark, output, interval).refresh(arrived, seen.read_partitions(arrived))
+        log.append(arrived)
+        live_candles(batch.sparkSession, output, interval).refresh(arrived, log.read_partitions(arrived))
 
     return start(trades, output, handle, every)
 
@@ -51,20 +52,40 @@ def late_deliveries(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(f"{output}/late")
 
 
-def _days_with_nearby_ids(deliveries: DataFrame, output: str, work_folder: str) -> DataFrame:
-    """Note the span of ids that each symbol delivers for each day, and return the days whose spans meet this batch's.
-
-    Ids count up, so this keeps the search for earlier deliveries from growing with the history.
-    """
-    schema = "symbol string, first_id bigint, last_id bigint, trade_date date"
-    noted = StoredTable(deliveries.sparkSession, f"{output}/id_spans", schema, BY_DAY)
-    span = (F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
-    ids = {"trade_date": utc_day("timestamp"), "first_id": F.col("trade_id"), "last_id": F.col("trade_id")}
-    spans = materialize(deliveries.withColumns(ids).groupBy(*DAY).agg(*span), work_folder)
-    noted.journal().recover()
-    noted.rewrite(noted.read_partitions(spans).unionByName(spans).groupBy(*DAY).agg(*span))
-    overlap = F.expr("known.symbol = new.symbol AND known.first_id <= new.last_id AND new.first_id <= known.last_id")
-    return noted.read().alias("known").join(spans.alias("new"), overlap, "left_semi")
+class _DeliveryLog:
+    """All deliveries so far, the ones that an earlier delivery outranks, and which ids each hour has had."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self._deliveries = trade_store(spark, f"{output}/deliveries", BY_DAY)
+        self._outranked = StoredTable(spark, f"{output}/outranked", _OUTRANKED_SCHEMA, BY_DAY)
+        self._id_spans = StoredTable(spark, f"{output}/id_spans", _ID_SPAN_SCHEMA, BY_DAY)
+
+    def add(self, arrived: DataFrame, work_folder: str) -> DataFrame:
+        """Log the ``arrived`` deliveries, and return all deliveries of their trades that do not count."""
+        spans = arrived.groupBy("symbol", "trade_date", time_bucket("timestamp", HOUR_MS).alias("hour")).agg(
+            F.min("trade_id").alias("first_id"), F.max("trade_id").alias("last_id")
+        )
+        spans = materialize(spans, work_folder)
+        rivals = arrived.unionByName(self._earlier(arrived, spans), allowMissingColumns=True)
+        contested = rivals.groupBy(*TRADE_KEY).agg(F.min("delivery_id").alias("first"), F.count("*").alias("count"))
+        losers = join_summary(rivals, contested.where("count > 1"), list(TRADE_KEY)).where("delivery_id > first")
+        losers = materialize(losers.select("delivery_id", "symbol", "timestamp", "trade_date"), work_folder)
+        self._id_spans.append(spans)
+        self._deliveries.append(arrived)
+        self._outranked.append(losers)
+        return losers
+
+    def counted(self, days: DataFrame) -> DataFrame:
+        """The deliveries of those ``days`` that are the first of their trade."""
+        outranked = self._outranked.read_partitions(days)
+        return self._deliveries.read_partitions(days).join(outranked, "delivery_id", "left_anti")
+
+    def _earlier(self, arrived: DataFrame, spans: DataFrame) -> DataFrame:
+        """The logged deliveries of the same trades. Ids count up, so few hours have spans that meet the new ones."""
+        meet = F.expr("old.symbol = new.symbol AND old.first_id <= new.last_id AND new.first_id <= old.last_id")
+        hours = self._id_spans.read().alias("old").join(spans.alias("new"), meet, "left_semi")
+        nearby = within_span(self._deliveries.read_partitions(hours), hours.select("hour"), HOUR_MS)
+        return nearby.join(arrived.select(*TRADE_KEY).distinct(), list(TRADE_KEY), "left_semi")
 
 
 def maintain_discrete_trades(
@@ -79,10 +100,10 @@ def maintain_discrete_trades(
         spark = batch.sparkSession
         is_late = F.col("received_at") > F.timestamp_millis(F.col("timestamp") + late_after_ms)
         batch.where(is_late).write.mode("overwrite").parquet(f"{output}/late/batch={batch_id}")
-        on_time = batch.where(~is_late)
-        counted, bars = trade_store(spark, f"{output}/trades", BY_DAY), live_discrete_trades(spark, output, interval)
+        arrived = batch.where(~is_late).withColumn("trade_date", utc_day("timestamp"))
+        log = _DeliveryLog(spark, output)
         with temporary_folder(spark, "batch") as work:
-            days = _days_with_nearby_ids(on_time, output, work)
-            merge_feed(on_time, counted, bars, first_wins=True, search_in=days, work_folder=work)
+            touched = arrived.unionByName(log.add(arrived, work), allowMissingColumns=True)
+            live_discrete_trades(spark, output, interval).refresh(touched, log.counted(touched))
 
     return start(feed, output, handle, every)

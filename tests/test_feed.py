@@ -4,6 +4,7 @@ import pytest
 
 from tallymill.functions.times import DAY_MS
 from tallymill.jobs import feed
+from tallymill.jobs.bar_tables import candle_table
 from tallymill.plans.store import CANDLES_INCREMENTAL_MERGE_SQL, TRADES_UPSERT_SQL
 from tallymill.sources.catalog import read_table
 from tallymill.sources.trade_store import BY_DAY, BY_SYMBOL_AND_DAY, trade_store, write_days
@@ -23,7 +24,7 @@ CANDLES = [
 
 def _start(spark, folder, layout=BY_DAY):
     store = trade_store(spark, str(folder / "trades"), layout)
-    candles = feed.candle_table(spark, str(folder / "candles"))
+    candles = candle_table(spark, str(folder / "candles"))
     write_days(frame(spark, "trades", STORED), store)
     candles.fill(store.read())
     return store, candles
@@ -56,7 +57,7 @@ def test_an_interrupted_merge_loses_nothing_when_run_again(spark, tmp_path, fail
 
 def test_a_feed_merged_in_parts_and_backwards_gives_the_same_tables(spark, odd_tables, tmp_path):
     store = feed.start_store(read_table(spark, odd_tables, "trades"), str(tmp_path / "trades"))
-    candles = feed.candle_table(spark, str(tmp_path / "candles"))
+    candles = candle_table(spark, str(tmp_path / "candles"))
     candles.fill(store.read())
     for part in ("delivery_id >= 90", "delivery_id < 110"):
         feed.merge_feed(read_table(spark, odd_tables, "trade_feed").where(part), store, candles)

@@ -18,7 +18,7 @@ from tallymill.streaming.runner import read_stream
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.files import INTERRUPTION, failing_writes
-from tests.made_up import NEW_YEAR, Trade, as_arrow
+from tests.made_up import NEW_YEAR, Trade, as_arrow, delivery
 
 
 class Inbox:
@@ -105,6 +105,15 @@ def test_archives(spark, outputs, odd_tables):
     assert_rows(recorded.select("archive_id"), [(one.archive_id,) for one in bad])
 
 
+def test_an_earlier_delivery_in_a_later_batch_takes_over_from_another_day(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "trade_feed", bars.maintain_discrete_trades)
+    inbox.deliver(as_arrow("trade_feed", [delivery(2, Trade("ABC", 1, price=9.0, timestamp=NEW_YEAR + DAY_MS))]))
+    inbox.deliver(as_arrow("trade_feed", [delivery(1, Trade("ABC", 1, price=5.0)), delivery(3, Trade("ABC", 1))]))
+    inbox.work_off()
+    found = bars.live_discrete_trades(spark, inbox.output).read()
+    assert_rows(found.select("open_time", "vwap_price", "num_trades"), [(NEW_YEAR, 5.0, 1)])
+
+
 def test_a_late_trade_joins_two_bursts_over_midnight_and_a_replay_adds_nothing(spark, tmp_path):
     midnight, inbox = NEW_YEAR + DAY_MS, Inbox(spark, tmp_path, "trades", bursts.maintain_bursts)
     inbox.deliver(as_arrow("trades", [Trade("ABC", shift, timestamp=midnight + shift) for shift in (-30_001, 29_999)]))
