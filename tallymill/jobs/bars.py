@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import SECOND_MS, Intervals
 from tallymill.operators.market import bars
-from tallymill.sources.parquet import read_parquet, write_table
+from tallymill.sources.parquet import read_parquet, require_apart, write_table
 from tallymill.sources.trade_store import read_trades
 
 # The intervals that each kind of bar is offered at.
@@ -19,7 +19,8 @@ ROLLUP_INTERVALS = ("1m", "1h", "1d")
 def _write_bars(rows: DataFrame, output: str, intervals: Intervals) -> DataFrame:
     """Save bars in time order per symbol; several intervals each get a subfolder."""
     order_by = [name for name in ("symbol", "open_time", "side") if name in rows.columns]
-    return write_table(rows, output, order_by, folder_per=["interval_ms"] if len(intervals.lengths_ms) > 1 else [])
+    folder_per = ["interval_ms"] if len(intervals.lengths_ms) > 1 else []
+    return write_table(rows, output, order_by, folder_per, formerly_per=["interval_ms"])
 
 
 def build_candles(
@@ -41,6 +42,7 @@ def build_candles(
     Set ``as_published`` for trades that come unchecked from archives: those without id, price, quantity or time
     are then skipped, and lines that share both time and id are taken in the order of their prices.
     """
+    require_apart(spark, source, output)
     chosen = Intervals(intervals, CANDLE_INTERVALS, time_unit)
     keys = bars.BY_SYMBOL if per_symbol else ()
     trades, order = read_trades(spark, source), None
@@ -60,6 +62,7 @@ def build_discrete_trades(
     per_symbol: bool = True,
 ) -> DataFrame:
     """Save volume-weighted bars per side, buys before sells, and return them. Arguments as in ``build_candles``."""
+    require_apart(spark, source, output)
     chosen = Intervals(intervals, DISCRETE_INTERVALS, time_unit)
     keys = bars.BY_SYMBOL if per_symbol else ()
     discrete = bars.discrete_trades(read_trades(spark, source), chosen, keys)
@@ -75,6 +78,7 @@ def roll_up_candles(
     time_unit: str = "ms",
 ) -> DataFrame:
     """Save longer candles made from the one-second candles at ``source``, without the trades, and return them."""
+    require_apart(spark, source, output)
     chosen = Intervals(intervals, ROLLUP_INTERVALS, time_unit)
     seconds = read_parquet(spark, source)
     if "interval_ms" in seconds.columns:

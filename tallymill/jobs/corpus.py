@@ -13,7 +13,7 @@ from tallymill.operators.text.tokens import raw_token_counts, word_occurrences
 from tallymill.operators.versions import change_from, highest_version
 from tallymill.scratch import materialize, temporary_folder
 from tallymill.sources.lines import read_lines
-from tallymill.sources.parquet import write_table
+from tallymill.sources.parquet import require_apart, write_table
 from tallymill.sources.tables import Journal, Rewrite, StoredTable, hash_bucket
 
 logger = logging.getLogger(__name__)
@@ -30,6 +30,7 @@ def read_dump(spark: SparkSession, source: str) -> DataFrame:
 
 def load_dump(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Save the articles of the dump at ``source`` in place of earlier output, log their number and return them."""
+    require_apart(spark, source, output)
     articles = write_table(read_dump(spark, source), output)
     logger.info("Loaded %d articles from %s", articles.count(), source)
     return articles
@@ -99,7 +100,8 @@ class Corpus:
             return
         counts = words.word_counts(raw_token_counts(self.articles()))
         counts = counts.groupBy(text.normalized("raw_word").alias("word")).agg(F.sum("count").alias("count"))
-        self._journal.apply(Rewrite(self._word_counts, self._in_buckets(counts, "word")), change_id=_FIRST_COUNT)
+        self._word_counts.replace(self._in_buckets(counts, "word"))
+        self._journal.mark_applied(_FIRST_COUNT)
 
     def merge(self, dump_articles: DataFrame) -> DataFrame:
         """Upsert each URL's last article of a dump, and correct the word counts by the articles that changed.

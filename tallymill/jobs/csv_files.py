@@ -13,7 +13,7 @@ from tallymill.operators.market.bars import discrete_trades
 from tallymill.operators.market.csv_lines import parse_trade_lines
 from tallymill.scratch import materialize, temporary_folder
 from tallymill.sources.lines import read_lines, read_unnumbered_lines
-from tallymill.sources.parquet import spread, write_table
+from tallymill.sources.parquet import require_apart, spread, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -42,6 +42,7 @@ def load_csv(spark: SparkSession, source: str, output: str) -> CsvLoad:
     One write fills ``{output}/kind=trades`` and ``{output}/kind=quarantine`` in place of earlier output, so the
     two always belong together and a rerun adds nothing.
     """
+    require_apart(spark, source, output)
     lines = _parsed(read_lines(spark, source)).where("status != 'blank'")
     is_bad = F.col("status") != "ok"
     routing = {"kind": F.when(is_bad, "quarantine").otherwise("trades"), "line": F.when(is_bad, F.col("line"))}
@@ -59,6 +60,7 @@ def csv_to_bars(spark: SparkSession, source: str, output: str, interval: str = "
     Lines that are malformed or lack a price, quantity or time are skipped and counted. ``open_time`` is in
     milliseconds.
     """
+    require_apart(spark, source, output)
     chosen = Intervals(interval, DISCRETE_INTERVALS)
     trades = _parsed(read_unnumbered_lines(spark, source)).withColumns(
         {

@@ -6,9 +6,7 @@ brought together to connect the blocks. The results equal those of the plain win
 """
 
 import math
-import operator
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -61,8 +59,9 @@ def with_blocks(rows: DataFrame, order: Sequence[str], weight: int = 1) -> DataF
 def distinct_with_blocks(rows: DataFrame, order: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Each different row once, with its number of ``copies`` and a ``BLOCK``, ready for windows by ``keys``.
 
-    Copies share a block, so the windows' shuffle and sort also bring them together. Only if the sample shows a row
-    with more copies than fit a block are they reduced beforehand, at the price of a second shuffle.
+    Rows that are equal in ``order`` must be copies. They share a block, so the windows' shuffle and sort also bring
+    them together. Only if the sample shows a row with more copies than fit a block are they reduced beforehand, at
+    the price of a second shuffle.
     """
     sort_keys = rows.select(*order)
     borders = _borders(sort_keys)
@@ -138,6 +137,17 @@ def with_neighbours(
     return saved.where("NOT _at_end").unionByName(ends).where(wanted).drop("_at_end", "_seen_from_end")
 
 
+def _totals_before_blocks(blocked: DataFrame, count: str) -> Column:
+    """A constant array by block number: the number of ``rows`` in all earlier blocks, and their ``total`` count."""
+    sizes = blocked.groupBy(BLOCK).agg(F.count("*").alias("rows"), F.sum(count).alias("total"))
+    by_block = {block: (rows, total) for block, rows, total in sizes.collect()}
+    totals = [Row(rows=0, total=0)]
+    for block in range(max(by_block, default=0)):
+        rows, total = by_block.get(block, (0, 0))
+        totals.append(Row(rows=totals[-1].rows + rows, total=totals[-1].total + total))
+    return rows_literal(totals, sizes.drop(BLOCK).schema)
+
+
 def ranked(counts: DataFrame, count: str, item: str, running_count: str | None = None) -> DataFrame:
     """Add ``position``, from 1 by falling ``count`` and then rising ``item``, and if asked the count so far.
 
@@ -145,12 +155,7 @@ def ranked(counts: DataFrame, count: str, item: str, running_count: str | None =
     """
     order = ["_rarity", item]
     blocked = with_blocks(counts.withColumn("_rarity", -F.col(count)), order)
-    sizes = blocked.groupBy(BLOCK).agg(F.count("*").alias("rows"), F.sum(count).alias("total"))
-    by_block = {row[BLOCK]: (row.rows, row.total) for row in sizes.collect()}
-    steps = (by_block.get(block, (0, 0)) for block in range(max(by_block, default=0)))
-    starts = accumulate(steps, lambda before, step: tuple(map(operator.add, before, step)), initial=(0, 0))
-    offsets = rows_literal((Row(rows=rows, total=total) for rows, total in starts), sizes.drop(BLOCK).schema)
-    before = F.get(offsets, BLOCK)
+    before = F.get(_totals_before_blocks(blocked, count), BLOCK)
     so_far = Window.partitionBy(BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     added = {"position": before["rows"] + F.row_number().over(so_far)}
     if running_count:

@@ -67,19 +67,27 @@ def values(chunks: DataFrame, *carried: str) -> DataFrame:
     return map_values(chunks, carried, unpack, "value bigint")
 
 
-def positioned_values(chunks: DataFrame, per_file: bool = True) -> DataFrame:
-    """``value`` and its ``position`` from 0, within its ``file_name`` or else in the files joined in name order."""
-    keys = ["file_name"] if per_file else []
-    if per_file and "offset" in chunks.columns:
-        placed = chunks.withColumn("bytes_before", F.col("offset"))
-    else:
-        placed = running_sums(in_blocks(chunks), keys, FILE_ORDER, bytes_so_far=F.col("size_bytes"))
-        placed = placed.withColumn("bytes_before", F.expr("bytes_so_far - size_bytes"))
+def _unpack_with_positions(task: Iterator[DecodedChunks]) -> Iterator[pa.RecordBatch]:
+    for decoded in task:
+        owners = np.repeat(np.arange(len(decoded.starts)), decoded.counts)
+        shifts = decoded.rows["bytes_before"].to_numpy() // RECORD_BYTES - decoded.starts
+        yield decoded.result(owners, position=np.arange(len(owners)) + shifts[owners], value=decoded.values)
+
+
+def _values_after(chunks: DataFrame, bytes_before: str, *carried: str) -> DataFrame:
+    placed = chunks.withColumn("bytes_before", F.expr(bytes_before))
+    unpacked = map_values(placed, [*carried, "bytes_before"], _unpack_with_positions, "position bigint, value bigint")
+    return unpacked.drop("bytes_before")
+
+
+def positioned_values(chunks: DataFrame) -> DataFrame:
+    """Each ``value`` with its ``file_name`` and its ``position`` there, from 0."""
+    if "offset" in chunks.columns:
+        return _values_after(chunks, "offset", "file_name")
+    summed = running_sums(in_blocks(chunks), ["file_name"], ["chunk_no"], bytes_so_far=F.col("size_bytes"))
+    return _values_after(summed, "bytes_so_far - size_bytes", "file_name")
 
-    def unpack(task: Iterator[DecodedChunks]) -> Iterator[pa.RecordBatch]:
-        for decoded in task:
-            owners = np.repeat(np.arange(len(decoded.starts)), decoded.counts)
-            shifts = decoded.rows["bytes_before"].to_numpy() // RECORD_BYTES - decoded.starts
-            yield decoded.result(owners, position=np.arange(len(owners)) + shifts[owners], value=decoded.values)
 
-    return map_values(placed, [*keys, "bytes_before"], unpack, "position bigint, value bigint").drop("bytes_before")
+def joined_values(file_chunks: DataFrame) -> DataFrame:
+    """Each ``value`` of a folder of undamaged files, with its ``position`` in the files joined in name order."""
+    return _values_after(file_chunks, "file_start + offset")

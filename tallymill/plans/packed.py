@@ -102,7 +102,7 @@ def packed_sort(spark: SparkSession, tables: str) -> DataFrame:
     """The values of all undamaged files, written as one sorted packed data set and read back with their positions."""
     output = scratch_path(spark, "sorted-values")
     jobs.sort_files(spark, _source(tables), output)
-    return records.positioned_values(read_chunks(spark, output), per_file=False)
+    return records.joined_values(read_chunks(spark, output))
 
 
 PACKED_SORT_SQL = f"SELECT row_number() OVER (ORDER BY value) - 1 AS position, value FROM ({PACKED_SCAN_SQL})"

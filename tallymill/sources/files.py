@@ -16,13 +16,17 @@ _LOCATION = re.compile(r"(?P<scheme>[a-zA-Z][\w+.-]*):(?://(?P<authority>[^/]*))
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def _hadoop_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 class SharedPath:
     """A path as Spark's own readers and writers resolve it, through the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._text = str(path)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
+        self._path = _hadoop_class(spark, "Path")(self._text)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._made_here = False
 
@@ -48,9 +52,11 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
-    def has_child(self, pattern: str) -> bool:
-        """Whether any entry of this folder matches the glob ``pattern``."""
-        return bool(self._fs.globStatus((self / pattern)._path))
+    def count_children(self, pattern: str) -> int:
+        """How many entries of this folder match the glob ``pattern``; 0 if it is no folder."""
+        if not self.is_folder():
+            return 0
+        return len(self._fs.listStatus(self._path, _hadoop_class(self._spark, "GlobFilter")(pattern)))
 
     def child_names(self) -> list[str]:
         """The sorted names of this folder's entries; none if it does not exist."""

@@ -2,7 +2,8 @@
 
 They are handled as a DataFrame of chunks with ``file_name``, ``chunk_no`` and ``size_bytes``. A chunk either
 carries its bytes in ``payload`` or points at them with ``path`` and ``offset``, in which case the task that
-decodes it reads just that range. That is what lets a file be split, and be larger than 2 GiB.
+decodes it reads just that range. That is what lets a file be split, and be larger than 2 GiB. Such a chunk also
+has ``file_start``, the summed size of the files before its own in name order.
 """
 
 import math
@@ -19,11 +20,11 @@ import pyarrow.fs as arrow_fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallymill.sources.catalog import is_table_path, read_as
 from tallymill.sources.files import SharedPath, arrow_location, atomic_output, open_input
+from tallymill.sources.parquet import require_replaceable
 
 RECORD = np.dtype(">u4")
 RECORD_BYTES = RECORD.itemsize
@@ -81,6 +82,10 @@ def with_sizes(chunk_table: DataFrame) -> DataFrame:
     return chunk_table.withColumn("size_bytes", F.length("payload").cast("bigint"))
 
 
+def _is_hidden(relative_path: str) -> bool:
+    return any(part.startswith(("_", ".")) for part in relative_path.split("/"))
+
+
 def _list_files(spark: SparkSession, path: str) -> pa.Table:
     """The file at ``path`` or the files below it, except hidden ones and the Parquet index of ``write_packed``."""
     location = SharedPath(spark, path).require()
@@ -88,17 +93,18 @@ def _list_files(spark: SparkSession, path: str) -> pa.Table:
     filesystem, root = arrow_location(qualified)
     if location.is_folder():
         entries = filesystem.get_file_info(arrow_fs.FileSelector(root, recursive=True))
-        sizes = {entry.path[len(root) :].lstrip("/"): entry.size for entry in entries if entry.is_file}
-        hidden = (name for name in sizes if any(part.startswith(("_", ".")) for part in name.split("/")))
-        names = sorted(sizes.keys() - set(hidden) - set(filter(is_table_path, sizes)))
+        found = sorted((entry.path[len(root) :].lstrip("/"), entry.size) for entry in entries if entry.is_file)
+        sizes = {name: size for name, size in found if not _is_hidden(name) and not is_table_path(name)}
     else:
         qualified, _, name = qualified.rpartition("/")
-        names, sizes = [name], {name: filesystem.get_file_info(root).size}
+        sizes = {name: filesystem.get_file_info(root).size}
+    file_bytes = np.fromiter(sizes.values(), np.int64)
     return pa.table(
         {
-            "file_name": pa.array(names, pa.string()),
-            "path": pa.array([f"{qualified}/{name}" for name in names], pa.string()),
-            "file_bytes": pa.array([sizes[name] for name in names], pa.int64()),
+            "file_name": pa.array(list(sizes), pa.string()),
+            "path": pa.array([f"{qualified}/{name}" for name in sizes], pa.string()),
+            "file_bytes": file_bytes,
+            "file_start": np.cumsum(file_bytes) - file_bytes,
         }
     )
 
@@ -120,6 +126,7 @@ def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES)
             f"least({chunk_bytes}, file_bytes - chunk_no * {chunk_bytes}) AS size_bytes",
             "path",
             f"chunk_no * {chunk_bytes} AS offset",
+            "file_start",
         )
         .withMetadata("path", {_NUM_TASKS: num_tasks})
     )
@@ -156,7 +163,7 @@ def map_values(
     """Run ``function`` on each task's decoded chunks; it yields the ``carried`` columns and the schema ``added``.
 
     Chunks that are empty or do not consist of whole records are left out, or with ``outer`` get one row with nulls
-    in the added columns. ``order`` sorts the chunks of each task.
+    in the added columns, which must then be bigints. ``order`` sorts the chunks of each task.
     """
     carried = list(carried)
     if "payload" in chunks.columns:
@@ -167,7 +174,7 @@ def map_values(
     if order:
         chunks = chunks.sortWithinPartitions(*order)
     schema = StructType([*(chunks.schema[name] for name in carried), *StructType.fromDDL(added)]).toNullable()
-    arrow_schema = to_arrow_schema(schema)
+    names = schema.names
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left_out = []
@@ -183,8 +190,8 @@ def map_values(
 
         yield from function(decodable())
         for rows in left_out:
-            nulls = [pa.nulls(rows.num_rows, kind) for kind in arrow_schema.types[len(carried) :]]
-            yield pa.record_batch([*rows.columns, *nulls], arrow_schema.names)
+            nulls = [pa.nulls(rows.num_rows, pa.int64()) for _ in names[len(carried) :]]
+            yield pa.record_batch([*rows.columns, *nulls], names)
 
     return chunks.select(*dict.fromkeys([*carried, *source, "size_bytes"])).mapInArrow(run, schema)
 
@@ -239,6 +246,7 @@ def write_packed(rows: DataFrame, path: str, value: str = "value", group: str |
     if kind not in ("tinyint", "smallint", "int", "bigint", "binary"):
         raise TypeError(f"{value} is not an integer or binary column")
     spark = rows.sparkSession
+    require_replaceable(spark, path, "values-*.bin", ".draft-*")
     folder = SharedPath(spark, path).qualified()
     values = F.col(value).cast("binary" if kind == "binary" else "bigint").alias("value")
     if group is None:

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.sources.files import SharedPath
 
+# What Spark's writers and committers leave in an output folder.
+_SPARK_OUTPUT = ("part-*", "_SUCCESS", "_temporary", "__magic*", ".*.crc")
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer recognizes, so that joins and unions with it cost nothing."""
@@ -35,12 +38,34 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
-def write_table(rows: DataFrame, path: str, order_by: Sequence[str] = (), folder_per: Sequence[str] = ()) -> DataFrame:
+def require_replaceable(spark: SparkSession, path: str, *own_patterns: str) -> None:
+    """Raise ``ValueError`` unless ``path`` is unused or holds only earlier output, as overwriting discards it all."""
+    target = SharedPath(spark, path)
+    own = ",".join([*_SPARK_OUTPUT, *own_patterns])
+    if target.exists() and (not target.is_folder() or target.count_children(f"{{{own}}}") < target.count_children("*")):
+        raise ValueError(f"{path} holds something other than earlier output and will not be replaced")
+
+
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Raise ``ValueError`` if replacing ``output`` would take ``source`` with it."""
+    inner, outer = (f"{SharedPath(spark, path).qualified().rstrip('/')}/" for path in (source, output))
+    if inner.startswith(outer):
+        raise ValueError(f"The output {output} would replace the input {source}")
+
+
+def write_table(
+    rows: DataFrame,
+    path: str,
+    order_by: Sequence[str] = (),
+    folder_per: Sequence[str] = (),
+    formerly_per: Sequence[str] = (),
+) -> DataFrame:
     """Save ``rows`` at ``path`` in place of earlier output, and return them as read back.
 
     Each value of the ``folder_per`` columns gets a subfolder. Within a folder, the files taken in name
-    order hold the rows in ``order_by`` order.
+    order hold the rows in ``order_by`` order. Earlier output may also have had folders ``formerly_per`` columns.
     """
+    require_replaceable(rows.sparkSession, path, *(f"{name}=*" for name in (*folder_per, *formerly_per)))
     ordered = rows.orderBy(*folder_per, *order_by) if order_by else rows
     ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folder_per).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -53,7 +53,7 @@ class StoredTable:
     sort_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
-        return SharedPath(self.spark, self.path).has_child(f"{self.partition_by[0]}=*")
+        return SharedPath(self.spark, self.path).count_children(f"{self.partition_by[0]}=*") > 0
 
     def read(self) -> DataFrame:
         """All rows as of now; none if nothing was written yet."""
@@ -157,6 +157,9 @@ class Journal:
     def has_applied(self, change_id: str) -> bool:
         return (self._applied / change_id).exists()
 
+    def mark_applied(self, change_id: str) -> None:
+        (self._applied / change_id).make_marker()
+
     def recover(self) -> None:
         """Finish what an interrupted run left behind. Call this before reading the tables for a new change."""
         for name in self._pending.child_names():
@@ -183,4 +186,4 @@ class Journal:
             rows = saved.where(F.isnull(VACANT)).drop(VACANT)
             filled = rows.select(*table.partition_by).distinct()
             table.replace(rows, emptied=saved.where(VACANT).join(filled, list(table.partition_by), "left_anti"))
-        (self._applied / change_id).make_marker()
+        self.mark_applied(change_id)

@@ -19,7 +19,7 @@ STORE_SCHEMA = f"symbol string, trade_date date, {TRADE_SCHEMA}, archive_id bigi
 
 def _existing_layout(spark: SparkSession, path: str) -> tuple[str, ...] | None:
     folder = SharedPath(spark, path)
-    return next((layout for layout in (BY_SYMBOL_AND_DAY, BY_DAY) if folder.has_child(f"{layout[0]}=*")), None)
+    return next((layout for layout in (BY_SYMBOL_AND_DAY, BY_DAY) if folder.count_children(f"{layout[0]}=*")), None)
 
 
 def trade_store(spark: SparkSession, path: str, layout: tuple[str, ...] | None = None) -> StoredTable:

@@ -81,6 +81,19 @@ def test_saved_bars_are_ordered_and_replace_earlier_output(spark, sample_tables,
     assert keys == sorted(set(keys))
 
 
+def test_only_earlier_output_is_ever_replaced(spark, trade_file, tmp_path):
+    output = tmp_path / "out"
+    build_candles(spark, str(trade_file), str(output), ["1s", "1m"])
+    build_candles(spark, str(trade_file), str(output), "1s")
+    (output / "notes.txt").write_text("someone's notes")
+    for target in (output, output / "notes.txt"):
+        with pytest.raises(ValueError, match="other than earlier output"):
+            build_candles(spark, str(trade_file), str(target), "1s")
+    with pytest.raises(ValueError, match="would replace the input"):
+        build_candles(spark, str(trade_file), str(trade_file.parent), "1s")
+    assert trade_file.exists() and (output / "notes.txt").exists()
+
+
 @pytest.mark.parametrize(
     "job, interval", [(build_candles, "250ms"), (build_candles, "1h"), (build_discrete_trades, "1m")]
 )
