@@ -9,7 +9,7 @@ from tallymill.functions import text
 from tallymill.operators.text import names, words
 from tallymill.operators.text.dumps import assemble_articles, assemble_contents, headers
 from tallymill.operators.text.report import corpus_report
-from tallymill.operators.text.tokens import raw_token_counts, word_occurrences
+from tallymill.operators.text.tokens import raw_token_counts, shared_token_counts, word_occurrences
 from tallymill.operators.versions import change_from, highest_version
 from tallymill.scratch import materialize, temporary_folder
 from tallymill.sources.lines import read_lines
@@ -42,7 +42,7 @@ def analyze_dump(spark: SparkSession, source: str, lexicon: DataFrame) -> DataFr
     The text is tokenized once, and all six findings are drawn from the token counts.
     """
     lines = read_lines(spark, source)
-    return corpus_report(headers(lines), materialize(raw_token_counts(assemble_contents(lines))), lexicon)
+    return corpus_report(headers(lines), materialize(shared_token_counts(assemble_contents(lines))), lexicon)
 
 
 def write_vocabulary(articles: DataFrame, output: str) -> DataFrame:

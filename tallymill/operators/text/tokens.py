@@ -21,6 +21,12 @@ def cleaned_counts(raw_counts: DataFrame, keep: str) -> DataFrame:
     return raw_counts.select(computed_once(text.cleaned("token", keep)).alias("token"), "count")
 
 
+def shared_token_counts(articles: DataFrame) -> DataFrame:
+    """A smaller stand-in for ``raw_token_counts``, for storing: the characters that no kind of token keeps are gone."""
+    trimmed = cleaned_counts(raw_token_counts(articles), text.WORD_CHARACTERS + text.ABBREVIATION_CHARACTERS)
+    return trimmed.groupBy("token").agg(F.sum("count").alias("count"))
+
+
 def word_occurrences(articles: DataFrame, *carried: str) -> DataFrame:
     """One row per word occurrence: the ``carried`` columns and ``raw_word``."""
     raw_word = F.explode(text.tokens("content", text.WORD_CHARACTERS)).alias("raw_word")

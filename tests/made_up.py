@@ -215,7 +215,7 @@ def _prose(rng: random.Random, length: int) -> str:
         др. др. пр. пр он он он. т.е. 1990г. г.Ом Пр. года. ... Spark spark4 data café dом дoм сaд caд abcабв 42 — 🙂
         конец. Вопрос? Да! конец.Начало
     """.split()
-    phrases += ["т. е.", "и т. д. т.п.", "дом сад", "ёж", "не раз", "пе­ре", "ѐЀ \u0085ё"]
+    phrases += ["т. е.", "и т. д. т.п.", "дом сад", "е\u0308ж", "не\u00a0раз", "пе\u00adре", "ѐЀ \u0085ё"]
     circle = rng.randrange(len(SURNAMES))
     phrases += 3 * [f"{given} {SURNAMES[circle]}" for given in GIVEN_NAMES]
     gaps = 9 * [" "] + ["  ", ", ", "\n", "\t", "\v", "\f"]

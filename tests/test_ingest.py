@@ -5,9 +5,11 @@ from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.errors import PythonException
 
 from tallymill.functions.times import DAY_MS
 from tallymill.jobs import csv_files, ingest
+from tallymill.operators.market.archives import trades_of
 from tallymill.plans import ingest as plans
 from tallymill.plans.steps import zip_csv_scan
 from tallymill.plans.streams import stream_archive_ingest
@@ -147,6 +149,13 @@ def test_members_longer_than_a_block_keep_their_lines_and_are_verified_first(spa
     assert_rows(found.select("archive_id", "line_no", "status", "line"), expected)
 
 
+def test_an_archive_that_turns_unreadable_after_its_check_fails_the_load(spark):
+    damaged = frame(spark, "trade_archives", [archive(1, "A", 1, with_bad_checksum(EIGHT_TRADES_CSV))])
+    passed = damaged.selectExpr("archive_id", "8 AS num_trades")
+    with pytest.raises(PythonException, match="Bad CRC-32"):
+        trades_of(damaged, passed, ["archive_id"]).collect()
+
+
 class TestFolderHost:
     """Four days: a good archive, none, a file that is no archive, and an archive with a second member."""
 

@@ -49,6 +49,13 @@ def test_page_rank_of_cycles_chains_hubs_and_lone_nodes(spark):
     assert_rows(found, _solved_ranks(nodes, links), tolerance=1e-7)
 
 
+def test_page_rank_is_the_same_when_a_hub_is_split(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "HUB_LINKS", 2)
+    links = [(0, 1), (0, 2), (0, 3), (3, 0)]
+    found = graphs.page_rank(spark.range(4).toDF("node"), spark.createDataFrame(links, "source long, target long"))
+    assert_rows(found, _solved_ranks(range(4), links), tolerance=1e-7)
+
+
 def test_components_of_a_long_shuffled_chain_and_a_hub(spark):
     chain = random.Random(3).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(300, 400)), (500, 501), (501, 500)]

@@ -28,6 +28,14 @@ def test_a_temporary_folder_is_gone_even_after_a_failure(spark):
     assert not Path(folder).exists()
 
 
+def test_an_application_can_have_all_its_scratch_files_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_scratch_root", lambda _: str(tmp_path))
+    (tmp_path / "other-application").mkdir()
+    with scratch.scratch_space(spark):
+        assert scratch.materialize(spark.range(3)).count() == 3
+    assert [entry.name for entry in tmp_path.iterdir()] == ["other-application"]
+
+
 def test_a_path_that_was_already_there_cannot_be_removed(spark, tmp_path):
     path = SharedPath(spark, str(tmp_path))
     with pytest.raises(FileExistsError):

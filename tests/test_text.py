@@ -24,7 +24,7 @@ def _word_counts(spark, *contents):
 
 def test_unwanted_characters_are_deleted_and_do_not_split(spark):
     assert_rows(
-        words.vocabulary(_articles(spark, "кто-то Ёлка, Spark4 abcабв 1990г. Ёлка", "не раз\vЁлка")),
+        words.vocabulary(_articles(spark, "кто-то Ёлка, Spark4 abcабв 1990г. Ёлка", "не\u00a0раз\vЁлка")),
         [
             ("ктото", "ктото", True, False, 1, 1),
             ("Ёлка", "елка", True, False, 3, 2),
