@@ -1,37 +1,41 @@
 """Scratch space on shared storage, for intermediate results that must outlive a lost executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _scratch_root(spark: SparkSession) -> str:
-    """The folder that the cluster names, or a temporary one for a local session that names none."""
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    """The checkpoint folder that the cluster names, or else the warehouse, provided that the executors share it."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymill-"))
-    return context.getCheckpointDir()
+    warehouse = spark.conf.get(WAREHOUSE_SETTING)
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return warehouse.rstrip("/")
 
 
-def _application_folder(spark: SparkSession) -> str:
-    return f"{_scratch_root(spark)}/tallymill-{spark.sparkContext.applicationId}"
+def _application_folder(spark: SparkSession) -> SharedPath:
+    return SharedPath(spark, f"{_scratch_root(spark)}/tallymill-{spark.sparkContext.applicationId}")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing uses yet, inside this application's part of the scratch space."""
-    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path that nothing uses yet, inside this application's part of the scratch space, which ends with it."""
+    folder = _application_folder(spark)
+    with suppress(FileExistsError):
+        folder.make_folder()
+        folder.remove_at_exit_if_made_here()
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -50,12 +54,12 @@ def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[
 
 
 def scratch_space(spark: SparkSession) -> AbstractContextManager[str]:
-    """Wrap all of an application's work in this to have its scratch files removed at the end.
+    """Wrap work in this to have its scratch files removed at the end of the block, not only when the JVM exits.
 
     Lazy results may rest on those files, so save or collect them inside the block. If the application used
     scratch space before the block, nothing is removed.
     """
-    return _removed_afterwards(SharedPath(spark, _application_folder(spark)))
+    return _removed_afterwards(_application_folder(spark))
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -68,3 +72,17 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     path = f"{folder}/table-{uuid.uuid4().hex}" if folder else scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files when the query ends, not at some later garbage collection.
+
+    Meant for steps that shuffle about as much as the input and then ``materialize`` their result.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)

@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -71,9 +71,10 @@ class SharedPath:
         self._fs.mkdirs(self._path)
         self._made_here = True
 
-    def make_marker(self) -> None:
-        """Create this path as an empty file, which must not exist yet."""
-        self._fs.create(self._path, False).close()
+    def make_file(self, content: bytes = b"") -> None:
+        """Create this path as a small file, which must not exist yet."""
+        with closing(self._fs.create(self._path, False)) as stream:
+            stream.write(content)
         self._made_here = True
 
     def remove_if_made_here(self) -> None:
@@ -82,6 +83,11 @@ class SharedPath:
             self._fs.delete(self._path, True)
             self._made_here = False
 
+    def remove_at_exit_if_made_here(self) -> None:
+        """Like ``remove_if_made_here``, but only when the JVM exits."""
+        if self._made_here:
+            self._fs.deleteOnExit(self._path)
+
 
 def arrow_location(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
     """Arrow's file system and path for a path in the form that ``SharedPath.qualified`` gives."""

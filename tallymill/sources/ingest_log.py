@@ -30,7 +30,7 @@ class IngestLog:
         """Record ``outcomes`` and hand them back for storing. The run stays open if the block does not end well."""
         name = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         marker = self._open / name
-        marker.make_marker()
+        marker.make_file()
         folder = f"{self._runs}/run={name}"
         outcomes.write.parquet(folder)
         yield self._spark.read.schema(OUTCOME_SCHEMA).parquet(folder)

@@ -158,7 +158,7 @@ class Journal:
         return (self._applied / change_id).exists()
 
     def mark_applied(self, change_id: str) -> None:
-        (self._applied / change_id).make_marker()
+        (self._applied / change_id).make_file()
 
     def recover(self) -> None:
         """Finish what an interrupted run left behind. Call this before reading the tables for a new change."""
@@ -175,7 +175,7 @@ class Journal:
         for rewrite in rewrites:
             rows = _with_vacancies(rewrite.rows, rewrite.may_empty, rewrite.table.partition_by)
             rows.write.parquet(f"{entry}/{self._tables.index(rewrite.table)}")
-        (entry / "_SAVED").make_marker()
+        (entry / "_SAVED").make_file()
         self._publish(entry, change_id)
         entry.remove_if_made_here()
 

@@ -15,10 +15,19 @@ def test_materialized_tables_lie_in_the_configured_folder(spark):
     assert files and all(file.startswith(f"file://{configured}/") for file in files)
 
 
+def session_without_checkpoints(master, warehouse):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf={scratch.WAREHOUSE_SETTING: warehouse}, sparkContext=context)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
-        scratch.scratch_path(SimpleNamespace(conf={}, sparkContext=context), "table")
+        scratch.scratch_path(session_without_checkpoints("yarn", "file:/home/warehouse"), "table")
+
+
+@pytest.mark.parametrize("master, warehouse", [("yarn", "hdfs:///warehouse"), ("local[2]", "file:/home/warehouse")])
+def test_a_shared_warehouse_stands_in_for_the_checkpoint_folder(master, warehouse):
+    assert scratch._scratch_root(session_without_checkpoints(master, warehouse)) == warehouse
 
 
 def test_a_temporary_folder_is_gone_even_after_a_failure(spark):
