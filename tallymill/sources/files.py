@@ -77,6 +77,11 @@ class SharedPath:
             stream.write(content)
         self._made_here = True
 
+    def read_file(self) -> bytes:
+        """The content of this small file."""
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes())
+
     def remove_if_made_here(self) -> None:
         """Remove what this very object created. Anything that was there before is out of its reach."""
         if self._made_here:

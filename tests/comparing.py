@@ -11,16 +11,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallymill.sources.catalog import SCHEMAS, table_path
-
 
 def run_sql(statement: str, tables: str) -> pa.Table:
-    """Run a DuckDB statement with the standard tables of the folder ``tables`` as views."""
+    """Run a DuckDB statement with the tables of the folder ``tables`` as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(tables, name))
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(tables).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
