@@ -80,8 +80,9 @@ def chunk_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """``chunk_slices`` by the size of ``texts`` in bytes."""
-    return chunk_slices(pc.binary_length(texts).to_numpy(), limit)
+    """``chunk_slices`` by the size of ``texts``: strings in bytes, and lists of token ids in tokens."""
+    sizes = list_lengths(texts) if pa.types.is_list(texts.type) else pc.binary_length(texts).to_numpy()
+    return chunk_slices(sizes, limit)
 
 
 def in_chunks(function: Callable[..., pa.Array], result_type: str, *inputs: Column, limit: int = CHUNK_BYTES) -> Column:

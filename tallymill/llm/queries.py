@@ -1,17 +1,83 @@
 """Ready-made queries: each applies one operator to a whole standard table, and sums its long results up in digests."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.llm.bpe.encoding import encode, read_vocabulary
+from tallymill.llm.bpe.vocabulary import Vocabulary
+from tallymill.llm.language.identify import fit_languages, identify_languages
+from tallymill.llm.mixing import plan_mix, weights_in_turn
+from tallymill.llm.quality.rules import judge_quality
 from tallymill.llm.repeats.substring_dedup import remove_repeated_words
 from tallymill.llm.repeats.suffix_dedup import remove_repeated_bytes
+from tallymill.llm.search import quantized, top_inner_products
 from tallymill.llm.simhash import near_duplicate_groups
-from tallymill.llm.tables import read_documents
+from tallymill.llm.tables import read_documents, read_table
+from tallymill.llm.toxicity.classifier import fit_toxicity, score_toxicity
+from tallymill.llm.words import WORD
+
+SOURCE_WEIGHTS = weights_in_turn([5, 2, 1])
+
+
+def standard_vocabulary(spark: SparkSession, folder: str | None = None) -> Vocabulary:
+    """The word-level BPE vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError("Name the folder of the tokenizer files, or set TOKENIZER_DIR")
+    location = folder if "://" in folder else f"file://{os.path.abspath(folder)}"
+    return read_vocabulary(spark, f"{location}/word_bpe_49k.json")
+
+
+def _sha256(column: str) -> Column:
+    return F.sha2(column, 256)
+
+
+def _in_fold(fold: int, num_folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % num_folds).eqNullSafe(fold)
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document a mix as large as the corpus takes, with the sources weighing 5, 2, 1 in turn."""
+    plan = plan_mix(read_documents(spark, tables), SOURCE_WEIGHTS, share=1.0, max_copies=3)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
 
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner product, all in steps of 1/256."""
+    vectors = quantized(read_table(spark, tables, "embeddings"), scale=256)
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
-def sha256(value: Column | str) -> Column:
-    """The SHA-256 digest of a string's UTF-8, or of bytes, in lower-case hex."""
-    return F.sha2(value, 256)
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id, list_inner_product(query.vector, other.vector)::BIGINT AS score
+    FROM vectors query JOIN vectors other ON query.vec_id % 50 = 0 AND query.vec_id != other.vec_id
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's quality signals, and whether the cutoffs certified for its language keep it."""
+    judged = judge_quality(read_documents(spark, tables), read_table(spark, tables, "labels"), stratum="lang")
+    signals = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *signals, "base_failed", "kept", failed_rules)
+
+
+def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's number of tokens, and digests of their ids and of the text decoded from them."""
+    return encode(read_documents(spark, tables), standard_vocabulary(spark), round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _sha256("packed_ids").alias("ids_sha256"),
+        _sha256("decoded").alias("decoded_sha256"),
+    )
 
 
 def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
@@ -20,14 +86,48 @@ def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the third that is ``held_out``."""
+    docs, held_out = read_documents(spark, tables), _in_fold(1, 3)
+    scorer = fit_toxicity(docs.where(~held_out), read_table(spark, tables, "labels").where(~held_out))
+    scored = score_toxicity(docs, scorer, threshold=0.7)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def suffix_array_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """What each document loses and keeps when every 200-byte string that occurs twice in the corpus is removed."""
     cut = remove_repeated_bytes(read_documents(spark, tables), min_bytes=200)
     n_spans = F.size("removed").cast("long").alias("n_spans")
-    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, sha256("kept_bytes").alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, _sha256("kept_bytes").alias("kept_sha256"))
 
 
 def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """What each document loses and keeps when every 13 words that an earlier document has are removed."""
     cut = remove_repeated_words(read_documents(spark, tables), window=13)
-    return cut.select("doc_id", "n_words", "n_removed", sha256("kept_text").alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", _sha256("kept_text").alias("kept_sha256"))
+
+
+SUBSTRING_DEDUP_SQL = f"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{WORD}') AS words FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), windows AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
+    FROM words
+), judged AS (
+    SELECT *, len(run) = 13 AND min(doc_id) OVER (PARTITION BY run) < doc_id AS borrowed FROM windows
+), covered AS (
+    SELECT *, bool_or(borrowed) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
+
+def language_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter that is ``held_out``."""
+    docs, held_out = read_documents(spark, tables), _in_fold(2, 4)
+    predicted = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

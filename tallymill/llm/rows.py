@@ -1,5 +1,7 @@
 """Carrying a caller's rows through an operator, whatever their columns are called."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,17 @@ def unwrap_fields(wrapped: DataFrame, result: Column) -> DataFrame:
     return unwrap(computed, **{name: F.col("result")[name] for name in computed.schema["result"].dataType.names})
 
 
+def shielded(docs: DataFrame) -> DataFrame:
+    """``docs`` as input for an operator whose results are only used in passing, and so must replace no column."""
+    return wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+
+
+def unshielded(results: DataFrame, **changes: Column) -> DataFrame:
+    """The columns that ``shielded`` was given, in their order, with ``changes`` made to some."""
+    changed = reduce(lambda row, change: row.withField(*change), changes.items(), F.col(ROW))
+    return unwrap(results.select(changed.alias(ROW)))
+
+
 def text_or_empty(text: str = "text") -> Column:
     """The column ``text`` as a string, with null read as empty."""
     return F.coalesce(F.col(text).cast("string"), F.lit(""))

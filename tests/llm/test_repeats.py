@@ -18,7 +18,7 @@ from tallymill.llm.repeats.substring_dedup import remove_repeated_words
 from tallymill.llm.repeats.suffix_array import permuted_common_prefixes, suffix_array
 from tallymill.llm.repeats.suffix_dedup import remove_repeated_bytes
 from tallymill.llm.repeats.units import Bytes
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, words_in
 
 
@@ -133,7 +133,4 @@ def test_the_queries_on_the_sample_tables(spark, sample_tables):
         queries.suffix_array_dedup(spark, sample_tables),
         ((*row[:3], len(row[3]), hashlib.sha256(row[4]).hexdigest()) for row in bytes_by_brute_force(rows, 200)),
     )
-    assert_rows(
-        queries.substring_dedup(spark, sample_tables),
-        ((*row[:3], hashlib.sha256(row[4].encode()).hexdigest()) for row in words_by_brute_force(rows, 13)),
-    )
+    assert_matches_sql(queries.substring_dedup(spark, sample_tables), queries.SUBSTRING_DEDUP_SQL, sample_tables)
