@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.rows import IDENTITY, ROW, text_or_empty, unwrap, with_identity
 from tallymill.llm.words import words_of
-from tallymill.operators.ordering import BLOCK, running_sums, with_blocks
+from tallymill.operators.ordering import ranked, running_sums, with_blocks
 from tallymill.scratch import materialize
 
 # Adds a ``weight`` to a table that has one row for each source.
 Weights = Callable[[DataFrame], DataFrame]
 
-# A source as two columns that are never null, and that sort by code point with the null source last.
+# A source as two columns that are never null, so that the null source joins like any other.
 _SOURCE = ["unnamed", "name"]
 
 # Expected copies are summed as whole multiples of this fraction, so no rounding depends on how the work is divided.
@@ -36,10 +36,9 @@ def weights_in_turn(cycle: Sequence[float]) -> Weights:
     """Give the sources, in code-point order with null last, the weights of ``cycle`` over and over."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        blocked = with_blocks(sources, _SOURCE).withColumn("all", F.lit(0))
-        numbered = running_sums(blocked, ["all"], _SOURCE, number=F.lit(1))
-        weight = F.lit([float(one) for one in cycle])[((F.col("number") - 1) % len(cycle)).cast("int")]
-        return numbered.withColumn("weight", weight).drop("all", "number", BLOCK)
+        numbered = ranked(sources.withColumn("named", F.expr("int(NOT unnamed)")), "named", "name")
+        weight = F.lit([float(one) for one in cycle])[((F.col("position") - 1) % len(cycle)).cast("int")]
+        return numbered.withColumn("weight", weight).drop("named", "position")
 
     return weigh
 
