@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators.packed.records import damaged_files, random_chunks
-from tallymill.operators.packed.sorting import sorted_payloads
+from tallymill.operators.packed.sorting import sorted_values
 from tallymill.operators.packed.statistics import summarize
 from tallymill.scratch import materialize
 from tallymill.sources.packed import RECORD_BYTES, read_chunks, write_packed
@@ -71,5 +71,4 @@ def export_column(rows: DataFrame, output: str, value: str, group: str | None =
 def sort_files(spark: SparkSession, source: str, output: str) -> int:
     """Write the values of all undamaged files in rising order, across the files of ``output`` in name order."""
     require_apart(spark, source, output)
-    payloads = sorted_payloads(sound_chunks(read_chunks(spark, source)))
-    return _report_written(write_packed(payloads, output, "payload"), output)
+    return _report_written(write_packed(sorted_values(sound_chunks(read_chunks(spark, source))), output), output)

@@ -86,13 +86,16 @@ def _extrapolation_weights(iterates: DataFrame) -> np.ndarray:
 
 
 def _blend(iterates: DataFrame) -> tuple[DataFrame, float]:
-    """The next pass's x0, and the largest residual that any node is left with.
+    """The next pass's x0, and the largest residual that any node is left with, relative to its score.
 
     The plain last iterate competes with the extrapolation, so a pass never does worse than plain iteration.
     """
     candidates = (np.eye(len(_STEPS))[-1], _extrapolation_weights(iterates))
     residuals = (f"abs({_weighted_changes(weights)})" for weights in candidates)
-    norms = iterates.selectExpr(*(f"array(zeroifnull(sum({one})), zeroifnull(max({one})))" for one in residuals))
+    score = f"greatest(abs(x{len(_STEPS)}), 1)"
+    norms = iterates.selectExpr(
+        *(f"array(zeroifnull(sum({one})), zeroifnull(max({one} / {score})))" for one in residuals)
+    )
     (_, largest), weights = min(zip(norms.first(), candidates), key=itemgetter(0))
     weights_from_here_on = np.cumsum(weights[::-1])[::-1]
     return iterates.selectExpr("node", f"x0 + {_weighted_changes(weights_from_here_on)} AS x0"), largest

@@ -41,4 +41,4 @@ def trade_sequence(trades: DataFrame, *columns: str, by_day: bool = False) -> Da
     """
     keys = ["symbol", "trade_date"] if by_day else ["symbol"]
     narrow = trades.withColumn("trade_date", utc_day("timestamp")).select(*keys, *TRADE_ORDER, *columns)
-    return distinct_with_blocks(narrow, ["symbol", *TRADE_ORDER], keys).drop("copies")
+    return distinct_with_blocks(narrow, ["symbol", *TRADE_ORDER]).drop("copies")

@@ -22,7 +22,7 @@ def _with_predecessors(trades: DataFrame, where: Column) -> DataFrame:
     def predecessor(window: WindowSpec) -> dict[str, Column]:
         return {"previous_id": F.lag("trade_id").over(window), "previous_timestamp": F.lag("timestamp").over(window)}
 
-    distinct = distinct_with_blocks(trades, TRADE_KEY, ["symbol"])
+    distinct = distinct_with_blocks(trades, TRADE_KEY)
     return with_neighbours(distinct, ["symbol"], ["trade_id"], 1, predecessor, where)
 
 

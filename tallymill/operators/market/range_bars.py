@@ -21,7 +21,7 @@ from tallymill.operators.market.cleaning import trade_sequence, usable_trades
 from tallymill.operators.ordering import BLOCK
 
 _DAY_BLOCK = (*DAY, BLOCK)
-_KEY_SCHEMA = f"symbol string, trade_date date, {BLOCK} int"
+_KEY_SCHEMA = f"symbol string, trade_date date, {BLOCK} bigint"
 _OUTCOME_SCHEMA = f"{_KEY_SCHEMA}, low double, high double, num_closed bigint, exit_low double, exit_high double"
 _ENTRY_SCHEMA = f"{_KEY_SCHEMA}, num_closed bigint, low double, high double"
 _PIECE_SCHEMA = (

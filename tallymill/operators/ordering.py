@@ -5,73 +5,49 @@ number that never falls along their order, windows run inside each block, and on
 brought together to connect the blocks. The results equal those of the plain window.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallymill.functions.columns import rows_literal
 from tallymill.scratch import materialize
 
 BLOCK = "_block"
+BLOCK_ROWS = 1_000_000
 
-MIN_BLOCK_ROWS = 2_000
-MAX_BLOCK_ROWS = 1_000_000
-MAX_BLOCKS = 100_000
-_BLOCKS_PER_CORE = 16
-_DRAWS_PER_BLOCK = 10
+# A row number within a task takes the low bits of ``monotonically_increasing_id``; the task's number has the others.
+_ROW_BITS = 33
+_DRAWS_PER_BLOCK = 20
 
 
-def _borders(sort_keys: DataFrame, weight: int = 1) -> list[Row]:
-    """Rising sort keys that cut the rows into equal stretches. One with more than a stretch's copies is repeated."""
-    num_rows = max(sort_keys.count(), 1)
-    work = num_rows * weight
-    for_cores = min(_BLOCKS_PER_CORE * sort_keys.sparkSession.sparkContext.defaultParallelism, work // MIN_BLOCK_ROWS)
-    num_blocks = min(max(math.ceil(work / MAX_BLOCK_ROWS), for_cores, 2), MAX_BLOCKS)
-    drawn = sorted(sort_keys.sample(min(1.0, num_blocks * _DRAWS_PER_BLOCK / num_rows), seed=0).collect())
-    return [drawn[len(drawn) * number // num_blocks] for number in range(1, num_blocks) if drawn]
-
-
-def _place_among(rows: DataFrame, borders: list[Row], key_type: StructType) -> DataFrame:
-    """Set ``BLOCK`` to the number of sorted ``borders`` at or below the row: a binary search, one bit per step."""
-    placed = rows.withColumns({"_sort_key": F.struct(*key_type.names), BLOCK: F.lit(0)})
-    for bit in reversed(range(max(len(borders).bit_length(), 1))):
-        probes = rows_literal(borders[(1 << bit) - 1 :: 2 << bit], key_type)
-        placed = placed.withColumn("_probes", probes).withColumn(
-            BLOCK, F.expr(f"2 * {BLOCK} + IF(get(_probes, {BLOCK}) <= _sort_key, 1, 0)")
-        )
-    return placed.drop("_sort_key", "_probes")
+def _cut(in_ranges: DataFrame, order: Sequence[str], block_rows: int) -> DataFrame:
+    """Sort each range and cut it into blocks. Spark draws new ranges whenever it sorts, so the result is saved."""
+    block = F.call_function("div", F.monotonically_increasing_id(), F.lit(block_rows))
+    return materialize(in_ranges.sortWithinPartitions(*order).withColumn(BLOCK, block))
 
 
 def with_blocks(rows: DataFrame, order: Sequence[str], weight: int = 1) -> DataFrame:
-    """Add ``BLOCK``, cutting the rows by the non-null columns ``order`` into stretches of about equal size.
+    """Add ``BLOCK``, cutting the rows by the columns ``order`` into stretches of at most ``BLOCK_ROWS``.
 
-    As in Spark's own sort, the borders come from a sample of bounded size, so a hot key or instant is cut as
-    finely as its weight demands. They are then constants: a row gets the same block whenever it is computed.
-    ``weight`` says how many ordinary rows each of these is worth.
+    That bound holds for input of any size, however common a key is. ``weight`` says how many ordinary rows each
+    of these is worth.
     """
-    sort_keys = rows.select(*order)
-    return _place_among(rows, _borders(sort_keys, weight), sort_keys.schema)
+    return _cut(rows.repartitionByRange(*order), order, max(BLOCK_ROWS // weight, 1))
 
 
-def distinct_with_blocks(rows: DataFrame, order: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Each different row once, with its number of ``copies`` and a ``BLOCK``, ready for windows by ``keys``.
+def _distinct_in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Copies meet in the range shuffle. Only if a sample shows a block's worth of one row are they reduced before."""
+    drawn = rows.select(*order).sample(min(_DRAWS_PER_BLOCK / BLOCK_ROWS, 1.0), seed=0).groupBy(*order).count()
+    copies = F.count("*").alias("copies")
+    if drawn.where(F.col("count") > _DRAWS_PER_BLOCK).isEmpty():
+        return rows.repartitionByRange(*order).groupBy(*rows.columns).agg(copies)
+    return rows.groupBy(*rows.columns).agg(copies).repartitionByRange(*order)
 
-    Rows that are equal in ``order`` must be copies. They share a block, so the windows' shuffle and sort also bring
-    them together. Only if the sample shows a row with more copies than fit a block are they reduced beforehand, at
-    the price of a second shuffle.
-    """
-    sort_keys = rows.select(*order)
-    borders = _borders(sort_keys)
-    blocked = _place_among(rows, borders, sort_keys.schema)
-    if len(set(borders)) < len(borders):
-        return blocked.groupBy(*blocked.columns).agg(F.count("*").alias("copies"))
-    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*(name for name in order if name not in keys))
-    is_first = F.row_number().over(in_block) == F.rank().over(in_block)
-    counted = blocked.withColumns({"copies": F.count("*").over(in_block.rangeBetween(0, 0)), "_is_first": is_first})
-    return counted.where("_is_first").drop("_is_first")
+
+def distinct_with_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``with_blocks`` of each different row, with its number of ``copies``."""
+    return _cut(_distinct_in_ranges(rows, order), order, BLOCK_ROWS)
 
 
 def _running(
@@ -137,30 +113,31 @@ def with_neighbours(
     return saved.where("NOT _at_end").unionByName(ends).where(wanted).drop("_at_end", "_seen_from_end")
 
 
-def _totals_before_blocks(blocked: DataFrame, count: str) -> Column:
-    """A constant array by block number: the number of ``rows`` in all earlier blocks, and their ``total`` count."""
-    sizes = blocked.groupBy(BLOCK).agg(F.count("*").alias("rows"), F.sum(count).alias("total"))
-    by_block = {block: (rows, total) for block, rows, total in sizes.collect()}
+def _totals_before_tasks(numbered: DataFrame, count: str) -> Column:
+    """A constant array with one entry per task of the sort: the ``rows`` of all earlier tasks, and their ``total``."""
+    sizes = numbered.groupBy("_task").agg(F.count("*").alias("rows"), F.sum(count).alias("total"))
+    by_task = {task: (rows, total) for task, rows, total in sizes.collect()}
     totals = [Row(rows=0, total=0)]
-    for block in range(max(by_block, default=0)):
-        rows, total = by_block.get(block, (0, 0))
+    for task in range(max(by_task, default=0)):
+        rows, total = by_task.get(task, (0, 0))
         totals.append(Row(rows=totals[-1].rows + rows, total=totals[-1].total + total))
-    return rows_literal(totals, sizes.drop(BLOCK).schema)
+    return rows_literal(totals, sizes.drop("_task").schema)
 
 
 def ranked(counts: DataFrame, count: str, item: str, running_count: str | None = None) -> DataFrame:
     """Add ``position``, from 1 by falling ``count`` and then rising ``item``, and if asked the count so far.
 
-    ``counts`` is read several times, so pass a stored table rather than a long computation.
+    After one sort, each task numbers its own rows and adds what the tasks before it hold.
     """
-    order = ["_rarity", item]
-    blocked = with_blocks(counts.withColumn("_rarity", -F.col(count)), order)
-    before = F.get(_totals_before_blocks(blocked, count), BLOCK)
-    so_far = Window.partitionBy(BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    added = {"position": before["rows"] + F.row_number().over(so_far)}
+    order = [F.desc(count), F.col(item)]
+    in_order = counts.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id() % (1 << _ROW_BITS)
+    numbered = materialize(in_order.withColumns({"_task": F.spark_partition_id(), "_place": place}))
+    before = F.get(_totals_before_tasks(numbered, count), "_task")
+    added = {"position": before["rows"] + F.col("_place") + 1}
     if running_count:
-        added[running_count] = before["total"] + F.sum(count).over(so_far)
-    return blocked.withColumns(added).drop(BLOCK, "_rarity")
+        added[running_count] = before["total"] + F.sum(count).over(Window.partitionBy("_task").orderBy("_place"))
+    return numbered.withColumns(added).drop("_task", "_place")
 
 
 def top_k(counts: DataFrame, count: str, item: str, k: int) -> DataFrame:

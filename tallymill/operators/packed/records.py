@@ -91,3 +91,8 @@ def positioned_values(chunks: DataFrame) -> DataFrame:
 def joined_values(file_chunks: DataFrame) -> DataFrame:
     """Each ``value`` of a folder of undamaged files, with its ``position`` in the files joined in name order."""
     return _values_after(file_chunks, "file_start + offset")
+
+
+def scattered_values(chunks: DataFrame) -> DataFrame:
+    """Each ``value`` with a ``position`` that counts on from a hash of its chunk: repeatable, and seldom shared."""
+    return _values_after(chunks, f"xxhash64({', '.join(FILE_ORDER)})")

@@ -1,88 +1,21 @@
-"""Sorting packed integers without unpacking them into rows.
+"""Sorting packed integers."""
 
-This is a sample sort. Each task sorts what it reads and cuts it at borders drawn from a sample, Spark shuffles the
-packed pieces to one partition per range, and each partition sorts its own. A value takes its four bytes in that
-shuffle rather than a row's twenty or more.
-"""
-
-from collections.abc import Iterator
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.packed.records import FILE_ORDER, total_bytes
-from tallymill.sources.packed import CHUNK_BYTES, RECORD, RECORD_BYTES, DecodedChunks, encode, map_values, tasks_for
-
-_DRAWS_PER_PART = 50
-_BUFFERED_VALUES = 16 << 20
-
-
-class _Borders(NamedTuple):
-    """Where each part ends: at a value, and after which share of that value's copies."""
-
-    values: np.ndarray
-    shares: np.ndarray
-
-    def cut(self, ordered: np.ndarray) -> np.ndarray:
-        first, end = (np.searchsorted(ordered, self.values, side) for side in ("left", "right"))
-        return np.r_[0, first + (self.shares * (end - first)).astype(np.int64), len(ordered)]
-
-
-def _borders(chunks: DataFrame, num_values: int, num_parts: int) -> _Borders:
-    """Borders for parts of about equal size. A very common value is shared out among several parts."""
-    rate = _DRAWS_PER_PART * num_parts / max(num_values, 1)
-
-    def draw(task: Iterator[DecodedChunks]) -> Iterator[pa.RecordBatch]:
-        for decoded in task:
-            generator = np.random.default_rng(abs(decoded.rows["origin"][0].as_py()))
-            drawn = generator.choice(decoded.values, generator.poisson(rate * len(decoded.values)))
-            yield decoded.result(np.zeros(len(drawn), np.int64), value=drawn)
-
-    sample = np.zeros(0, np.uint32)
-    if num_parts > 1:
-        drawn = map_values(chunks.withColumn("origin", F.hash(*FILE_ORDER)), ["origin"], draw, "value bigint")
-        sample = np.sort(drawn.select("value").toArrow()["value"].to_numpy().astype(np.uint32))
-    ranks = np.arange(1, num_parts if len(sample) else 1) * len(sample) // num_parts
-    first, end = (np.searchsorted(sample, sample[ranks], side) for side in ("left", "right"))
-    return _Borders(sample[ranks], (ranks - first) / (end - first))
-
-
-def _buffered(task: Iterator[DecodedChunks]) -> Iterator[np.ndarray]:
-    waiting = []
-    for decoded in task:
-        waiting.append(decoded.values)
-        if sum(map(len, waiting)) >= _BUFFERED_VALUES:
-            yield np.concatenate(waiting)
-            waiting = []
-    if waiting:
-        yield np.concatenate(waiting)
-
-
-def _sort_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = [np.frombuffer(b"".join(batch["payload"].to_pylist()), RECORD) for batch in batches]
-    part = np.concatenate([np.zeros(0, RECORD), *pieces], dtype=np.uint32)
-    part.sort()
-    step = CHUNK_BYTES // RECORD_BYTES
-    for start in range(0, len(part), step):
-        yield pa.record_batch({"payload": [encode(part[start : start + step])]})
+from tallymill.operators.packed.records import scattered_values, total_bytes
+from tallymill.sources.packed import tasks_for
 
+_TIE_BITS = 31
 
-def sorted_payloads(chunks: DataFrame) -> DataFrame:
-    """All values as packed ``payload`` rows that rise within each partition and from one partition to the next."""
-    size_bytes = total_bytes(chunks)
-    num_parts = tasks_for(chunks.sparkSession, size_bytes)
-    borders = _borders(chunks, size_bytes // RECORD_BYTES, num_parts)
 
-    def deal(task: Iterator[DecodedChunks]) -> Iterator[pa.RecordBatch]:
-        for values in _buffered(task):
-            values.sort()
-            cuts = borders.cut(values)
-            parts = np.flatnonzero(np.diff(cuts)).astype(np.int32)
-            yield pa.record_batch({"part": parts, "payload": [encode(values[cuts[at] : cuts[at + 1]]) for at in parts]})
+def sorted_values(chunks: DataFrame) -> DataFrame:
+    """Every ``value``, rising within each partition and from one partition to the next.
 
-    # A repeated task must deal its values exactly as before, so it takes its chunks in a fixed order.
-    pieces = map_values(chunks, [], deal, "part int, payload binary", order=FILE_ORDER)
-    return pieces.repartitionById(num_parts, "part").mapInArrow(_sort_part, "payload binary")
+    Spark sorts one long per record: the value, and below it a hash of its place that breaks ties, so that a very
+    common value is shared among tasks.
+    """
+    tie = F.pmod(F.xxhash64("position"), F.lit(1 << _TIE_BITS))
+    keys = scattered_values(chunks).select((F.shiftleft("value", _TIE_BITS) + tie).alias("key"))
+    in_ranges = keys.repartitionByRange(tasks_for(chunks.sparkSession, total_bytes(chunks)), "key")
+    return in_ranges.sortWithinPartitions("key").select(F.shiftright("key", _TIE_BITS).alias("value"))

@@ -7,7 +7,7 @@ from tallymill.operators.ordering import ranked
 from tallymill.operators.text import mentions, names, people
 from tallymill.operators.text.tokens import raw_token_counts
 from tallymill.plans.shared_sql import token_pairs_sql, tokens_sql
-from tallymill.scratch import materialize, scratch_path
+from tallymill.scratch import scratch_path
 from tallymill.sources.catalog import read_articles, read_table
 
 IS_LISTED_NAME = """
@@ -32,7 +32,7 @@ def _corpus(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
 def listed_names(spark: SparkSession, tables: str) -> DataFrame:
     """The lexicon's given names and surnames that occur over five times, numbered by frequency."""
     articles, lexicon = _corpus(spark, tables)
-    return ranked(materialize(names.listed_names(raw_token_counts(articles), lexicon)), "count", "name")
+    return ranked(names.listed_names(raw_token_counts(articles), lexicon), "count", "name")
 
 
 LISTED_NAMES_SQL = f"""
@@ -46,7 +46,7 @@ LISTED_NAMES_SQL = f"""
 
 def full_names(spark: SparkSession, tables: str) -> DataFrame:
     """The two-word names, listed or not, that occur over five times, numbered by frequency."""
-    return ranked(materialize(names.full_names(*_corpus(spark, tables))), "count", "name")
+    return ranked(names.full_names(*_corpus(spark, tables)), "count", "name")
 
 
 FULL_NAMES_SQL = f"""

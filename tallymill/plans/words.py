@@ -9,7 +9,7 @@ from tallymill.operators.text import abbreviations as dotted
 from tallymill.operators.text import estimates, words
 from tallymill.operators.text.tokens import raw_token_counts
 from tallymill.plans.shared_sql import token_pairs_sql, tokens_sql, words_sql
-from tallymill.scratch import materialize, scratch_path
+from tallymill.scratch import scratch_path
 from tallymill.sources.catalog import read_articles, read_table
 
 
@@ -74,7 +74,7 @@ TOP_LATIN_WORD_SQL = f"""
 
 def capitalized_words(spark: SparkSession, tables: str) -> DataFrame:
     """The Russian words capitalized over ten times and in most of their uses, numbered by frequency."""
-    return ranked(materialize(words.capitalized_words(_word_counts(spark, tables))), "total_count", "word")
+    return ranked(words.capitalized_words(_word_counts(spark, tables)), "total_count", "word")
 
 
 CAPITALIZED_WORDS_SQL = f"""
@@ -207,7 +207,7 @@ def frequent_words_estimate(spark: SparkSession, tables: str) -> DataFrame:
 def abbreviations(spark: SparkSession, tables: str) -> DataFrame:
     """The dotted tokens of up to four characters that occur over ten times, numbered by frequency."""
     found = dotted.short_abbreviations(raw_token_counts(read_articles(spark, tables)))
-    return ranked(materialize(found), "count", "abbrev")
+    return ranked(found, "count", "abbrev")
 
 
 ABBREVIATIONS_SQL = f"""

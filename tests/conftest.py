@@ -39,6 +39,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """The standard tables at a small scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 with the standard tables", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -71,7 +73,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 @pytest.fixture
 def tiny_blocks(monkeypatch: pytest.MonkeyPatch) -> None:
     """Cut even small inputs into many blocks, some of them shorter than any window's reach."""
-    monkeypatch.setattr(ordering, "MAX_BLOCK_ROWS", TINY_BLOCK_ROWS)
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", TINY_BLOCK_ROWS)
 
 
 @pytest.fixture(scope="session", params=["sample_tables", "odd_tables"])
@@ -86,7 +88,7 @@ def finished_queries(request: pytest.FixtureRequest, spark: SparkSession, tables
     marks = filter(None, (item.get_closest_marker("query") for item in request.session.items))
     with pytest.MonkeyPatch.context() as patch:
         if tables == odd_tables:
-            patch.setattr(ordering, "MAX_BLOCK_ROWS", TINY_BLOCK_ROWS)
+            patch.setattr(ordering, "BLOCK_ROWS", TINY_BLOCK_ROWS)
         return run_queries(spark, tables, {mark.kwargs["run"] for mark in marks})
 
 

@@ -30,16 +30,21 @@ def _by_key():
 def test_blocks_follow_the_order_and_stay_small(rows):
     blocks = [row[BLOCK] for row in ordering.with_blocks(rows, PLAIN).orderBy(*PLAIN).collect()]
     assert blocks == sorted(blocks)
-    assert max(map(blocks.count, set(blocks))) <= 3 * ordering.MAX_BLOCK_ROWS
+    assert max(map(blocks.count, set(blocks))) <= ordering.BLOCK_ROWS
+
+
+@pytest.mark.parametrize("num_rows", [300, 30_000, 3_000_000])
+def test_the_size_of_a_block_holds_as_the_input_grows(spark, num_rows):
+    skewed = spark.range(num_rows).selectExpr("IF(id % 3 = 0, NULL, id % 7) AS key", "id")
+    sizes = ordering.with_blocks(skewed, PLAIN).groupBy(BLOCK).count()
+    assert sizes.agg(F.max("count"), F.sum("count")).first() == (ordering.BLOCK_ROWS, num_rows)
 
 
 @pytest.mark.parametrize("copies, num_shuffles", [(2, 1), (500, 2)])
 def test_copies_get_a_shuffle_of_their_own_only_when_they_would_swamp_a_block(rows, copies, num_shuffles):
     repeated = rows.withColumn("copy", F.explode(F.expr(f"sequence(1, IF(id = 4, {copies}, 1))"))).drop("copy")
-    distinct = ordering.distinct_with_blocks(materialize(repeated), PLAIN, ["key"])
-    assert_rows(distinct.groupBy("copies").count(), [(1, 999), (copies, 1)])
-    numbered = distinct.select(F.row_number().over(Window.partitionBy("key", BLOCK).orderBy("id")))
-    assert plan_of(numbered).count("Exchange ") == num_shuffles
+    assert_rows(ordering.distinct_with_blocks(repeated, PLAIN).groupBy("copies").count(), [(1, 999), (copies, 1)])
+    assert plan_of(ordering._distinct_in_ranges(materialize(repeated), PLAIN)).count("Exchange ") == num_shuffles
 
 
 def test_running_sums(rows):
