@@ -1,139 +1,143 @@
 """Topics by latent semantic analysis with a varimax rotation.
 
-An article is the set of its normalized words, weighted by their rarity and scaled to length 1. Subspace iteration
-finds the main directions of these vectors in a handful of passes, and the rotation turns them into directions with
-few words each: the topics (Rohe and Zeng, "Vintage Factor Analysis with Varimax Performs Statistical Inference",
-2023). Unlike LDA or k-means, this hardly depends on a lucky start.
+An article is the set of its normalized words, weighted and scaled to length 1. Subspace iteration finds the main
+directions of these vectors in a handful of passes, and the rotation turns them into directions with few words each:
+the topics (Rohe and Zeng, "Vintage Factor Analysis with Varimax Performs Statistical Inference", 2023). Unlike LDA or
+k-means, this hardly depends on a lucky start.
 
-Spark does every pass over the articles. Only the model, a few numbers for each of at most ``max_words`` words,
-is gathered in one place.
+The model is a table with a ``vector`` for every word of the corpus, and a pass is two joins with their sums. Only
+matrices whose size follows from the number of topics reach the driver.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions import text
-from tallymill.operators.ordering import top_k
-from tallymill.scratch import materialize
-from tallymill.sources.parquet import spread
+from tallymill.operators.joins import join_summary
+from tallymill.scratch import materialize, temporary_folder
 
-# A word tells topics apart if it is in at least this many articles, and in at most this share of them.
-MIN_ARTICLES = 3
-MAX_ARTICLE_SHARE = 0.5
+# A word in this many articles has half the weight that its rarity would give it; rarer ones are mostly noise.
+HALF_WEIGHT_ARTICLES = 3
 
 NUM_PASSES = 5
-SPARE_DIRECTIONS = 20
+SPARE_DIRECTIONS = 14
 ROTATION_STEPS = 100
 
+# A direction whose energy is below this share of the strongest one's is rounding error.
+_NEGLIGIBLE = 1e-12
 
-@dataclass(frozen=True)
-class _Vocabulary:
-    """The words that the model knows, and the weight of each."""
 
-    words: pa.Array
-    weights: np.ndarray
+def _entries(articles: DataFrame, work: str) -> DataFrame:
+    """The matrix as ``article_id``, ``word`` and ``value``. Very common and very rare words weigh little, never 0."""
+    letters = text.normalized(text.cleaned("content", text.WORD_CHARACTERS))
+    uses = articles.select("article_id", F.explode(F.array_distinct(text.split_tokens(letters))).alias("word"))
+    uses = materialize(uses.where(text.is_word("word")), work)
+    count = F.count("*")
+    weight = F.log((articles.count() + 1) / count) / (1 + (HALF_WEIGHT_ARTICLES / count) ** 2)
+    weighted = join_summary(uses, uses.groupBy("word").agg(weight.alias("weight")), "word")
+    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("article_id")))
+    return materialize(weighted.select("article_id", "word", (F.col("weight") / length).alias("value")), work)
 
-    def encode(self, word_sets: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A batch of articles as a sparse matrix: the row, the column and the value of each entry."""
-        columns = pc.index_in(word_sets.flatten(), self.words).fill_null(-1).to_numpy()
-        rows = np.repeat(np.arange(len(word_sets)), word_sets.value_lengths().to_numpy())[columns >= 0]
-        columns = columns[columns >= 0]
-        values = self.weights[columns]
-        return rows, columns, values / np.sqrt(np.bincount(rows, values**2))[rows]
 
+def _carried(vectors: DataFrame, entries: DataFrame, size: int, source: str, target: str) -> DataFrame:
+    """For each ``target``, the sum of the ``vectors`` of its ``source`` entries, weighted by their values."""
+    sums = ", ".join(f"sum(value * vector[{place}])" for place in range(size))
+    return join_summary(entries, vectors, source).groupBy(target).agg(F.expr(f"array({sums}) AS vector"))
 
-def _product(targets: np.ndarray, sources: np.ndarray, values: np.ndarray, dense: np.ndarray, size: int) -> np.ndarray:
-    """Each row of ``dense`` times the sparse matrix that has ``values`` at ``sources`` and ``targets``."""
-    return np.stack([np.bincount(targets, values * vector[sources], size) for vector in dense])
 
+def _as_matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
-def _vocabulary(word_sets: DataFrame, max_words: int) -> _Vocabulary:
-    num_articles = word_sets.count()
-    counts = word_sets.select(F.explode("words").alias("word")).groupBy("word").count()
-    is_telling = text.is_word("word") & F.col("count").between(MIN_ARTICLES, MAX_ARTICLE_SHARE * num_articles)
-    known = top_k(counts.where(is_telling), "count", "word", max_words).toArrow()
-    return _Vocabulary(known["word"].combine_chunks(), np.log(num_articles / known["count"].to_numpy()))
 
+def _times(words: DataFrame, matrix: np.ndarray) -> DataFrame:
+    def multiply(vectors: pa.Array) -> pa.Array:
+        product = pa.FixedSizeListArray.from_arrays((_as_matrix(vectors) @ matrix).ravel(), matrix.shape[1])
+        return product.cast(pa.list_(pa.float64()))
 
-def _amplified(word_sets: DataFrame, vocabulary: _Vocabulary, directions: np.ndarray) -> np.ndarray:
-    """One pass: for each direction, the sum of all article vectors weighted by how far they reach along it."""
-    names = [f"direction_{number}" for number in range(len(directions))]
+    return words.withColumn("vector", F.arrow_udf(multiply, "array<double>")("vector"))
+
+
+def _gram(words: DataFrame, size: int, features: Callable[[np.ndarray], np.ndarray] = np.asarray) -> np.ndarray:
+    """The inner products, over all words, of the ``size`` ``features`` of their vectors."""
 
     def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros_like(directions)
-        for batch in batches:
-            rows, columns, values = vocabulary.encode(batch["words"])
-            reach = _product(rows, columns, values, directions, batch.num_rows)
-            sums += _product(columns, rows, values, reach, sums.shape[1])
-        seen = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch([seen, *sums[:, seen]], ["word_no", *names])
+        matrices = (features(_as_matrix(batch["vector"])) for batch in batches)
+        total = sum((matrix.T @ matrix for matrix in matrices), np.zeros((size, size)))
+        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+
+    cells = words.select("vector").mapInArrow(partial_sums, "cell bigint, value double").groupBy("cell").sum("value")
+    return cells.toArrow().sort_by("cell")[1].to_numpy().reshape(size, size)
 
-    schema = ", ".join(["word_no bigint", *(f"{name} double" for name in names)])
-    totals = word_sets.select("words").mapInArrow(partial_sums, schema).groupBy("word_no").sum(*names).toArrow()
-    amplified = np.zeros_like(directions)
-    amplified[:, totals["word_no"].to_numpy()] = [column.to_numpy() for column in totals.columns[1:]]
-    return amplified
 
+def _strongest_directions(words: DataFrame, size: int) -> np.ndarray:
+    """The matrix that makes the columns of the words' vectors orthonormal, the strongest first."""
+    energies, axes = (np.flip(part, axis=-1) for part in np.linalg.eigh(_gram(words, size)))
+    is_real = energies > _NEGLIGIBLE * energies[0]
+    return axes[:, is_real] / np.sqrt(energies[is_real])
 
-def _orthonormal(directions: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(np.linalg.qr(directions.T)[0].T)
 
+def _varimax(words: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """Rotate ``basis`` until each direction rests on few words, and point it at those.
+
+    The criterion is a polynomial of degree four, so one pass for the moments serves all steps.
+    """
+    size = basis.shape[1]
+
+    def pair_products(vectors: np.ndarray) -> np.ndarray:
+        loadings = np.pad(vectors @ basis, ((0, 0), (0, 1)), constant_values=1)
+        return np.einsum("wa,wb->wab", loadings, loadings).reshape(len(vectors), -1)
 
-def _varimax(directions: np.ndarray) -> np.ndarray:
-    """Rotate orthonormal directions until each rests on few words, and point them at those words."""
-    rotated = directions
+    moments = _gram(words, (size + 1) ** 2, pair_products).reshape([size + 1] * 4)[:size, :size, :size]
+    rotation = np.eye(size)
     for _ in range(ROTATION_STEPS):
-        squares = rotated * rotated
-        left, _, right = np.linalg.svd((rotated * (squares - squares.mean(axis=1, keepdims=True))) @ directions.T)
-        rotated = left @ right @ directions
-    return rotated * np.where((rotated**3).sum(axis=1, keepdims=True) < 0, -1, 1)
+        cubes = np.einsum("abcd,at,bt,ct->dt", moments, rotation, rotation, rotation, optimize=True)
+        left, _, right = np.linalg.svd(cubes[:size])
+        rotation = left @ right
+    return basis @ rotation * np.where(cubes[size] < 0, -1, 1)
 
 
-def _fit(word_sets: DataFrame, vocabulary: _Vocabulary, num_topics: int, seed: int) -> np.ndarray:
-    """One row of word weights per topic."""
-    shape = (num_topics + SPARE_DIRECTIONS, len(vocabulary.words))
-    directions = _orthonormal(np.random.default_rng(seed).standard_normal(shape))
+def _fit(entries: DataFrame, num_topics: int, seed: int, work: str) -> tuple[DataFrame, int]:
+    """Each word's weight in each topic, and the number of topics, which a tiny corpus may not have enough of."""
+    size = num_topics + SPARE_DIRECTIONS
+    draws = ", ".join(f"xxhash64({seed}, {place}, article_id) / {2.0**63}" for place in range(size))
+    reach = entries.select("article_id").distinct().selectExpr("article_id", f"array({draws}) AS vector")
     for _ in range(NUM_PASSES):
-        amplified = _amplified(word_sets, vocabulary, directions)
-        strongest_first = np.linalg.eigh(amplified @ directions.T)[1].T[::-1]
-        directions = _orthonormal(strongest_first @ amplified)
-    return _varimax(directions[:num_topics])
+        words = materialize(_carried(reach, entries, size, "article_id", "word"), work)
+        basis = _strongest_directions(words, size)
+        size = basis.shape[1]
+        reach = _carried(_times(words, basis), entries, size, "word", "article_id")
+    return materialize(_times(words, _varimax(words, basis[:, :num_topics])), work), min(size, num_topics)
 
 
-def main_topics(
-    articles: DataFrame, num_topics: int = 10, words_per_topic: int = 10, max_words: int = 20_000, seed: int = 0
-) -> DataFrame:
+def _labels(topics: DataFrame, words_per_topic: int) -> DataFrame:
+    weights = topics.select("word", F.posexplode("vector").alias("topic", "weight"))
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("weight"), "word"))
+    typical = weights.withColumn("place", place).where(F.col("place") <= words_per_topic)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return typical.groupBy("topic").agg(F.array_join(in_order, " ").alias("topic_words"))
+
+
+def main_topics(articles: DataFrame, num_topics: int = 10, words_per_topic: int = 10, seed: int = 0) -> DataFrame:
     """Per ``article_id``: its main ``topic``, that topic's ``topic_share`` of it, and the ``topic_words``.
 
-    All three are null for an article that has none of the model's words.
+    Every word takes part. All three are null only for an article without a word.
     """
-    letters = text.normalized(text.cleaned(F.expr("coalesce(content, '')"), text.WORD_CHARACTERS))
-    word_sets = materialize(articles.select("article_id", F.array_distinct(text.split_tokens(letters)).alias("words")))
-    vocabulary = _vocabulary(word_sets, max_words)
-    if not len(vocabulary.words):
-        return word_sets.selectExpr(
-            "article_id", "int(NULL) AS topic", "double(NULL) AS topic_share", "string(NULL) AS topic_words"
-        )
-    topics = _fit(spread(word_sets), vocabulary, num_topics, seed)
-    typical = (vocabulary.words.take(np.argsort(-topic)[:words_per_topic]).to_pylist() for topic in topics)
-    labels = pa.array(" ".join(words) for words in typical)
-
-    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            reach = _product(*vocabulary.encode(batch["words"]), topics, batch.num_rows)
-            strength = np.maximum(reach, 0) ** 2
-            unknown = ~reach.any(axis=0)
-            topic = pa.array(reach.argmax(axis=0), pa.int32(), mask=unknown)
-            share = strength.max(axis=0) / np.maximum(strength.sum(axis=0), np.finfo(float).tiny)
-            yield pa.record_batch(
-                [batch["article_id"], topic, pa.array(share, mask=unknown), labels.take(topic)],
-                ["article_id", "topic", "topic_share", "topic_words"],
+    with temporary_folder(articles.sparkSession, "topics") as work:
+        entries = _entries(articles, work)
+        if entries.isEmpty():
+            return articles.selectExpr(
+                "article_id", "int(NULL) AS topic", "double(NULL) AS topic_share", "string(NULL) AS topic_words"
             )
-
-    return word_sets.mapInArrow(assign, "article_id bigint, topic int, topic_share double, topic_words string")
+        topics, size = _fit(entries, num_topics, seed, work)
+        strength = "aggregate(vector, 0D, (total, reach) -> total + pow(greatest(reach, 0), 2))"
+        assigned = _carried(topics, entries, size, "word", "article_id").selectExpr(
+            "article_id",
+            "int(array_position(vector, array_max(vector))) - 1 AS topic",
+            f"zeroifnull(try_divide(pow(greatest(array_max(vector), 0), 2), {strength})) AS topic_share",
+        )
+        labelled = assigned.join(F.broadcast(_labels(topics, words_per_topic)), "topic")
+        return materialize(articles.select("article_id").join(labelled, "article_id", "left"))

@@ -1,5 +1,6 @@
 """The models: quality on held-out data, and that nothing held out leaks into a prediction."""
 
+import itertools
 import random
 import re
 from collections import Counter
@@ -128,10 +129,28 @@ def test_planted_topics_are_recovered(spark):
     for start, row in zip(planted, rows):
         assert set(row.topic_words.split()) <= set(vocabularies[start])
         assert row.topic_share > 0.9
-    assert [row[1:] for row in rows[-2:]] == 2 * [(None, None, None)]
+    assert rows[-2][1:] == (None, None, None) and None not in rows[-1]
+
+
+def test_a_topic_of_words_beyond_the_twenty_thousand_commonest_is_recovered(spark):
+    made_up = ["".join(letters) for letters in itertools.product("абвгджзиклмно", repeat=4)]
+    common, rare = made_up[:20_100], made_up[-30:]
+    contents = 6 * [" ".join(common[::2]), " ".join(common[1::2])] + 5 * [" ".join(rare)]
+    rows = main_topics(frame(spark, "articles", articles_of(*contents)), num_topics=3).orderBy("article_id").collect()
+    assert len({row.topic for row in rows}) == 3
+    assert all(set(row.topic_words.split()) <= set(rare) and row.topic_share > 0.9 for row in rows[-5:])
+
+
+def test_three_articles_are_enough_for_topics(spark):
+    articles = frame(spark, "articles", articles_of("река озеро", "река озеро море", "топор пила"))
+    rows = main_topics(articles, num_topics=2).orderBy("article_id").collect()
+    assert rows[0].topic == rows[1].topic != rows[2].topic and rows[2].topic is not None
+    assert main_topics(articles).where("topic IS NULL").isEmpty()
 
 
 @pytest.mark.query(run=plans.article_topics)
 def test_every_article_gets_one_topic_row(result, tables):
-    assert_rows(result.select(["article_id"]), [(one.article_id,) for one in brute_force.load(tables, "articles")])
+    has_word = re.compile(r"[а-яёА-ЯЁA-Za-z][^ \t-\r]*?[а-яёА-ЯЁA-Za-z]").search
+    expected = [(one.article_id, bool(has_word(one.content or ""))) for one in brute_force.load(tables, "articles")]
+    assert sorted((row.article_id, row.topic is not None) for row in rows_of(result)) == sorted(expected)
     assert 1 < len({(row.topic, row.topic_words) for row in rows_of(result.drop_null())}) <= 10
