@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import MINUTE_MS, Intervals, time_bucket, utc_day, utc_hour
 from tallymill.operators.market import bars
-from tallymill.operators.market.cleaning import distinct_trades, within_span
+from tallymill.operators.market.cleaning import distinct_trades, within_buckets
 from tallymill.scratch import materialize, temporary_folder
 from tallymill.sources.tables import StoredTable
 
@@ -38,9 +38,7 @@ class BarTable:
     def fill(self, trades: DataFrame, touched: bool = False) -> None:
         """Build the bars of all ``trades``, which must be free of repeats, in place of their folders' content."""
         self._table.journal().recover()
-        # The clock bounds a folder's bars, so one task can write each.
-        num_tasks = self._table.spark.sparkContext.defaultParallelism
-        rows = self._bars(trades, touched).repartition(num_tasks, *self._table.partition_by)
+        rows = self._bars(trades, touched).hint("rebalance", *self._table.partition_by)
         self._table.replace(rows, distributed=True)
 
     def refresh(self, moments: DataFrame, trades: DataFrame) -> None:
@@ -56,8 +54,8 @@ class BarTable:
         open_time = time_bucket("timestamp", self._width)
         with temporary_folder(self._table.spark, "bars") as work:
             buckets = _filed(materialize(moments.select("symbol", open_time.alias("open_time")).distinct(), work))
-            affected = within_span(trades, buckets.select("open_time"), self._width).withColumn("open_time", open_time)
-            rebuilt = self._bars(distinct_trades(affected.join(buckets, _BUCKET, "left_semi")), touched=True)
+            near = within_buckets(trades, buckets.select("open_time"), self._width).withColumn("open_time", open_time)
+            rebuilt = self._bars(distinct_trades(near.join(buckets, _BUCKET, "left_semi")), touched=True)
             others = self._table.read_partitions(buckets).join(buckets, _BUCKET, "left_anti")
             self._table.rewrite(others.unionByName(rebuilt), may_empty=buckets)
 

@@ -3,34 +3,54 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import utc_day
-from tallymill.functions.trades import TRADE_FIELDS, TRADE_KEY
+from tallymill.functions.trades import DAY, TRADE_FIELDS, TRADE_KEY
 from tallymill.jobs.bar_tables import BarTable
 from tallymill.operators.market.cleaning import distinct_trades
 from tallymill.operators.versions import change_from, highest_version
 from tallymill.scratch import materialize, temporary_folder
-from tallymill.sources.tables import StoredTable
-from tallymill.sources.trade_store import BY_DAY, trade_store, write_days
+from tallymill.sources.tables import Rewrite, StoredTable
+from tallymill.sources.trade_store import BY_DAY, BY_DAY_AND_BUCKET, filed, trade_store, write_days
 
 _KEY = list(TRADE_KEY)
 _DELIVERY = ("symbol", *TRADE_FIELDS, "delivery_id")
 _VALUES = tuple(name for name in TRADE_FIELDS if name not in TRADE_KEY)
+_ID_SPAN_SCHEMA = "symbol string, trade_date date, first_id bigint, last_id bigint, written_at bigint"
 
 
 def start_store(trades: DataFrame, path: str) -> StoredTable:
-    """Lay out ``trades`` by day with one row per trade, ready for a feed."""
-    store = trade_store(trades.sparkSession, path, BY_DAY)
+    """Lay out ``trades`` by day and a hash of their symbol, with one row per trade, ready for a feed."""
+    store = trade_store(trades.sparkSession, path, BY_DAY_AND_BUCKET)
     write_days(distinct_trades(trades), store)
     return store
 
 
+def _id_spans(store: StoredTable) -> DataFrame:
+    """Bounds on the ids of each symbol and day. They are kept in the store and widened by its newer files only."""
+    spans = StoredTable(store.spark, f"{store.path}/_id_spans/days", _ID_SPAN_SCHEMA, BY_DAY)
+    spans.journal().recover()
+    seen_until = spans.read().agg(F.zeroifnull(F.max("written_at"))).first()[0]
+    ids = store.read_since(seen_until).selectExpr(*DAY, "trade_id AS first_id", "trade_id AS last_id", "written_at")
+    widest = [F.min("first_id").alias("first_id"), *(F.max(name).alias(name) for name in ("last_id", "written_at"))]
+    with temporary_folder(store.spark, "spans") as work:
+        newer = materialize(ids.groupBy(*DAY).agg(*widest), work)
+        widened = spans.read_partitions(newer).unionByName(newer).groupBy(*DAY).agg(*widest)
+        spans.journal().apply(Rewrite(spans, widened))
+    return spans.read()
+
+
+def _stored_near(deliveries: DataFrame, store: StoredTable) -> DataFrame:
+    """The stored days that may hold the delivered ids. Ids count up, so whatever their times say, these are few."""
+    by_day = filed(deliveries, BY_DAY).groupBy(*DAY)
+    asked = by_day.agg(F.min("trade_id").alias("lowest"), F.max("trade_id").alias("highest")).drop("trade_date")
+    days = _id_spans(store).join(asked, "symbol").where("first_id <= highest AND lowest <= last_id")
+    return store.read_partitions(filed(days, ("bucket",)), [name for name in store.partition_by if name != "hour"])
+
+
 def _effective_deliveries(feed: DataFrame, store: StoredTable) -> DataFrame:
     """Each trade's latest delivery unless the store has that or a later one, with ``change`` and the former time."""
     with temporary_folder(store.spark, "feed") as work:
         winners = materialize(highest_version(feed.select(*_DELIVERY), _KEY, "delivery_id"), work)
-        # A corrected time can point to another day, so trades are looked up by id, at first in the key columns only.
-        former_places = store.read().join(winners, _KEY, "left_semi")
-        former = distinct_trades(store.read_partitions(former_places).join(winners, _KEY, "left_semi")).select(
+        former = distinct_trades(_stored_near(winners, store).join(winners, _KEY, "left_semi")).select(
             *_KEY, F.struct(*_VALUES).alias("former"), F.col("delivery_id").alias("former_delivery_id")
         )
         newer = winners.join(former, _KEY, "left").where("(former_delivery_id >= delivery_id) IS NOT TRUE")
@@ -42,7 +62,7 @@ def merge_feed(feed: DataFrame, store: StoredTable, bars: BarTable | None = None
     """Upsert each trade's latest delivery into ``store``, and keep ``bars`` in step.
 
     The store remembers the delivery behind each row, so feeds may be merged in any order, in parts or again.
-    Only the days that a trade enters or leaves are rewritten. A merge that was stopped can simply be rerun: the
+    Only the folders that a trade enters or leaves are rewritten. A merge that was stopped can simply be rerun: the
     bars are settled first, while the store still shows where each trade used to be.
 
     Returns the deliveries that took effect, with ``change`` set to ``inserted``, ``updated`` or ``unchanged``.
@@ -50,14 +70,13 @@ def merge_feed(feed: DataFrame, store: StoredTable, bars: BarTable | None = None
     store.journal().recover()
     effective = _effective_deliveries(feed, store)
     moments = effective.selectExpr("symbol", "explode(array_compact(array(timestamp, former_timestamp))) AS timestamp")
-    trade_date = utc_day("timestamp").alias("trade_date")
-    days = moments.select("symbol", trade_date)
+    places = filed(moments, store.partition_by)
     merged = (
-        store.read_partitions(days)
+        store.read_partitions(places)
         .join(effective, _KEY, "left_anti")
-        .unionByName(effective.select(*_DELIVERY, trade_date), allowMissingColumns=True)
+        .unionByName(filed(effective.select(*_DELIVERY), store.partition_by), allowMissingColumns=True)
     )
     if bars is not None:
         bars.refresh(moments, merged)
-    store.rewrite(merged, may_empty=days)
+    store.rewrite(merged, may_empty=places)
     return effective.drop("former_timestamp")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import utc_day
+from tallymill.functions.times import HOUR_MS, time_bucket, utc_day
 from tallymill.functions.trades import TRADE_KEY, TRADE_ORDER, finite_or_null, is_positive
 from tallymill.operators.ordering import distinct_with_blocks
 
@@ -25,13 +25,17 @@ def distinct_trades(trades: DataFrame) -> DataFrame:
     return trades.dropDuplicates(list(TRADE_KEY))
 
 
-def within_span(trades: DataFrame, starts: DataFrame, width: int) -> DataFrame:
-    """The trades from the first to the last of the buckets of ``width`` that the one column of ``starts`` lists.
+def within_buckets(trades: DataFrame, starts: DataFrame, width: int) -> DataFrame:
+    """The trades in or near the buckets of ``width`` that the one column of ``starts`` lists.
 
-    The span is looked up at once, so that it reaches Parquet as a plain range and the other hours are skipped.
+    Their spans, at most one per hour of the calendar, are looked up at once and joined where they nearly touch. They
+    thus reach Parquet as a few plain ranges, and the hours between a late trade and the others are skipped.
     """
-    first, last = starts.toDF("start").agg(F.min("start"), F.max("start") + width - 1).first()
-    return trades.where(F.col("timestamp").between(first, last))
+    by_hour = starts.toDF("start").groupBy(time_bucket("start", HOUR_MS))
+    spans = []
+    for _, first, last in sorted(by_hour.agg(F.min("start"), F.max("start") + width - 1).collect()):
+        spans.append((spans.pop()[0] if spans and first - spans[-1][1] < HOUR_MS else first, last))
+    return trades.where(" OR ".join(f"timestamp BETWEEN {first} AND {last}" for first, last in spans) or "false")
 
 
 def trade_sequence(trades: DataFrame, *columns: str, by_day: bool = False) -> DataFrame:

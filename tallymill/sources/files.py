@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager, suppress
 from urllib.parse import quote
 
@@ -54,9 +54,16 @@ class SharedPath:
 
     def count_children(self, pattern: str) -> int:
         """How many entries of this folder match the glob ``pattern``; 0 if it is no folder."""
+        return len(self._children(pattern))
+
+    def first_child(self, pattern: str) -> str | None:
+        """The name of some entry that matches the glob ``pattern``, if there is one."""
+        return next((status.getPath().getName() for status in self._children(pattern)), None)
+
+    def _children(self, pattern: str) -> Sequence:
         if not self.is_folder():
-            return 0
-        return len(self._fs.listStatus(self._path, _hadoop_class(self._spark, "GlobFilter")(pattern)))
+            return []
+        return self._fs.listStatus(self._path, _hadoop_class(self._spark, "GlobFilter")(pattern))
 
     def child_names(self) -> list[str]:
         """The sorted names of this folder's entries; none if it does not exist."""

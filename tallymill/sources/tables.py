@@ -9,6 +9,9 @@ import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import takewhile
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,9 @@ from tallymill.sources.parquet import empty_table
 # An emptied partition holds a single row with this flag set and nulls elsewhere.
 VACANT = "_vacant"
 
+# The partition columns whose number of values grows with time alone.
+_CALENDAR = ("trade_date", "last_date", "hour")
+
 MIN_FILE_ROWS = 100_000
 MAX_FILE_ROWS = 4_000_000
 
@@ -60,20 +66,22 @@ class StoredTable:
         return self._scan().where(f"{VACANT} IS NULL").drop(VACANT)
 
     def read_partitions(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall in, judged ``by`` some or all partition columns.
+        """The stored rows of the partitions that ``rows`` fall in, judged ``by`` some or all partition columns."""
+        return self._scan_partitions(rows, by).where(f"{VACANT} IS NULL").drop(VACANT)
 
-        No other partition is opened.
-        """
-        return self.read().where(self._partition_filter(rows, by))
+    def read_since(self, written_at: int) -> DataFrame:
+        """The rows of the files that were ``written_at`` that epoch millisecond or later, with that column."""
+        file_time = F.unix_millis("_metadata.file_modification_time") if self.exists() else F.lit(None).cast("bigint")
+        return self.read().withColumn("written_at", file_time).where(F.col("written_at") >= written_at)
 
     def partition_sizes(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Those partitions of ``rows`` that were ever written, emptied ones too, with their ``num_rows``."""
-        written = self._scan().where(self._partition_filter(rows, by))
+        written = self._scan_partitions(rows, by)
         return written.groupBy(*self.partition_by).agg(F.count_if(F.isnull(VACANT)).alias("num_rows"))
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` without a shuffle, which suits input whose splits each cover few partitions."""
-        self._writer(rows).mode("append").parquet(self.path)
+        """Add ``rows``, in one file per partition unless that would be large."""
+        self._writer(rows.hint("rebalance", *self.partition_by)).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame, emptied: DataFrame | None = None, distributed: bool = False) -> None:
         """Make ``rows`` the whole content of their partitions, empty those of ``emptied``, and leave the others.
@@ -105,22 +113,35 @@ class StoredTable:
         """The journal for changes to this table alone."""
         return Journal(f"{self.path}/_journal", self)
 
-    def _partition_filter(self, rows: DataFrame, by: Sequence[str]) -> str:
-        """A predicate for the partitions of ``rows``. It lists one number per folder, less than any scan holds."""
-        digest = f"xxhash64({', '.join(by or self.partition_by)})"
-        digests = rows.selectExpr(digest).distinct().collect() if self.exists() else []
-        return f"{digest} IN ({', '.join(f'{value}L' for (value,) in digests)})" if digests else "false"
-
-    def _scan(self) -> DataFrame:
-        empty = empty_table(self.spark, f"{self.schema}, {VACANT} boolean")
+    def _scan_partitions(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Only the days and hours of ``rows``, which the calendar bounds, reach the driver; a join does the rest."""
+        by = list(by or self.partition_by)
         if not self.exists():
+            return self._scan()
+        wanted = rows.select(*by).distinct()
+        if leading := list(takewhile(lambda name: name in _CALENDAR and name in by, self.partition_by)):
+            names = wanted.select(F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in leading)))
+            folders = (SharedPath(self.spark, self.path) / name for (name,) in names.distinct().collect() if name)
+            scan = self._scan([str(folder) for folder in folders if folder.exists()])
+            return scan if leading == by else scan.join(wanted, by, "left_semi").select(*scan.columns)
+        ends = wanted.agg(*(F.array(F.min(name), F.max(name)) for name in by)).first()
+        in_range = reduce(and_, (F.col(name).between(*both) for name, both in zip(by, ends)))
+        # With a filter on the small side too, Spark uses the join to skip the partitions within the range.
+        scan = self._scan().where(in_range)
+        return scan.join(wanted.where(in_range), by, "left_semi").select(*scan.columns)
+
+    def _scan(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The Parquet files of the whole table, or of some ``folders`` of it without listing the others."""
+        empty = empty_table(self.spark, f"{self.schema}, {VACANT} boolean")
+        if folders == [] or not self.exists():
             return empty
         # Folder names cannot tell an empty string from null, and partition values here are never null.
         columns = [
             f"coalesce(`{name}`, '') AS `{name}`" if name in self.partition_by and kind == "string" else f"`{name}`"
             for name, kind in empty.dtypes
         ]
-        return self.spark.read.schema(empty.schema).parquet(self.path).selectExpr(*columns)
+        reader = self.spark.read.schema(empty.schema).options(basePath=self.path, pathGlobFilter="*.parquet")
+        return reader.parquet(*(folders or [self.path])).selectExpr(*columns)
 
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
         order = (*self.partition_by, *self.sort_by)

@@ -1,25 +1,38 @@
 """The daily trade store, and one reader for every way that trades are kept in Parquet."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import utc_day
+from tallymill.functions.times import utc_day, utc_hour
 from tallymill.functions.trades import TRADE_FIELDS, TRADE_SCHEMA, symbol_of_file
 from tallymill.sources.files import SharedPath
 from tallymill.sources.ingest_log import IngestLog
 from tallymill.sources.parquet import read_parquet
-from tallymill.sources.tables import StoredTable
+from tallymill.sources.tables import StoredTable, hash_bucket
+
+logger = logging.getLogger(__name__)
 
 BY_SYMBOL_AND_DAY = ("symbol", "trade_date")
 BY_DAY = ("trade_date",)
+# For stores that are changed in place, so that a correction or a late trade touches a small part of its day.
+BY_DAY_AND_BUCKET = ("trade_date", "bucket")
+BY_DAY_AND_HOUR = ("trade_date", "hour")
+
+# Part of the format of a store that is laid out by bucket.
+SYMBOL_BUCKETS = 16
 
 # archive_id and delivery_id name the archive or feed delivery that a row came from, if any.
 STORE_SCHEMA = f"symbol string, trade_date date, {TRADE_SCHEMA}, archive_id bigint, delivery_id bigint"
 
 
 def _existing_layout(spark: SparkSession, path: str) -> tuple[str, ...] | None:
-    folder = SharedPath(spark, path)
-    return next((layout for layout in (BY_SYMBOL_AND_DAY, BY_DAY) if folder.count_children(f"{layout[0]}=*")), None)
+    """The partition columns, as the first folder at each level names them."""
+    folder, layout = SharedPath(spark, path), ()
+    while child := folder.first_child("{symbol,trade_date,bucket,hour}=*"):
+        folder, layout = folder / child, (*layout, child.partition("=")[0])
+    return layout or None
 
 
 def trade_store(spark: SparkSession, path: str, layout: tuple[str, ...] | None = None) -> StoredTable:
@@ -29,20 +42,40 @@ def trade_store(spark: SparkSession, path: str, layout: tuple[str, ...] | None =
         raise ValueError(f"{path} is laid out by {', '.join(existing)}, not by {', '.join(layout)}")
     layout = layout or existing or BY_SYMBOL_AND_DAY
     sort_by = tuple(name for name in ("symbol", "timestamp", "trade_id") if name not in layout)
-    return StoredTable(spark, path, STORE_SCHEMA, layout, sort_by)
+    schema = ", ".join([STORE_SCHEMA, *(f"{name} int" for name in layout if name not in BY_SYMBOL_AND_DAY)])
+    return StoredTable(spark, path, schema, layout, sort_by)
+
+
+def filed(trades: DataFrame, layout: tuple[str, ...]) -> DataFrame:
+    """Add the columns of ``layout`` that follow from ``symbol`` and ``timestamp``."""
+    derived = {
+        "trade_date": utc_day("timestamp"),
+        "hour": utc_hour("timestamp"),
+        "bucket": hash_bucket("symbol", SYMBOL_BUCKETS),
+    }
+    return trades.withColumns({name: derived[name] for name in layout if name in derived})
 
 
 def write_days(trades: DataFrame, store: StoredTable) -> None:
     """File ``trades`` under the UTC day of their timestamps, replacing those days and leaving the others."""
     store.journal().recover()
-    store.replace(trades.withColumn("trade_date", utc_day("timestamp")))
+    store.replace(filed(trades, store.partition_by))
+
+
+def _placed(trades: DataFrame, path: str) -> DataFrame:
+    """The trades that have an id and a time. Parquet's statistics count the others without reading clean files."""
+    is_unplaced = F.isnull("trade_id") | F.isnull("timestamp")
+    if num_unplaced := trades.where(is_unplaced).count():
+        logger.warning("Setting aside %d trades of %s that have no id or no time", num_unplaced, path)
+    return trades.where(~is_unplaced)
 
 
 def read_trades(spark: SparkSession, path: str, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
     """Read trades from a Parquet file, a folder of them or a daily store, from ``start_ms`` up to ``end_ms``.
 
     Files without a ``symbol`` column take it from their name. Of a daily store only the days in the range are
-    opened. Raises ``ValueError`` if ``path`` is none of the three.
+    opened. Published lines may leave any field empty; a trade without an id or a time has no place in any bar or
+    sequence, so it is left out and counted in a warning. Raises ``ValueError`` if ``path`` is none of the three.
     """
     is_store = _existing_layout(spark, path) is not None or IngestLog(spark, path).exists()
     trades = trade_store(spark, path).read() if is_store else read_parquet(spark, path)
@@ -58,4 +91,4 @@ def read_trades(spark: SparkSession, path: str, start_ms: int | None = None, end
         trades = trades.where(F.col("timestamp") < end_ms)
         if is_store:
             trades = trades.where(F.col("trade_date") <= utc_day(F.lit(end_ms - 1)))
-    return trades
+    return _placed(trades, path)

@@ -1,7 +1,7 @@
 """Bars that follow a stream of trades.
 
 No trade is too late and no copy too far apart, so a watermark could never release anything and Spark's state
-store would hold every trade for ever. What arrives is appended to a log by day instead, and each batch rebuilds
+store would hold every trade for ever. What arrives is appended to a log by hour instead, and each batch rebuilds
 from that log just the bars that it touches. A replayed batch only appends copies, which the rebuild disregards.
 """
 
@@ -9,22 +9,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.functions.times import HOUR_MS, MINUTE_MS, time_bucket, utc_day
+from tallymill.functions.times import MINUTE_MS
 from tallymill.functions.trades import TRADE_KEY
 from tallymill.jobs.bar_tables import BarTable, candle_table, discrete_trade_table
 from tallymill.operators.joins import join_summary
-from tallymill.operators.market.cleaning import within_span
 from tallymill.scratch import materialize, temporary_folder
 from tallymill.sources.tables import StoredTable
-from tallymill.sources.trade_store import BY_DAY, trade_store
+from tallymill.sources.trade_store import BY_DAY, BY_DAY_AND_HOUR, filed, trade_store
 from tallymill.streaming.runner import start
 
 LATE_AFTER_MS = 10 * MINUTE_MS
 
-_ID_SPAN_SCHEMA = "symbol string, hour bigint, first_id bigint, last_id bigint, trade_date date"
+# Every so many batches, the small files of the log's current folders are merged.
+BATCHES_PER_COMPACTION = 32
+
+_ID_SPAN_SCHEMA = "symbol string, hour int, first_id bigint, last_id bigint, trade_date date"
 _OUTRANKED_SCHEMA = "delivery_id bigint, symbol string, timestamp bigint, trade_date date"
 
 
+def _log(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
+    table.journal().recover()
+    if (batch_id + 1) % BATCHES_PER_COMPACTION:
+        table.append(rows)
+    else:
+        logged = table.read_partitions(rows)
+        table.rewrite(logged.unionByName(rows, allowMissingColumns=True).select(*logged.columns).distinct())
+
+
 def live_candles(spark: SparkSession, output: str, interval: str = "1s") -> BarTable:
     """The table that ``maintain_candles`` keeps in ``output``."""
     return candle_table(spark, f"{output}/candles", interval)
@@ -33,10 +44,10 @@ def live_candles(spark: SparkSession, output: str, interval: str = "1s") -> BarT
 def maintain_candles(trades: DataFrame, output: str, every: str | None = None, interval: str = "1s") -> StreamingQuery:
     """Keep candles current while trades arrive in any order, counting each trade once however often it comes."""
 
-    def handle(batch: DataFrame, _: int) -> None:
-        log = trade_store(batch.sparkSession, f"{output}/trades", BY_DAY)
-        arrived = batch.withColumn("trade_date", utc_day("timestamp"))
-        log.append(arrived)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log = trade_store(batch.sparkSession, f"{output}/trades", BY_DAY_AND_HOUR)
+        arrived = filed(batch, BY_DAY_AND_HOUR)
+        _log(log, arrived, batch_id)
         live_candles(batch.sparkSession, output, interval).refresh(arrived, log.read_partitions(arrived))
 
     return start(trades, output, handle, every)
@@ -56,13 +67,15 @@ class _DeliveryLog:
     """All deliveries so far, the ones that an earlier delivery outranks, and which ids each hour has had."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self._deliveries = trade_store(spark, f"{output}/deliveries", BY_DAY)
+        self._deliveries = trade_store(spark, f"{output}/deliveries", BY_DAY_AND_HOUR)
         self._outranked = StoredTable(spark, f"{output}/outranked", _OUTRANKED_SCHEMA, BY_DAY)
         self._id_spans = StoredTable(spark, f"{output}/id_spans", _ID_SPAN_SCHEMA, BY_DAY)
+        for table in (self._deliveries, self._id_spans):
+            table.journal().recover()
 
-    def add(self, arrived: DataFrame, work_folder: str) -> DataFrame:
+    def add(self, arrived: DataFrame, batch_id: int, work_folder: str) -> DataFrame:
         """Log the ``arrived`` deliveries, and return all deliveries of their trades that do not count."""
-        spans = arrived.groupBy("symbol", "trade_date", time_bucket("timestamp", HOUR_MS).alias("hour")).agg(
+        spans = arrived.groupBy("symbol", *BY_DAY_AND_HOUR).agg(
             F.min("trade_id").alias("first_id"), F.max("trade_id").alias("last_id")
         )
         spans = materialize(spans, work_folder)
@@ -70,21 +83,20 @@ class _DeliveryLog:
         contested = rivals.groupBy(*TRADE_KEY).agg(F.min("delivery_id").alias("first"), F.count("*").alias("count"))
         losers = join_summary(rivals, contested.where("count > 1"), list(TRADE_KEY)).where("delivery_id > first")
         losers = materialize(losers.select("delivery_id", "symbol", "timestamp", "trade_date"), work_folder)
-        self._id_spans.append(spans)
-        self._deliveries.append(arrived)
-        self._outranked.append(losers)
+        for table, rows in ((self._id_spans, spans), (self._deliveries, arrived), (self._outranked, losers)):
+            _log(table, rows, batch_id)
         return losers
 
-    def counted(self, days: DataFrame) -> DataFrame:
-        """The deliveries of those ``days`` that are the first of their trade."""
-        outranked = self._outranked.read_partitions(days)
-        return self._deliveries.read_partitions(days).join(outranked, "delivery_id", "left_anti")
+    def counted(self, hours: DataFrame) -> DataFrame:
+        """The deliveries of those ``hours`` that are the first of their trade."""
+        outranked = self._outranked.read_partitions(hours)
+        return self._deliveries.read_partitions(hours).join(outranked, "delivery_id", "left_anti")
 
     def _earlier(self, arrived: DataFrame, spans: DataFrame) -> DataFrame:
         """The logged deliveries of the same trades. Ids count up, so few hours have spans that meet the new ones."""
         meet = F.expr("old.symbol = new.symbol AND old.first_id <= new.last_id AND new.first_id <= old.last_id")
         hours = self._id_spans.read().alias("old").join(spans.alias("new"), meet, "left_semi")
-        nearby = within_span(self._deliveries.read_partitions(hours), hours.select("hour"), HOUR_MS)
+        nearby = self._deliveries.read_partitions(hours)
         return nearby.join(arrived.select(*TRADE_KEY).distinct(), list(TRADE_KEY), "left_semi")
 
 
@@ -100,10 +112,10 @@ def maintain_discrete_trades(
         spark = batch.sparkSession
         is_late = F.col("received_at") > F.timestamp_millis(F.col("timestamp") + late_after_ms)
         batch.where(is_late).write.mode("overwrite").parquet(f"{output}/late/batch={batch_id}")
-        arrived = batch.where(~is_late).withColumn("trade_date", utc_day("timestamp"))
+        arrived = filed(batch.where(~is_late), BY_DAY_AND_HOUR)
         log = _DeliveryLog(spark, output)
         with temporary_folder(spark, "batch") as work:
-            touched = arrived.unionByName(log.add(arrived, work), allowMissingColumns=True)
+            touched = arrived.unionByName(log.add(arrived, batch_id, work), allowMissingColumns=True)
             live_discrete_trades(spark, output, interval).refresh(touched, log.counted(touched))
 
     return start(feed, output, handle, every)

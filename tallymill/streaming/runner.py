@@ -22,7 +22,7 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     reader = reader.option("maxFileAge", "36500d")
     location = SharedPath(spark, path).require()
     if location.is_folder():
-        return reader.parquet(path)
+        return reader.option("pathGlobFilter", "*.parquet").parquet(path)
     # The source takes a single file only in the form of a pattern.
     folder, _, name = location.qualified().rpartition("/")
     return reader.parquet(f"{folder}/{{{name}}}")

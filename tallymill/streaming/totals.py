@@ -14,51 +14,46 @@ from tallymill.functions import text
 from tallymill.functions.trades import TRADE_ORDER, is_finite
 from tallymill.operators.packed.statistics import summarize
 from tallymill.operators.text.words import word_uses
+from tallymill.sources.layers import LayeredTable
 from tallymill.sources.packed import with_sizes
-from tallymill.sources.tables import StoredTable, hash_bucket
 from tallymill.streaming.bars import LATE_AFTER_MS
 from tallymill.streaming.runner import start
 
 
 @dataclass(frozen=True)
 class Totals:
-    """A kind of stored totals: a table with one row per ``key``, split into ``num_buckets`` by a hash of it."""
+    """A kind of stored totals: a table with one row per ``key``."""
 
     key: str
     schema: str
-    num_buckets: int
 
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         """The totals kept in the folder ``output``."""
-        return self._table(spark, output).read().drop("bucket")
+        return self._table(spark, output).read()
 
     def maintain(self, totals: DataFrame, output: str, every: str | None) -> StreamingQuery:
         def handle(changed: DataFrame, _: int) -> None:
-            bucketed = changed.withColumn("bucket", hash_bucket(self.key, self.num_buckets))
-            self._table(changed.sparkSession, output).upsert(bucketed, [self.key])
+            self._table(changed.sparkSession, output).upsert(changed)
 
         return start(totals, output, handle, every, output_mode="update")
 
-    def _table(self, spark: SparkSession, output: str) -> StoredTable:
-        return StoredTable(spark, f"{output}/totals", f"{self.schema}, bucket int", ("bucket",), (self.key,))
+    def _table(self, spark: SparkSession, output: str) -> LayeredTable:
+        return LayeredTable(spark, f"{output}/totals", self.schema, self.key)
 
 
 FEED_BOARD = Totals(
     key="symbol",
     schema="symbol string, last_trade_id bigint, last_timestamp bigint, last_price double, "
     "num_deliveries bigint, num_late bigint, max_delay_ms bigint",
-    num_buckets=4,
 )
 WORD_COUNTS = Totals(
     key="word",
     schema="word string, script string, total_count bigint, uppercase_count bigint, num_articles bigint",
-    num_buckets=16,
 )
 PACKED_STATS = Totals(
     key="file_name",
     schema="file_name string, num_chunks bigint, damaged boolean, num_values bigint, "
     "total decimal(38,0), min_value bigint, max_value bigint",
-    num_buckets=4,
 )
 
 

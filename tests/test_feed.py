@@ -1,5 +1,7 @@
 """Merging the feed into a trade store and its candles."""
 
+import os
+
 import pytest
 
 from tallymill.functions.times import DAY_MS
@@ -7,7 +9,7 @@ from tallymill.jobs import feed
 from tallymill.jobs.bar_tables import candle_table
 from tallymill.plans.store import CANDLES_INCREMENTAL_MERGE_SQL, TRADES_UPSERT_SQL
 from tallymill.sources.catalog import read_table
-from tallymill.sources.trade_store import BY_DAY, BY_SYMBOL_AND_DAY, trade_store, write_days
+from tallymill.sources.trade_store import BY_DAY, BY_DAY_AND_BUCKET, BY_SYMBOL_AND_DAY, trade_store, write_days
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.files import data_files, dying_in_write
 from tests.made_up import NEW_YEAR, Trade, delivery, frame
@@ -30,7 +32,7 @@ def _start(spark, folder, layout=BY_DAY):
     return store, candles
 
 
-@pytest.mark.parametrize("layout", [BY_DAY, BY_SYMBOL_AND_DAY])
+@pytest.mark.parametrize("layout", [BY_DAY, BY_DAY_AND_BUCKET, BY_SYMBOL_AND_DAY])
 def test_a_corrected_time_moves_the_trade_and_other_days_stay_untouched(spark, tmp_path, layout):
     store, candles = _start(spark, tmp_path, layout)
     third_day = data_files(tmp_path, "**/trade_date=2025-01-03")
@@ -45,7 +47,7 @@ def test_a_corrected_time_moves_the_trade_and_other_days_stay_untouched(spark, t
     assert data_files(tmp_path, "*/*=*") == files
 
 
-@pytest.mark.parametrize("failing_write", [1, 2], ids=["candles", "trades"])
+@pytest.mark.parametrize("failing_write", [1, 2, 3], ids=["id spans", "candles", "trades"])
 def test_an_interrupted_merge_loses_nothing_when_run_again(spark, tmp_path, failing_write):
     store, candles = _start(spark, tmp_path)
     with dying_in_write(failing_write):
@@ -71,3 +73,17 @@ def test_a_store_refuses_another_layout(spark, tmp_path):
     store, _ = _start(spark, tmp_path)
     with pytest.raises(ValueError, match="laid out by trade_date"):
         trade_store(spark, store.path, BY_SYMBOL_AND_DAY)
+
+
+def test_a_later_merge_opens_no_other_day_and_rewrites_no_other_symbol(spark, tmp_path):
+    store = feed.start_store(frame(spark, "trades", [*STORED, Trade("XYZ", 1)]), str(tmp_path))
+    for number in (1, 2):
+        feed.merge_feed(frame(spark, "trade_feed", [delivery(number, Trade("ABC", 1, price=5.0))]), store)
+    for file in data_files(tmp_path, "trade_date=2025-01-0[23]"):
+        written = file.stat()
+        file.write_text("deliberately broken")
+        os.utime(file, ns=(written.st_atime_ns, written.st_mtime_ns))
+    before = data_files(tmp_path)
+    changes = feed.merge_feed(frame(spark, "trade_feed", [delivery(3, Trade("ABC", 2, price=7.0))]), store)
+    assert_rows(changes.select("change"), [("updated",)])
+    assert len(before) == 4 and len(before - data_files(tmp_path)) == 1

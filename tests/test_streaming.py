@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallymill.cli import STREAMS
-from tallymill.functions.times import DAY_MS
+from tallymill.functions.times import DAY_MS, HOUR_MS
 from tallymill.plans import streams as plans
 from tallymill.sources.catalog import table_path
 from tallymill.sources.ingest_log import IngestLog
@@ -17,7 +17,7 @@ from tallymill.streaming import bars, bursts, dumps, totals
 from tallymill.streaming.runner import read_stream
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.files import INTERRUPTION, failing_writes
+from tests.files import INTERRUPTION, data_files, failing_writes
 from tests.made_up import NEW_YEAR, Trade, as_arrow, delivery
 
 
@@ -138,3 +138,16 @@ def test_late_lines_extend_split_and_adopt(spark, tmp_path):
     inbox.work_off()
     expected = [(1, "один\nдва"), (3, "три\nчетыре"), (5, "пять\nшесть"), (7, "\nсемь")]
     assert_rows(dumps.live_articles(spark, inbox.output).select("line_no", "content"), expected)
+
+
+def test_a_late_trade_opens_no_hour_in_between_and_the_log_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bars, "BATCHES_PER_COMPACTION", 3)
+    inbox = Inbox(spark, tmp_path, "trades", bars.maintain_candles)
+    for batch, hours in enumerate([(0, 5, 9), (0, 9), (0, 9)]):
+        trades = [Trade("ABC", 10 * hour + batch, timestamp=NEW_YEAR + hour * HOUR_MS) for hour in hours]
+        inbox.deliver(as_arrow("trades", trades))
+        inbox.work_off()
+        for file in data_files(inbox.output, "trades/*/hour=5"):
+            file.write_text("deliberately broken")
+    assert_rows(bars.live_candles(spark, inbox.output).read().select("num_trades"), [(3,), (1,), (3,)])
+    assert len(data_files(inbox.output, "trades/*/hour=*")) == 3
