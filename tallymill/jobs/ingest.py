@@ -1,7 +1,8 @@
 """Jobs that bring daily trade archives into the trade store.
 
-Every archive is checked in full before any of its trades is written, so a bad day stores nothing and never stops
-a run. Each job returns its outcomes, and those of the jobs that load are kept in the store's ``IngestLog``:
+Every archive is inflated once, into a scratch table, and checked in full before any of its trades is written. A bad
+day thus stores nothing and never stops a run. Each job returns its outcomes, and those of the jobs that load are kept
+in the store's ``IngestLog``:
 
 ``loaded``      the archive's trades now are the day's whole content
 ``missing``     the host has no archive for the day
@@ -27,6 +28,8 @@ from tallymill.sources.parquet import write_table
 from tallymill.sources.tables import StoredTable
 from tallymill.sources.trade_store import BY_SYMBOL_AND_DAY, trade_store
 
+_FETCHED = (*VERSION, "fetch_error")
+
 
 def requests_for(
     spark: SparkSession, symbols: Sequence[str], start_date: date | None = None, end_date: date | None = None
@@ -43,8 +46,8 @@ def _open_store(spark: SparkSession, path: str) -> tuple[StoredTable, IngestLog]
     return store, IngestLog(spark, path)
 
 
-def _outcomes(manifest: DataFrame, fetched: DataFrame) -> DataFrame:
-    verdicts = archives.inspect(fetched, [*VERSION, "fetch_error"])
+def _outcomes(manifest: DataFrame, blocks: DataFrame) -> DataFrame:
+    verdicts = archives.inspect(blocks, _FETCHED)
     return manifest.join(verdicts, list(DAY), "left").selectExpr(
         *DAY,
         "archive_id",
@@ -54,10 +57,10 @@ def _outcomes(manifest: DataFrame, fetched: DataFrame) -> DataFrame:
     )
 
 
-def _load(candidates: DataFrame, outcomes: DataFrame, key: Sequence[str], store: StoredTable) -> None:
-    """Replace the days of those ``candidates`` whose outcome, found by ``key``, is ``loaded``."""
+def _load(blocks: DataFrame, outcomes: DataFrame, key: Sequence[str], store: StoredTable) -> None:
+    """Replace the days of those archives whose outcome, found by ``key``, is ``loaded``."""
     loaded = outcomes.where("status = 'loaded'")
-    trades = archives.trades_of(candidates, loaded, key)
+    trades = archives.trades_of(blocks, loaded, key)
     store.replace(trades, emptied=loaded.where("num_trades = 0"), distributed=True)
 
 
@@ -84,12 +87,12 @@ def ingest(requests: DataFrame, host: ArchiveHost, store_path: str, *, resume: b
         if resume:
             kept = materialize(_kept_days(manifest, store, log), work)
             manifest = manifest.join(kept, list(DAY), "left_anti")
-        fetched = host.fetch(manifest, work)
-        outcomes = _outcomes(manifest, fetched)
+        blocks = materialize(archives.inflate(host.fetch(manifest, work), _FETCHED), work)
+        outcomes = _outcomes(manifest, blocks)
         if resume:
             outcomes = outcomes.unionByName(kept, allowMissingColumns=True)
         with log.run(outcomes) as recorded:
-            _load(fetched, recorded, DAY, store)
+            _load(blocks, recorded, DAY, store)
     return recorded
 
 
@@ -97,7 +100,7 @@ def check_archives(requests: DataFrame, host: ArchiveHost, output: str) -> DataF
     """Fetch and check the requested days without storing trades; save and return the outcomes ``ingest`` would have."""
     manifest = archives.manifest(requests, host.base_url)
     with temporary_folder(requests.sparkSession, "ingest") as work:
-        return write_table(_outcomes(manifest, host.fetch(manifest, work)), output)
+        return write_table(_outcomes(manifest, archives.inflate(host.fetch(manifest, work), _FETCHED)), output)
 
 
 def reload_archives(published: DataFrame, store_path: str) -> DataFrame:
@@ -116,13 +119,11 @@ def reload_archives(published: DataFrame, store_path: str) -> DataFrame:
         .when(F.col("archive_id") >= F.greatest(newest_good, "due_from"), "loaded")
         .otherwise("superseded")
     )
-    outcomes = (
-        archives.inspect(published, VERSION)
-        .join(due, list(DAY), "left")
-        .select(*VERSION, status.alias("status"), "error", "num_trades")
-    )
-    with log.run(outcomes) as recorded:
-        _load(published, recorded, ["archive_id"], store)
+    with temporary_folder(spark, "reload") as work:
+        blocks = materialize(archives.inflate(published), work)
+        verdicts = archives.inspect(blocks).join(due, list(DAY), "left")
+        with log.run(verdicts.select(*VERSION, status.alias("status"), "error", "num_trades")) as recorded:
+            _load(blocks, recorded, ["archive_id"], store)
     return recorded
 
 

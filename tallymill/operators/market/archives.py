@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.trades import DAY, TRADE_FIELDS
 from tallymill.operators.market.csv_lines import line_status, with_trade_fields
 from tallymill.sources.tables import MIN_FILE_ROWS, writing_tasks
-from tallymill.sources.zips import OnDamage, block_lines, member_blocks, member_lines
+from tallymill.sources.zips import OnDamage, block_lines, member_blocks
 
 VERSION = (*DAY, "archive_id")
 
@@ -36,14 +36,19 @@ def manifest(requests: DataFrame, base_url: str) -> DataFrame:
     )
 
 
-def inspect(archives: DataFrame, keys: Sequence[str]) -> DataFrame:
+def inflate(archives: DataFrame, keys: Sequence[str] = VERSION) -> DataFrame:
+    """The text of ``archives`` in blocks. Save them to both ``inspect`` them and take the ``trades_of`` them."""
+    return member_blocks(archives, keys, OnDamage.APPEND)
+
+
+def inspect(blocks: DataFrame, keys: Sequence[str] = VERSION) -> DataFrame:
     """One row per archive: its ``keys``, its first ``error`` or null if it is good, and then its ``num_trades``.
 
     An archive is good if its first member reads intact and every non-empty line of it is a trade.
     """
     # With the error as a key the pass over the lines is a hash aggregate; taking its maximum would sort them.
     findings = (
-        member_lines(archives, keys, OnDamage.APPEND)
+        block_lines(blocks, keys)
         .withColumn("status", line_status())
         .groupBy(*keys, "error")
         .agg(
@@ -58,17 +63,16 @@ def inspect(archives: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def trades_of(archives: DataFrame, verdicts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The typed trades of those ``archives`` whose ``key`` is among the saved, good ``verdicts`` of ``inspect``.
+def trades_of(blocks: DataFrame, verdicts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The typed trades of those ``blocks`` whose ``key`` is among the saved, good ``verdicts`` of ``inspect``.
 
     The verdicts tell the size of the work, so the result comes ready for writing: evenly spread, with a small
     archive in one task and a large one in long stretches.
     """
     num_trades, num_archives = verdicts.selectExpr("zeroifnull(sum(num_trades))", "count(*)").first()
-    num_tasks = writing_tasks(archives.sparkSession, num_trades, num_archives)
+    num_tasks = writing_tasks(blocks.sparkSession, num_trades, num_archives)
     stretch = F.expr(f"first_line_no DIV {max(num_trades // (2 * num_tasks), MIN_FILE_ROWS)}")
-    blocks = member_blocks(archives.join(verdicts, list(key), "left_semi"), VERSION, OnDamage.FAIL)
-    lines = block_lines(blocks.repartition(num_tasks, *DAY, stretch), VERSION)
+    lines = block_lines(blocks.join(verdicts, list(key), "left_semi").repartition(num_tasks, *DAY, stretch), VERSION)
     return with_trade_fields(lines.where("line != ''")).select(*VERSION, *TRADE_FIELDS)
 
 

@@ -88,8 +88,9 @@ def reconcile(trades: DataFrame, published: DataFrame) -> DataFrame:
     Counts the trade ids that only one side has, and those on both whose price, quantity or time differ or match.
     """
     chosen = newest_versions(published, trades.select("symbol").distinct())
-    good_days = materialize(archives.inspect(chosen, archives.VERSION).where("error IS NULL"))
-    in_archive = archives.trades_of(published, good_days, ["archive_id"])
+    blocks = materialize(archives.inflate(chosen))
+    good_days = materialize(archives.inspect(blocks).where("error IS NULL"))
+    in_archive = archives.trades_of(blocks, good_days, ["archive_id"])
     in_store = trades.withColumn("trade_date", utc_day("timestamp")).join(good_days, list(DAY), "left_semi")
     terms = ("price", "quantity", "timestamp")
     both = in_archive.select(*DAY, "trade_id", *terms, F.lit(False).alias("is_stored")).union(

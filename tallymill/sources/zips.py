@@ -33,8 +33,29 @@ class OnDamage(Enum):
     REPLACE = auto()
     # Give an error after whatever was read before it.
     APPEND = auto()
-    # Fail the task so that Spark repeats it. For archives known to be good, where only the storage can be at fault.
-    FAIL = auto()
+
+
+class StorageError(Exception):
+    """The storage failed, which says nothing about the archive. This fails the task, and Spark repeats it."""
+
+
+class _StoredFile(io.RawIOBase):
+    """A file whose failed reads cannot be mistaken for the ``OSError`` with which a decompressor reports damage."""
+
+    def __init__(self, file: IO[bytes]):
+        self._file = file
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def read(self, size: int = -1) -> bytes:
+        try:
+            return self._file.read(None if size < 0 else size)
+        except OSError as error:
+            raise StorageError(str(error)) from error
 
 
 class _Block(NamedTuple):
@@ -66,7 +87,7 @@ def _member_blocks(source: bytes | str | None, on_damage: OnDamage) -> Iterator[
         try:
             if file.seek(0, io.SEEK_END) < _SMALLEST_ARCHIVE_BYTES:
                 raise zipfile.BadZipFile("File is not a zip file: it is too short")
-            with zipfile.ZipFile(file) as archive:
+            with zipfile.ZipFile(_StoredFile(file)) as archive:
                 if not archive.infolist():
                     raise zipfile.BadZipFile("the archive has no members")
                 member = archive.infolist()[0]
@@ -83,8 +104,6 @@ def _member_blocks(source: bytes | str | None, on_damage: OnDamage) -> Iterator[
                 if line_no == 1:
                     yield _Block(member.filename)
         except _DAMAGE as error:
-            if on_damage is OnDamage.FAIL:
-                raise
             yield _Block(error=f"{type(error).__name__}: {error}")
 
 
@@ -132,6 +151,7 @@ def block_lines(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def member_lines(archives: DataFrame, keys: Sequence[str], on_damage: OnDamage = OnDamage.REPLACE) -> DataFrame:
+def member_lines(archives: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``block_lines`` of all archives. One task inflates an archive, but its blocks are then shared out."""
-    return block_lines(member_blocks(archives, keys, on_damage).hint("rebalance", *keys, "first_line_no"), keys)
+    blocks = member_blocks(archives, keys, OnDamage.REPLACE)
+    return block_lines(blocks.hint("rebalance", *keys, "first_line_no"), keys)

@@ -5,18 +5,18 @@ from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
-from pyspark.errors import PythonException
 
 from tallymill.functions.times import DAY_MS
 from tallymill.jobs import csv_files, ingest
-from tallymill.operators.market.archives import trades_of
+from tallymill.jobs.bars import build_candles, build_discrete_trades
+from tallymill.operators.market.sequences import price_spikes
 from tallymill.plans import ingest as plans
 from tallymill.plans.steps import zip_csv_scan
 from tallymill.plans.streams import stream_archive_ingest
 from tallymill.scratch import CHECKPOINT_SETTING
 from tallymill.sources import hosts, zips
 from tallymill.sources.ingest_log import IngestLog
-from tallymill.sources.trade_store import trade_store, write_days
+from tallymill.sources.trade_store import read_trades, trade_store, write_days
 from tests import brute_force
 from tests.brute_force import archive_trades, days_asked, grouped, load, newest_archives
 from tests.comparing import assert_rows, rows_of
@@ -149,11 +149,28 @@ def test_members_longer_than_a_block_keep_their_lines_and_are_verified_first(spa
     assert_rows(found.select("archive_id", "line_no", "status", "line"), expected)
 
 
-def test_an_archive_that_turns_unreadable_after_its_check_fails_the_load(spark):
-    damaged = frame(spark, "trade_archives", [archive(1, "A", 1, with_bad_checksum(EIGHT_TRADES_CSV))])
-    passed = damaged.selectExpr("archive_id", "8 AS num_trades")
-    with pytest.raises(PythonException, match="Bad CRC-32"):
-        trades_of(damaged, passed, ["archive_id"]).collect()
+def test_a_storage_fault_fails_the_task_instead_of_condemning_the_archive(monkeypatch):
+    class Unreachable(io.BytesIO):
+        def read(self, size=None):
+            raise OSError("connection reset")
+
+    monkeypatch.setattr(zips, "open_input", lambda _: Unreachable(zipped(EIGHT_TRADES_CSV)))
+    with pytest.raises(zips.StorageError, match="connection reset"):
+        list(zips._member_blocks("store://archive.zip", zips.OnDamage.APPEND))
+
+
+def test_empty_fields_and_a_stray_file_do_not_stop_the_way_from_archive_to_bars(spark, tmp_path, caplog):
+    lines = [f"{number},{9 if number == 3 else 1},1,1,{NEW_YEAR + number},True,True" for number in range(7)]
+    lines += ["7,1,1,1,,True,True", f",1,1,1,{NEW_YEAR},True,True", f"8,,,,{NEW_YEAR},,"]
+    store = str(tmp_path / "store")
+    ingest.reload_archives(frame(spark, "trade_archives", [archive(1, "A", 1, zipped("\n".join(lines)))]), store)
+    (tmp_path / "store/symbol=A/trade_date=2025-01-01/notes.txt").write_text("not Parquet")
+    candles = build_candles(spark, store, str(tmp_path / "candles"), "1s")
+    assert_rows(candles.select("open_time", "high", "num_trades"), [(NEW_YEAR, 9.0, 8)])
+    assert "Setting aside 2 trades" in caplog.text
+    sides = build_discrete_trades(spark, store, str(tmp_path / "sides"), "1s")
+    assert_rows(sides.select("open_time", "side", "num_trades"), [(NEW_YEAR, "sell", 7), (NEW_YEAR, "buy", 1)])
+    assert_rows(price_spikes(read_trades(spark, store)).select("trade_id", "direction"), [(3, "up")])
 
 
 class TestFolderHost:
