@@ -1,11 +1,15 @@
 """Running many ready-made queries at once; on small tables they spend most of their time waiting."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.cli import Query
 
@@ -13,10 +17,11 @@ QUERIES_AT_ONCE = 6
 
 
 class Finished(NamedTuple):
-    """A query's rows, and the physical plan of its last step."""
+    """A query's rows, the physical plan of its last step, and those of all steps that it wrote to a table."""
 
     rows: pa.Table
     plan: str
+    written_plans: list[str]
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -25,10 +30,21 @@ def plan_of(rows: DataFrame) -> str:
 
 def run_queries(spark: SparkSession, tables: str, queries: Iterable[Query]) -> dict[Query, Future[Finished]]:
     """Run all ``queries`` to their end. A failure is raised when that query's result is asked for."""
+    write, for_each_batch, written = DataFrameWriter.parquet, DataStreamWriter.foreachBatch, ContextVar("written")
+
+    def recording_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        written.get().append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    def in_the_querys_context(writer: DataStreamWriter, handle: Callable) -> DataStreamWriter:
+        return for_each_batch(writer, partial(copy_context().run, handle))
 
     def run(query: Query) -> Finished:
+        written.set([])
         result = query(spark, tables)
-        return Finished(result.toArrow(), plan_of(result))
+        return Finished(result.toArrow(), plan_of(result), written.get())
 
-    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        patch.setattr(DataFrameWriter, "parquet", recording_write)
+        patch.setattr(DataStreamWriter, "foreachBatch", in_the_querys_context)
         return {query: pool.submit(run, query) for query in sorted(queries, key=lambda query: query.__name__)}

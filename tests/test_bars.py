@@ -5,7 +5,7 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-from tallymill.functions.times import DAY_MS, MINUTE_MS, time_bucket
+from tallymill.functions.times import DAY_MS, MINUTE_MS, Intervals, time_bucket
 from tallymill.jobs.bars import build_candles, build_discrete_trades
 from tallymill.operators.market import bars
 from tallymill.plans import bars as plans
@@ -155,6 +155,23 @@ def test_the_draw_depends_on_the_seed_and_not_on_the_partitioning(spark, sample_
     assert drawn != set(rows_of(bars.random_trades(trades, MINUTE_MS, seed=2)))
 
 
+@pytest.mark.parametrize("intervals", [["1s"], ["500ms", "1s"]])
+def test_a_candles_random_price_is_uniform_and_follows_the_seed_but_not_the_partitioning(spark, intervals):
+    trades = spark.range(20_000).selectExpr(
+        "'ABC' AS symbol", "id AS trade_id", "200 * id AS timestamp", "double(id % 5) AS price", "1D AS quantity"
+    )
+
+    def drawn(rows, seed):
+        candles = bars.candles_with_random_price(rows, Intervals(intervals), seed=seed)
+        return dict(rows_of(candles.where("interval_ms = 1000").select("open_time", "random")))
+
+    prices = drawn(trades, seed=1)
+    # Each of five prices is expected 800 times, with a standard deviation of 25.
+    assert all(700 < list(prices.values()).count(price) < 900 for price in range(5))
+    assert prices == drawn(trades.repartition(7), seed=1)
+    assert 700 < len(prices.items() & drawn(trades, seed=2).items()) < 900
+
+
 def test_the_tape_is_in_time_order(spark, sample_tables):
     keys = rows_of(sort_bars(spark, sample_tables).select("open_time", "symbol", "side"))
     assert keys == sorted(keys)
