@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.operators.market import series
-from tallymill.plans.shared_sql import CANDLE_COLUMNS, MINUTE_CANDLES, USABLE_TRADES
+from tallymill.operators.market import backtest, series
+from tallymill.plans.shared_sql import CANDLE_COLUMNS, DISTINCT_USABLE_TRADES, MINUTE_CANDLES, USABLE_TRADES
 from tallymill.sources.catalog import read_table
 
 
@@ -105,3 +105,35 @@ DAILY_PRICE_RISK_SQL = f"""
 def candle_exponential_averages(spark: SparkSession, tables: str) -> DataFrame:
     """The 12- and 26-minute exponential averages and the 14-minute relative strength index of every minute close."""
     return series.exponential_averages(read_table(spark, tables, "trades"))
+
+
+def breakout_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """The round trips of buying above and selling below the range of the last twenty candles, with their growth."""
+    return backtest.breakout_round_trips(read_table(spark, tables, "trades"))
+
+
+BREAKOUT_BACKTEST_SQL = f"""
+    WITH fills AS ({DISTINCT_USABLE_TRADES}),
+    seconds AS (
+        SELECT symbol, side, floor(timestamp / 1000) * 1000 AS time, sum(price * quantity) / sum(quantity) AS price
+        FROM fills
+        GROUP BY ALL
+    ),
+    signals AS (
+        SELECT symbol, open_time + 60000 AS time,
+               CASE WHEN close > max(high) OVER recent THEN 'buy' WHEN close < min(low) OVER recent THEN 'sell' END side
+        FROM (SELECT symbol, open_time, {CANDLE_COLUMNS} FROM fills GROUP BY ALL)
+        WINDOW recent AS (PARTITION BY symbol ORDER BY open_time ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+        QUALIFY count(*) OVER recent = 20 AND side IS NOT NULL
+    ),
+    orders AS (FROM signals QUALIFY side != lag(side, 1, 'sell') OVER (PARTITION BY symbol ORDER BY time))
+    SELECT symbol, time AS entry_time, lead(time) OVER history AS exit_time, price AS entry_price,
+           lead(price) OVER history AS exit_price, exit_price / entry_price AS growth
+    FROM (
+        SELECT orders.*, price
+        FROM orders ASOF LEFT JOIN seconds
+            ON orders.symbol = seconds.symbol AND orders.side = seconds.side AND orders.time <= seconds.time
+    )
+    WINDOW history AS (PARTITION BY symbol ORDER BY time)
+    QUALIFY side = 'buy'
+"""
