@@ -108,7 +108,7 @@ def _csv_bars(spark: SparkSession, args: argparse.Namespace) -> None:
 def _candles(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build candles from trades in Parquet."""
     options = {"seed": args.seed, "time_unit": args.time_unit, "per_symbol": not args.one_series}
-    bars.build_candles(spark, args.input, args.output, args.interval, **options)
+    bars.build_candles(spark, args.input, args.output, args.interval, as_published=args.as_published, **options)
 
 
 def _discrete_trades(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,7 +138,8 @@ def _load_dump(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _analyze_dump(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the report on the words, abbreviations and names of dump files."""
-    print(format_report(corpus.analyze_dump(spark, args.input, read_lexicon(spark, args.lexicon)).collect()))
+    findings = corpus.analyze_dump(spark, args.input, read_lexicon(spark, args.lexicon), args.full_names)
+    print(format_report(findings.collect()))
 
 
 def _merge_dump(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -199,12 +200,15 @@ def _parser() -> argparse.ArgumentParser:
         building.add_argument("--interval", required=True, nargs="+", choices=intervals)
         building.add_argument("--one-series", action="store_true", help="do not keep symbols apart")
     candles.add_argument("--seed", type=int, default=0, help="decides each candle's random price")
+    candles.add_argument("--as-published", action="store_true", help="also skip trades without a price or quantity")
     for timed in (candles, discrete, command(_roll_up, "input", "output")):
         timed.add_argument("--time-unit", choices=TIME_UNITS, default="ms", help="the unit of the input's times")
     command(_merge_feed, "input", "output").add_argument("--candles", help="a table of minute candles to keep in step")
 
     command(_load_dump, "input", "output")
-    command(_analyze_dump, "input").add_argument("--lexicon", help="a .parquet table or CSV file of word and kind")
+    analysis = command(_analyze_dump, "input")
+    analysis.add_argument("--lexicon", help="a .parquet table or CSV file of word and kind")
+    analysis.add_argument("--full-names", action="store_true", help="also list two-word names")
     merging = command(_merge_dump, "input", "output")
     merging.add_argument("--count-words", action="store_true", help="keep a table of word counts from now on")
 

@@ -25,7 +25,7 @@ MIN_WORD_LETTERS = 2
 
 def cleaned(text: Column | str, keep: str) -> Column:
     """``text`` without the characters that are not Russian letters, white space or in the class ``keep``."""
-    # Equal to one negated class, but most characters are settled by the single range, three times as fast.
+    # Equal to one negated class, but most characters are settled by the single range, about twice as fast.
     return F.regexp_replace(text, rf"[^А-я](?<![\sёЁ{keep}])", "")
 
 

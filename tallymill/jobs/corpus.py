@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import text
 from tallymill.operators.text import names, words
-from tallymill.operators.text.dumps import assemble_articles, assemble_contents, headers
-from tallymill.operators.text.report import corpus_report
+from tallymill.operators.text.dumps import assemble_articles, content_lines, file_summaries, with_article_ids
+from tallymill.operators.text.keywords import keywords
+from tallymill.operators.text.report import corpus_report, full_name_section
 from tallymill.operators.text.tokens import raw_token_counts, shared_token_counts, word_occurrences
 from tallymill.operators.versions import change_from, highest_version
 from tallymill.scratch import materialize, temporary_folder
+from tallymill.sources.layers import LayeredTable
 from tallymill.sources.lines import read_lines
 from tallymill.sources.parquet import require_apart, write_table
-from tallymill.sources.tables import Journal, Rewrite, StoredTable, hash_bucket
+from tallymill.sources.tables import Journal
 
 logger = logging.getLogger(__name__)
 
-DEFAULT_BUCKETS = 16
-
+_ARTICLE = ("url", "title", "content")
 _FIRST_COUNT = "first-word-count"
 
 
@@ -28,21 +29,29 @@ def read_dump(spark: SparkSession, source: str) -> DataFrame:
     return assemble_articles(read_lines(spark, source)).drop("num_lines")
 
 
-def load_dump(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Save the articles of the dump at ``source`` in place of earlier output, log their number and return them."""
+def load_dump(spark: SparkSession, source: str, output: str, with_ids: bool = True) -> DataFrame:
+    """Save the articles of the dump at ``source`` in place of earlier output, log their number and return them.
+
+    ``with_ids`` adds the ``article_id`` that makes the output a standard ``articles`` table.
+    """
     require_apart(spark, source, output)
-    articles = write_table(read_dump(spark, source), output)
+    lines = read_lines(spark, source)
+    articles = assemble_articles(lines).drop("num_lines")
+    articles = write_table(with_article_ids(articles, lines) if with_ids else articles, output)
     logger.info("Loaded %d articles from %s", articles.count(), source)
     return articles
 
 
-def analyze_dump(spark: SparkSession, source: str, lexicon: DataFrame) -> DataFrame:
+def analyze_dump(spark: SparkSession, source: str, lexicon: DataFrame, full_names: bool = False) -> DataFrame:
     """The corpus report of the dump at ``source``; ``format_report`` turns its rows into text.
 
-    The text is tokenized once, and all six findings are drawn from the token counts.
+    The text is tokenized once, and all six findings are drawn from the token counts. The optional section on
+    two-word ``full_names`` takes a second pass.
     """
     lines = read_lines(spark, source)
-    return corpus_report(headers(lines), materialize(shared_token_counts(assemble_contents(lines))), lexicon)
+    files = materialize(file_summaries(lines))
+    report = corpus_report(files, materialize(shared_token_counts(content_lines(lines, files))), lexicon)
+    return report.union(full_name_section(assemble_articles(lines), lexicon)) if full_names else report
 
 
 def write_vocabulary(articles: DataFrame, output: str) -> DataFrame:
@@ -50,48 +59,44 @@ def write_vocabulary(articles: DataFrame, output: str) -> DataFrame:
     return write_table(words.vocabulary(articles), output)
 
 
+def write_keywords(articles: DataFrame, output: str) -> DataFrame:
+    """Save and return the keywords of each of ``articles``."""
+    return write_table(keywords(articles), output)
+
+
 def write_name_index(articles: DataFrame, lexicon: DataFrame, output: str) -> DataFrame:
     """Save and return the index of listed names, ordered by name so that a lookup opens few files."""
     return write_table(names.name_index(articles, lexicon), output, ["name", "article_id"])
 
 
-def _compared(incoming: DataFrame, former: DataFrame) -> DataFrame:
-    """``url``, ``bucket`` and ``change`` of each incoming article."""
-    version = F.struct("title", "content")
-    compared = incoming.join(former.select("url", version.alias("former")), "url", "left")
-    return compared.select("url", "bucket", change_from(F.col("former"), version).alias("change"))
+def _with_digest(articles: DataFrame) -> DataFrame:
+    return articles.select(*_ARTICLE, F.sha2(F.to_json(F.struct("title", "content")), 256).alias("digest"))
 
 
 class Corpus:
     """A folder with the newest version of each article by URL and, if asked for, the counts of their words.
 
-    Both tables are split into ``num_buckets`` by a hash of their key, and a merge rewrites only the buckets that
-    it changes. The number must stay the same for the life of the folder.
+    A merge compares digests, so it reads no stored text to see what is new, and it writes only the rows that change.
     """
 
-    def __init__(self, spark: SparkSession, path: str, num_buckets: int = DEFAULT_BUCKETS):
-        self._num_buckets = num_buckets
-        self._articles = StoredTable(
-            spark, f"{path}/articles", "url string, title string, content string, bucket int", ("bucket",), ("url",)
-        )
-        self._word_counts = StoredTable(
-            spark, f"{path}/word_counts", "word string, count bigint, bucket int", ("bucket",), ("word",)
-        )
-        self._journal = Journal(f"{path}/_journal", self._articles, self._word_counts)
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "url string, title string, content string, digest string"
+        self._articles = LayeredTable(spark, f"{path}/articles", schema, "url")
+        self._word_counts = LayeredTable(spark, f"{path}/word_counts", "word string, count bigint", "word")
+        self._journal = Journal(f"{path}/_journal", self._articles.stored, self._word_counts.stored)
 
     def articles(self) -> DataFrame:
-        return self._articles.read().drop("bucket")
+        return self._articles.read().select(*_ARTICLE)
 
     def word_counts(self) -> DataFrame:
         """Each normalized ``word`` of the stored articles with its ``count``."""
-        return self._word_counts.read().drop("bucket")
+        return self._word_counts.read().where("count > 0")
 
     def create(self, articles: DataFrame) -> None:
         """Start the corpus with each URL's row of highest ``article_id``. The folder must not hold one yet."""
-        if self._articles.exists():
-            raise FileExistsError(f"{self._articles.path} already holds a corpus")
-        newest = highest_version(articles, ["url"], "article_id").select("url", "title", "content")
-        self._articles.replace(self._in_buckets(newest, "url").hint("rebalance", "bucket"), distributed=True)
+        if self._articles.stored.exists():
+            raise FileExistsError(f"{self._articles.stored.path} already holds a corpus")
+        self._articles.create(_with_digest(highest_version(articles, ["url"], "article_id")))
 
     def count_words(self) -> None:
         """Count the words of the stored articles, unless that was done before. Merges then keep the counts current."""
@@ -100,7 +105,7 @@ class Corpus:
             return
         counts = words.word_counts(raw_token_counts(self.articles()))
         counts = counts.groupBy(text.normalized("raw_word").alias("word")).agg(F.sum("count").alias("count"))
-        self._word_counts.replace(self._in_buckets(counts, "word"))
+        self._word_counts.create(counts)
         self._journal.mark_applied(_FIRST_COUNT)
 
     def merge(self, dump_articles: DataFrame) -> DataFrame:
@@ -112,20 +117,21 @@ class Corpus:
         self._journal.recover()
         with temporary_folder(dump_articles.sparkSession, "merge") as work:
             incoming = highest_version(dump_articles, ["url"], F.struct("file_name", "line_no"))
-            incoming = materialize(self._in_buckets(incoming.select("url", "title", "content"), "url"), work)
-            former = self._articles.read_partitions(incoming).join(incoming, "url", "left_semi")
-            changes = materialize(_compared(incoming, former))
+            incoming = materialize(_with_digest(incoming), work)
+            former = self._articles.read().join(incoming, "url", "left_semi").selectExpr("url", "digest AS former")
+            change = change_from(F.col("former"), F.col("digest")).alias("change")
+            changes = materialize(incoming.join(former, "url", "left").select("url", change))
             changed = changes.where("change != 'unchanged'")
-            stored = self._articles.read_partitions(changed)
-            added, replaced = (rows.join(changed, "url", "left_semi") for rows in (incoming, stored))
-            rewrites = [Rewrite(self._articles, stored.join(changed, "url", "left_anti").unionByName(added))]
+            added = incoming.join(changed, "url", "left_semi")
+            rewrites = [self._articles.change(added)]
             if self._journal.has_applied(_FIRST_COUNT):
-                rewrites.append(self._corrected_counts(added, replaced, work))
+                counts = self._corrected_counts(added, self.articles().join(changed, "url", "left_semi"), work)
+                rewrites.append(self._word_counts.change(counts))
             self._journal.apply(*rewrites)
-        return changes.drop("bucket")
+        return changes
 
-    def _corrected_counts(self, added: DataFrame, replaced: DataFrame, work_folder: str) -> Rewrite:
-        """Add the words of the new versions and take away those of the former ones; drop words that reach zero."""
+    def _corrected_counts(self, added: DataFrame, replaced: DataFrame, work_folder: str) -> DataFrame:
+        """The new counts of the words that the new versions use more or less often than the former ones."""
         signed = added.selectExpr("content", "1L AS sign").union(replaced.selectExpr("content", "-1L"))
         corrections = (
             word_occurrences(signed, "sign")
@@ -133,14 +139,6 @@ class Corpus:
             .agg(F.sum("sign").alias("count"))
             .where("count != 0")
         )
-        corrections = materialize(self._in_buckets(corrections, "word"), work_folder)
-        counts = (
-            self._word_counts.read_partitions(corrections)
-            .unionByName(corrections)
-            .groupBy("word", "bucket")
-            .agg(F.sum("count").alias("count"))
-        )
-        return Rewrite(self._word_counts, counts.where("count > 0"), may_empty=corrections)
-
-    def _in_buckets(self, rows: DataFrame, key: str) -> DataFrame:
-        return rows.withColumn("bucket", hash_bucket(key, self._num_buckets))
+        corrections = materialize(corrections, work_folder)
+        former = self.word_counts().join(corrections, "word", "left_semi")
+        return former.unionByName(corrections).groupBy("word").agg(F.sum("count").alias("count"))

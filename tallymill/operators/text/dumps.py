@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.ordering import BLOCK, running_maxima
+from tallymill.operators.ordering import BLOCK, ranked, running_maxima
 
 # A header: a URL without white space, a tab, a non-empty title and another tab.
 HEADER_PATTERN = r"^https?://\S+\t[^\t]+\t"
@@ -11,6 +11,7 @@ NEAR_HEADER_PATTERN = r"^ *(?i:https?)://"
 
 BLOCK_LINES = 4096
 
+_LINE_BITS = 38
 _ARTICLE_FIELDS = ("url", "title", "content")
 
 
@@ -49,12 +50,12 @@ def line_owners(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     )
 
 
-def _joined_lines(lines: DataFrame, block_lines: int, *within: str) -> DataFrame:
-    """The ``text`` of each article's lines, from its first ``line_no``, kept apart by the columns ``within``."""
+def _joined_lines(lines: DataFrame, block_lines: int) -> DataFrame:
+    """The ``text`` of each article's lines, from its first ``line_no``."""
     return (
         _with_header(lines, F.col("line_no"), block_lines)
         .where("header IS NOT NULL")
-        .groupBy("file_name", "header", *within)
+        .groupBy("file_name", "header")
         .agg(
             F.min("line_no").alias("line_no"),
             F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n").alias("text"),
@@ -73,10 +74,26 @@ def assemble_articles(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataF
     return articles.select("file_name", "line_no", *_ARTICLE_FIELDS, "num_lines")
 
 
-def assemble_contents(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """The reassembled ``content`` of all articles, with one that crosses a block border left in one row per block.
+def with_article_ids(articles: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give the ``articles`` of ``lines`` an ``article_id`` that rises with their file's name and their line in it."""
+    files = ranked(lines.select("file_name", F.lit(1).alias("count")).distinct(), "count", "file_name")
+    article_id = F.shiftleft(F.col("position") - 1, _LINE_BITS) + F.col("line_no")
+    return articles.join(files, "file_name").select(article_id.alias("article_id"), *articles.columns)
 
-    No token crosses a line, so word statistics come out the same, with one shuffle less and no outsized row.
+
+def file_summaries(lines: DataFrame) -> DataFrame:
+    """Per ``file_name`` with a header: the line of its ``first_header``, and its ``num_articles``."""
+    by_file = headers(lines).groupBy("file_name")
+    return by_file.agg(F.min("line_no").alias("first_header"), F.count("*").alias("num_articles"))
+
+
+def content_lines(lines: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The ``content`` of all articles, line by line, given the ``file_summaries``.
+
+    No token crosses a line, so word statistics come out as from whole articles, and the text is neither sorted nor
+    put together.
     """
-    content = F.expr(r"IF(line_no = header, split(text, '\t', 3)[2], text)")
-    return _joined_lines(lines, block_lines, BLOCK).select(content.alias("content"))
+    owned = lines.join(summaries, "file_name").where("line_no >= first_header")
+    after_title = F.split("line", "\t", len(_ARTICLE_FIELDS))[2]
+    content = F.when(F.col("line").rlike(HEADER_PATTERN), after_title).otherwise(F.col("line"))
+    return owned.select(content.alias("content"))

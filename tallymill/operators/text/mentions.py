@@ -1,12 +1,15 @@
 """Counting mentions per person, whichever way the text names them.
 
-The people are taken from the corpus itself: two adjacent capitalized words that the lexicon or plain repetition
-vouches for. Words are compared by stem, which merges their case forms. A lone surname, a lone given name or an
-initial with a surname then goes to the fitting person whom the same article names most often in full. If the
-article names none, it goes to the corpus's only fitting person, and where several fit it is left uncounted.
+The people are taken from the corpus itself: a given name and a surname, perhaps with a patronymic between them, that
+the lexicon or plain repetition vouches for. Words are compared by stem, which merges their case forms; a man and a
+woman whose names share the stems are kept apart where the corpus shows that there are both.
+
+A lone surname or given name, a given name with its patronymic, or an initial with a surname then goes to the fitting
+person whom the same article names most often in full. If the article names none, it goes to the corpus's only fitting
+person. Where several fit it is counted as unresolved, under a null person. No word is part of two mentions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions import text
@@ -20,9 +23,19 @@ from tallymill.scratch import materialize
 _ENDINGS = "[ое]го|[оеыи]м|[аеиоуыэюяйь]"
 # The vowel that drops out when a name like Павел or Кравец is inflected.
 _FLEETING_VOWEL = "(?<=...)е(?=[лц]$)"
+# The stem of a patronymic.
+_PATRONYMIC = "(?:[ое]вич|ьич|[ое]вн|ичн)$"
+
+# What the endings of a whole name show. The first that fits counts, and a name that fits none is left open.
+_SHAPES = {
+    "feminine": r"(?:[ое]вн|ичн)\S+ \S+$|(?:[оеё]в|[иы]н|[сц]к)(?:о[йю]|ая|ую)$",
+    "feminine or genitive": r"^\S+[ая] \S+(?:[оеё]в|[иы]н)а$",
+    "masculine": "(?:[оеё]в|[иы]н|[сц]кий)$",
+    "masculine inflected": "(?:[оеыи]м|[ое](?:го|му)|(?:[оеё]в|[иы]н)е)$",
+}
 
 _WORD = f"[{text.RUSSIAN_UPPER}][{text.RUSSIAN_LOWER}]++(?!\\p{{L}})"
-_RUN_PATTERN = rf"(?<!\p{{L}})(?:[{text.RUSSIAN_UPPER}]\.\h*+)?{_WORD}(?:\h++{_WORD})*+"
+_RUN_PATTERN = rf"(?<!\p{{L}})(?:[{text.RUSSIAN_UPPER}]\.\h*+){{0,2}}{_WORD}(?:\h++{_WORD})*+"
 
 # A pair is a person once its occurrences, plus this much for each word that is listed in its role, reach the minimum.
 LISTING_EVIDENCE = 1
@@ -30,6 +43,8 @@ MIN_EVIDENCE = 3
 
 FORMS = ("full", "inflected", "initial", "surname", "given")
 
+_RUN = ("article_id", "run_no")
+
 
 def _stem(word: Column | str) -> Column:
     without_ending = F.regexp_replace(text.normalized(word), f"(?<=..)(?:{_ENDINGS}){{1,4}}$", "")
@@ -37,23 +52,30 @@ def _stem(word: Column | str) -> Column:
 
 
 def _capitalized_words(articles: DataFrame) -> DataFrame:
-    """Every title-case word with its ``stem``, the ``initial`` before it and its title-case neighbours, if any."""
-    runs = articles.withColumn("run", F.explode(F.regexp_extract_all("content", F.lit(_RUN_PATTERN), 0)))
-    triples = F.expr("arrays_zip(array_prepend(words, NULL), words, slice(words, 2, size(words)))")
-    is_initial = F.length("previous") == 1
+    """Every title-case word with its place, ``stem`` and ``initial``, and the whole name that it may begin.
+
+    Of that name: its ``spelling``, its last word as ``surname``, the stem of its ``patronymic`` and the ``pair`` of
+    the other two stems.
+    """
+    runs = F.posexplode(F.regexp_extract_all("content", F.lit(_RUN_PATTERN), 0)).alias("run_no", "run")
+    initial = F.when(F.col("run").contains("."), text.normalized(F.left("run", F.lit(1))))
+    triples = F.expr("arrays_zip(words, slice(words, 2, size(words)), slice(words, 3, size(words)))")
+    has_patronymic = F.col("next_stem").rlike(_PATRONYMIC) & F.isnotnull("third")
     return (
-        runs.select("article_id", F.split("run", r"[.\h]+").alias("words"))
-        .select("article_id", F.inline(triples).alias("previous", "word", "following"))
-        .where("length(word) > 1")
-        .select(
-            "article_id",
-            "word",
-            "following",
-            F.when(is_initial, text.normalized("previous")).alias("initial"),
-            F.when(~is_initial, F.concat(_stem("previous"), F.lit(" "), _stem("word"))).alias("pair_before"),
-            _stem("word").alias("stem"),
-            F.concat(_stem("word"), F.lit(" "), _stem("following")).alias("pair"),
+        articles.select("article_id", runs)
+        .select(*_RUN, initial.alias("initial"), F.regexp_extract_all("run", F.lit(_WORD), 0).alias("words"))
+        .select(*_RUN, "initial", F.posexplode(triples.cast("array<struct<word string, second string, third string>>")))
+        .selectExpr(*_RUN, "pos AS place", "IF(pos = 0, initial, NULL) AS initial", "col.*")
+        .withColumns({"stem": _stem("word"), "next_stem": _stem("second")})
+        .withColumns(
+            {
+                "patronymic": F.when(has_patronymic, F.col("next_stem")),
+                "surname": F.when(has_patronymic, F.col("third")).otherwise(F.col("second")),
+                "spelling": F.concat_ws(" ", "word", "second", F.when(has_patronymic, F.col("third"))),
+            }
         )
+        .withColumn("pair", F.concat("stem", F.lit(" "), _stem("surname")))
+        .drop("second", "third")
     )
 
 
@@ -64,59 +86,95 @@ def _ordinary_words(articles: DataFrame) -> DataFrame:
     return words.agg(F.sum(lead).alias("lead")).where("lead > 0").select("ordinary")
 
 
-def _people(words: DataFrame, ordinary: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Each person's ``pair`` of stems and, as ``person``, the commonest way to write it."""
-    spellings = words.where("pair IS NOT NULL").groupBy("pair", "word", "following").count()
-    spellings = without_stop_words(spellings, lexicon, "word", "following")
-    for column in ("word", "following"):
-        spellings = spellings.join(ordinary, F.lower(column) == F.col("ordinary"), "left_anti")
-    usual = F.min(F.struct(-F.col("count"), F.concat_ws(" ", "word", "following").alias("person")))["person"]
-    pairs = spellings.groupBy("pair").agg(usual.alias("person"), F.sum("count").alias("evidence"))
-    for place, kind in enumerate(("given", "surname")):
-        listed = lexicon.where(F.col("kind") == kind).select(_stem("word").alias(kind)).distinct()
-        pairs = pairs.join(listed, F.split("pair", " ")[place] == F.col(kind), "left")
-    listings = F.expr("int(given IS NOT NULL) + int(surname IS NOT NULL)")
-    return pairs.where(F.col("evidence") + LISTING_EVIDENCE * listings >= MIN_EVIDENCE).select("pair", "person")
+def _vouched_spellings(words: DataFrame, ordinary: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each ``spelling`` with its ``count``, of those pairs of stems that are names. Grammar bounds how many one has."""
+    names = words.where(F.isnotnull("pair") & ~F.col("stem").rlike(_PATRONYMIC))
+    spellings = names.groupBy("pair", "patronymic", "spelling", "word", "surname").count()
+    spellings = without_stop_words(spellings, lexicon, "word", "surname")
+    for place, (column, kind) in enumerate((("word", "given"), ("surname", "surname"))):
+        listed = lexicon.where(F.col("kind") == kind).select(_stem("word").alias(f"listed_{kind}")).distinct()
+        spellings = spellings.join(ordinary, F.lower(column) == F.col("ordinary"), "left_anti").join(
+            listed, F.split("pair", " ")[place] == F.col(f"listed_{kind}"), "left"
+        )
+    listings = F.expr("int(listed_given IS NOT NULL) + int(listed_surname IS NOT NULL)")
+    evidence = F.sum("count").over(Window.partitionBy("pair")) + LISTING_EVIDENCE * listings
+    return spellings.withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
+
+
+def _people(spellings: DataFrame, articles: DataFrame) -> DataFrame:
+    """The ``person`` behind each ``spelling``, who goes by the commonest of theirs.
+
+    «Александра Иванова» is a woman or the genitive of a man. Beside that man, the form is taken for a woman if some
+    other form can only be hers, if it is an article's title, or if it is common though he is never seen inflected.
+    """
+    titles = articles.selectExpr("title AS spelling", "true AS is_title").distinct()
+    shape = F.coalesce(*(F.when(F.col("spelling").rlike(pattern), name) for name, pattern in _SHAPES.items()))
+
+    def seen(condition: str) -> Column:
+        return F.sum(F.expr(f"IF({condition}, count, 0)")).over(Window.partitionBy("pair"))
+
+    has_woman = (seen("shape = 'feminine' OR shape = 'feminine or genitive' AND is_title") > 0) | (
+        (seen("shape = 'feminine or genitive'") >= MIN_EVIDENCE) & (seen("shape = 'masculine inflected'") == 0)
+    )
+    is_namesake = (seen("shape = 'masculine'") > 0) & has_woman & F.col("shape").startswith("feminine")
+    usual = F.first("spelling").over(Window.partitionBy("pair", "is_namesake").orderBy(F.desc("count"), "spelling"))
+    return (
+        spellings.join(titles, "spelling", "left")
+        .withColumn("shape", shape)
+        .withColumn("is_namesake", is_namesake.eqNullSafe(True))
+        .select("spelling", "pair", "patronymic", usual.alias("person"))
+    )
+
+
+def _mentions(words: DataFrame, people: DataFrame) -> DataFrame:
+    """The words that begin a mention, with their ``person`` if it is a whole name. Of two that overlap, the first."""
+    known = words.join(people.select("spelling", "person"), "spelling", "left")
+    length = "IF(person IS NULL, 1, IF(patronymic IS NULL, 2, 3))"
+    fields = F.struct("place", F.expr(f"place + {length} AS stop"), *known.drop(*_RUN, "place").columns)
+    # Reading a run from the left, the accumulator lists the places at which a mention begins.
+    begins = "aggregate(run, array(0), (at, one) -> IF(one.place = at[0], array_prepend(at, one.stop), at))"
+    runs = known.groupBy(*_RUN).agg(F.sort_array(F.collect_list(fields)).alias("run"))
+    return runs.selectExpr("article_id", f"inline(array_compact(transform({begins}, at -> get(run, at))))")
 
 
 def _with_aliases(people: DataFrame) -> DataFrame:
     """Each row once per shorter way to name its person, as ``alias`` and ``form``."""
     given, surname = F.substring_index("pair", " ", 1), F.substring_index("pair", " ", -1)
-    aliases = {"given": given, "surname": surname, "initial": F.concat_ws(".", F.substring("pair", 1, 1), surname)}
-    ways = F.array(*(F.struct(alias.alias("alias"), F.lit(form).alias("form")) for form, alias in aliases.items()))
-    return people.select("*", F.inline(ways))
+    aliases = [
+        (given, "given"),
+        (F.concat(given, F.lit(" "), "patronymic"), "given"),
+        (surname, "surname"),
+        (F.concat_ws(".", F.substring("pair", 1, 1), surname), "initial"),
+    ]
+    ways = F.array(*(F.struct(alias.alias("alias"), F.lit(form).alias("form")) for alias, form in aliases))
+    return people.select("*", F.inline(ways)).where("alias IS NOT NULL")
 
 
 def resolve_mentions(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per ``person``: all ``mentions``, those of each form such as ``surname_mentions``, and ``num_articles``."""
+    """Per ``person``: all ``mentions``, those of each form such as ``surname_mentions``, and ``num_articles``.
+
+    The row with a null ``person`` counts the mentions that could mean several people.
+    """
     words = materialize(_capitalized_words(articles))
-    people = materialize(_people(words, _ordinary_words(articles), lexicon))
-    is_usual = F.concat_ws(" ", "word", "following") == F.col("person")
-    in_full = words.join(people, "pair").withColumn("form", F.when(is_usual, "full").otherwise("inflected"))
+    people = materialize(_people(_vouched_spellings(words, _ordinary_words(articles), lexicon), articles))
+    mentions = materialize(_mentions(words, people))
+    in_full = mentions.where("person IS NOT NULL")
 
-    # Standing in for a missing neighbour, the article id keeps those rows from meeting under one null join key.
-    short = words
-    for column in ("pair", "pair_before"):
-        probe = F.coalesce(column, F.col("article_id").cast("string"))
-        short = short.join(people.select(F.col("pair").alias("known")), probe == F.col("known"), "left_anti")
-    short = short.groupBy("article_id", F.concat_ws(".", "initial", "stem").alias("alias")).count()
+    patronymic = F.when(F.col("next_stem").rlike(_PATRONYMIC), F.col("next_stem"))
+    alias = F.concat_ws(" ", F.concat_ws(".", "initial", "stem"), patronymic)
+    short = mentions.where("person IS NULL").groupBy("article_id", alias.alias("alias")).count()
 
     choice = F.struct("person", "form")
-    named_here = _with_aliases(in_full.groupBy("article_id", "pair", "person").count())
-    local = highest_version(
-        named_here.select("article_id", "alias", "count", choice.alias("local")),
-        ["article_id", "alias"],
-        F.struct("count", "local"),
-    ).drop("count")
-    unique = _with_aliases(people).groupBy("alias").agg(F.when(F.count("*") == 1, F.min(choice)).alias("unique"))
-    resolved = (
-        join_summary(short.join(local, ["article_id", "alias"], "left"), unique, "alias", "left")
-        .withColumn("chosen", F.coalesce("local", "unique"))
-        .select("article_id", "chosen.*", "count")
-        .where("person IS NOT NULL")
+    named_here = _with_aliases(in_full).groupBy("article_id", "alias", choice.alias("local")).count()
+    local = highest_version(named_here, ["article_id", "alias"], F.struct("count", "local")).drop("count")
+    only_choice = "struct(IF(min(person) = max(person), min(person), NULL) AS person, max(form) AS form)"
+    anywhere = _with_aliases(people).groupBy("alias").agg(F.expr(only_choice).alias("general"))
+    resolved = join_summary(short.join(local, ["article_id", "alias"], "left"), anywhere, "alias").select(
+        "article_id", F.inline(F.array(F.coalesce("local", "general"))), "count"
     )
 
-    counted = resolved.unionByName(in_full.selectExpr("article_id", "person", "form", "1L AS count"))
+    form = "IF(spelling = person, 'full', 'inflected') AS form"
+    counted = resolved.unionByName(in_full.selectExpr("article_id", "person", form, "1L AS count"))
     return counted.groupBy("person").agg(
         F.sum("count").alias("mentions"),
         *(F.expr(f"sum(IF(form = '{form}', count, 0))").alias(f"{form}_mentions") for form in FORMS),

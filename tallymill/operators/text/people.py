@@ -1,6 +1,6 @@
 """The network of people in a corpus: who is named together, their circles, and who is central."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions import text
@@ -12,6 +12,9 @@ from tallymill.scratch import materialize
 # An article that names more people than this has its matching split over several tasks.
 PEOPLE_PER_TILE = 200
 
+# A person who is named in at most this many articles is matched by pairs of them.
+FEW_ARTICLES = 16
+
 
 def person_mentions(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each ``person`` and ``article_id`` once. A person is a listed given name and the title-case word after it."""
@@ -19,63 +22,98 @@ def person_mentions(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     return without_stop_words(pairs, lexicon, "next_token").selectExpr("name AS person", "article_id").distinct()
 
 
-def _probes(mentions: DataFrame) -> DataFrame:
-    """Each person's mentions except that in their most ``crowded`` article, with their number of ``articles``."""
+def _with_cuts(mentions: DataFrame, one_in: int | None) -> DataFrame:
+    """Each mention with its article's ``crowd``, its person's number of ``articles``, and that person's ``cut``.
+
+    From the cut on lie the person's most crowded articles, too few to make a pair of by themselves: one, or under
+    ``one_in`` of all. ``cut.size`` counts them, and their mentions are marked ``is_cut``.
+    """
     sized = join_summary(mentions, mentions.groupBy("article_id").agg(F.count("*").alias("crowd")), "article_id")
-    people = sized.groupBy("person").agg(
-        F.count("*").alias("articles"), F.max(F.struct("crowd", "article_id")).alias("crowded")
+    # The windows see one row per size of crowd, however often a person is named.
+    by_person, count = Window.partitionBy("person"), F.count("*")
+    crowds = sized.groupBy("person", "crowd").agg(
+        F.sum(count).over(by_person).alias("articles"),
+        F.struct("crowd", F.max("article_id").alias("article_id"), F.expr("1L AS size")).alias("last"),
+        F.min("article_id").alias("article_id"),
+        F.sum(count).over(by_person.orderBy(F.desc("crowd"))).alias("size"),
+    )
+    is_spare = F.col("size") * one_in < F.col("articles") if one_in else F.lit(False)
+    cut = F.least(F.max("last"), F.min(F.when(is_spare, F.struct("crowd", "article_id", "size"))))
+    people = crowds.groupBy("person").agg(F.max("articles").alias("articles"), cut.alias("cut"))
+    is_cut = F.expr("(crowd, article_id) >= (cut.crowd, cut.article_id)")
+    return join_summary(sized, people, "person").withColumn("is_cut", is_cut)
+
+
+def _meetings(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``count`` of ``keys`` under which each person ``a`` of ``left`` meets another, ``b``, of ``right``."""
+    num_tiles = f"ceil(crowd / {PEOPLE_PER_TILE})"
+    left = left.selectExpr(*keys, f"pmod(xxhash64(person), {num_tiles}) AS tile", "(person, articles, cut) AS a")
+    right = right.selectExpr(*keys, f"explode(sequence(0, {num_tiles} - 1)) AS tile", "(person, articles, cut) AS b")
+    num_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_first_meeting = f"a.person < b.person OR a.articles > {FEW_ARTICLES} AND b.articles <= {FEW_ARTICLES}"
+    met = left.repartition(num_tasks, *keys, "tile").join(right, [*keys, "tile"]).where(is_first_meeting)
+    return met.groupBy("a", "b").count()
+
+
+def _rare_pairs(mentions: DataFrame) -> DataFrame:
+    """Rarely named people meet under each two of their articles, so everyone met is a result."""
+    rare = mentions.where(F.col("articles") <= FEW_ARTICLES).groupBy("person", "articles", "cut")
+    lists = rare.agg(F.collect_list(F.struct("crowd", "article_id")).alias("named_in"))
+    doubles = lists.withColumn("one", F.explode("named_in")).withColumn("other", F.explode("named_in"))
+    doubles = doubles.where("one < other").withColumn("crowd", F.col("one.crowd"))
+    # People who share n articles meet n * (n - 1) / 2 times.
+    return _meetings(doubles, doubles, ["one", "other"]).selectExpr("a", "b", "ceil(sqrt(2 * count)) AS count")
+
+
+def _frequent_candidates(mentions: DataFrame) -> DataFrame:
+    """An often named person meets anyone in the articles that lie before the cuts of both."""
+    probes = mentions.where("NOT is_cut")
+    return _meetings(probes.where(F.col("articles") > FEW_ARTICLES), probes, ["article_id"])
+
+
+def _with_cut_articles(candidates: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Complete each ``count``. All other shared articles lie past the lower of the two cuts, and are looked up."""
+    past_cuts = mentions.where("is_cut").selectExpr("person AS lower", "article_id")
+    return (
+        candidates.withColumn("lower", F.expr("IF(a.cut < b.cut, a.person, b.person)"))
+        .join(past_cuts, "lower")
+        .withColumn("person", F.expr("IF(lower = a.person, b.person, a.person)"))
+        .join(mentions.selectExpr("article_id", "person", "true AS shared"), ["article_id", "person"], "left")
+        .groupBy("a", "b")
+        .agg((F.max("count") + F.count("shared")).alias("count"))
     )
-    return join_summary(sized, people, "person").where("article_id != crowded.article_id")
 
 
-def cooccurrence(mentions: DataFrame) -> DataFrame:
+def cooccurrence(mentions: DataFrame, one_in: int | None = None) -> DataFrame:
     """Every two people who share at least two articles, with that number and the Jaccard ``overlap`` of their articles.
 
-    This is a set-overlap join with a prefix filter. Two people who share two articles share one that is the most
-    crowded of neither, so everyone's most crowded article is left out of the matching and only looked up for the
-    pairs found elsewhere. A long list of names thus yields no pairs of its own, and the result is still exact.
+    With ``one_in``, only those whose overlap is at least one in so many. This is an exact set-overlap join that treats
+    small and large sets apart (Deng, Tao and Li, 2018) and gives the large ones a prefix filter, so long lists of
+    names yield few pairs that are not results.
     """
-    spark = mentions.sparkSession
-    mentions = materialize(mentions)
-    probes = materialize(_probes(mentions)).withColumn("num_tiles", F.ceil(F.col("crowd") / PEOPLE_PER_TILE))
-
-    def side(suffix: str, tile: str) -> DataFrame:
-        renamed = (f"{name} AS {name}_{suffix}" for name in ("person", "articles", "crowded"))
-        return probes.selectExpr("article_id", f"{tile} AS tile", *renamed)
-
-    tile = ["article_id", "tile"]
-    num_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Of a pair's two left-out articles only the less crowded one can be shared, and it has one of them for sure.
-    candidates = (
-        side("a", "pmod(xxhash64(person), num_tiles)")
-        .repartition(num_tasks, *tile)
-        .join(side("b", "explode(sequence(0, num_tiles - 1))"), tile)
-        .where("person_a < person_b")
-        .groupBy(
-            "person_a",
-            "person_b",
-            "articles_a",
-            "articles_b",
-            F.expr("least(crowded_a, crowded_b).article_id").alias("article_id"),
-            F.expr("IF(crowded_a < crowded_b, person_b, person_a)").alias("person"),
-        )
-        .count()
-    )
-    return (
-        candidates.join(mentions.withColumn("also", F.lit(1)), ["article_id", "person"], "left")
-        .selectExpr("person_a", "person_b", "count + zeroifnull(also) AS shared_articles", "articles_a", "articles_b")
-        .where("shared_articles >= 2")
-        .withColumn("overlap", F.expr("shared_articles / (articles_a + articles_b - shared_articles)"))
+
+    def strong(pairs: DataFrame, shared: str) -> DataFrame:
+        return pairs.where(f"{one_in + 1} * {shared} >= a.articles + b.articles") if one_in else pairs
+
+    mentions = materialize(_with_cuts(materialize(mentions), one_in))
+    at_best = "least(a.articles, b.articles, count + least(a.cut, b.cut).size)"
+    pairs = _with_cut_articles(strong(_frequent_candidates(mentions), at_best), mentions).union(_rare_pairs(mentions))
+    return strong(pairs.where("count >= 2"), "count").selectExpr(
+        "least(a, b).person AS person_a",
+        "greatest(a, b).person AS person_b",
+        "count AS shared_articles",
+        "least(a, b).articles AS articles_a",
+        "greatest(a, b).articles AS articles_b",
+        "count / (a.articles + b.articles - count) AS overlap",
     )
 
 
-def circles(pairs: DataFrame, one_in: int = 6) -> DataFrame:
-    """Group the people of ``cooccurrence`` by chains of links; a link needs ``one_in`` of either's articles shared.
+def circles(mentions: DataFrame, one_in: int = 6) -> DataFrame:
+    """Group people by chains of links; a link needs two articles, and ``one_in`` of those that name either, shared.
 
     A ``circle`` is named after its first member in code point order. People without a link are left out.
     """
-    is_link = one_in * F.col("shared_articles") >= F.expr("articles_a + articles_b - shared_articles")
-    links = materialize(pairs.where(is_link).select("person_a", "person_b"))
+    links = materialize(cooccurrence(mentions, one_in).select("person_a", "person_b"))
     members = connected_components(links).toDF("person", "circle")
     sizes = members.groupBy("circle").agg(F.count("*").alias("circle_size"))
     ends = links.selectExpr("explode(array(person_a, person_b)) AS person")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.ordering import top_k
 from tallymill.operators.text import words
 from tallymill.operators.text.abbreviations import short_abbreviations
-from tallymill.operators.text.names import listed_names
+from tallymill.operators.text.names import full_names, listed_names
 
 REPORT_ROWS = 20
 
@@ -23,27 +23,34 @@ HEADINGS = {
     "abbreviation": "Frequent abbreviations",
     "name": "Frequent names",
 }
+OPTIONAL_HEADINGS = {"full_name": "Frequent two-word names"}
 
 
-def corpus_report(articles: DataFrame, raw_counts: DataFrame, lexicon: DataFrame, rows: int = REPORT_ROWS) -> DataFrame:
+def _section(task: str, found: DataFrame, item: str | None, value: str) -> DataFrame:
+    return found.select(F.lit(task), item or F.lit(""), F.col(value).cast("double")).toDF("task", "item", "value")
+
+
+def full_name_section(articles: DataFrame, lexicon: DataFrame, rows: int = REPORT_ROWS) -> DataFrame:
+    """The commonest two-word names, as further rows for the ``corpus_report``."""
+    return _section("full_name", top_k(full_names(articles, lexicon), "count", "name", rows), "name", "count")
+
+
+def corpus_report(files: DataFrame, raw_counts: DataFrame, lexicon: DataFrame, rows: int = REPORT_ROWS) -> DataFrame:
     """All findings as ``task``, ``item`` and ``value``, each list cut to its ``rows`` highest counts.
 
-    The ``articles`` are only counted. Every other finding reads their ``raw_counts``, so pass a stored table.
+    The ``files`` give their ``num_articles``. Every other finding reads the ``raw_counts``, so pass a stored table.
     """
 
-    def section(task: str, found: DataFrame, item: str | None, value: str) -> DataFrame:
-        return found.select(F.lit(task), item or F.lit(""), F.col(value).cast("double")).toDF("task", "item", "value")
-
     def top_list(task: str, found: DataFrame, item: str, value: str) -> DataFrame:
-        return section(task, top_k(found, value, item, rows), item, value)
+        return _section(task, top_k(found, value, item, rows), item, value)
 
     word_counts = words.word_counts(raw_counts)
     mean_length = words.mean_word_length(word_counts)
     sections = [
-        section("articles", articles.groupBy().count(), None, "count"),
-        section("longest", words.longest_word(word_counts), "raw_word", "length"),
-        section("average", mean_length, None, "avg_length"),
-        section("latin", words.top_latin_word(word_counts), "word", "count"),
+        _section("articles", files.selectExpr("zeroifnull(sum(num_articles)) AS count"), None, "count"),
+        _section("longest", words.longest_word(word_counts), "raw_word", "length"),
+        _section("average", mean_length, None, "avg_length"),
+        _section("latin", words.top_latin_word(word_counts), "word", "count"),
         top_list("capitalized", words.capitalized_words(word_counts), "word", "total_count"),
         top_list("abbreviation", short_abbreviations(raw_counts), "abbrev", "count"),
         top_list("name", listed_names(raw_counts, lexicon), "name", "count"),
@@ -54,8 +61,9 @@ def corpus_report(articles: DataFrame, raw_counts: DataFrame, lexicon: DataFrame
 def format_report(findings: Iterable[Row]) -> str:
     """The rows of ``corpus_report`` as text, lists by falling count and the mean to two decimals."""
     ordered = sorted(findings, key=lambda finding: (-(finding.value or 0), finding.item))
+    optional = {task: OPTIONAL_HEADINGS[task] for task, *_ in ordered if task in OPTIONAL_HEADINGS}
     lines = []
-    for task, heading in HEADINGS.items():
+    for task, heading in (HEADINGS | optional).items():
         decimals = 2 if task == "average" else 0
         entries = [
             f"{finding.item} {finding.value:.{decimals}f}".strip()

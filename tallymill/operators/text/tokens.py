@@ -7,13 +7,15 @@ from tallymill.functions import text
 from tallymill.functions.columns import computed_once
 
 
-def raw_token_counts(articles: DataFrame) -> DataFrame:
+def raw_token_counts(articles: DataFrame, having: str | None = None) -> DataFrame:
     """Every stretch of ``content`` between white space as it stands, as ``token`` and ``count``.
 
     Cleaning never touches white space, so it can follow the counting. It then runs once per distinct token
-    rather than over the whole corpus, and one such count serves every kind of token.
+    rather than over the whole corpus, and one such count serves every kind of token. With ``having``, only the
+    tokens with a character of that class are counted and shuffled.
     """
-    return articles.select(F.explode(F.split("content", r"\s")).alias("token")).groupBy("token").count()
+    tokens = articles.select(F.explode(F.split("content", r"\s")).alias("token"))
+    return (tokens.where(F.col("token").rlike(f"[{having}]")) if having else tokens).groupBy("token").count()
 
 
 def cleaned_counts(raw_counts: DataFrame, keep: str) -> DataFrame:

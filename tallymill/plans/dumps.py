@@ -30,7 +30,7 @@ DUMP_LINE_OWNERS_SQL = f"""
 
 def dump_to_articles(spark: SparkSession, tables: str) -> DataFrame:
     """The saved table of the dump's articles, each put together from its lines."""
-    return jobs.load_dump(spark, table_path(tables, "dump_lines"), scratch_path(spark, "articles"))
+    return jobs.load_dump(spark, table_path(tables, "dump_lines"), scratch_path(spark, "articles"), with_ids=False)
 
 
 DUMP_TO_ARTICLES_SQL = f"SELECT * EXCLUDE (num_lines) FROM ({DUMP_ARTICLES})"

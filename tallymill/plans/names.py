@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.functions.text import RUSSIAN_UPPER
 from tallymill.jobs.corpus import write_name_index
 from tallymill.operators.ordering import ranked
 from tallymill.operators.text import mentions, names, people
@@ -32,7 +33,7 @@ def _corpus(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
 def listed_names(spark: SparkSession, tables: str) -> DataFrame:
     """The lexicon's given names and surnames that occur over five times, numbered by frequency."""
     articles, lexicon = _corpus(spark, tables)
-    return ranked(names.listed_names(raw_token_counts(articles), lexicon), "count", "name")
+    return ranked(names.listed_names(raw_token_counts(articles, RUSSIAN_UPPER), lexicon), "count", "name")
 
 
 LISTED_NAMES_SQL = f"""
@@ -100,7 +101,7 @@ PERSON_COOCCURRENCE_SQL = f"""
 
 def person_circles(spark: SparkSession, tables: str) -> DataFrame:
     """The circles of people that chains of frequent co-mention connect."""
-    return people.circles(person_cooccurrence(spark, tables))
+    return people.circles(people.person_mentions(*_corpus(spark, tables)))
 
 
 PERSON_CIRCLES_SQL = f"""

@@ -3,18 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.jobs.corpus import write_vocabulary
+from tallymill.functions.text import LATIN
+from tallymill.jobs.corpus import write_keywords, write_vocabulary
 from tallymill.operators.ordering import ranked
 from tallymill.operators.text import abbreviations as dotted
 from tallymill.operators.text import estimates, words
-from tallymill.operators.text.tokens import raw_token_counts
+from tallymill.operators.text.tokens import raw_token_counts, word_occurrences
 from tallymill.plans.shared_sql import token_pairs_sql, tokens_sql, words_sql
 from tallymill.scratch import scratch_path
 from tallymill.sources.catalog import read_articles, read_table
 
 
-def _word_counts(spark: SparkSession, tables: str) -> DataFrame:
-    return words.word_counts(raw_token_counts(read_articles(spark, tables)))
+def _word_counts(spark: SparkSession, tables: str, having: str | None = None) -> DataFrame:
+    return words.word_counts(raw_token_counts(read_articles(spark, tables), having))
+
+
+def _single_words(spark: SparkSession, tables: str) -> DataFrame:
+    """Every occurrence as a count of 1, for the answers that each task can sum up without a shuffle."""
+    return word_occurrences(read_articles(spark, tables)).withColumn("count", F.lit(1))
 
 
 def word_table(spark: SparkSession, tables: str) -> DataFrame:
@@ -30,9 +36,29 @@ WORD_TABLE_SQL = f"""
 """
 
 
+def article_keywords(spark: SparkSession, tables: str) -> DataFrame:
+    """The saved table of each article's ten keywords: the words it uses often that few other articles use."""
+    return write_keywords(read_articles(spark, tables), scratch_path(spark, "keywords"))
+
+
+ARTICLE_KEYWORDS_SQL = f"""
+    WITH uses AS (SELECT article_id, normal_form AS word, count(*) AS occurrences FROM ({words_sql()}) GROUP BY ALL),
+    scored AS (
+        SELECT *, count(*) OVER (PARTITION BY word) AS num_articles,
+               occurrences * ln((SELECT count(DISTINCT article_id) FROM uses) / num_articles) AS score
+        FROM uses
+    )
+    SELECT article_id, word, row_number() OVER (PARTITION BY article_id ORDER BY -round(score, 9), word) AS position,
+           occurrences, num_articles, score
+    FROM scored
+    WHERE score > 0
+    QUALIFY position <= 10
+"""
+
+
 def longest_word(spark: SparkSession, tables: str) -> DataFrame:
     """The longest Russian word of the corpus."""
-    return words.longest_word(_word_counts(spark, tables))
+    return words.longest_word(_single_words(spark, tables))
 
 
 LONGEST_WORD_SQL = f"""
@@ -47,7 +73,7 @@ LONGEST_WORD_SQL = f"""
 def avg_word_length(spark: SparkSession, tables: str) -> DataFrame:
     """The mean length of a Russian word in running text, with the numbers of such words and of articles."""
     num_articles = read_table(spark, tables, "articles").agg(F.count("*")).scalar()
-    return words.mean_word_length(_word_counts(spark, tables)).withColumn("num_articles", num_articles)
+    return words.mean_word_length(_single_words(spark, tables)).withColumn("num_articles", num_articles)
 
 
 AVG_WORD_LENGTH_SQL = f"""
@@ -59,7 +85,7 @@ AVG_WORD_LENGTH_SQL = f"""
 
 def top_latin_word(spark: SparkSession, tables: str) -> DataFrame:
     """The most frequent word in Latin letters."""
-    return words.top_latin_word(_word_counts(spark, tables))
+    return words.top_latin_word(_word_counts(spark, tables, having=LATIN))
 
 
 TOP_LATIN_WORD_SQL = f"""
@@ -206,7 +232,7 @@ def frequent_words_estimate(spark: SparkSession, tables: str) -> DataFrame:
 
 def abbreviations(spark: SparkSession, tables: str) -> DataFrame:
     """The dotted tokens of up to four characters that occur over ten times, numbered by frequency."""
-    found = dotted.short_abbreviations(raw_token_counts(read_articles(spark, tables)))
+    found = dotted.short_abbreviations(raw_token_counts(read_articles(spark, tables), having="."))
     return ranked(found, "count", "abbrev")
 
 

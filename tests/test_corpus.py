@@ -2,11 +2,13 @@
 
 import gzip
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallymill.jobs import corpus
 from tallymill.operators.text.dumps import assemble_articles
 from tallymill.operators.text.report import format_report
+from tallymill.sources import layers
 from tallymill.sources.lexicon import read_lexicon
 from tallymill.sources.lines import read_lines
 from tests.comparing import assert_rows
@@ -29,9 +31,9 @@ def test_a_worked_dump_is_reassembled(spark, tmp_path):
     assert_rows(
         corpus.load_dump(spark, str(tmp_path / "dump.txt"), str(tmp_path / "out")),
         [
-            ("dump.txt", 2, "https://example.org/a", "Первая", "начало\n\nконец"),
-            ("dump.txt", 5, "http://example.org/b", "Вторая", "один\tдва"),
-            ("dump.txt", 6, "https://example.org/a", "Повтор", "\nhttps://example.org/c без табуляции"),
+            (2, "dump.txt", 2, "https://example.org/a", "Первая", "начало\n\nконец"),
+            (5, "dump.txt", 5, "http://example.org/b", "Вторая", "один\tдва"),
+            (6, "dump.txt", 6, "https://example.org/a", "Повтор", "\nhttps://example.org/c без табуляции"),
         ],
     )
 
@@ -69,7 +71,7 @@ def test_the_report_reads_well_and_survives_questions_without_answers(spark, tmp
 
 @pytest.mark.parametrize("failing_write", [None, 1, 2], ids=["undisturbed", "articles", "counts"])
 def test_a_merge_counts_words_once_however_often_it_is_run(spark, tmp_path, failing_write):
-    stored = corpus.Corpus(spark, str(tmp_path), num_buckets=2)
+    stored = corpus.Corpus(spark, str(tmp_path))
     stored.create(frame(spark, "articles", articles_of("старый дом", "дом", None, "сад")))
     stored.count_words()
     lines = [("d", 1, "https://example.org/0\tСтатья\tновый Дом"), ("d", 2, "https://example.org/9\tСтатья\tёлка сад")]
@@ -84,3 +86,40 @@ def test_a_merge_counts_words_once_however_often_it_is_run(spark, tmp_path, fail
     assert failing_write or data_files(tmp_path, "*/*=*") == files
     assert_rows(stored.articles().select("content"), [("новый Дом",), ("дом",), (None,), ("сад",), ("ёлка сад",)])
     assert_rows(stored.word_counts(), [("новый", 1), ("дом", 2), ("сад", 2), ("елка", 1)])
+
+
+def test_changing_sixty_urls_writes_sixty_rows_and_leaves_all_other_files_alone(spark, tmp_path):
+    stored = corpus.Corpus(spark, str(tmp_path))
+    stored.create(frame(spark, "articles", articles_of(*["старый"] * 2_000)))
+    before = data_files(tmp_path, "articles/*=*")
+    lines = [("d", number, f"https://example.org/{30 * number}\tСтатья\tновый") for number in range(1, 61)]
+    stored.merge(assemble_articles(frame(spark, "dump_lines", lines)))
+    after = data_files(tmp_path, "articles/*=*")
+    assert before < after and sum(pq.read_metadata(file).num_rows for file in after - before) == 60
+    assert_rows(stored.articles().groupBy("content").count(), [("старый", 1_940), ("новый", 60)])
+
+
+def test_changes_are_folded_among_themselves_until_they_rival_the_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "MOST_LAYERS", 2)
+    table, expected, bases = layers.LayeredTable(spark, str(tmp_path), "id bigint, turn int", "id"), {}, []
+    for turn, ids in enumerate([range(20), range(2), range(1, 3), range(19, 22), range(5, 15), range(1), range(1)]):
+        table.upsert(spark.range(ids.start, ids.stop).selectExpr("id", f"{turn} AS turn"))
+        expected |= dict.fromkeys(ids, turn)
+        assert_rows(table.read(), expected.items())
+        bases.append(data_files(tmp_path, "layer=0"))
+    assert bases[0] == bases[4] != bases[5] == bases[6] and len(list(tmp_path.glob("layer=*"))) == 3
+
+
+def test_article_ids_rise_from_one_dump_file_to_the_next(spark, tmp_path):
+    (tmp_path / "dumps").mkdir()
+    for name in ("b.txt", "a.txt"):
+        (tmp_path / "dumps" / name).write_text(DUMP, encoding="utf-8")
+    loaded = corpus.load_dump(spark, str(tmp_path / "dumps"), str(tmp_path / "out")).orderBy("file_name", "line_no")
+    ids = [row.article_id for row in loaded.collect()]
+    assert len(ids) == 6 and ids == sorted(set(ids))
+
+
+def test_the_report_can_list_two_word_names_even_across_lines(spark, tmp_path):
+    (tmp_path / "dump.txt").write_text("https://example.org/a\tСтатья\t" + 6 * "Фома\nЛыков и ", encoding="utf-8")
+    findings = corpus.analyze_dump(spark, str(tmp_path), read_lexicon(spark), full_names=True)
+    assert format_report(findings.collect()).endswith("Frequent two-word names:\n  Фома Лыков 6")

@@ -1,10 +1,12 @@
 """The graph algorithms and the analyses of people. All people here are made up."""
 
+import itertools
 import random
 import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.operators import graphs
 from tallymill.operators.text import people
@@ -63,8 +65,10 @@ def test_components_of_a_long_shuffled_chain_and_a_hub(spark):
     assert_rows(graphs.connected_components(spark.createDataFrame(links, "one long, other long")), expected)
 
 
-def test_a_long_list_of_names_costs_no_pairs_but_still_counts(spark, monkeypatch):
+@pytest.mark.parametrize("few_articles", [0, 16])
+def test_a_long_list_of_names_costs_no_pairs_but_still_counts(spark, monkeypatch, few_articles):
     monkeypatch.setattr(people, "PEOPLE_PER_TILE", 2)
+    monkeypatch.setattr(people, "FEW_ARTICLES", few_articles)
     # Pairing everyone on this list would take twenty billion rows.
     listed = spark.range(200_000).selectExpr("string(id) AS person", "0L AS article_id")
     others = [*((person, 1) for person in ("1", "2", "3", "x", "y")), ("1", 2), ("2", 2), ("x", 2), ("y", 3)]
@@ -73,6 +77,52 @@ def test_a_long_list_of_names_costs_no_pairs_but_still_counts(spark, monkeypatch
     assert_rows(pairs.select("person_a", "person_b", "shared_articles"), expected)
 
 
+def test_a_grid_of_people_who_share_one_article_at_most_yields_no_candidates(spark):
+    grid = spark.range(10_000).selectExpr("string(id) person", "explode(array(id % 100, 100 + id DIV 100)) article_id")
+    mentions = people._with_cuts(grid, None)
+    assert people._rare_pairs(mentions).count() == people._frequent_candidates(mentions).count() == 0
+
+
+@pytest.mark.parametrize("one_in", [None, 3])
+def test_rare_and_frequent_people_are_paired_exactly(spark, one_in):
+    rng = random.Random(5)
+    named = {f"p{number:02}": set(rng.sample(range(60), rng.randint(1, 40))) for number in range(50)}
+    mentions = [(person, article) for person, articles in named.items() for article in articles]
+    expected = [
+        (a, b, len(mine & theirs), len(mine), len(theirs), len(mine & theirs) / len(mine | theirs))
+        for (a, mine), (b, theirs) in itertools.combinations(named.items(), 2)
+        if len(mine & theirs) >= 2 and (not one_in or one_in * len(mine & theirs) >= len(mine | theirs))
+    ]
+    found = people.cooccurrence(spark.createDataFrame(mentions, "person string, article_id long"), one_in)
+    assert_rows(found, expected)
+
+
+def _mention_counts(spark, *contents, title="Статья"):
+    articles = frame(spark, "articles", articles_of(*contents)).withColumn("title", F.lit(title))
+    return {row.person: row.mentions for row in resolve_mentions(articles, read_lexicon(spark)).collect()}
+
+
+@pytest.mark.parametrize(
+    "more, title, expected",
+    [
+        ("", "Статья", [4, 3]),
+        ("с Александром Ивановым", "Статья", [8]),
+        ("с Александром Ивановым и Александрой Ивановой", "Статья", [5, 4]),
+        ("с Александром Ивановым", "Александра Иванова", [5, 3]),
+    ],
+)
+def test_a_woman_is_told_from_a_mans_genitive_where_the_corpus_gives_evidence(spark, more, title, expected):
+    found = _mention_counts(spark, 4 * "Александр Иванов, ", 3 * "Александра Иванова, ", more, title=title)
+    assert found == dict(zip(["Александр Иванов", "Александра Иванова"], expected))
+
+
+def test_a_name_with_a_patronymic_is_one_mention_and_no_word_counts_twice(spark):
+    poet = 3 * "Михаил Юрьевич Лермонтов, " + "о Михаиле Юрьевиче, Михаил Лермонтов, М. Ю. Лермонтов"
+    overlapping = 3 * "Фома Лукьян, Лукьян Зуев, " + "Фома Лукьян Зуев"
+    found = _mention_counts(spark, poet, overlapping)
+    assert found == {"Михаил Юрьевич Лермонтов": 6, "Фома Лукьян": 4, "Лукьян Зуев": 4}
+
+
 def test_every_way_of_naming_someone_goes_to_the_right_person(spark):
     contents = [
         "Иван Петров родился весной. Вчера Иван Петров говорил, а с Иваном Петровым спорили. И. Петров молчал.",
@@ -87,6 +137,7 @@ def test_every_way_of_naming_someone_goes_to_the_right_person(spark):
             ("Иван Петров", 4, 2, 1, 1, 0, 0, 1),
             ("Павел Петров", 5, 1, 0, 1, 2, 1, 2),
             ("Трофим Зуев", 4, 3, 0, 0, 1, 0, 2),
+            (None, 1, 0, 0, 0, 1, 0, 1),
         ],
     )
 

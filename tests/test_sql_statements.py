@@ -39,6 +39,7 @@ STATEMENTS = {
     series.candle_moving_bands: series.CANDLE_MOVING_BANDS_SQL,
     series.rolling_day_ticker: series.ROLLING_DAY_TICKER_SQL,
     series.daily_price_risk: series.DAILY_PRICE_RISK_SQL,
+    series.breakout_backtest: series.BREAKOUT_BACKTEST_SQL,
     sequences.running_day_vwap: sequences.RUNNING_DAY_VWAP_SQL,
     sequences.turnover_bars: sequences.TURNOVER_BARS_SQL,
     sequences.price_spikes: sequences.PRICE_SPIKES_SQL,
@@ -55,6 +56,7 @@ STATEMENTS = {
     dumps.articles_upsert: dumps.ARTICLES_UPSERT_SQL,
     dumps.word_counts_incremental: dumps.WORD_COUNTS_INCREMENTAL_SQL,
     words.word_table: words.WORD_TABLE_SQL,
+    words.article_keywords: words.ARTICLE_KEYWORDS_SQL,
     words.longest_word: words.LONGEST_WORD_SQL,
     words.avg_word_length: words.AVG_WORD_LENGTH_SQL,
     words.top_latin_word: words.TOP_LATIN_WORD_SQL,
