@@ -19,22 +19,35 @@ def _lookup(values: dict, key: str) -> Column:
     return F.create_map(*(F.lit(one) for pair in values.items() for one in pair))[F.col(key)] if values else F.lit(None)
 
 
-def labelled_sample(rows: DataFrame, rows_per_label: int, bytes_per_label: int) -> pa.Table:
+def _winning_lots(lots: DataFrame, rows_per_label: int, bytes_per_label: int) -> DataFrame:
+    """Per ``label``, the different rows with the lowest ``lot`` whose number and summed ``size`` fit the bounds."""
+    counts = lots.groupBy("label").count().take(MOST_LABELS + 1)
+    if len(counts) > MOST_LABELS:
+        raise ValueError(f"There are more than {MOST_LABELS} labels")
+    # Filtering down to twice the rows wanted keeps the exact choice, which takes a task per label, small.
+    shares = _lookup({label: (2 * rows_per_label + 20) / count for label, count in counts}, "label")
+    so_far = Window.partitionBy("label").orderBy("lot")
+    fits = (F.rank().over(so_far) <= rows_per_label) & (F.sum("size").over(so_far) <= bytes_per_label)
+    return lots.where(F.col("lot") / 2.0**64 + 0.5 <= shares).withColumn("fits", fits).where("fits")
+
+
+def labelled_sample(
+    docs: DataFrame, rows_per_label: int, bytes_per_label: int, labels: DataFrame | None = None
+) -> pa.Table:
     """Different whole ``text``s with their ``label``: a random choice within both bounds, the same on every run.
 
-    Rows with a null label or an empty text are left out. Raises ``ValueError`` for more than ``MOST_LABELS`` labels.
+    The label is a column of ``docs``, or of ``labels`` by ``doc_id``. The choice is made among hashes of the texts,
+    so only the chosen texts are ever shuffled. Rows with a null label or an empty text are left out. Raises
+    ``ValueError`` for more than ``MOST_LABELS`` labels.
     """
-    usable = rows.where(F.col("label").isNotNull() & F.octet_length("text").between(1, bytes_per_label))
-    lots = usable.select("label", "text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("lot"))
-    sizes = lots.groupBy("label").agg(F.approx_count_distinct("lot")).take(MOST_LABELS + 1)
-    if len(sizes) > MOST_LABELS:
-        raise ValueError(f"There are more than {MOST_LABELS} labels")
-    # Drawing twice the rows wanted while scanning keeps the exact choice, which takes a task per label, small.
-    drawn = lots.where(F.col("lot") <= _lookup({label: (2 * rows_per_label + 20) / n for label, n in sizes}, "label"))
-    so_far = Window.partitionBy("label").orderBy("lot", "text")
-    fits = (F.rank().over(so_far) <= rows_per_label) & (F.sum(F.octet_length("text")).over(so_far) <= bytes_per_label)
-    chosen = drawn.distinct().withColumn("fits", fits).where("fits").toArrow()
-    return chosen.sort_by([("lot", "ascending"), ("label", "ascending")]).select(["label", "text"])
+    texts = docs.withColumns({"lot": F.xxhash64("text"), "size": F.octet_length("text")})
+    lots = (texts if labels is None else texts.join(labels, "doc_id")).select("label", "lot", "size")
+    usable = lots.where(F.isnotnull("label") & F.col("size").between(1, bytes_per_label)).distinct()
+    with temporary_folder(docs.sparkSession, "sample") as work:
+        winners = _winning_lots(materialize(usable, work), rows_per_label, bytes_per_label)
+        fetched = texts.select("lot", "size", "text").join(F.broadcast(winners), ["lot", "size"])
+        chosen = fetched.select("lot", "label", "text").distinct().toArrow()
+    return chosen.sort_by([("lot", "ascending"), ("label", "ascending")]).drop_columns("lot")
 
 
 def frequent_words(rows: DataFrame, words_per_label: int) -> pa.Table:

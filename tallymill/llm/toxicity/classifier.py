@@ -29,8 +29,7 @@ def fit_toxicity(
     apart, and every score is 0.
     """
     verdicts = labels.groupBy("doc_id").agg(F.bool_or(F.col("toxic") == 1).alias("label"))
-    labelled = docs.select("doc_id", valid_text().alias("text")).join(verdicts, "doc_id")
-    sample = labelled_sample(labelled, sample_rows, sample_bytes)
+    sample = labelled_sample(docs.select("doc_id", valid_text().alias("text")), sample_rows, sample_bytes, verdicts)
     toxic = sample["label"].to_numpy()
     if toxic.all() or not toxic.any():
         return lambda texts: np.zeros(len(texts))
