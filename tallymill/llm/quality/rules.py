@@ -47,7 +47,7 @@ def _levels(rules: Mapping[str, str]) -> Column:
 
 def _policy_path(tuning: DataFrame, num_rules: int) -> list[list[int]]:
     """Policies from all rules off onwards, each tightening the one rule that gains most, and no more than it takes."""
-    # The driver gets one row per combination of levels, however many documents there are.
+    # This collects one row per combination of levels, however many documents there are.
     cells = tuning.groupBy("levels").agg(F.expr(f"sum(IF(good, -{_WORTH_OF_GOOD}, 1)) AS gain")).collect()
     levels = np.array([cell.levels for cell in cells], int).reshape(-1, num_rules)
     gains = np.array([cell.gain for cell in cells], int)

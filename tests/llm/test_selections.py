@@ -1,4 +1,4 @@
-"""What reaches the driver stays within its bounds."""
+"""What is collected to build a model stays within its bounds."""
 
 from collections import Counter
 
