@@ -1,4 +1,4 @@
-"""Spark jobs for market trades, Cyrillic text corpora and packed integer files."""
+"""Spark jobs for market trades, Cyrillic text corpora, packed integer files and language-model training data."""
 
 import sys
 

@@ -70,11 +70,7 @@ def _filed(rows: DataFrame) -> DataFrame:
 def candle_table(spark: SparkSession, path: str, interval: str = "1m") -> BarTable:
     """The candles of one ``interval`` at ``path``."""
     width = Intervals(interval).common_width
-
-    def build(trades: DataFrame) -> DataFrame:
-        return bars.candles(trades, width, order=bars.general_order())
-
-    return BarTable(spark, path, bars.CANDLE_SCHEMA, width, build)
+    return BarTable(spark, path, bars.CANDLE_SCHEMA, width, lambda trades: bars.candles(trades, width))
 
 
 def discrete_trade_table(spark: SparkSession, path: str, interval: str) -> BarTable:

@@ -6,7 +6,7 @@ the topics (Rohe and Zeng, "Vintage Factor Analysis with Varimax Performs Statis
 k-means, this hardly depends on a lucky start.
 
 The model is a table with a ``vector`` for every word of the corpus, and a pass is two joins with their sums. Only
-matrices whose size follows from the number of topics reach the driver.
+matrices whose size follows from the number of topics are collected.
 """
 
 from collections.abc import Callable, Iterable, Iterator

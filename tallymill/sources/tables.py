@@ -114,7 +114,7 @@ class StoredTable:
         return Journal(f"{self.path}/_journal", self)
 
     def _scan_partitions(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Only the days and hours of ``rows``, which the calendar bounds, reach the driver; a join does the rest."""
+        """Only the days and hours of ``rows``, which the calendar bounds, are collected; a join does the rest."""
         by = list(by or self.partition_by)
         if not self.exists():
             return self._scan()

@@ -53,7 +53,7 @@ def test_load_analyze_and_merge_a_dump(run, tmp_path):
 def test_queries_and_streams_run_by_name(run, odd_tables, tmp_path):
     assert "spark" in run("query", "top_latin_word", "--input", odd_tables)
     run("stream", "feed-board", "--input", table_path(odd_tables, "trade_feed"), "--output", tmp_path)
-    assert list((tmp_path / "totals").glob("bucket=*"))
+    assert list((tmp_path / "totals").glob("layer=*"))
 
 
 def test_a_bad_input_path_ends_with_a_message(run, tmp_path, capsys):
