@@ -6,39 +6,47 @@ wildcard; an equality join on these signatures finds all links, and the full dis
 """
 
 from collections.abc import Iterator
-from functools import reduce
-from string import ascii_lowercase, ascii_uppercase
+from functools import partial, reduce
+from itertools import repeat
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from xxhash import xxh64_intdigest
 
+from tallymill.functions.columns import rows_literal
+from tallymill.llm.batches import as_lists, expand_ranges, in_chunks, list_lengths, offsets_of
 from tallymill.llm.rows import IDENTITY, ROW, text_or_empty, unwrap, with_identity
-from tallymill.llm.words import words_of
+from tallymill.llm.words import split_words
 from tallymill.operators.graphs import connected_components
 from tallymill.operators.joins import join_summary
 from tallymill.scratch import materialize, releasing_shuffles, temporary_folder
 
 BITS = 64
+SEED = 42
 
 # A signature with more fingerprints than this is split before the join.
 MOST_PER_SIGNATURE = 256
 
 _SIGNATURE = ["value", "wild", "free", "slack"]
+_VARIANT_TYPE = StructType().add("segment", "long").add("wildcard", "long")
 
 
-def _fingerprints(rows: DataFrame, shingle_words: int) -> DataFrame:
-    """The ``fingerprint`` of each identity. The votes are summed inside the scan, so no shingle is shuffled."""
-    lowered = F.translate(text_or_empty(f"{ROW}.text"), ascii_uppercase, ascii_lowercase)
-    words = rows.select(*IDENTITY, words_of(lowered).alias("words"))
-    starts = f"sequence(1, greatest(size(words) - {shingle_words - 1}, 1))"
-    shingles = f"transform({starts}, at -> xxhash64(array_join(slice(words, at, {shingle_words}), ' ')))"
-    hashes = words.selectExpr(*IDENTITY, f"explode_outer(IF(size(words) = 0, array(0L), {shingles})) AS hash")
-    # Each sum counts two bits, one in either half of a long.
-    pairs = ", ".join(f"sum(shiftrightunsigned(hash, {bit}) & {1 << 32 | 1})" for bit in range(32))
-    votes = hashes.groupBy(*IDENTITY).agg(F.count("*").alias("shingles"), F.expr(f"array({pairs}) AS votes"))
-    is_set = "2 * (shiftrightunsigned(votes[bit % 32], bit & 32) & 4294967295) > shingles"
-    fingerprint = f"aggregate(sequence(0, {BITS - 1}), 0L, (bits, bit) -> bits | shiftleft(bigint({is_set}), bit))"
-    return votes.selectExpr(*IDENTITY, f"{fingerprint} AS fingerprint")
+def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
+    words = split_words(pc.ascii_lower(texts))
+    lengths = list_lengths(words)
+    counts = np.maximum(lengths - shingle_words + 1, 1)
+    widths = np.minimum(lengths, shingle_words).repeat(counts)
+    places = expand_ranges(expand_ranges(offsets_of(lengths)[:-1], counts), widths)
+    shingles = pc.binary_join(as_lists(widths, words.flatten().take(places)), " ").cast(pa.binary())
+    hashes = np.fromiter(map(xxh64_intdigest, shingles.to_numpy(zero_copy_only=False), repeat(SEED)), np.uint64)
+    firsts, fingerprints = offsets_of(counts)[:-1], np.zeros(len(texts), np.uint64)
+    for bit in np.arange(BITS, dtype=np.uint64):
+        fingerprints |= (2 * np.add.reduceat(hashes >> bit & 1, firsts) > counts) << bit
+    return pa.array(fingerprints.view(np.int64) * (lengths > 0))
 
 
 def _mask(bits: list[int]) -> int:
@@ -46,7 +54,7 @@ def _mask(bits: list[int]) -> int:
     return sum(-(1 << bit) if bit == BITS - 1 else 1 << bit for bit in bits)
 
 
-def _variants(free: int, slack: int) -> Iterator[tuple[int, int]]:
+def _variants(free: int, slack: int) -> Iterator[Row]:
     """Segments of the ``free`` bits with a wildcard or none, such that ``slack`` or fewer differences match one.
 
     Two differences in each other segment leave none of an even slack for the last, which so needs no wildcards.
@@ -54,9 +62,9 @@ def _variants(free: int, slack: int) -> Iterator[tuple[int, int]]:
     bits, count = [bit for bit in range(BITS) if free >> bit & 1], slack // 2 + 1
     for number in range(count):
         segment = bits[len(bits) * number // count : len(bits) * (number + 1) // count]
-        yield _mask(segment), 0
+        yield Row(segment=_mask(segment), wildcard=0)
         if slack % 2 or number < count - 1:
-            yield from ((_mask(segment), _mask([bit])) for bit in segment)
+            yield from (Row(segment=_mask(segment), wildcard=_mask([bit])) for bit in segment)
 
 
 def _signatures(members: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
@@ -64,13 +72,15 @@ def _signatures(members: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
 
     A signature is the bits still ``free``, the ``wild`` ones, and the ``value`` of all others.
     """
-    variants = members.sparkSession.createDataFrame(
-        [(*shape, list(_variants(*shape))) for shape in shapes],
-        "free long, slack int, variants array<struct<segment: long, wildcard: long>>",
+    variants = (
+        F.when(F.expr(f"free = {free}L AND slack = {slack}"), rows_literal(_variants(free, slack), _VARIANT_TYPE))
+        for free, slack in shapes
     )
+    # The signatures are many times the size of their input, so its partitions must not be merged by that size.
+    num_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        members.join(F.broadcast(variants), ["free", "slack"])
-        .selectExpr("*", "inline(variants)")
+        members.repartition(num_tasks, "fingerprint")
+        .select("*", F.inline(F.coalesce(*variants)))
         .selectExpr(
             "fingerprint", "free & ~segment AS free", "wild | wildcard AS wild", "slack - int(wildcard != 0) AS slack"
         )
@@ -113,7 +123,8 @@ def _memberships(rows: DataFrame, shingle_words: int, max_distance: int) -> Data
     """Each identity with its ``fingerprint`` and the ``first`` identity of its component."""
     if shingle_words < 1 or not 0 <= max_distance < BITS:
         raise ValueError(f"Shingles need a word, and the distance must be from 0 to {BITS - 1}")
-    fingerprints = materialize(_fingerprints(rows, shingle_words))
+    fingerprint = in_chunks(partial(_fingerprints, shingle_words), "long", text_or_empty(f"{ROW}.text"))
+    fingerprints = materialize(rows.select(*IDENTITY, fingerprint.alias("fingerprint")).distinct())
     components = connected_components(fingerprint_links(fingerprints, max_distance))
     placed = fingerprints.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     placed = placed.withColumn("component", F.coalesce("component", "fingerprint"))
