@@ -21,10 +21,10 @@ _FEATURE_BITS = 19
 _EMBEDDING_SIZE = 4
 _UNITS = 8
 
-_ROUNDS = 5
-_STEPS_PER_ROUND = 40
+_ROUNDS = 10
+_STEPS_PER_ROUND = 20
 _WINDOWS_PER_CLASS = 32
-_NETWORK_RATE = 0.03
+_NETWORK_RATE = 0.015
 _EMBEDDING_RATE = 0.5
 
 
@@ -41,6 +41,11 @@ def _worst_windows(scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.lexsort((-scores, owners_of(counts)))[offsets_of(counts)[:-1]]
 
 
+def _pooling_scale(spellings: Spellings) -> np.ndarray:
+    """Between a sum and a mean, so that a long word neither drowns a telling stem nor outweighs short words."""
+    return spellings.lengths[:, None].astype(np.float32) ** -0.5
+
+
 def _evidence(uses: np.ndarray) -> np.ndarray:
     """From each feature's uses in clean and in toxic texts, how far the latter exceed what chance gives, as a log."""
     clean, toxic = uses.T
@@ -86,8 +91,8 @@ class ToxicityModel(NamedTuple):
         self.grams[:, 0] = _evidence(spellings.unpool(by_form, len(self.grams)))
 
     def _inputs(self, spellings: Spellings) -> np.ndarray:
-        characters = spellings.pool(self.grams) / spellings.lengths[:, None]
-        return np.hstack([self.words[spellings.whole], characters], dtype=np.float32)
+        characters = spellings.pool(self.grams) * _pooling_scale(spellings)
+        return np.hstack([self.words[spellings.whole], characters])
 
     def _learn(self, optimizer: Adam, spellings: Spellings, windows: np.ndarray, labels: np.ndarray) -> None:
         """One step down the cross-entropy. Embeddings take plain steps, so that rare features move little."""
@@ -98,7 +103,7 @@ class ToxicityModel(NamedTuple):
         optimizer.step(gradients)
         d_words, d_characters = np.hsplit(-_EMBEDDING_RATE * d_inputs, 2)
         np.add.at(self.words, spellings.whole, d_words)
-        by_place = (d_characters / spellings.lengths[:, None]).astype(np.float32).repeat(spellings.lengths, axis=0)
+        by_place = (d_characters * _pooling_scale(spellings)).repeat(spellings.lengths, axis=0)
         for grams in spellings.grams:
             np.add.at(self.grams, grams, by_place)
         self.grams[0] = 0
