@@ -38,6 +38,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
+def ship_file(spark: SparkSession, label: str, content: bytes) -> str:
+    """Give every executor a local file with ``content``, and return its name for ``SparkFiles.get``.
+
+    Any executor that joins later fetches it too, so it lies outside the scratch space until the application ends.
+    """
+    name = f"tallymill-{label}-{uuid.uuid4().hex}"
+    file = SharedPath(spark, f"{_scratch_root(spark)}/{name}")
+    file.make_file(content)
+    file.remove_at_exit_if_made_here()
+    spark.sparkContext.addFile(file.qualified())
+    return name
+
+
 @contextmanager
 def _removed_afterwards(folder: SharedPath) -> Iterator[str]:
     if not folder.exists():
