@@ -18,7 +18,7 @@ from tallymill.llm.bpe.vocabulary import Vocabulary
 from tallymill.llm.rows import unwrap, unwrap_fields, valid_text, wrap
 from tallymill.llm.selections import frequent_words
 from tallymill.llm.words import split_words
-from tallymill.scratch import scratch_path
+from tallymill.scratch import ship_file
 from tallymill.sources.files import SharedPath
 
 LEXICON_WORDS = 200_000
@@ -32,15 +32,10 @@ def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     return Vocabulary(SharedPath(spark, path).read_file().decode())
 
 
-def _ship_lexicon(texts: DataFrame, vocabulary: Vocabulary, num_words: int) -> str:
-    """Compile the frequent words and hand the file to all executors, also to later ones. Returns its name."""
-    spark = texts.sparkSession
+def compile_lexicon(texts: DataFrame, vocabulary: Vocabulary, num_words: int) -> Transducer:
+    """The transducer for up to ``num_words`` of the most frequent words in the column ``text``."""
     words = frequent_words(texts.withColumn("label", F.lit(0)), num_words)["word"].combine_chunks()
-    lexicon = Transducer.compile(zip(words.to_pylist(), vocabulary.encode_words(words).to_pylist()))
-    file = SharedPath(spark, scratch_path(spark, "lexicon"))
-    file.make_file(lexicon.to_bytes())
-    spark.sparkContext.addFile(file.qualified())
-    return str(file).rpartition("/")[2]
+    return Transducer.compile(zip(words.to_pylist(), vocabulary.encode_words(words).to_pylist()))
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, lexicon: Transducer) -> pa.ListArray:
@@ -77,7 +72,8 @@ def encode(
     A null text is empty and has no ids. Each row is encoded by itself, so ids and repeated rows do not matter.
     """
     rows = wrap(docs, text=valid_text())
-    work = partial(_encode_chunk, vocabulary, _ship_lexicon(rows, vocabulary, lexicon_words), round_trip)
+    lexicon_file = ship_file(docs.sparkSession, "lexicon", compile_lexicon(rows, vocabulary, lexicon_words).to_bytes())
+    work = partial(_encode_chunk, vocabulary, lexicon_file, round_trip)
     fields = "ids: array<int>, packed_ids: binary" + (", decoded: string" if round_trip else "")
     return unwrap_fields(rows, in_chunks(work, f"struct<{fields}>", F.col("text"), limit=_CHUNK_BYTES))
 
