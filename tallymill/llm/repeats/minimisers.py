@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from tallymill.llm.batches import expand_ranges, run_starts
+from tallymill.llm.batches import run_starts
 from tallymill.llm.repeats.units import Ranges, Units
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -46,10 +46,8 @@ class Minimisers:
         borders = np.flatnonzero(borders)
         starts, stops = borders[:-1], borders[1:]
         begun, ended = (np.searchsorted(ends, starts, "right") for ends in self._windows)
-        longest = self._grams_per_window
-        parts = np.where(begun > ended, -((starts - stops) // longest), 0)
-        starts = starts.repeat(parts) + longest * expand_ranges(0, parts)
-        return Ranges(starts, np.minimum(starts + longest, stops.repeat(parts))), self._least[starts].view(np.int64)
+        runs = Ranges(starts[begun > ended], stops[begun > ended]).cut(self._grams_per_window)
+        return runs, self._least[runs.starts].view(np.int64)
 
     def recurring(self) -> np.ndarray:
         """The hashes of the minimisers that occur twice in a row, so that a single run may hold equal windows."""

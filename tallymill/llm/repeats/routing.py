@@ -13,7 +13,7 @@ Nothing is sent back about the windows to remove, of which one may be in every d
 *stay*, each of which has a single owner, and a document removes all its others.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import in_chunks, run_starts, text_chunks
+from tallymill.llm.batches import CHUNK_BYTES, in_chunks, run_starts, text_chunks
 from tallymill.llm.repeats.minimisers import Minimisers
 from tallymill.llm.repeats.units import Ranges, Units
 from tallymill.llm.rows import IDENTITY, ROW, text_or_empty, unwrap_fields, with_identity
@@ -34,7 +34,7 @@ SHARD_BYTES = 2 << 20
 MOST_PIECES = 2_000
 
 # Hashing keeps several eight-byte numbers per unit, which should fit the processor's cache.
-_HASHED_BYTES = 1 << 17
+_HASHED_UNITS = 1 << 17
 
 # A range of places is one number, ``start * 2^32 + stop``, as long as there is a row for each.
 _RANGES_SCHEMA = "doc long, variant int, range long"
@@ -59,18 +59,21 @@ def _per_document(ranges: DataFrame) -> DataFrame:
     ).selectExpr(*IDENTITY, "array_except(starts, stops) AS starts", "array_except(stops, starts) AS stops")
 
 
+def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    return (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"], size))
+
+
 def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Pieces that arrive sorted by minimiser, regrouped to about ``size`` bytes without dividing a minimiser."""
     held = []
-    for batch in batches:
-        for chunk in text_chunks(batch["text"], size // 8):
-            held.append(batch[chunk])
-            if sum(part["text"].nbytes for part in held) >= size:
-                pieces = pa.concat_batches(held)
-                last = np.flatnonzero(run_starts(pieces["minimiser"].to_numpy()))[-1]
-                held = [pieces[last:]]
-                if last:
-                    yield pieces[:last]
+    for chunk in _chunks(batches, size // 8):
+        held.append(chunk)
+        if sum(part["text"].nbytes for part in held) >= size:
+            pieces = pa.concat_batches(held)
+            last = np.flatnonzero(run_starts(pieces["minimiser"].to_numpy()))[-1]
+            held = [pieces[last:]]
+            if last:
+                yield pieces[:last]
     if held:
         yield pa.concat_batches(held)
 
@@ -98,19 +101,9 @@ class Router:
         """The gram lengths to try: from one that is rare in ordinary text yet gives long pieces, up to the window."""
         return sorted({self.window // 3 + 1, self.window - self.window // 6, self.window})
 
-    def _runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"], _HASHED_BYTES)):
-            units = self.units(batch["text"])
-            minimisers = Minimisers(units, self.window, self._grams[0])
-            runs, hashes = minimisers.runs()
-            rows = _range_rows(batch, units, runs).append_column("minimiser", pa.array(hashes))
-            yield rows
-            yield rows.filter(np.isin(hashes, minimisers.recurring()))
-
-    def _lone_windows(self, texts: DataFrame) -> DataFrame:
-        runs = texts.mapInArrow(self._runs, f"{_RANGES_SCHEMA}, minimiser long")
-        places = [F.min(name).alias(name) for name in (*IDENTITY, "range")]
-        return runs.groupBy("minimiser").agg(F.count("*").alias("runs"), *places).where("runs = 1")
+    @property
+    def _excerpt_schema(self) -> str:
+        return f"doc long, variant int, copies long, start int, text {self.units.SPARK_TYPE}"
 
     def _excerpts(self, batch: pa.RecordBatch, units: Units, windows: Ranges) -> pa.RecordBatch:
         """A row for each run of ``windows``, with the text that they cover."""
@@ -123,22 +116,43 @@ class Router:
             .append_column("text", units.texts(covered, covered.lengths))
         )
 
+    def _small_parts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Units]]:
+        """The texts a few at a time with their units, and a long text as overlapping excerpts."""
+        for part in _chunks(batches, _HASHED_UNITS):
+            units = self.units(part["text"])
+            if units.offsets[-1] <= 2 * _HASHED_UNITS + self.window:
+                yield part, units
+            else:
+                windows = units.windows(self.window).cut(_HASHED_UNITS)
+                yield from self._small_parts([self._excerpts(part, units, windows)])
+
+    def _runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, units in self._small_parts(batches):
+            minimisers = Minimisers(units, self.window, self._grams[0])
+            runs, hashes = minimisers.runs()
+            rows = _range_rows(part, units, runs).append_column("minimiser", pa.array(hashes))
+            yield pa.concat_batches([rows, rows.filter(np.isin(hashes, minimisers.recurring()))])
+
+    def _lone_windows(self, texts: DataFrame) -> DataFrame:
+        runs = texts.mapInArrow(self._runs, f"{_RANGES_SCHEMA}, minimiser long")
+        places = [F.min(name).alias(name) for name in (*IDENTITY, "range")]
+        return runs.groupBy("minimiser").agg(F.count("*").alias("runs"), *places).where("runs = 1")
+
+    def _between_lone_windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _chunks(batches, CHUNK_BYTES):
+            units = self.units(part["text"])
+            lone = units.place(part["starts"], part["stops"])
+            yield self._excerpts(part, units, units.windows(self.window, without=lone))
+
     def _cut(self, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"])):
-            if "starts" in batch.column_names:
-                units = self.units(batch["text"])
-                lone = units.place(batch["starts"], batch["stops"])
-                batch = self._excerpts(batch, units, units.windows(self.window, without=lone))
-            for part in (batch[chunk] for chunk in text_chunks(batch["text"], _HASHED_BYTES)):
-                units = self.units(part["text"])
-                runs, hashes = Minimisers(units, self.window, gram).runs()
-                yield self._excerpts(part, units, runs).append_column("minimiser", pa.array(hashes))
+        for part, units in self._small_parts(batches):
+            runs, hashes = Minimisers(units, self.window, gram).runs()
+            yield self._excerpts(part, units, runs).append_column("minimiser", pa.array(hashes))
 
     def _pieces(self, texts: DataFrame, gram: int) -> DataFrame:
-        """The different pieces of ``texts``, but for any windows between their ``starts`` and ``stops``."""
-        schema = f"doc long, variant int, copies long, start int, text {self.units.SPARK_TYPE}, minimiser long"
+        """The different pieces of ``texts``, each with its summed ``copies`` and its first place."""
         return (
-            texts.mapInArrow(partial(self._cut, gram), schema)
+            texts.mapInArrow(partial(self._cut, gram), f"{self._excerpt_schema}, minimiser long")
             .groupBy("minimiser", "text")
             .agg(F.sum("copies").alias("copies"), F.min(F.struct(*IDENTITY, "start")).alias("first"))
             .select("minimiser", "text", "copies", "first.*")
@@ -166,7 +180,8 @@ class Router:
         spark = texts.sparkSession
         with temporary_folder(spark, "repeats") as work, releasing_shuffles(spark):
             lone = materialize(_per_document(self._lone_windows(texts)), work)
-            pieces = reduce(DataFrame.union, self._balanced_pieces(texts.join(lone, IDENTITY, "left"), work))
+            suspects = texts.join(lone, IDENTITY, "left").mapInArrow(self._between_lone_windows, self._excerpt_schema)
+            pieces = reduce(DataFrame.union, self._balanced_pieces(materialize(suspects, work), work))
             shards = pieces.repartition("minimiser").sortWithinPartitions("minimiser")
             judged = _per_document(shards.mapInArrow(self._judge_shards, _RANGES_SCHEMA))
             both = [F.flatten(F.collect_list(name)).alias(name) for name in ("starts", "stops")]

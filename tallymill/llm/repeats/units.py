@@ -30,6 +30,12 @@ class Ranges(NamedTuple):
         starts, stops = self.starts[1:][apart], self.stops[:-1][apart]
         return Ranges(np.append(self.starts[:1], starts), np.append(stops, self.stops[-1:]))
 
+    def cut(self, longest: int) -> "Ranges":
+        """These ranges, each cut into as few as have at most ``longest`` places."""
+        parts = -(-self.lengths // longest)
+        starts = self.starts.repeat(parts) + longest * expand_ranges(0, parts)
+        return Ranges(starts, np.minimum(starts + longest, self.stops.repeat(parts)))
+
 
 class Units(ABC):
     """The units of several texts, numbered through. A window is known by the place of its first unit."""

@@ -13,7 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallymill.llm import queries
-from tallymill.llm.repeats.routing import Router
+from tallymill.llm.repeats import routing
 from tallymill.llm.repeats.substring_dedup import remove_repeated_words
 from tallymill.llm.repeats.suffix_array import permuted_common_prefixes, suffix_array
 from tallymill.llm.repeats.suffix_dedup import remove_repeated_bytes
@@ -111,6 +111,13 @@ def test_results_stay_exact_when_every_minimiser_is_split(spark, min_bytes, wind
     assert_both_exact(spark, rows, min_bytes, window, most_pieces=2, shard_bytes=2_000)
 
 
+def test_a_text_too_long_to_hash_at_once_loses_no_window_at_the_seams(spark, monkeypatch):
+    monkeypatch.setattr(routing, "_HASHED_UNITS", 64)
+    words = prose(random.Random(4), 2_000).split()
+    rows = [(1, " ".join(words)), (2, " ".join(words[333:900])), (3, " ".join(words[1_500:] + words[:777]))]
+    assert_both_exact(spark, rows, 200, 13)
+
+
 def test_empty_tables_give_no_rows(spark):
     assert_both_exact(spark, [], 200, 13)
 
@@ -120,7 +127,7 @@ def test_a_passage_in_every_document_crowds_no_shard(spark, tmp_path):
     passage = prose(rng, 80)
     rows = [(doc, 0, 0, 1, f"{prose(rng, 40)} {passage} {prose(rng, 40)}".encode()) for doc in range(300)]
     texts = spark.createDataFrame(rows, "doc long, variant int, start int, copies long, text binary")
-    tables = list(Router(Bytes, 200, judge=None, most_pieces=20)._balanced_pieces(texts, str(tmp_path)))
+    tables = list(routing.Router(Bytes, 200, judge=None, most_pieces=20)._balanced_pieces(texts, str(tmp_path)))
     pieces = [piece for table in tables for piece in table.collect()]
     assert len(tables) > 1 and max(Counter(piece.minimiser for piece in pieces).values()) <= 20
     assert sum(piece.copies * (len(piece.text) - 199) for piece in pieces) == sum(len(row[4]) - 199 for row in rows)
