@@ -31,7 +31,7 @@ from tallymill.scratch import materialize, releasing_shuffles, temporary_folder
 SHARD_BYTES = 2 << 20
 
 # A minimiser with more different pieces than this is split.
-MOST_PIECES = 2_000
+MOST_PIECES = 500
 
 # Hashing keeps several eight-byte numbers per unit, which should fit the processor's cache.
 _HASHED_UNITS = 1 << 17
