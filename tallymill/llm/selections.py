@@ -1,10 +1,11 @@
-"""The two kinds of data that reach the driver to build a model from, each of a size that the caller bounds."""
+"""The two kinds of data that are collected to build a model from, each of a size that the caller bounds."""
 
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallymill.llm.words import words_of
 from tallymill.scratch import materialize, temporary_folder
@@ -24,11 +25,15 @@ def _winning_lots(lots: DataFrame, rows_per_label: int, bytes_per_label: int) ->
     counts = lots.groupBy("label").count().take(MOST_LABELS + 1)
     if len(counts) > MOST_LABELS:
         raise ValueError(f"There are more than {MOST_LABELS} labels")
-    # Filtering down to twice the rows wanted keeps the exact choice, which takes a task per label, small.
+    # Lots are uniform, so this leaves about twice the rows wanted for the exact choice.
     shares = _lookup({label: (2 * rows_per_label + 20) / count for label, count in counts}, "label")
-    so_far = Window.partitionBy("label").orderBy("lot")
-    fits = (F.rank().over(so_far) <= rows_per_label) & (F.sum("size").over(so_far) <= bytes_per_label)
-    return lots.where(F.col("lot") / 2.0**64 + 0.5 <= shares).withColumn("fits", fits).where("fits")
+    winners, rows, sizes = [], Counter(), Counter()
+    for row in sorted(lots.where(F.col("lot") / 2.0**64 + 0.5 <= shares).collect()):
+        rows[row.label] += 1
+        sizes[row.label] += row["size"]
+        if rows[row.label] <= rows_per_label and sizes[row.label] <= bytes_per_label:
+            winners.append(row.asDict())
+    return lots.sparkSession.createDataFrame(pa.Table.from_pylist(winners, to_arrow_schema(lots.schema)))
 
 
 def labelled_sample(
