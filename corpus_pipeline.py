@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix.
 
 Each stage takes the session, what the stage before it kept, and the folder of the standard tables. All but the last
-return the columns that they were given.
+return the columns that they were given, whatever further ones there are. Every stage takes texts of any length whole,
+and turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,31 +25,45 @@ MIN_LANGUAGE_SHARE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters or without a main language, and set ``lang`` to the one found."""
+    """Drop the documents without letters or without a main language, and set ``lang`` to the one found.
+
+    Null and empty texts go. A row with a null ``lang`` is not learned from, but is judged like any other. Repeated
+    rows stay or go together. If no row has a ``lang``, no language is known and nothing stays.
+    """
     identified = identify_languages(shielded(docs), fit_languages(docs))
     accepted = identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SHARE))
     return unshielded(accepted, lang=F.col("lang_pred"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by SimHash fingerprints within two bits, keep the document with the least id."""
+    """Of each group linked by SimHash fingerprints within two bits, keep the document with the least id.
+
+    Of repeated rows one stays. All null and wordless texts are one group, and a null id comes last.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 200 bytes that occur twice, and drop the documents that this leaves without a word."""
+    """Cut out every 200 bytes that occur twice, and drop the documents that this leaves without a word.
+
+    ``n_chars`` is counted anew. A null text stays, as an empty one. Repeated rows cut each other.
+    """
     cut = remove_repeated_bytes(shielded(docs), min_bytes=200)
     remaining = cut.where((F.col("n_removed") == 0) | F.col("kept_text").rlike(WORD))
     return unshielded(remaining, text=F.col("kept_text"), n_chars=F.length("kept_text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, up to three times, so that the sources weigh 5, 2, 1 in turn."""
+    """Leave out or repeat documents, up to three times, so that the sources weigh 5, 2, 1 in turn.
+
+    A repeated document keeps its ``doc_id``. Null is the last source, a null text has no words, and repeated rows are
+    drawn together.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS, share=1.0, max_copies=3)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ``ids`` of every row of the mix."""
+    """The token ``ids`` of every row of the mix, repeated ones too; a null or empty text has none."""
     encoded = encode(docs, standard_vocabulary(spark))
     return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
