@@ -2,5 +2,6 @@
 
 The operators on documents take a DataFrame with ``text`` and, where they compare documents, an integer ``doc_id``.
 They return every input row once, with all its columns and their own results after them. An input column that is
-named like a result is replaced by it; no other name can clash.
+named like a result is replaced by it; no other name can clash. A text of any length is taken whole, and an empty
+table gives an empty result.
 """

@@ -70,6 +70,7 @@ def encode(
     With ``round_trip``, the ids are also ``decoded`` in the same pass, as ``decode`` would.
 
     A null text is empty and has no ids. Each row is encoded by itself, so ids and repeated rows do not matter.
+    Texts and words of any length are encoded whole, and an empty table gives no rows.
     """
     rows = wrap(docs, text=valid_text())
     lexicon_file = ship_file(docs.sparkSession, "lexicon", compile_lexicon(rows, vocabulary, lexicon_words).to_bytes())

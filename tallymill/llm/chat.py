@@ -77,7 +77,8 @@ def format_conversations(
     endless conversation is shared among tasks; its parts in order make up the whole.
 
     A null role or text is empty. Rows with a null ``turn`` come last, and rows with the same one go by role and then
-    text. Repeated rows are repeated turns. Rows with a null ``conv_id`` form one conversation.
+    text. Repeated rows are repeated turns. Rows with a null ``conv_id`` form one conversation. No text is cut,
+    however long, and an empty table gives no rows.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     source = _turn(*(F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))) for name in ("role", "text")))

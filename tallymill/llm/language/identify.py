@@ -55,7 +55,8 @@ def identify_languages(docs: DataFrame, tagger: Tagger) -> DataFrame:
     ``segments``, each run of words in one language with its length, which show where a text switches.
 
     Only ``text`` is read, so repeated rows agree. A text that is null or has no letter is ``und`` with the score 0,
-    and so is every text if no language was learned. A tie goes to the language that sorts first.
+    and so is every text if no language was learned. A tie goes to the language that sorts first. A text of any
+    length is one sequence, and an empty table gives no rows.
     """
     rows = wrap(docs, text=valid_text())
     return unwrap_fields(rows, in_chunks(partial(_identify, tagger), _RESULT, F.col("text"), limit=_CHUNK_BYTES))

@@ -92,7 +92,8 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_copies:
     sources reach that cap, the mix is smaller than asked. The result depends on ``seed``, not on the order of rows.
 
     A null text has size 0, and null is a source like any other. A source without words or without a positive weight
-    has the target 0. Repeated rows all count, and are drawn together. ``doc_id`` may be null or repeated.
+    has the target 0. Repeated rows all count, and are drawn together. ``doc_id`` may be null or repeated. Documents
+    of equal size are lined up by a hash, and none is ever cut, however long. An empty table gives no rows.
     """
     planned = _planned(docs, weights, share, max_copies, seed)
     results = {name: F.col(name) for name in ("size", "source_size", "target", "copies")}

@@ -104,6 +104,7 @@ def judge_quality(
 
     A null text is empty and fails the base rule. Null is a stratum like any other. Repeated rows are one trial and get
     the same verdict. A null label is none, and of conflicting labels good wins. A share equal to its cutoff passes.
+    A text of any length is measured whole, and an empty table gives no rows.
     """
     name = F.col(ROW)[stratum].cast("string")
     rows = with_identity(docs).withColumns({"unnamed": name.isNull(), "name": F.coalesce(name, F.lit(""))})

@@ -58,7 +58,7 @@ def remove_repeated_words(
 
     A null text has no words, and a text that only repeats itself loses none. Rows equal in ``doc_id`` and text are
     one document and get the same result. Different texts under one id come in an arbitrary but fixed order, and a
-    null id comes last. A text of any length is taken whole.
+    null id comes last. A text of any length is taken whole, and an empty table gives no rows.
     """
     router = Router(Words, window, _first_windows, most_pieces, shard_bytes)
     return router.apply(docs, _cut_repeats, ", ".join(f"{name}: {kind}" for name, kind in _FIELDS.items()))

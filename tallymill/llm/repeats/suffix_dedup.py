@@ -42,7 +42,8 @@ def remove_repeated_bytes(
     ``kept_bytes``, and ``kept_text``, which lacks what is left of any character that a span cuts through.
 
     A null text is empty, and one shorter than ``min_bytes`` stays whole. Every row is an occurrence, so repeated rows
-    remove each other. ``doc_id`` may be null or repeated. A text of any length is taken whole.
+    remove each other. ``doc_id`` may be null or repeated. A text of any length is taken whole, and an empty table
+    gives no rows.
     """
     router = Router(Bytes, min_bytes, _unique_windows, most_pieces, shard_bytes)
     return router.apply(docs, _cut_repeats, ", ".join(f"{name}: {kind}" for name, kind in _FIELDS.items()))

@@ -145,7 +145,7 @@ def top_inner_products(
 
     Ties go to the smaller id, and a query never finds its own id. A row with a null id, vector or component takes no
     part. Repeated rows count once, and different queries under one id share one list. A shorter vector is filled
-    with zeros. Scores are exact, but one beyond the range of a long is clipped to it.
+    with zeros. Scores are exact, but one beyond the range of a long is clipped to it. An empty input gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

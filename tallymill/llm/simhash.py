@@ -140,7 +140,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Equal fingerprints are reduced to one first, so a group of copies costs no pairs.
 
     A text of fewer than ``shingle_words`` words is one shingle. A null or wordless one has the fingerprint 0 and
-    links like any other. Repeated rows get the same result. A null ``doc_id`` counts as the largest long.
+    links like any other. Repeated rows get the same result. A null ``doc_id`` counts as the largest long. A tied
+    vote leaves its bit 0. All shingles of a text vote, however long it is, and an empty table gives no rows.
     """
     rows = with_identity(docs)
     placed = rows.join(_memberships(rows, shingle_words, max_distance), IDENTITY)

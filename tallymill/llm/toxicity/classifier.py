@@ -39,7 +39,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, scorer: Scorer, threshold: float = 0.7) -> DataFrame:
     """Add the ``score`` of the worst of all overlapping windows of each text, and ``predicted``: 1 from ``threshold``.
 
-    Only ``text`` is read, so repeated rows agree. A text that is null or has no letter scores 0.
+    Only ``text`` is read, so repeated rows agree. A text that is null or has no letter scores 0. The windows cover a
+    text of any length, and an empty table gives no rows.
     """
     score = in_chunks(lambda texts: pa.array(scorer(texts).round(5)), "double", valid_text(), limit=_CHUNK_BYTES)
     return unwrap(wrap(docs, score=score), score=F.col("score"), predicted=(F.col("score") >= threshold).cast("int"))
