@@ -28,7 +28,7 @@ from tallymill.llm.repeats.units import Ranges, Units
 from tallymill.llm.rows import IDENTITY, ROW, text_or_empty, unwrap_fields, with_identity
 from tallymill.scratch import materialize, releasing_shuffles, temporary_folder
 
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 19
 
 # A minimiser with more different pieces than this is split.
 MOST_PIECES = 500

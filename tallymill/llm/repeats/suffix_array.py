@@ -35,22 +35,22 @@ def _sweep(text: np.ndarray, wanted: np.ndarray, sizes: np.ndarray, seeds: np.nd
     up to the first empty one are final, so the scan takes such a stretch at a time.
     """
     seed_symbols = text[seeds]
-    free = offsets_of(sizes + np.bincount(seed_symbols, minlength=len(sizes)))
+    buckets = offsets_of(sizes + np.bincount(seed_symbols, minlength=len(sizes)))
     seed_slots = np.cumsum(sizes)[seed_symbols] + np.arange(len(seeds))
-    slots, filled, counter = np.empty(free[-1], np.int32), np.zeros(free[-1] + 1, bool), np.arange(free[-1])
+    slots, filled = np.empty(buckets[-1], np.intp), np.zeros(buckets[-1] + 1, bool)
     slots[seed_slots], filled[seed_slots] = seeds, True
+    is_induced, last_used, counter = ~filled[:-1], buckets - 1, np.arange(1, len(filled))
     scanned = 0
     while scanned < len(slots):
-        before = slots[scanned : scanned + filled[scanned:].argmin()] - np.intp(1)
+        before = slots[scanned : scanned + filled[scanned:].argmin()] - 1
         scanned += len(before)
         before = before.compress(wanted.take(before))
-        symbols = text.take(before)
-        order = _stable_order(symbols)
-        symbols, count = symbols.take(order).astype(np.intp), counter[: len(order)]
-        targets = free.take(symbols) + count - np.maximum.accumulate(count * run_starts(symbols))
-        slots[targets], filled[targets] = before.take(order), True
-        np.add.at(free, symbols, 1)
-    return np.delete(slots, seed_slots)
+        before = before[_stable_order(text.take(before))]
+        symbols = text.take(before).astype(np.intp)
+        targets = last_used[symbols] + counter[: len(before)] - symbols.searchsorted(symbols)
+        # Of several values for one symbol NumPy assigns the last, which is the highest.
+        slots[targets], filled[targets], last_used[symbols] = before, True, targets
+    return slots.compress(is_induced)
 
 
 class _Level:
