@@ -9,7 +9,7 @@ from tallymill.operators.joins import join_summary
 from tallymill.operators.text.names import only_listed, title_case_pairs, without_stop_words
 from tallymill.scratch import materialize
 
-# An article that names more people than this has its matching split over several tasks.
+# Where more people than this meet, their matching is split over several tasks.
 PEOPLE_PER_TILE = 200
 
 # A person who is named in at most this many articles is matched by pairs of them.
@@ -46,9 +46,10 @@ def _with_cuts(mentions: DataFrame, one_in: int | None) -> DataFrame:
 
 def _meetings(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """The ``count`` of ``keys`` under which each person ``a`` of ``left`` meets another, ``b``, of ``right``."""
-    num_tiles = f"ceil(crowd / {PEOPLE_PER_TILE})"
-    left = left.selectExpr(*keys, f"pmod(xxhash64(person), {num_tiles}) AS tile", "(person, articles, cut) AS a")
-    right = right.selectExpr(*keys, f"explode(sequence(0, {num_tiles} - 1)) AS tile", "(person, articles, cut) AS b")
+    tiles = left.groupBy(*keys).agg(F.ceil(F.count("*") / PEOPLE_PER_TILE).alias("tiles"))
+    left, right = (join_summary(side, tiles, keys) for side in (left, right))
+    left = left.selectExpr(*keys, "pmod(xxhash64(person), tiles) AS tile", "(person, articles, cut) AS a")
+    right = right.selectExpr(*keys, "explode(sequence(0, tiles - 1)) AS tile", "(person, articles, cut) AS b")
     num_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_first_meeting = f"a.person < b.person OR a.articles > {FEW_ARTICLES} AND b.articles <= {FEW_ARTICLES}"
     met = left.repartition(num_tasks, *keys, "tile").join(right, [*keys, "tile"]).where(is_first_meeting)
@@ -58,9 +59,9 @@ def _meetings(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 def _rare_pairs(mentions: DataFrame) -> DataFrame:
     """Rarely named people meet under each two of their articles, so everyone met is a result."""
     rare = mentions.where(F.col("articles") <= FEW_ARTICLES).groupBy("person", "articles", "cut")
-    lists = rare.agg(F.collect_list(F.struct("crowd", "article_id")).alias("named_in"))
+    lists = rare.agg(F.collect_list("article_id").alias("named_in"))
     doubles = lists.withColumn("one", F.explode("named_in")).withColumn("other", F.explode("named_in"))
-    doubles = doubles.where("one < other").withColumn("crowd", F.col("one.crowd"))
+    doubles = doubles.where("one < other")
     # People who share n articles meet n * (n - 1) / 2 times.
     return _meetings(doubles, doubles, ["one", "other"]).selectExpr("a", "b", "ceil(sqrt(2 * count)) AS count")
 
