@@ -93,9 +93,10 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
     Meant for steps that shuffle about as much as the input and then ``materialize`` their result.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) != "true"
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")

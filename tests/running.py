@@ -1,5 +1,6 @@
 """Running many ready-made queries at once; on small tables they spend most of their time waiting."""
 
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import ContextVar, copy_context
@@ -23,6 +24,12 @@ class Finished(NamedTuple):
     plan: str
     written_plans: list[str]
 
+    def plan_faults(self) -> list[str]:
+        """The cross joins, global windows and row-wise Python calls of any step."""
+        global_window = r"windowspecdefinition\((?:specifiedwindowframe|[^,]* (?:ASC|DESC) )"
+        pattern = f"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|{global_window}"
+        return [fault for plan in (self.plan, *self.written_plans) for fault in re.findall(pattern, plan)]
+
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

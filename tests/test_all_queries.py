@@ -22,12 +22,6 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-def _faults(finished):
-    global_window = r"windowspecdefinition\((?:specifiedwindowframe|[^,]* (?:ASC|DESC) )"
-    pattern = f"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|{global_window}"
-    return [fault for plan in (finished.plan, *finished.written_plans) for fault in re.findall(pattern, plan)]
-
-
 @pytest.fixture(scope="module")
 def runs_on_empty_tables(spark, empty_tables):
     return run_queries(spark, empty_tables, QUERIES.values())
@@ -40,14 +34,14 @@ def test_empty_tables_are_no_error(runs_on_empty_tables, name):
 
 @pytest.mark.parametrize("name", [pytest.param(name, marks=pytest.mark.query(run=QUERIES[name])) for name in QUERIES])
 def test_no_step_has_a_cross_join_a_global_window_or_row_wise_python(finished, name):
-    assert not _faults(finished)
+    assert not finished.plan_faults()
 
 
 def test_a_cross_join_before_a_saved_table_is_noticed(spark):
     def careless(spark, _tables):
         return materialize(spark.range(3).crossJoin(spark.range(3).toDF("other")))
 
-    assert _faults(run_queries(spark, "", [careless])[careless].result())
+    assert run_queries(spark, "", [careless])[careless].result().plan_faults()
 
 
 @pytest.mark.query(run=steps.candles)
