@@ -12,6 +12,9 @@ from tallymill.scratch import materialize, temporary_folder
 
 MOST_LABELS = 512
 
+# A text that would take more than this share of a sample comes last, so that one or two cannot crowd out the rest.
+_BULKY_SHARE = 1 / 8
+
 # A longer word is never listed as frequent.
 LONGEST_LISTED_BYTES = 64
 
@@ -27,12 +30,13 @@ def _winning_lots(lots: DataFrame, rows_per_label: int, bytes_per_label: int) ->
         raise ValueError(f"There are more than {MOST_LABELS} labels")
     # Lots are uniform, so this leaves about twice the rows wanted for the exact choice.
     shares = _lookup({label: (2 * rows_per_label + 20) / count for label, count in counts}, "label")
+    drawn = lots.where(F.col("lot") / 2.0**64 + 0.5 <= shares).collect()
     winners, rows, sizes = [], Counter(), Counter()
-    for row in sorted(lots.where(F.col("lot") / 2.0**64 + 0.5 <= shares).collect()):
-        rows[row.label] += 1
-        sizes[row.label] += row["size"]
-        if rows[row.label] <= rows_per_label and sizes[row.label] <= bytes_per_label:
+    for row in sorted(drawn, key=lambda row: (row["size"] > _BULKY_SHARE * bytes_per_label, row)):
+        if rows[row.label] < rows_per_label and sizes[row.label] + row["size"] <= bytes_per_label:
             winners.append(row.asDict())
+            rows[row.label] += 1
+            sizes[row.label] += row["size"]
     return lots.sparkSession.createDataFrame(pa.Table.from_pylist(winners, to_arrow_schema(lots.schema)))
 
 

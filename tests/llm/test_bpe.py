@@ -94,10 +94,10 @@ def test_a_tokenizer_that_keeps_white_space_is_refused():
         Vocabulary(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text())
 
 
-def test_the_query_on_the_sample_tables(spark, sample_tables, library):
+def test_the_query_on_the_sample_tables(spark, sample_tables, library, answer):
     docs = read_table(spark, sample_tables, "documents").collect()
     expected = (
         (doc_id, len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
         for doc_id, (ids, packed, decoded) in ((row.doc_id, by_library(library, row.text)) for row in docs)
     )
-    assert_rows(queries.bpe_round_trip(spark, sample_tables), expected)
+    assert_rows(answer(queries.bpe_round_trip), expected)

@@ -70,7 +70,7 @@ def test_without_training_rows_everything_is_undetermined(spark):
     assert identified(spark, untrained, []) == []
 
 
-def test_the_query_on_the_sample_tables(spark, sample_tables):
-    predicted = queries.language_predictions(spark, sample_tables)
+def test_the_query_on_the_sample_tables(spark, sample_tables, answer):
+    predicted = answer(queries.language_predictions)
     rows = predicted.join(read_table(spark, sample_tables, "documents"), "doc_id").where("held_out").collect()
     assert np.mean([row.lang_pred == row.lang for row in rows]) >= 0.97

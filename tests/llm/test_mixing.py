@@ -75,5 +75,5 @@ def test_an_empty_table_gives_no_rows(spark):
     assert plan_mix(documents(spark, [], "source string"), IN_TURN).count() == 0
 
 
-def test_the_query_on_the_sample_tables(spark, sample_tables):
-    assert_sound(queries.source_mix(spark, sample_tables).collect())
+def test_the_query_on_the_sample_tables(answer):
+    assert_sound(answer(queries.source_mix).collect())

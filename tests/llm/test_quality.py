@@ -74,8 +74,8 @@ def test_an_empty_table_gives_no_rows(spark):
     assert judge_quality(documents(spark, [], "lang string"), labels_of(spark, [(1, 1)])).count() == 0
 
 
-def test_the_query_on_the_sample_tables(spark, sample_tables):
-    verdicts = queries.quality_verdicts(spark, sample_tables)
+def test_the_query_on_the_sample_tables(spark, sample_tables, answer):
+    verdicts = answer(queries.quality_verdicts)
     docs = read_table(spark, sample_tables, "documents").collect()
     assert_rows(verdicts.select(BASE_COLUMNS), (base_by_brute_force(row.doc_id, row.text) for row in docs))
     labelled = verdicts.where("NOT base_failed").join(read_table(spark, sample_tables, "labels"), "doc_id")

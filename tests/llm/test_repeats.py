@@ -133,11 +133,11 @@ def test_a_passage_in_every_document_crowds_no_shard(spark, tmp_path):
     assert sum(piece.copies * (len(piece.text) - 199) for piece in pieces) == sum(len(row[4]) - 199 for row in rows)
 
 
-def test_the_queries_on_the_sample_tables(spark, sample_tables):
+def test_the_queries_on_the_sample_tables(sample_tables, answer):
     table = pq.read_table(f"{sample_tables}/documents.parquet")
     rows = list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
     assert_rows(
-        queries.suffix_array_dedup(spark, sample_tables),
+        answer(queries.suffix_array_dedup),
         ((*row[:3], len(row[3]), hashlib.sha256(row[4]).hexdigest()) for row in bytes_by_brute_force(rows, 200)),
     )
-    assert_matches_sql(queries.substring_dedup(spark, sample_tables), queries.SUBSTRING_DEDUP_SQL, sample_tables)
+    assert_matches_sql(answer(queries.substring_dedup), queries.SUBSTRING_DEDUP_SQL, sample_tables)

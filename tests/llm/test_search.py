@@ -51,5 +51,5 @@ def test_hopeless_candidates_are_dropped_before_their_last_dimensions_are_read()
     assert found.tolist() == [0]
 
 
-def test_the_query_on_the_sample_tables(spark, sample_tables):
-    assert_matches_sql(queries.nearest_embeddings(spark, sample_tables), queries.NEAREST_EMBEDDINGS_SQL, sample_tables)
+def test_the_query_on_the_sample_tables(sample_tables, answer):
+    assert_matches_sql(answer(queries.nearest_embeddings), queries.NEAREST_EMBEDDINGS_SQL, sample_tables)

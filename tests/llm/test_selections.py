@@ -16,6 +16,12 @@ def test_a_sample_has_different_whole_texts_within_both_bounds(spark):
     assert sample == selections.labelled_sample(table.repartition(3), rows_per_label=20, bytes_per_label=1_000)
 
 
+def test_a_few_long_texts_do_not_crowd_out_the_short_ones(spark):
+    rows = [("mixed", f"{at:{width}}") for at in range(20) for width in (20, 990)] + [("long", "x" * 990)]
+    sample = selections.labelled_sample(spark.createDataFrame(rows, "label string, text string"), 50, 1_000)
+    assert Counter(sample["label"].to_pylist()) == {"mixed": 20, "long": 1}
+
+
 def test_too_many_labels_are_refused(spark):
     with pytest.raises(ValueError, match="labels"):
         selections.labelled_sample(spark.range(1_000).selectExpr("id AS label", "'text' AS text"), 1, 10)

@@ -70,8 +70,8 @@ def test_an_empty_table_gives_no_rows(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).count() == 0
 
 
-def test_the_query_on_the_sample_tables(spark, sample_tables):
+def test_the_query_on_the_sample_tables(sample_tables, answer):
     table = pq.read_table(f"{sample_tables}/documents.parquet")
     expected = groups_by_brute_force(list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist())))
-    found = queries.simhash_groups(spark, sample_tables)
+    found = answer(queries.simhash_groups)
     assert_rows(found, ((doc_id, f"{bits:016x}", least) for doc_id, bits, least in expected))

@@ -87,8 +87,8 @@ def test_empty_tables_and_labels_of_one_class(spark, scorer):
         assert score_toxicity(docs, fit_toxicity(docs, labels_of(spark, labels))).first().score == 0
 
 
-def test_the_query_on_the_sample_tables(spark, sample_tables):
-    scored = queries.toxicity_scores(spark, sample_tables)
+def test_the_query_on_the_sample_tables(spark, sample_tables, answer):
+    scored = answer(queries.toxicity_scores)
     rows = scored.join(read_table(spark, sample_tables, "labels"), "doc_id").where("held_out").collect()
     assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.7
     assert np.mean([row.predicted for row in rows if not row.toxic]) <= 0.05
