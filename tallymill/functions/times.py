@@ -44,6 +44,11 @@ class Intervals:
         """The widest bucket that all the lengths are multiples of, in the unit of the timestamps."""
         return math.gcd(*self.lengths_ms) * self.units_per_ms
 
+    @property
+    def common_span(self) -> int:
+        """The narrowest bucket that holds whole bars of all the lengths, in the unit of the timestamps."""
+        return math.lcm(*self.lengths_ms) * self.units_per_ms
+
 
 def millis_of(moment: datetime) -> int:
     """A moment in epoch milliseconds; one without a time zone is taken as UTC."""

@@ -20,7 +20,7 @@ def _write_bars(rows: DataFrame, output: str, intervals: Intervals) -> DataFrame
     """Save bars in time order per symbol; several intervals each get a subfolder."""
     order_by = [name for name in ("symbol", "open_time", "side") if name in rows.columns]
     folder_per = ["interval_ms"] if len(intervals.lengths_ms) > 1 else []
-    return write_table(rows, output, order_by, folder_per, formerly_per=["interval_ms"])
+    return write_table(rows, output, order_by, folder_per, formerly_per=["interval_ms"], in_ranges=bool(folder_per))
 
 
 def build_candles(

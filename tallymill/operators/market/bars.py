@@ -87,12 +87,16 @@ def _in_wider_buckets(bars: DataFrame, intervals: Intervals) -> DataFrame:
 
 
 def _at_each(intervals: Intervals, finest: DataFrame, group: Sequence[str], merged: Sequence[Column]) -> DataFrame:
-    """The bars of all ``intervals`` from those of their common width."""
+    """The bars of all ``intervals`` from those of their common width.
+
+    Those of several intervals come in ranges of series and time, so a sorted write needs no shuffle of its own.
+    """
     if len(intervals.lengths_ms) == 1:
         return finest.withColumn("interval_ms", F.lit(intervals.lengths_ms[0]).cast("bigint"))
-    # A group holds at most one row per fine bucket, and shuffling by range lets a sorted write skip its own shuffle.
-    group = ("interval_ms", *group)
-    return _in_wider_buckets(finest, intervals).repartitionByRange(*group).groupBy(*group).agg(*merged)
+    # Each fine bar is shuffled once, and only then copied for every interval.
+    spanned = finest.withColumn("span", time_bucket("open_time", intervals.common_span))
+    in_ranges = spanned.repartitionByRange(*group[: group.index("open_time")], "span")
+    return _in_wider_buckets(in_ranges, intervals).groupBy("interval_ms", *group, "span").agg(*merged)
 
 
 def candles(trades: DataFrame, width: int, keys: Sequence[str] = BY_SYMBOL, order: Column | None = None) -> DataFrame:

@@ -157,13 +157,12 @@ def map_values(
     function: Callable[[Iterator[DecodedChunks]], Iterable[pa.RecordBatch]],
     added: str,
     *,
-    order: Sequence[str] = (),
     outer: bool = False,
 ) -> DataFrame:
     """Run ``function`` on each task's decoded chunks; it yields the ``carried`` columns and the schema ``added``.
 
     Chunks that are empty or do not consist of whole records are left out, or with ``outer`` get one row with nulls
-    in the added columns, which must then be bigints. ``order`` sorts the chunks of each task.
+    in the added columns, which must then be bigints.
     """
     carried = list(carried)
     if "payload" in chunks.columns:
@@ -171,8 +170,6 @@ def map_values(
     else:
         decode, source = _decode_ranges, ["path", "offset"]
         chunks = chunks.repartition(chunks.schema["path"].metadata[_NUM_TASKS])
-    if order:
-        chunks = chunks.sortWithinPartitions(*order)
     schema = StructType([*(chunks.schema[name] for name in carried), *StructType.fromDDL(added)]).toNullable()
     names = schema.names
 

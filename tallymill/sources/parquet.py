@@ -59,13 +59,16 @@ def write_table(
     order_by: Sequence[str] = (),
     folder_per: Sequence[str] = (),
     formerly_per: Sequence[str] = (),
+    in_ranges: bool = False,
 ) -> DataFrame:
     """Save ``rows`` at ``path`` in place of earlier output, and return them as read back.
 
     Each value of the ``folder_per`` columns gets a subfolder. Within a folder, the files taken in name
     order hold the rows in ``order_by`` order. Earlier output may also have had folders ``formerly_per`` columns.
+    Rows that are already partitioned ``in_ranges`` of that order are only sorted within each.
     """
     require_replaceable(rows.sparkSession, path, *(f"{name}=*" for name in (*folder_per, *formerly_per)))
-    ordered = rows.orderBy(*folder_per, *order_by) if order_by else rows
+    sort = rows.sortWithinPartitions if in_ranges else rows.orderBy
+    ordered = sort(*folder_per, *order_by) if order_by else rows
     ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folder_per).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

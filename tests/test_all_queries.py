@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tallymill.cli import named_queries
-from tallymill.plans import bars, steps
+from tallymill.plans import bars, steps, words
 from tallymill.scratch import materialize
 from tests.running import run_queries
 
@@ -51,6 +51,17 @@ def test_candles_take_one_shuffle_and_read_only_their_columns(finished):
     assert "partial_min_by" in final_plan and "quote_qty" not in final_plan
 
 
+@pytest.mark.query(run=bars.discrete_trades_build)
+def test_fine_bars_are_copied_per_interval_only_after_their_last_shuffle(finished):
+    (plan,) = finished.written_plans
+    assert re.findall("Generate|Exchange", plan) == ["Generate", "Exchange", "Exchange"]
+
+
+@pytest.mark.query(run=words.longest_word)
+def test_the_longest_word_is_found_without_shuffling_the_vocabulary(finished):
+    assert "hashpartitioning" not in finished.plan
+
+
 @pytest.mark.query(run=bars.trades_range_scan)
 def test_a_time_range_reaches_the_scan(finished):
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(timestamp,\d+\), LessThan\(timestamp", finished.plan)

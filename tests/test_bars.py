@@ -172,6 +172,16 @@ def test_a_candles_random_price_is_uniform_and_follows_the_seed_but_not_the_part
     assert 700 < len(prices.items() & drawn(trades, seed=2).items()) < 900
 
 
+@pytest.mark.parametrize("per_symbol", [True, False])
+def test_several_intervals_are_each_saved_in_order_across_files(spark, sample_tables, tmp_path, configure, per_symbol):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    source = table_path(sample_tables, "trades")
+    build_discrete_trades(spark, source, str(tmp_path), ["250ms", "1h"], per_symbol=per_symbol)
+    for folder in (tmp_path / "interval_ms=250", tmp_path / "interval_ms=3600000"):
+        keys = rows_of(in_file_order(folder).select(["symbol"] * per_symbol + ["open_time", "side"]))
+        assert len(list(folder.glob("*.parquet"))) > 1 and keys == sorted(set(keys))
+
+
 def test_the_tape_is_in_time_order(spark, sample_tables):
     keys = rows_of(sort_bars(spark, sample_tables).select("open_time", "symbol", "side"))
     assert keys == sorted(keys)

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkFiles
 
 from tallymill import scratch
 from tallymill.sources.files import SharedPath
@@ -45,6 +46,21 @@ def test_an_application_can_have_all_its_scratch_files_removed(spark, tmp_path,
     assert [entry.name for entry in tmp_path.iterdir()] == ["other-application"]
 
 
+def test_a_shipped_file_outlasts_the_scratch_space(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_scratch_root", lambda _: str(tmp_path))
+    with scratch.scratch_space(spark):
+        name = scratch.ship_file(spark, "model", b"weights")
+    assert Path(SparkFiles.get(name)).read_bytes() == SharedPath(spark, str(tmp_path / name)).read_file() == b"weights"
+
+
+def test_shuffles_are_released_only_within_the_block(spark):
+    with scratch.releasing_shuffles(spark):
+        with scratch.releasing_shuffles(spark):
+            saved = scratch.materialize(spark.range(9).repartition(3))
+        assert spark.conf.get(scratch._SHUFFLE_CLEANUP_SETTING) == "true"
+    assert spark.conf.get(scratch._SHUFFLE_CLEANUP_SETTING) == "false" and saved.count() == 9
+
+
 def test_a_path_that_was_already_there_cannot_be_removed(spark, tmp_path):
     path = SharedPath(spark, str(tmp_path))
     with pytest.raises(FileExistsError):
