@@ -4,6 +4,7 @@ The trades are aggregated to minutes first. What a window then sees of a symbol
 most 1,440 rows a day, however large that symbol's share of the trades is.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -162,53 +163,57 @@ def daily_risk(trades: DataFrame) -> DataFrame:
     )
 
 
+# Over a stretch of n minutes the closed form scales by decay ** -n, which must stay below e to this power.
+_LARGEST_EXPONENT = 500
+
+
 def _with_decaying_sums(minutes: DataFrame, decays: Mapping[str, float]) -> DataFrame:
     """Replace each column named in ``decays`` by y, where y = value + decay * previous y along a symbol's history.
 
-    The recurrence is linear. So every day is solved by itself as if it began at zero, in closed form, and
-    then receives what is left of the days before it, which takes a fold over one row per day.
+    The recurrence is linear. So every stretch of time is solved by itself as if it began at zero, in closed form, and
+    then receives what is left of the stretches before it, which takes a fold over one row for each.
     """
-    step = F.col("step")
-    within_day = minutes.withColumn("step", F.row_number().over(_symbol_day())).withColumns(
-        {
-            name: F.pow(decay, step) * F.sum(F.col(name) * F.pow(decay, -step)).over(_symbol_day())
-            for name, decay in decays.items()
-        }
+    width = int(_LARGEST_EXPONENT / -math.log(min(decays.values()))) * MINUTE_MS
+    step, in_stretch = F.col("step"), Window.partitionBy("symbol", "stretch").orderBy("open_time")
+    local_sums = {
+        name: F.pow(decay, step) * F.sum(F.col(name) * F.pow(decay, -step)).over(in_stretch)
+        for name, decay in decays.items()
+    }
+    local = (
+        minutes.withColumn("stretch", time_bucket("open_time", width))
+        .withColumn("step", F.row_number().over(in_stretch))
+        .withColumns(local_sums)
     )
 
-    def add_day(starts: Column, day: Column) -> Column:
-        start, end = F.element_at(starts, -1), day["end"]
+    def add_stretch(starts: Column, summary: Column) -> Column:
+        start, end = F.element_at(starts, -1), summary["end"]
         ends = (start[name] * F.pow(decay, end["step"]) + end[name] for name, decay in decays.items())
         return F.array_append(starts, F.struct(*(value.alias(name) for name, value in zip(decays, ends))))
 
     zeros = F.array(F.struct(*(F.lit(0.0).alias(name) for name in decays)))
     starts_type = f"array<struct<{', '.join(f'{name}: double' for name in decays)}>>"
-    day_starts = (
-        within_day.groupBy("symbol", "trade_date")
+    carried = (
+        local.groupBy("symbol", "stretch")
         .agg(F.max(F.struct("step", *decays)).alias("end"))
         .groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(F.struct("trade_date", "end"))).alias("day"))
-        .withColumn("start", F.aggregate("day", zeros.cast(starts_type), add_day))
-        .select("symbol", F.inline(F.arrays_zip("day", "start")))
-        .select("symbol", "day.trade_date", "start")
+        .agg(F.sort_array(F.collect_list(F.struct("stretch", "end"))).alias("summary"))
+        .withColumn("start", F.aggregate("summary", zeros.cast(starts_type), add_stretch))
+        .select("symbol", F.inline(F.arrays_zip("summary", "start")))
+        .select("symbol", "summary.stretch", "start")
     )
-    return within_day.join(day_starts, ["symbol", "trade_date"]).withColumns(
+    return local.join(carried, ["symbol", "stretch"]).withColumns(
         {name: F.col(name) + F.col(f"start.{name}") * F.pow(decay, step) for name, decay in decays.items()}
     )
 
 
-# Over a day of 1,440 minutes the closed form scales by decay ** -1440, which must stay well inside a double.
-MIN_SMOOTHING_SPAN = 6
-
-
 def exponential_averages(trades: DataFrame, fast: int = 12, slow: int = 26, strength: int = 14) -> DataFrame:
     """Two exponential averages of the one-minute closes and the relative strength index, over the whole history.
 
     The averages weigh a new close with 2 / (span + 1). The index smooths gains and losses with 1 / ``strength``
     and is null until the price has moved. Every smoothing starts at its series' first value.
     """
-    if min(fast, slow, strength) < MIN_SMOOTHING_SPAN:
-        raise ValueError(f"Spans must be at least {MIN_SMOOTHING_SPAN}")
+    if min(fast, slow, strength) < 2:
+        raise ValueError("A span under 2 smooths nothing")
     close = F.col("close")
     row_no = F.row_number().over(symbol_history())
     change = F.zeroifnull(close - F.lag(close).over(symbol_history()))

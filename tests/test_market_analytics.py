@@ -8,6 +8,7 @@ import pytest
 
 from tallymill.functions.times import MINUTE_MS
 from tallymill.operators.market.sequences import aggregate_trades
+from tallymill.operators.market.series import exponential_averages
 from tallymill.plans.sequences import AGGREGATE_TRADES_SQL, range_bars
 from tallymill.plans.series import candle_exponential_averages
 from tallymill.plans.statistics import trade_size_quantiles
@@ -15,7 +16,7 @@ from tallymill.sources.catalog import read_table
 from tests import brute_force
 from tests.brute_force import grouped
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
-from tests.made_up import NEW_YEAR, Trade, write_tables
+from tests.made_up import NEW_YEAR, Trade, frame, write_tables
 
 
 def _range_bars(tables):
@@ -85,6 +86,14 @@ def test_exponential_averages_stay_exact_over_full_days_and_long_flat_spells(spa
     assert_rows(candle_exponential_averages(spark, tables), _exponential_averages(tables))
 
 
+def test_the_shortest_spans_do_not_overflow(spark):
+    closes = [1e6 + 1e4 * math.sin(minute) for minute in range(3000)]
+    trades = [Trade("ABC", step, close, timestamp=NEW_YEAR + step * MINUTE_MS) for step, close in enumerate(closes)]
+    found = exponential_averages(frame(spark, "trades", trades), fast=2, slow=3, strength=2)
+    expected = zip((trade.timestamp for trade in trades), _smoothed(closes, 2 / 3), _smoothed(closes, 2 / 4))
+    assert_rows(found.select("open_time", "ema_2", "ema_3"), expected)
+
+
 @pytest.mark.query(run=trade_size_quantiles)
 def test_size_quantiles_keep_their_rank_error(result, tables):
     sized = [one for one in brute_force.all_trades(tables) if brute_force.is_positive(one.quote_qty)]
