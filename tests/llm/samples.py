@@ -12,7 +12,8 @@ SYLLABLES = {
     "cc": ["ли", "ство", "на", "про", "ский", "да", "же"],
 }
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "Two words", "12 345 !?", "no break space", "\x00 😀 İΣ é"]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "Two words", "12 345 !?"]
+ODD_TEXTS += ["no\xa0break\u2003space", "\x00 😀 İΣ e\u0301"]
 
 # Names that the operators use for their own work or results, and some that are awkward in any case.
 CLASHING_NAMES = "row doc variant result start stops copies first size score words count Kept ids a.b".split()

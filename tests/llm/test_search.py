@@ -46,6 +46,7 @@ def test_a_score_beyond_a_long_is_clipped(spark):
 def test_hopeless_candidates_are_dropped_before_their_last_dimensions_are_read():
     vectors = [[9] * 32, [-9] * 32]
     asked, candidates = search._laid_out(*[pa.table({"vec_id": [0, 1], "vector": vectors})] * 2)
+    # Falsified after the bounds were taken: if this block were read, the second candidate would win.
     candidates.blocks[1, :, 1] = 1_000
     _, found, _ = search._pairs_above(asked.part(0, 1), candidates, np.array([100.0]))
     assert found.tolist() == [0]
