@@ -79,6 +79,7 @@ def test_a_later_merge_opens_no_other_day_and_rewrites_no_other_symbol(spark, tm
     store = feed.start_store(frame(spark, "trades", [*STORED, Trade("XYZ", 1)]), str(tmp_path))
     for number in (1, 2):
         feed.merge_feed(frame(spark, "trade_feed", [delivery(number, Trade("ABC", 1, price=5.0))]), store)
+    # Corrupted for the test, so that opening another day would fail the merge.
     for file in data_files(tmp_path, "trade_date=2025-01-0[23]"):
         written = file.stat()
         file.write_text("deliberately broken")

@@ -147,6 +147,7 @@ def test_a_late_trade_opens_no_hour_in_between_and_the_log_is_compacted(spark, t
         trades = [Trade("ABC", 10 * hour + batch, timestamp=NEW_YEAR + hour * HOUR_MS) for hour in hours]
         inbox.deliver(as_arrow("trades", trades))
         inbox.work_off()
+        # Corrupted for the test, so that opening this hour would fail the next batch.
         for file in data_files(inbox.output, "trades/*/hour=5"):
             file.write_text("deliberately broken")
     assert_rows(bars.live_candles(spark, inbox.output).read().select("num_trades"), [(3,), (1,), (3,)])
