@@ -87,18 +87,22 @@ def _ordinary_words(articles: DataFrame) -> DataFrame:
 
 
 def _vouched_spellings(words: DataFrame, ordinary: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Each ``spelling`` with its ``count``, of those pairs of stems that are names. Grammar bounds how many one has."""
+    """Each ``spelling`` with its ``count``, of those pairs of stems that are names. Grammar bounds how many one has.
+
+    A spelling with a stop word or an ordinary word is no evidence of a name, but counts once the others show one.
+    """
     names = words.where(F.isnotnull("pair") & ~F.col("stem").rlike(_PATRONYMIC))
     spellings = names.groupBy("pair", "patronymic", "spelling", "word", "surname").count()
-    spellings = without_stop_words(spellings, lexicon, "word", "surname")
-    for place, (column, kind) in enumerate((("word", "given"), ("surname", "surname"))):
-        listed = lexicon.where(F.col("kind") == kind).select(_stem("word").alias(f"listed_{kind}")).distinct()
-        spellings = spellings.join(ordinary, F.lower(column) == F.col("ordinary"), "left_anti").join(
-            listed, F.split("pair", " ")[place] == F.col(f"listed_{kind}"), "left"
-        )
-    listings = F.expr("int(listed_given IS NOT NULL) + int(listed_surname IS NOT NULL)")
-    evidence = F.sum("count").over(Window.partitionBy("pair")) + LISTING_EVIDENCE * listings
-    return spellings.withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
+    telling = without_stop_words(spellings, lexicon, "word", "surname")
+    for column in ("word", "surname"):
+        telling = telling.join(ordinary, F.lower(column) == F.col("ordinary"), "left_anti")
+    pairs = telling.groupBy("pair").agg(F.sum("count").alias("evidence"))
+    for place, kind in enumerate(("given", "surname")):
+        listed = lexicon.where(F.col("kind") == kind).select(_stem("word").alias(kind)).distinct()
+        pairs = pairs.join(listed, F.split("pair", " ")[place] == F.col(kind), "left")
+    listings = F.expr("int(given IS NOT NULL) + int(surname IS NOT NULL)")
+    vouched = pairs.where(F.col("evidence") + LISTING_EVIDENCE * listings >= MIN_EVIDENCE)
+    return spellings.join(vouched, "pair", "left_semi")
 
 
 def _people(spellings: DataFrame, articles: DataFrame) -> DataFrame:

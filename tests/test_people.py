@@ -123,6 +123,11 @@ def test_a_name_with_a_patronymic_is_one_mention_and_no_word_counts_twice(spark)
     assert found == {"Михаил Юрьевич Лермонтов": 6, "Фома Лукьян": 4, "Лукьян Зуев": 4}
 
 
+def test_a_given_name_that_is_also_an_ordinary_word_counts_once_its_other_forms_show_a_person(spark):
+    found = _mention_counts(spark, 9 * "роман ", 4 * "Роман Зуев, " + 3 * "с Романом Зуевым, ")
+    assert found == {"Роман Зуев": 7}
+
+
 def test_every_way_of_naming_someone_goes_to_the_right_person(spark):
     contents = [
         "Иван Петров родился весной. Вчера Иван Петров говорил, а с Иваном Петровым спорили. И. Петров молчал.",
