@@ -20,6 +20,9 @@ _RESULT = "struct<lang_pred: string, score: double, segments: array<struct<lang:
 # All texts of a chunk advance together a word at a time, so larger chunks take fewer steps.
 _CHUNK_BYTES = 4 << 20
 
+# The weight of a word that leans to no language, which matters only in a text that has no other.
+_LEAST_VOTE = 1e-6
+
 
 def fit_languages(
     docs: DataFrame, sample_rows: int = 500, sample_bytes: int = 256 << 10, lexicon_words: int = 5_000
@@ -33,11 +36,20 @@ def fit_languages(
     return Tagger.fit(labelled_sample(labelled, sample_rows, sample_bytes), frequent_words(labelled, lexicon_words))
 
 
+def _vote_shares(by_word: np.ndarray, rows: np.ndarray, num_texts: int) -> np.ndarray:
+    """Each text's share of every language, a word counting by how far its probabilities are from even."""
+    leaning = by_word - 1 / by_word.shape[1]
+    weights = np.einsum("wl,wl->w", leaning, leaning).astype(float) + _LEAST_VOTE
+    votes = sum_rows(by_word * weights[:, None], rows, num_texts)
+    totals = votes.sum(axis=1, keepdims=True)
+    return np.divide(votes, totals, out=votes, where=totals > 0)
+
+
 def _identify(tagger: Tagger, texts: pa.Array) -> pa.StructArray:
     sequences = Sequences.of(texts)
     rows, names = owners_of(sequences.lengths), pa.array([*tagger.languages, UNDETERMINED])
     by_word = tagger.probabilities(sequences) if tagger.languages else np.zeros((len(rows), 1))
-    shares = sum_rows(by_word.astype(float), rows, len(texts)) / np.maximum(sequences.lengths, 1)[:, None]
+    shares = _vote_shares(by_word, rows, len(texts))
     predicted = np.where(sequences.lengths, shares.argmax(axis=1), len(names) - 1)
     labels = by_word.argmax(axis=1)
     starts = np.flatnonzero(run_starts(rows) | run_starts(labels))
@@ -52,7 +64,8 @@ def identify_languages(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Label every word that has a letter, by forward-backward over its whole text.
 
     Adds ``lang_pred``, the language with the largest expected share of those words; that share as ``score``; and the
-    ``segments``, each run of words in one language with its length, which show where a text switches.
+    ``segments``, each run of words in one language with its length, which show where a text switches. A word counts
+    as far as its label is certain, so boilerplate that all languages share does not outvote a text's own prose.
 
     Only ``text`` is read, so repeated rows agree. A text that is null or has no letter is ``und`` with the score 0,
     and so is every text if no language was learned. A tie goes to the language that sorts first. A text of any

@@ -56,6 +56,23 @@ def test_a_text_that_switches_language_is_cut_at_the_switches(spark, tagger):
     assert (tagger.transitions.argmax(axis=1) == np.arange(3)).all()
 
 
+def test_boilerplate_that_all_languages_share_does_not_outvote_the_prose(spark):
+    rng = random.Random(3)
+    # Made up for the test: a footer in no language, ten times as long as the prose above it.
+    footer = " ".join("".join(rng.choices("αβγδεζηθ", k=5)) for _ in range(300))
+    rows = [(None, f"{prose(rng, 80, language)} {footer}", language) for language in SYLLABLES for _ in range(60)]
+    tagger = fit_languages(documents(spark, rows, "lang string"))
+    found = identified(spark, tagger, [f"{prose(rng, 30, language)} {footer}" for language in SYLLABLES])
+    assert [row.lang_pred for row in found] == list(SYLLABLES)
+    assert all(row.score > 0.5 for row in found)
+
+
+def test_a_single_learned_language_is_certain(spark):
+    tagger = fit_languages(documents(spark, [(1, prose(random.Random(4), 80), "aa")], "lang string"))
+    found = identified(spark, tagger, ["any words", ""])
+    assert [(row.lang_pred, row.score) for row in found] == [("aa", 1), ("und", 0)]
+
+
 def test_just_the_texts_without_a_letter_are_undetermined(spark, tagger):
     for row in identified(spark, tagger, [*ODD_TEXTS, *ODD_TEXTS, "漢", "²\u0301_"]):
         if any(character.isalpha() for character in row.text or ""):
