@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.rows import IDENTITY, ROW, text_or_empty, unwrap, with_identity
 from tallymill.llm.words import words_of
-from tallymill.operators.ordering import ranked, running_sums, with_blocks
+from tallymill.operators.ordering import BLOCK, ranked, running_sums, with_blocks
 from tallymill.scratch import materialize
 
 # Adds a ``weight`` to a table that has one row for each source.
@@ -69,7 +69,9 @@ def _draw(units: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
             "offset": F.pmod(F.xxhash64(F.lit(seed), *_SOURCE), F.lit(_PARTS)),
         }
     )
-    summed = running_sums(lined_up.join(targets, _SOURCE), _SOURCE, order, so_far=F.col("expected"))
+    # The targets go to the blocks first, as a join by source alone would bring a hot source together again.
+    by_block = materialize(lined_up.select(*_SOURCE, BLOCK).distinct().join(targets, _SOURCE))
+    summed = running_sums(lined_up.join(by_block, [*_SOURCE, BLOCK]), _SOURCE, order, so_far=F.col("expected"))
     crossed = f"(so_far + offset) DIV {_PARTS} - (so_far + offset - expected) DIV {_PARTS}"
     return summed.withColumn("copies", F.expr(crossed))
 

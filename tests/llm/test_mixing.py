@@ -3,10 +3,12 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallymill.llm import queries
+from tallymill.llm import mixing, queries
 from tallymill.llm.mixing import mix_sources, plan_mix, weights_by_name, weights_in_turn
 from tests.llm.samples import ODD_TEXTS, documents, prose, words_in
 
@@ -77,3 +79,12 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_query_on_the_sample_tables(answer):
     assert_sound(answer(queries.source_mix).collect())
+
+
+def test_a_hot_source_stays_spread_when_the_targets_are_not_broadcast(spark, configure, tiny_blocks, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    monkeypatch.setattr(mixing, "running_sums", summing := Mock(wraps=mixing.running_sums))
+    docs = spark.range(4_000).selectExpr("id AS doc_id", "'word' AS text", "'hot' AS source")
+    assert plan_mix(docs, IN_TURN, share=1.5).agg(F.sum("taken")).first()[0] == 6_000
+    tasks = summing.call_args.args[0].groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) < 1_000
