@@ -14,7 +14,7 @@ from tallymill.sources.trade_store import BY_DAY, BY_DAY_AND_BUCKET, filed, trad
 _KEY = list(TRADE_KEY)
 _DELIVERY = ("symbol", *TRADE_FIELDS, "delivery_id")
 _VALUES = tuple(name for name in TRADE_FIELDS if name not in TRADE_KEY)
-_ID_SPAN_SCHEMA = "symbol string, trade_date date, first_id bigint, last_id bigint, written_at bigint"
+_SPAN_SCHEMA = "symbol string, trade_date date, bucket int, hour int, first_id bigint, last_id bigint, listing bigint"
 
 
 def start_store(trades: DataFrame, path: str) -> StoredTable:
@@ -25,25 +25,26 @@ def start_store(trades: DataFrame, path: str) -> StoredTable:
 
 
 def _id_spans(store: StoredTable) -> DataFrame:
-    """Bounds on the ids of each symbol and day. They are kept in the store and widened by its newer files only."""
-    spans = StoredTable(store.spark, f"{store.path}/_id_spans/days", _ID_SPAN_SCHEMA, BY_DAY)
+    """The range of each symbol's ids in each folder. It is kept in the store, and read anew where files changed."""
+    spans = StoredTable(store.spark, f"{store.path}/_id_spans/days", _SPAN_SCHEMA, BY_DAY)
     spans.journal().recover()
-    seen_until = spans.read().agg(F.zeroifnull(F.max("written_at"))).first()[0]
-    ids = store.read_since(seen_until).selectExpr(*DAY, "trade_id AS first_id", "trade_id AS last_id", "written_at")
-    widest = [F.min("first_id").alias("first_id"), *(F.max(name).alias(name) for name in ("last_id", "written_at"))]
+    folder = list(store.partition_by)
     with temporary_folder(store.spark, "spans") as work:
-        newer = materialize(ids.groupBy(*DAY).agg(*widest), work)
-        widened = spans.read_partitions(newer).unionByName(newer).groupBy(*DAY).agg(*widest)
-        spans.journal().apply(Rewrite(spans, widened))
+        changed = materialize(store.listings().join(spans.read(), [*folder, "listing"], "left_anti"), work)
+        by_symbol = store.read_partitions(changed).groupBy(sorted({*folder, "symbol"}))
+        found = by_symbol.agg(F.min("trade_id").alias("first_id"), F.max("trade_id").alias("last_id"))
+        others = spans.read_partitions(changed).join(changed, folder, "left_anti")
+        renewed = others.unionByName(changed.join(found, folder, "left"), allowMissingColumns=True)
+        spans.journal().apply(Rewrite(spans, renewed))
     return spans.read()
 
 
 def _stored_near(deliveries: DataFrame, store: StoredTable) -> DataFrame:
-    """The stored days that may hold the delivered ids. Ids count up, so whatever their times say, these are few."""
+    """The stored folders that may hold the delivered ids. Ids count up, so whatever their times say, these are few."""
     by_day = filed(deliveries, BY_DAY).groupBy(*DAY)
     asked = by_day.agg(F.min("trade_id").alias("lowest"), F.max("trade_id").alias("highest")).drop("trade_date")
-    days = _id_spans(store).join(asked, "symbol").where("first_id <= highest AND lowest <= last_id")
-    return store.read_partitions(filed(days, ("bucket",)), [name for name in store.partition_by if name != "hour"])
+    folders = _id_spans(store).join(asked, "symbol").where("first_id <= highest AND lowest <= last_id")
+    return store.read_partitions(folders)
 
 
 def _effective_deliveries(feed: DataFrame, store: StoredTable) -> DataFrame:

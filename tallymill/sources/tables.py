@@ -26,6 +26,8 @@ VACANT = "_vacant"
 # The partition columns whose number of values grows with time alone.
 _CALENDAR = ("trade_date", "last_date", "hour")
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 MIN_FILE_ROWS = 100_000
 MAX_FILE_ROWS = 4_000_000
 
@@ -69,10 +71,15 @@ class StoredTable:
         """The stored rows of the partitions that ``rows`` fall in, judged ``by`` some or all partition columns."""
         return self._scan_partitions(rows, by).where(f"{VACANT} IS NULL").drop(VACANT)
 
-    def read_since(self, written_at: int) -> DataFrame:
-        """The rows of the files that were ``written_at`` that epoch millisecond or later, with that column."""
-        file_time = F.unix_millis("_metadata.file_modification_time") if self.exists() else F.lit(None).cast("bigint")
-        return self.read().withColumn("written_at", file_time).where(F.col("written_at") >= written_at)
+    def listings(self) -> DataFrame:
+        """Each partition with its ``listing``, a hash of the paths and times of its files. No file is opened."""
+        if not self.exists():
+            return empty_table(self.spark, f"{self.schema}, listing bigint").select(*self.partition_by, "listing")
+        keys = empty_table(self.spark, self.schema).select(*self.partition_by)
+        reader = self.spark.read.format("binaryFile").schema(f"{_FILE_SCHEMA}, {keys.schema.toDDL()}")
+        files = reader.load(self.path, pathGlobFilter="*.parquet")
+        marks = files.selectExpr(*self._columns(keys), "xxhash64(path, modificationTime) AS mark")
+        return marks.groupBy(*self.partition_by).agg(F.bit_xor("mark").alias("listing"))
 
     def partition_sizes(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Those partitions of ``rows`` that were ever written, emptied ones too, with their ``num_rows``."""
@@ -135,13 +142,15 @@ class StoredTable:
         empty = empty_table(self.spark, f"{self.schema}, {VACANT} boolean")
         if folders == [] or not self.exists():
             return empty
-        # Folder names cannot tell an empty string from null, and partition values here are never null.
-        columns = [
+        reader = self.spark.read.schema(empty.schema).options(basePath=self.path, pathGlobFilter="*.parquet")
+        return reader.parquet(*(folders or [self.path])).selectExpr(*self._columns(empty))
+
+    def _columns(self, like: DataFrame) -> list[str]:
+        """Folder names cannot tell an empty string from null, and partition values here are never null."""
+        return [
             f"coalesce(`{name}`, '') AS `{name}`" if name in self.partition_by and kind == "string" else f"`{name}`"
-            for name, kind in empty.dtypes
+            for name, kind in like.dtypes
         ]
-        reader = self.spark.read.schema(empty.schema).options(basePath=self.path, pathGlobFilter="*.parquet")
-        return reader.parquet(*(folders or [self.path])).selectExpr(*columns)
 
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
         order = (*self.partition_by, *self.sort_by)

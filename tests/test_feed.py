@@ -88,3 +88,14 @@ def test_a_later_merge_opens_no_other_day_and_rewrites_no_other_symbol(spark, tm
     changes = feed.merge_feed(frame(spark, "trade_feed", [delivery(3, Trade("ABC", 2, price=7.0))]), store)
     assert_rows(changes.select("change"), [("updated",)])
     assert len(before) == 4 and len(before - data_files(tmp_path)) == 1
+
+
+def test_a_day_restored_with_its_old_file_times_is_still_searched(spark, tmp_path):
+    store = feed.start_store(frame(spark, "trades", STORED[:2]), str(tmp_path))
+    feed.merge_feed(frame(spark, "trade_feed", [delivery(0, STORED[0])]), store)
+    write_days(frame(spark, "trades", STORED[2:]), store)
+    for file in data_files(tmp_path, "trade_date=2025-01-0[23]"):
+        os.utime(file, (1_000, 1_000))
+    changes = feed.merge_feed(frame(spark, "trade_feed", FEED), store)
+    assert_rows(changes.select("trade_id", "change"), [(3, "updated"), (5, "inserted")])
+    assert_rows(store.read().select(*Trade._fields), MERGED)
