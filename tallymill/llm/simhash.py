@@ -92,7 +92,8 @@ def _verified_pairs(signatures: DataFrame, max_distance: int) -> DataFrame:
     """Links within each signature. A pair that agrees in a wildcard bit is left to the variant without that one."""
     low, high = (signatures.withColumnRenamed("fingerprint", name) for name in ("low", "high"))
     is_link = f"low < high AND (low ^ high) & wild = wild AND bit_count(low ^ high) <= {max_distance}"
-    return low.join(high, _SIGNATURE).where(is_link).select("low", "high")
+    # Spark sizes the signatures by the fingerprints that they are exploded from, and would broadcast millions of them.
+    return low.join(high.hint("merge"), _SIGNATURE).where(is_link).select("low", "high")
 
 
 def fingerprint_links(

@@ -12,6 +12,7 @@ import xxhash
 from tallymill.llm import queries, simhash
 from tests.comparing import assert_rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, words_in
+from tests.running import run_queries
 
 
 def signed(bits: int) -> int:
@@ -75,3 +76,17 @@ def test_the_query_on_the_sample_tables(sample_tables, answer):
     expected = groups_by_brute_force(list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist())))
     found = answer(queries.simhash_groups)
     assert_rows(found, ((doc_id, f"{bits:016x}", least) for doc_id, bits, least in expected))
+
+
+def joins_of_signatures(spark, operator) -> set[str]:
+    """The kinds of join by which ``operator`` pairs up the signatures of a table that looks small."""
+
+    def query(session, _tables):
+        return operator(documents(session, [(1, "one small text"), (2, "another small text")]))
+
+    plans = run_queries(spark, "", [query])[query].result().written_plans
+    return {kind for plan in plans for kind in re.findall(r"(\w+Join) \[value#.*, Inner", plan)}
+
+
+def test_dropping_near_duplicates_broadcasts_no_signatures(spark):
+    assert joins_of_signatures(spark, simhash.drop_near_duplicates) == {"SortMergeJoin"}
