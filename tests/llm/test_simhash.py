@@ -90,3 +90,7 @@ def joins_of_signatures(spark, operator) -> set[str]:
 
 def test_dropping_near_duplicates_broadcasts_no_signatures(spark):
     assert joins_of_signatures(spark, simhash.drop_near_duplicates) == {"SortMergeJoin"}
+
+
+def test_grouping_near_duplicates_broadcasts_no_signatures(spark):
+    assert joins_of_signatures(spark, simhash.near_duplicate_groups) == {"SortMergeJoin"}
