@@ -80,12 +80,16 @@ def _values_after(chunks: DataFrame, bytes_before: str, *carried: str) -> DataFr
     return unpacked.drop("bytes_before")
 
 
-def positioned_values(chunks: DataFrame) -> DataFrame:
-    """Each ``value`` with its ``file_name`` and its ``position`` there, from 0."""
+def positioned_values(chunks: DataFrame, *carried: str) -> DataFrame:
+    """Each ``value`` with its ``file_name``, its ``position`` there, from 0, and its chunk's ``carried`` columns.
+
+    Join facts about files to the chunks and have them carried. Spark takes the values of real files to be as small as
+    the files' listing, so a join with the values may broadcast them all.
+    """
     if "offset" in chunks.columns:
-        return _values_after(chunks, "offset", "file_name")
+        return _values_after(chunks, "offset", "file_name", *carried)
     summed = running_sums(in_blocks(chunks), ["file_name"], ["chunk_no"], bytes_so_far=F.col("size_bytes"))
-    return _values_after(summed, "bytes_so_far - size_bytes", "file_name")
+    return _values_after(summed, "bytes_so_far - size_bytes", "file_name", *carried)
 
 
 def joined_values(file_chunks: DataFrame) -> DataFrame:
