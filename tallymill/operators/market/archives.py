@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.trades import DAY, TRADE_FIELDS
 from tallymill.operators.market.csv_lines import line_status, with_trade_fields
-from tallymill.sources.tables import MIN_FILE_ROWS, writing_tasks
+from tallymill.sources.tables import MIN_FILE_ROWS, SMALL, writing_tasks
 from tallymill.sources.zips import OnDamage, block_lines, member_blocks
 
 VERSION = (*DAY, "archive_id")
@@ -67,13 +67,14 @@ def trades_of(blocks: DataFrame, verdicts: DataFrame, key: Sequence[str]) -> Dat
     """The typed trades of those ``blocks`` whose ``key`` is among the saved, good ``verdicts`` of ``inspect``.
 
     The verdicts tell the size of the work, so the result comes ready for writing: evenly spread, with a small
-    archive in one task and a large one in long stretches.
+    archive in one task, marked as ``SMALL``, and a large one in long stretches.
     """
     num_trades, num_archives = verdicts.selectExpr("zeroifnull(sum(num_trades))", "count(*)").first()
     num_tasks = writing_tasks(blocks.sparkSession, num_trades, num_archives)
-    stretch = F.expr(f"first_line_no DIV {max(num_trades // (2 * num_tasks), MIN_FILE_ROWS)}")
-    lines = block_lines(blocks.join(verdicts, list(key), "left_semi").repartition(num_tasks, *DAY, stretch), VERSION)
-    return with_trade_fields(lines.where("line != ''")).select(*VERSION, *TRADE_FIELDS)
+    sizes = verdicts.groupBy(*key).agg((F.sum("num_trades") < MIN_FILE_ROWS).alias(SMALL))
+    stretch = F.expr(f"IF({SMALL}, 0, first_line_no DIV {max(num_trades // (2 * num_tasks), MIN_FILE_ROWS)})")
+    lines = block_lines(blocks.join(sizes, list(key)).repartition(num_tasks, *DAY, stretch), (*VERSION, SMALL))
+    return with_trade_fields(lines.where("line != ''")).select(*VERSION, *TRADE_FIELDS, SMALL)
 
 
 def _tallies() -> list[Column]:

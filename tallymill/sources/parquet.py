@@ -1,6 +1,7 @@
 """Plain Parquet input and output."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from tallymill.sources.files import SharedPath
 # What Spark's writers and committers leave in an output folder.
 _SPARK_OUTPUT = ("part-*", "_SUCCESS", "_temporary", "__magic*", ".*.crc")
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer recognizes, so that joins and unions with it cost nothing."""
@@ -32,6 +35,19 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
+@contextmanager
+def listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark lists folders in a few tasks per core, not in one each, unless it was told otherwise."""
+    was_unset = spark.conf.get(_LISTING_TASKS_SETTING, None) is None
+    if was_unset:
+        spark.conf.set(_LISTING_TASKS_SETTING, 4 * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(_LISTING_TASKS_SETTING)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan with few splits, ahead of costly work per row. A large scan passes as is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

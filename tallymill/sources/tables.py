@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 
 from tallymill.scratch import materialize, temporary_folder
 from tallymill.sources.files import SharedPath
-from tallymill.sources.parquet import empty_table
+from tallymill.sources.parquet import empty_table, listing_in_few_tasks
+from tallymill.sources.small_partitions import create_partitions, with_folder_values
 
 # An emptied partition holds a single row with this flag set and nulls elsewhere.
 VACANT = "_vacant"
 
+# Marks the rows of a small partition that all lie in one task. It is not stored.
+SMALL = "_small"
+
 # The partition columns whose number of values grows with time alone.
 _CALENDAR = ("trade_date", "last_date", "hour")
 
@@ -31,6 +35,9 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 MIN_FILE_ROWS = 100_000
 MAX_FILE_ROWS = 4_000_000
 
+# Spark discovers partitions in one thread, so beyond about this many the tasks take them from the files' paths.
+MOST_DISCOVERED = 2_000
+
 
 def writing_tasks(spark: SparkSession, num_rows: int, num_partitions: int) -> int:
     """How many tasks should share a write. Going by bytes alone, Spark would leave hundreds of small files to one."""
@@ -94,10 +101,13 @@ class StoredTable:
         """Make ``rows`` the whole content of their partitions, empty those of ``emptied``, and leave the others.
 
         A sort gives a small partition one file and spreads a large one over many tasks. It reads its input more
-        than once, so a caller with costly rows brings them suitably ``distributed`` instead.
+        than once, so a caller with costly rows brings them suitably ``distributed`` instead. Such rows may be
+        marked as ``SMALL``; on a mounted file system their new partitions then appear one by one, each whole.
         """
         rows = _with_vacancies(rows if distributed else self._in_ranges(rows), emptied, self.partition_by)
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        if distributed and SMALL in rows.columns:
+            rows = self._without_new_small_partitions(rows)
+        self._writer(rows.drop(SMALL)).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert ``rows`` in place of the stored rows with their ``key``; a key must keep to one partition."""
@@ -143,7 +153,22 @@ class StoredTable:
         if folders == [] or not self.exists():
             return empty
         reader = self.spark.read.schema(empty.schema).options(basePath=self.path, pathGlobFilter="*.parquet")
-        return reader.parquet(*(folders or [self.path])).selectExpr(*self._columns(empty))
+        by_paths = not folders and self._has_many_partitions()
+        with listing_in_few_tasks(self.spark):
+            files = reader.parquet(*(folders or [self.path]), recursiveFileLookup=by_paths)
+        if by_paths:
+            files = with_folder_values(files, [(name, dict(empty.dtypes)[name]) for name in self.partition_by])
+        return files.selectExpr(*self._columns(empty))
+
+    def _has_many_partitions(self) -> bool:
+        """A guess from the first folder at each level, for a table that the calendar does not bound."""
+        if self.partition_by[0] in _CALENDAR:
+            return False
+        folder, count = SharedPath(self.spark, self.path), 1
+        for name in self.partition_by:
+            count *= folder.count_children(f"{name}=*")
+            folder /= folder.first_child(f"{name}=*") or ""
+        return count > MOST_DISCOVERED
 
     def _columns(self, like: DataFrame) -> list[str]:
         """Folder names cannot tell an empty string from null, and partition values here are never null."""
@@ -159,6 +184,16 @@ class StoredTable:
         sizes = rows.groupBy(*self.partition_by).count().agg(F.zeroifnull(F.sum("count")), F.count("*"))
         return rows.repartitionByRange(writing_tasks(self.spark, *sizes.first()), *order)
 
+    def _without_new_small_partitions(self, rows: DataFrame) -> DataFrame:
+        """Other file systems than a mounted one may need Hadoop's settings, which only Spark's writer has."""
+        root = SharedPath(self.spark, self.path).qualified()
+        if not root.startswith("file:"):
+            return rows
+        # A vacancy has no mark, and is the only row of its partition.
+        is_small = F.coalesce(SMALL, F.lit(True))
+        left = create_partitions(rows.where(is_small).drop(SMALL), root, self.partition_by, self.sort_by)
+        return left.unionByName(rows.where(~is_small).drop(SMALL))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
 
