@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import utc_day, utc_hour
 from tallymill.functions.trades import TRADE_FIELDS, TRADE_SCHEMA, symbol_of_file
+from tallymill.scratch import materialize
 from tallymill.sources.files import SharedPath
 from tallymill.sources.ingest_log import IngestLog
 from tallymill.sources.parquet import read_parquet
@@ -23,6 +24,10 @@ BY_DAY_AND_HOUR = ("trade_date", "hour")
 # Part of the format of a store that is laid out by bucket.
 SYMBOL_BUCKETS = 16
 
+# Opening the file of a day with fewer trades costs more than copying them, which tells from this many days on.
+THIN_DAY_TRADES = 5_000
+MANY_DAYS = 200
+
 # archive_id and delivery_id name the archive or feed delivery that a row came from, if any.
 STORE_SCHEMA = f"symbol string, trade_date date, {TRADE_SCHEMA}, archive_id bigint, delivery_id bigint"
 
@@ -70,14 +75,24 @@ def _placed(trades: DataFrame, path: str) -> DataFrame:
     return trades.where(~is_unplaced)
 
 
+def _has_many_thin_days(log: IngestLog) -> bool:
+    if not log.exists():
+        return False
+    num_days, mean_trades = log.read().where("status = 'loaded'").agg(F.count("*"), F.avg("num_trades")).first()
+    return num_days >= MANY_DAYS and mean_trades < THIN_DAY_TRADES
+
+
 def read_trades(spark: SparkSession, path: str, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
     """Read trades from a Parquet file, a folder of them or a daily store, from ``start_ms`` up to ``end_ms``.
 
     Files without a ``symbol`` column take it from their name. Of a daily store only the days in the range are
     opened. Published lines may leave any field empty; a trade without an id or a time has no place in any bar or
     sequence, so it is left out and counted in a warning. Raises ``ValueError`` if ``path`` is none of the three.
+
+    Many thinly traded days are gathered in a scratch table, so each file is opened once however many passes follow.
     """
-    is_store = _existing_layout(spark, path) is not None or IngestLog(spark, path).exists()
+    log = IngestLog(spark, path)
+    is_store = _existing_layout(spark, path) is not None or log.exists()
     trades = trade_store(spark, path).read() if is_store else read_parquet(spark, path)
     if "symbol" not in trades.columns:
         trades = trades.withColumn("symbol", symbol_of_file("_metadata.file_name"))
@@ -91,4 +106,4 @@ def read_trades(spark: SparkSession, path: str, start_ms: int | None = None, end
         trades = trades.where(F.col("timestamp") < end_ms)
         if is_store:
             trades = trades.where(F.col("trade_date") <= utc_day(F.lit(end_ms - 1)))
-    return _placed(trades, path)
+    return _placed(materialize(trades) if _has_many_thin_days(log) else trades, path)

@@ -4,7 +4,7 @@ from pathlib import Path
 
 from tallymill.jobs import ingest
 from tallymill.sources import hosts
-from tallymill.sources.trade_store import trade_store, write_days
+from tallymill.sources.trade_store import read_trades, trade_store, write_days
 from tests.comparing import assert_rows
 from tests.files import data_files
 from tests.made_up import EIGHT_TRADES_CSV, Trade, archive, frame, january, zipped
@@ -49,3 +49,13 @@ def test_many_partitions_are_named_by_their_paths_and_still_skipped(spark, tmp_p
     found = store.read().where("symbol != 'UNREAD'").select("symbol", "trade_date")
     assert "PartitionFilters: []" in plan_of(found)
     assert_rows(found, [(trade.symbol, january(1)) for trade in trades[:-1]])
+
+
+def test_many_thin_days_are_opened_only_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallymill.sources.trade_store.MANY_DAYS", 2)
+    ingest.reload_archives(_published(spark), str(tmp_path))
+    trades = read_trades(spark, str(tmp_path))
+    # Corrupted for the test, so that opening them again would fail.
+    for file in data_files(tmp_path):
+        file.write_text("deliberately broken")
+    assert_rows(trades.groupBy("trade_date").count(), DAY_SIZES)
