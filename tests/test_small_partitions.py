@@ -59,3 +59,13 @@ def test_many_thin_days_are_opened_only_once(spark, tmp_path, monkeypatch):
     for file in data_files(tmp_path):
         file.write_text("deliberately broken")
     assert_rows(trades.groupBy("trade_date").count(), DAY_SIZES)
+
+
+def test_days_from_a_folder_host_need_no_commit(spark, tmp_path):
+    host, store = tmp_path / "host", tmp_path / "store"
+    (host / "ABC").mkdir(parents=True)
+    for day, text in TEXTS.items():
+        (host / "ABC" / f"ABC-trades-{january(day)}.zip").write_bytes(zipped(text))
+    ingest.ingest(_requests(spark), hosts.open_host(spark, str(host)), str(store))
+    assert not _committed_days(store)
+    assert_rows(_day_sizes(spark, store), DAY_SIZES)
