@@ -5,6 +5,8 @@ from pathlib import Path
 from tallymill.jobs import ingest
 from tallymill.sources import hosts
 from tallymill.sources.trade_store import read_trades, trade_store, write_days
+from tallymill.streaming.archives import ingest_published
+from tallymill.streaming.runner import read_stream
 from tests.comparing import assert_rows
 from tests.files import data_files
 from tests.made_up import EIGHT_TRADES_CSV, Trade, archive, frame, january, zipped
@@ -69,3 +71,12 @@ def test_days_from_a_folder_host_need_no_commit(spark, tmp_path):
     ingest.ingest(_requests(spark), hosts.open_host(spark, str(host)), str(store))
     assert not _committed_days(store)
     assert_rows(_day_sizes(spark, store), DAY_SIZES)
+
+
+def test_streamed_days_need_no_commit_even_across_arrow_batches(spark, tmp_path, configure):
+    source, store = str(tmp_path / "published"), tmp_path / "store"
+    _published(spark).write.parquet(source)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    ingest_published(read_stream(spark, source, "trade_archives"), str(store)).awaitTermination()
+    assert len(data_files(store)) == 3 and not _committed_days(store)
+    assert_rows(_day_sizes(spark, store), DAY_SIZES)
