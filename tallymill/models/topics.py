@@ -5,19 +5,24 @@ directions of these vectors in a handful of passes, and the rotation turns them
 the topics (Rohe and Zeng, "Vintage Factor Analysis with Varimax Performs Statistical Inference", 2023). Unlike LDA or
 k-means, this hardly depends on a lucky start.
 
-The model is a table with a ``vector`` for every word of the corpus, and a pass is two joins with their sums. Only
-matrices whose size follows from the number of topics are collected.
+The model is a table with a ``vector`` for every word of the corpus. The articles are cut into blocks of bounded size,
+and in a pass a word's vector travels once to each block that uses it and once back. Only matrices whose size follows
+from the number of topics are collected.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallymill.functions import text
-from tallymill.operators.joins import join_summary
 from tallymill.scratch import materialize, temporary_folder
 
 # A word in this many articles has half the weight that its rarity would give it; rarer ones are mostly noise.
@@ -30,33 +35,121 @@ ROTATION_STEPS = 100
 # A direction whose energy is below this share of the strongest one's is rounding error.
 _NEGLIGIBLE = 1e-12
 
+# About the most pairs of article and word that one task multiplies.
+BLOCK_ENTRIES = 4_000_000
 
-def _entries(articles: DataFrame, work: str) -> DataFrame:
-    """The matrix as ``article_id``, ``word`` and ``value``. Very common and very rare words weigh little, never 0."""
+
+class _Matrix(NamedTuple):
+    """``articles`` with their ``block`` and ``places`` in its words; ``words`` with their ``weight`` and ``blocks``."""
+
+    articles: DataFrame
+    words: DataFrame
+
+
+def _numbered(block: pa.Table) -> pa.Table:
+    """One row per word of the block with its ``uses``, and one per article with its ``places`` in the sorted words."""
+    block = block.sort_by("article_id")
+    lists = block["words"].combine_chunks()
+    encoded = lists.flatten().dictionary_encode()
+    places = (pc.rank(encoded.dictionary).to_numpy() - 1).astype(np.int32)[encoded.indices.to_numpy()]
+    ids = pc.run_end_encode(block["article_id"].combine_chunks())
+    offsets = lists.offsets.to_numpy()[np.r_[0, ids.run_ends.to_numpy()]]
+    articles = pa.table({"article_id": ids.values, "places": pa.ListArray.from_arrays(offsets, places)})
+    words = pa.table({"word": encoded.dictionary, "uses": np.bincount(encoded.indices.to_numpy())})
+    rows = pa.concat_tables([articles, words], promote_options="default")
+    return rows.append_column("block", pa.repeat(block["block"][0], rows.num_rows))
+
+
+def _matrix(articles: DataFrame, work: str) -> _Matrix | None:
+    """The matrix, unless there is no word. Very common and very rare words weigh little, never 0."""
     letters = text.normalized(text.cleaned("content", text.WORD_CHARACTERS))
-    uses = articles.select("article_id", F.explode(F.array_distinct(text.split_tokens(letters))).alias("word"))
-    uses = materialize(uses.where(text.is_word("word")), work)
-    count = F.count("*")
-    weight = F.log((articles.count() + 1) / count) / (1 + (HALF_WEIGHT_ARTICLES / count) ** 2)
-    weighted = join_summary(uses, uses.groupBy("word").agg(weight.alias("weight")), "word")
-    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("article_id")))
-    return materialize(weighted.select("article_id", "word", (F.col("weight") / length).alias("value")), work)
+    words = F.filter(F.array_distinct(text.split_tokens(letters)), lambda token: text.is_word(token))
+    uses = materialize(articles.select("article_id", words.alias("words")), work)
+    num_articles, num_entries = uses.selectExpr("count(*)", "sum(array_size(words))").first()
+    if not num_entries:
+        return None
+    for_cores = min(articles.sparkSession.sparkContext.defaultParallelism, 4 * num_entries // BLOCK_ENTRIES)
+    block = F.pmod(F.xxhash64("article_id"), max(math.ceil(num_entries / BLOCK_ENTRIES), for_cores))
+    blocks = uses.where("array_size(words) > 0").withColumn("block", block.cast("int")).groupBy("block")
+    schema = f"{uses.select('article_id').schema.toDDL()}, places array<int>, word string, uses bigint, block int"
+    numbered = materialize(blocks.applyInArrow(lambda rows: _numbered(rows), schema), work)
+    count = F.sum("uses")
+    weight = F.log((num_articles + 1) / count) / (1 + (HALF_WEIGHT_ARTICLES / count) ** 2)
+    vocabulary = numbered.where("word IS NOT NULL").groupBy("word")
+    return _Matrix(
+        numbered.where("word IS NULL AND article_id IS NOT NULL").select("block", "article_id", "places"),
+        vocabulary.agg(weight.alias("weight"), F.collect_list("block").alias("blocks")),
+    )
+
+
+def _as_matrix(vectors: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
+def _as_vectors(matrix: np.ndarray) -> pa.ListArray:
+    return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(pa.float64()))
+
+
+def _summed(vectors: np.ndarray, sources: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` targets, the sum of the ``vectors`` at the ``sources`` of its entries."""
+    return np.column_stack([np.bincount(targets, column[sources], count) for column in np.ascontiguousarray(vectors.T)])
+
+
+class _Block:
+    """The part of the matrix that one task multiplies: some ``articles`` and all their ``words``."""
+
+    def __init__(self, articles: pa.Table, words: pa.Table):
+        self.articles, self.words = articles, words.sort_by("word")
+        places = articles["places"].combine_chunks()
+        self._places = places.flatten().to_numpy().astype(np.intp)
+        self._owners = places.value_parent_indices().to_numpy()
+        self._weights = self.words["weight"].to_numpy()[:, None]
+        self._lengths = np.sqrt(_summed(self._weights**2, self._places, self._owners, len(articles)))
+
+    def to_articles(self, vectors: np.ndarray) -> np.ndarray:
+        """Each article's weighted sum of the words' ``vectors``."""
+        return _summed(vectors * self._weights, self._places, self._owners, len(self.articles)) / self._lengths
+
+    def to_words(self, vectors: np.ndarray) -> np.ndarray:
+        """Each word's weighted sum of the articles' ``vectors``."""
+        return _summed(vectors / self._lengths, self._owners, self._places, len(self.words)) * self._weights
+
+
+def _per_block(articles: DataFrame, words: DataFrame, function: Callable[[_Block], pa.Table], schema: str) -> DataFrame:
+    """Send each word to its ``blocks``, and run ``function`` on every block that has articles."""
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+    sent = words.withColumn("block", F.explode("blocks")).drop("blocks")
+    blocks = articles.groupBy("block").cogroup(sent.groupBy("block"))
+    return blocks.applyInArrow(lambda own, used: function(_Block(own, used)) if own.num_rows else nothing, schema)
+
+
+def _word_vectors(articles: DataFrame, words: DataFrame, size: int, basis: np.ndarray | None = None) -> DataFrame:
+    """One pass, from the articles' own vectors or else from those of the words in ``basis``."""
+
+    def share(block: _Block) -> pa.Table:
+        if basis is None:
+            reach = _as_matrix(block.articles["vector"])
+        else:
+            reach = block.to_articles(_as_matrix(block.words["vector"]) @ basis)
+        vectors = _as_vectors(block.to_words(reach))
+        return block.words.select(["block", "word", "weight"]).append_column("vector", vectors)
 
+    shares = _per_block(articles, words, share, "block int, word string, weight double, vector array<double>")
+    total = F.expr(f"array({', '.join(f'sum(vector[{place}])' for place in range(size))}) AS vector")
+    return shares.groupBy("word", "weight").agg(F.collect_list("block").alias("blocks"), total)
 
-def _carried(vectors: DataFrame, entries: DataFrame, size: int, source: str, target: str) -> DataFrame:
-    """For each ``target``, the sum of the ``vectors`` of its ``source`` entries, weighted by their values."""
-    sums = ", ".join(f"sum(value * vector[{place}])" for place in range(size))
-    return join_summary(entries, vectors, source).groupBy(target).agg(F.expr(f"array({sums}) AS vector"))
 
+def _article_vectors(articles: DataFrame, words: DataFrame) -> DataFrame:
+    def reach(block: _Block) -> pa.Table:
+        vectors = _as_vectors(block.to_articles(_as_matrix(block.words["vector"])))
+        return pa.table({"article_id": block.articles["article_id"], "vector": vectors})
 
-def _as_matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return _per_block(articles, words, reach, f"{articles.select('article_id').schema.toDDL()}, vector array<double>")
 
 
 def _times(words: DataFrame, matrix: np.ndarray) -> DataFrame:
     def multiply(vectors: pa.Array) -> pa.Array:
-        product = pa.FixedSizeListArray.from_arrays((_as_matrix(vectors) @ matrix).ravel(), matrix.shape[1])
-        return product.cast(pa.list_(pa.float64()))
+        return _as_vectors(_as_matrix(vectors) @ matrix)
 
     return words.withColumn("vector", F.arrow_udf(multiply, "array<double>")("vector"))
 
@@ -100,17 +193,16 @@ def _varimax(words: DataFrame, basis: np.ndarray) -> np.ndarray:
     return basis @ rotation * np.where(cubes[size] < 0, -1, 1)
 
 
-def _fit(entries: DataFrame, num_topics: int, seed: int, work: str) -> tuple[DataFrame, int]:
-    """Each word's weight in each topic, and the number of topics, which a tiny corpus may not have enough of."""
+def _fit(matrix: _Matrix, num_topics: int, seed: int, work: str) -> DataFrame:
+    """Each word's weight in each topic. A tiny corpus may have fewer than ``num_topics``."""
     size = num_topics + SPARE_DIRECTIONS
     draws = ", ".join(f"xxhash64({seed}, {place}, article_id) / {2.0**63}" for place in range(size))
-    reach = entries.select("article_id").distinct().selectExpr("article_id", f"array({draws}) AS vector")
+    articles, words, basis = matrix.articles.selectExpr("*", f"array({draws}) AS vector"), matrix.words, None
     for _ in range(NUM_PASSES):
-        words = materialize(_carried(reach, entries, size, "article_id", "word"), work)
+        words = materialize(_word_vectors(articles, words, size, basis), work)
         basis = _strongest_directions(words, size)
-        size = basis.shape[1]
-        reach = _carried(_times(words, basis), entries, size, "word", "article_id")
-    return materialize(_times(words, _varimax(words, basis[:, :num_topics])), work), min(size, num_topics)
+        articles, size = matrix.articles, basis.shape[1]
+    return materialize(_times(words, _varimax(words, basis[:, :num_topics])), work)
 
 
 def _labels(topics: DataFrame, words_per_topic: int) -> DataFrame:
@@ -127,14 +219,14 @@ def main_topics(articles: DataFrame, num_topics: int = 10, words_per_topic: int
     Every word takes part. All three are null only for an article without a word.
     """
     with temporary_folder(articles.sparkSession, "topics") as work:
-        entries = _entries(articles, work)
-        if entries.isEmpty():
+        matrix = _matrix(articles, work)
+        if matrix is None:
             return articles.selectExpr(
                 "article_id", "int(NULL) AS topic", "double(NULL) AS topic_share", "string(NULL) AS topic_words"
             )
-        topics, size = _fit(entries, num_topics, seed, work)
+        topics = _fit(matrix, num_topics, seed, work)
         strength = "aggregate(vector, 0D, (total, reach) -> total + pow(greatest(reach, 0), 2))"
-        assigned = _carried(topics, entries, size, "word", "article_id").selectExpr(
+        assigned = _article_vectors(matrix.articles, topics).selectExpr(
             "article_id",
             "int(array_position(vector, array_max(vector))) - 1 AS topic",
             f"zeroifnull(try_divide(pow(greatest(array_max(vector), 0), 2), {strength})) AS topic_share",

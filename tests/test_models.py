@@ -21,6 +21,7 @@ from tests import brute_force
 from tests.brute_force import grouped, roc_area
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import Trade, articles_of, frame
+from tests.running import run_queries
 
 CUTOFF = millis_of(plans.HELD_OUT_FROM)
 
@@ -141,6 +142,20 @@ def test_a_topic_of_words_beyond_the_twenty_thousand_commonest_is_recovered(spar
     assert all(set(row.topic_words.split()) <= set(rare) and row.topic_share > 0.9 for row in rows[-5:])
 
 
+def test_topics_take_no_join_per_pass_and_do_not_depend_on_the_blocks(spark, monkeypatch):
+    rng = random.Random(5)
+    made_up = ["".join(letters) for letters in itertools.product("абвгд", repeat=3)]
+    contents = [" ".join(rng.choices(made_up[30 * (number % 3) :][:45], k=12)) for number in range(60)]
+
+    def query(session, _tables):
+        return main_topics(frame(session, "articles", articles_of(*contents)), num_topics=3)
+
+    in_one_block = run_queries(spark, "", [query])[query].result()
+    assert not any("Join" in plan for plan in in_one_block.written_plans[:-1])
+    monkeypatch.setattr("tallymill.models.topics.BLOCK_ENTRIES", 100)
+    assert_rows(query(spark, ""), rows_of(in_one_block.rows), tolerance=1e-6)
+
+
 def test_three_articles_are_enough_for_topics(spark):
     articles = frame(spark, "articles", articles_of("река озеро", "река озеро море", "топор пила"))
     rows = main_topics(articles, num_topics=2).orderBy("article_id").collect()
