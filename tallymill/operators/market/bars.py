@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import Intervals, time_bucket
 from tallymill.functions.trades import TRADE_ORDER, id_group, ids_in_group, is_finite, sum_or_zero, trade_side
+from tallymill.operators import tasks
 from tallymill.operators.market.cleaning import with_finite_amounts
 
 BY_SYMBOL = ("symbol",)
@@ -86,8 +87,10 @@ def _in_wider_buckets(bars: DataFrame, intervals: Intervals) -> DataFrame:
     )
 
 
-def _at_each(intervals: Intervals, finest: DataFrame, group: Sequence[str], merged: Sequence[Column]) -> DataFrame:
-    """The bars of all ``intervals`` from those of their common width.
+def _at_each(
+    intervals: Intervals, trades: DataFrame, finest: DataFrame, group: Sequence[str], merged: Sequence[Column]
+) -> DataFrame:
+    """The bars of all ``intervals`` from those of their common width, of which ``trades`` make at most one each.
 
     Those of several intervals come in ranges of series and time, so a sorted write needs no shuffle of its own.
     """
@@ -95,7 +98,8 @@ def _at_each(intervals: Intervals, finest: DataFrame, group: Sequence[str], merg
         return finest.withColumn("interval_ms", F.lit(intervals.lengths_ms[0]).cast("bigint"))
     # Each fine bar is shuffled once, and only then copied for every interval.
     spanned = finest.withColumn("span", time_bucket("open_time", intervals.common_span))
-    in_ranges = spanned.repartitionByRange(*group[: group.index("open_time")], "span")
+    order = [*group[: group.index("open_time")], "span"]
+    in_ranges = tasks.in_ranges(spanned, order, trades.count() * len(intervals.lengths_ms))
     return _in_wider_buckets(in_ranges, intervals).groupBy("interval_ms", *group, "span").agg(*merged)
 
 
@@ -116,7 +120,8 @@ def candles_with_random_price(
         .groupBy(*group)
         .agg(*candle_aggregates(order), F.min_by("price", lot).alias("random"), F.min(lot).alias("lot"))
     )
-    bars = _at_each(intervals, finest, group, [*_merged_candle_aggregates(), F.min_by("random", "lot").alias("random")])
+    merged = [*_merged_candle_aggregates(), F.min_by("random", "lot").alias("random")]
+    bars = _at_each(intervals, trades, finest, group, merged)
     return bars.select("interval_ms", *group, "open", "high", "low", "close", "random", "volume", "num_trades")
 
 
@@ -144,7 +149,7 @@ def discrete_trades(trades: DataFrame, intervals: Intervals, keys: Sequence[str]
         .groupBy(*group)
         .agg(*(sum_or_zero(term).alias(name) for name, term in terms.items()))
     )
-    bars = _at_each(intervals, finest, group, [F.sum(name).alias(name) for name in terms])
+    bars = _at_each(intervals, trades, finest, group, [F.sum(name).alias(name) for name in terms])
     vwap_price = F.try_divide("priced_value", "priced_quantity").alias("vwap_price")
     return bars.select("interval_ms", *group, vwap_price, *totals)
 
