@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import rows_literal
+from tallymill.operators import tasks
 from tallymill.scratch import materialize
 
 BLOCK = "_block"
@@ -33,16 +34,25 @@ def with_blocks(rows: DataFrame, order: Sequence[str], weight: int = 1) -> DataF
     That bound holds for input of any size, however common a key is. ``weight`` says how many ordinary rows each
     of these is worth.
     """
-    return _cut(rows.repartitionByRange(*order), order, max(BLOCK_ROWS // weight, 1))
+    return _cut(tasks.in_ranges(rows, order, rows.count() * weight), order, max(BLOCK_ROWS // weight, 1))
+
+
+def reduced_in_ranges(rows: DataFrame, order: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``reduce`` leaves of the rows, in ranges of ``order``; it merges only rows that agree in those columns.
+
+    Copies meet in the range shuffle. Only if a sample shows a block's worth of one row are they reduced before.
+    """
+    share = min(_DRAWS_PER_BLOCK / BLOCK_ROWS, 1.0)
+    drawn = rows.select(*order).sample(share, seed=0).groupBy(*order).count()
+    most_copies, num_drawn = drawn.selectExpr("zeroifnull(max(count))", "zeroifnull(sum(count))").first()
+    num_rows = round(num_drawn / share)
+    if most_copies <= _DRAWS_PER_BLOCK:
+        return reduce(tasks.in_ranges(rows, order, num_rows))
+    return tasks.in_ranges(reduce(rows), order, num_rows)
 
 
 def _distinct_in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Copies meet in the range shuffle. Only if a sample shows a block's worth of one row are they reduced before."""
-    drawn = rows.select(*order).sample(min(_DRAWS_PER_BLOCK / BLOCK_ROWS, 1.0), seed=0).groupBy(*order).count()
-    copies = F.count("*").alias("copies")
-    if drawn.where(F.col("count") > _DRAWS_PER_BLOCK).isEmpty():
-        return rows.repartitionByRange(*order).groupBy(*rows.columns).agg(copies)
-    return rows.groupBy(*rows.columns).agg(copies).repartitionByRange(*order)
+    return reduced_in_ranges(rows, order, lambda some: some.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
 
 
 def distinct_with_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -50,6 +60,11 @@ def distinct_with_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return _cut(_distinct_in_ranges(rows, order), order, BLOCK_ROWS)
 
 
+def by_block(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, ready for work on each of the ``keys``' blocks in tasks that take only a few blocks."""
+    return tasks.for_groups(rows, [*keys, BLOCK], rows.count())
+
+
 def _running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -66,7 +81,8 @@ def _running(
         *(aggregate(aggregate(name)).over(earlier_blocks).alias(carried[name]) for name in values)
     )
     return (
-        rows.withColumns({name: aggregate(name).over(so_far) for name in values})
+        by_block(rows, keys)
+        .withColumns({name: aggregate(name).over(so_far) for name in values})
         .join(carries, [*keys, BLOCK])
         .withColumns({name: combine(F.col(carried[name]), F.col(name)) for name in values})
         .drop(*carried.values())
@@ -107,7 +123,8 @@ def with_neighbours(
     def within(distance: int) -> Column:
         return (F.row_number().over(in_block) <= distance) | F.lead(BLOCK, distance).over(in_block).isNull()
 
-    computed = rows.withColumns({"_at_end": within(reach), "_seen_from_end": within(2 * reach), **columns(in_block)})
+    added = {"_at_end": within(reach), "_seen_from_end": within(2 * reach), **columns(in_block)}
+    computed = by_block(rows, keys).withColumns(added)
     saved = materialize(computed.where(F.col("_seen_from_end") | wanted))
     ends = saved.where("_seen_from_end").withColumns(columns(across_blocks)).where("_at_end")
     return saved.where("NOT _at_end").unionByName(ends).where(wanted).drop("_at_end", "_seen_from_end")

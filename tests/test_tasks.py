@@ -1,12 +1,15 @@
 """The number of tasks follows the number of rows, whatever the session's number of shuffle partitions."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import MINUTE_MS, Intervals
 from tallymill.operators import tasks
-from tallymill.operators.market import bars
+from tallymill.operators.market import bars, quality
 from tests.made_up import NEW_YEAR, Trade, frame
+from tests.running import run_queries
 
 NUM_TRADES = 2000
 TASK_ROWS = 100
@@ -22,3 +25,19 @@ def trades(spark, monkeypatch, tiny_blocks):
 def test_no_task_makes_a_large_share_of_the_bars_of_several_intervals(trades):
     found = bars.discrete_trades(trades, Intervals(["250ms", "1h"]))
     assert max(row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()) <= 2 * TASK_ROWS
+
+
+def _assert_small_tasks(operator, trades):
+    """Both the sort into blocks and the work on the blocks have about one task per ``TASK_ROWS``."""
+
+    def query(_spark, _tables):
+        return operator(trades)
+
+    finished = run_queries(trades.sparkSession, "", [query])[query].result()
+    plans = "\n".join([*finished.written_plans, finished.plan])
+    for shuffle in (r"rangepartitioning\([^)]*, (\d+)\)", r"hashpartitioning\([^)]*_block#\w+, (\d+)\)"):
+        assert max(map(int, re.findall(shuffle, plans))) >= 0.9 * NUM_TRADES / TASK_ROWS
+
+
+def test_the_audit_runs_in_small_tasks(trades):
+    _assert_small_tasks(quality.audit, trades)
