@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import MINUTE_MS, Intervals, time_bucket, utc_day, utc_hour
 from tallymill.operators.market import bars
-from tallymill.operators.market.cleaning import distinct_trades, within_buckets
+from tallymill.operators.market.cleaning import distinct_trades, distinct_trades_in_stripes, within_buckets
 from tallymill.scratch import materialize, temporary_folder
 from tallymill.sources.tables import StoredTable
 
@@ -55,7 +55,7 @@ class BarTable:
         with temporary_folder(self._table.spark, "bars") as work:
             buckets = _filed(materialize(moments.select("symbol", open_time.alias("open_time")).distinct(), work))
             near = within_buckets(trades, buckets.select("open_time"), self._width).withColumn("open_time", open_time)
-            rebuilt = self._bars(distinct_trades(near.join(buckets, _BUCKET, "left_semi")), touched=True)
+            rebuilt = self._bars(distinct_trades_in_stripes(near.join(buckets, _BUCKET, "left_semi")), touched=True)
             others = self._table.read_partitions(buckets).join(buckets, _BUCKET, "left_anti")
             self._table.rewrite(others.unionByName(rebuilt), may_empty=buckets)
 

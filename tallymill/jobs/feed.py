@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tallymill.functions.trades import DAY, TRADE_FIELDS, TRADE_KEY
 from tallymill.jobs.bar_tables import BarTable
 from tallymill.operators.market.cleaning import distinct_trades
+from tallymill.operators.ordering import reduced_in_ranges
 from tallymill.operators.versions import change_from, highest_version
 from tallymill.scratch import materialize, temporary_folder
 from tallymill.sources.tables import Rewrite, StoredTable
-from tallymill.sources.trade_store import BY_DAY, BY_DAY_AND_BUCKET, filed, trade_store, write_days
+from tallymill.sources.trade_store import BY_DAY, BY_DAY_AND_BUCKET, filed, trade_store
 
 _KEY = list(TRADE_KEY)
 _DELIVERY = ("symbol", *TRADE_FIELDS, "delivery_id")
@@ -20,7 +21,11 @@ _SPAN_SCHEMA = "symbol string, trade_date date, bucket int, hour int, first_id b
 def start_store(trades: DataFrame, path: str) -> StoredTable:
     """Lay out ``trades`` by day and a hash of their symbol, with one row per trade, ready for a feed."""
     store = trade_store(trades.sparkSession, path, BY_DAY_AND_BUCKET)
-    write_days(distinct_trades(trades), store)
+    store.journal().recover()
+    # One shuffle both brings a trade's copies together and gives each task the trades of few folders.
+    order = ["bucket", *_KEY]
+    distinct = reduced_in_ranges(filed(trades, ("bucket",)), order, lambda rows: rows.dropDuplicates(order))
+    store.replace(filed(distinct, BY_DAY), distributed=True)
     return store
 
 
@@ -72,9 +77,11 @@ def merge_feed(feed: DataFrame, store: StoredTable, bars: BarTable | None = None
     effective = _effective_deliveries(feed, store)
     moments = effective.selectExpr("symbol", "explode(array_compact(array(timestamp, former_timestamp))) AS timestamp")
     places = filed(moments, store.partition_by)
+    # Most deliveries are new trades. Without their keys the join can usually leave the stored rows where they are.
+    replaced = materialize(effective.where("change != 'inserted'").select(*_KEY))
     merged = (
         store.read_partitions(places)
-        .join(effective, _KEY, "left_anti")
+        .join(replaced, _KEY, "left_anti")
         .unionByName(filed(effective.select(*_DELIVERY), store.partition_by), allowMissingColumns=True)
     )
     if bars is not None:

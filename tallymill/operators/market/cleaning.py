@@ -25,6 +25,12 @@ def distinct_trades(trades: DataFrame) -> DataFrame:
     return trades.dropDuplicates(list(TRADE_KEY))
 
 
+def distinct_trades_in_stripes(trades: DataFrame, stripe_bits: int = 12) -> DataFrame:
+    """``distinct_trades`` with neighbouring ids in one task, which can so sum up most of a bar before any shuffle."""
+    striped = trades.withColumn("_stripe", F.shiftright("trade_id", stripe_bits)).repartition("symbol", "_stripe")
+    return striped.dropDuplicates([*TRADE_KEY, "_stripe"]).drop("_stripe")
+
+
 def within_buckets(trades: DataFrame, starts: DataFrame, width: int) -> DataFrame:
     """The trades in or near the buckets of ``width`` that the one column of ``starts`` lists.
 

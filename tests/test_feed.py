@@ -7,12 +7,14 @@ import pytest
 from tallymill.functions.times import DAY_MS
 from tallymill.jobs import feed
 from tallymill.jobs.bar_tables import candle_table
+from tallymill.plans import store as plans
 from tallymill.plans.store import CANDLES_INCREMENTAL_MERGE_SQL, TRADES_UPSERT_SQL
 from tallymill.sources.catalog import read_table
 from tallymill.sources.trade_store import BY_DAY, BY_DAY_AND_BUCKET, BY_SYMBOL_AND_DAY, trade_store, write_days
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.files import data_files, dying_in_write
 from tests.made_up import NEW_YEAR, Trade, delivery, frame
+from tests.running import run_queries
 
 STORED = [Trade("ABC", number, timestamp=NEW_YEAR + day * DAY_MS) for number, day in enumerate([0, 0, 1, 2], 1)]
 # Trade 3, the only one of its day, moves to the day before; trade 5 is new.
@@ -99,3 +101,17 @@ def test_a_day_restored_with_its_old_file_times_is_still_searched(spark, tmp_pat
     changes = feed.merge_feed(frame(spark, "trade_feed", FEED), store)
     assert_rows(changes.select("trade_id", "change"), [(3, "updated"), (5, "inserted")])
     assert_rows(store.read().select(*Trade._fields), MERGED)
+
+
+@pytest.mark.query(run=plans.candles_incremental_merge)
+def test_bars_are_rebuilt_from_stripes_of_neighbouring_ids(finished):
+    assert any("_stripe" in plan for plan in finished.written_plans)
+
+
+def test_starting_a_store_shuffles_the_trades_once(spark, tmp_path):
+    def start(session, _tables):
+        return feed.start_store(frame(session, "trades", 2 * STORED), str(tmp_path)).read().select(*Trade._fields)
+
+    finished = run_queries(spark, "", [start])[start].result()
+    assert [plan.count("Exchange ") for plan in finished.written_plans] == [1]
+    assert_rows(finished.rows, STORED)
