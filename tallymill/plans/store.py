@@ -88,8 +88,11 @@ def trades_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """The trade store after the feed was merged into it, one row per trade, with how each trade changed."""
     store = feed.start_store(read_table(spark, tables, "trades"), scratch_path(spark, "trade-store"))
     changes = feed.merge_feed(read_table(spark, tables, "trade_feed"), store).select(*TRADE_KEY, "change")
-    merged = store.read().select("symbol", *TRADE_FIELDS)
-    return merged.join(changes, list(TRADE_KEY), "left").fillna({"change": "unchanged"})
+    merged = store.read()
+    # Only a row that came from a delivery can have changed, so the others need no join.
+    delivered = merged.where("delivery_id IS NOT NULL").join(changes, list(TRADE_KEY), "left")
+    labelled = delivered.unionByName(merged.where("delivery_id IS NULL"), allowMissingColumns=True)
+    return labelled.select("symbol", *TRADE_FIELDS, "change").fillna({"change": "unchanged"})
 
 
 _MERGED_TRADES = """

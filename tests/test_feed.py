@@ -115,3 +115,8 @@ def test_starting_a_store_shuffles_the_trades_once(spark, tmp_path):
     finished = run_queries(spark, "", [start])[start].result()
     assert [plan.count("Exchange ") for plan in finished.written_plans] == [1]
     assert_rows(finished.rows, STORED)
+
+
+@pytest.mark.query(run=plans.trades_upsert)
+def test_only_delivered_rows_are_joined_with_their_changes(finished):
+    assert "Union" in finished.plan.partition("Join")[0] and "isnotnull(delivery_id" in finished.plan
