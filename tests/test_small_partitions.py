@@ -80,3 +80,18 @@ def test_streamed_days_need_no_commit_even_across_arrow_batches(spark, tmp_path,
     ingest_published(read_stream(spark, source, "trade_archives"), str(store)).awaitTermination()
     assert len(data_files(store)) == 3 and not _committed_days(store)
     assert_rows(_day_sizes(spark, store), DAY_SIZES)
+
+
+def test_a_reload_commits_only_the_days_that_it_replaces(spark, tmp_path):
+    write_days(frame(spark, "trades", [Trade("ABC", 99)]), trade_store(spark, str(tmp_path)))
+    ingest.reload_archives(_published(spark), str(tmp_path))
+    assert _committed_days(tmp_path) == {"trade_date=2025-01-01"}
+    assert_rows(_day_sizes(spark, tmp_path), DAY_SIZES)
+
+
+def test_a_large_day_is_shared_among_tasks_and_committed_whole(spark, tmp_path):
+    text = "\n".join(f"{number},1,1,1,{number},True,True" for number in range(300_000))
+    large = frame(spark, "trade_archives", [archive(4, "ABC", 4, zipped(text))])
+    ingest.reload_archives(_published(spark).union(large), str(tmp_path))
+    assert _committed_days(tmp_path) == {"trade_date=2025-01-04"}
+    assert_rows(_day_sizes(spark, tmp_path), [*DAY_SIZES, (january(4), 300_000)])
