@@ -95,3 +95,10 @@ def test_a_large_day_is_shared_among_tasks_and_committed_whole(spark, tmp_path):
     ingest.reload_archives(_published(spark).union(large), str(tmp_path))
     assert _committed_days(tmp_path) == {"trade_date=2025-01-04"}
     assert_rows(_day_sizes(spark, tmp_path), [*DAY_SIZES, (january(4), 300_000)])
+
+
+def test_resuming_adds_small_days_without_a_commit(spark, tmp_path):
+    write_days(frame(spark, "trades", [Trade("ABC", 99)]), trade_store(spark, str(tmp_path)))
+    ingest.ingest(_requests(spark), hosts.TableHost(_published(spark)), str(tmp_path), resume=True)
+    assert _committed_days(tmp_path) == {"trade_date=2025-01-01"}
+    assert_rows(_day_sizes(spark, tmp_path), [(january(1), 1), (january(2), 8)])
