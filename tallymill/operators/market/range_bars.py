@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.trades import DAY, TRADE_ORDER
 from tallymill.operators.market.cleaning import trade_sequence, usable_trades
-from tallymill.operators.ordering import BLOCK
+from tallymill.operators.ordering import BLOCK, by_block
 
 _DAY_BLOCK = (*DAY, BLOCK)
 _KEY_SCHEMA = f"symbol string, trade_date date, {BLOCK} bigint"
@@ -150,7 +150,7 @@ def range_bars(trades: DataFrame, ratio: float = 1.005) -> DataFrame:
     Only a day's last bar can be left with ``closed`` false. Repeated rows count once.
     """
     sequence = trade_sequence(usable_trades(trades), "price", "quantity", by_day=True)
-    blocks = sequence.groupBy(*_DAY_BLOCK)
+    blocks = by_block(sequence, DAY).groupBy(*_DAY_BLOCK)
     entries = (
         blocks.applyInArrow(lambda block: _block_outcomes(block, ratio), _OUTCOME_SCHEMA)
         .groupBy(*DAY)
