@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import MINUTE_MS, Intervals
 from tallymill.operators import tasks
-from tallymill.operators.market import bars, quality, range_bars
+from tallymill.operators.market import bars, quality, range_bars, sequences
 from tests.made_up import NEW_YEAR, Trade, frame
 from tests.running import run_queries
 
@@ -45,3 +45,7 @@ def test_the_audit_runs_in_small_tasks(trades):
 
 def test_range_bars_run_in_small_tasks(trades):
     _assert_small_tasks(range_bars.range_bars, trades)
+
+
+def test_the_running_average_runs_in_small_tasks(trades):
+    _assert_small_tasks(sequences.running_day_vwap, trades)
