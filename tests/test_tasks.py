@@ -49,3 +49,7 @@ def test_range_bars_run_in_small_tasks(trades):
 
 def test_the_running_average_runs_in_small_tasks(trades):
     _assert_small_tasks(sequences.running_day_vwap, trades)
+
+
+def test_turnover_bars_run_in_small_tasks(trades):
+    _assert_small_tasks(sequences.turnover_bars, trades)
