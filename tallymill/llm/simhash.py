@@ -121,16 +121,20 @@ def fingerprint_links(
 
 
 def _memberships(rows: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each identity with its ``fingerprint`` and the ``first`` identity of its component."""
+    """Each identity with its ``fingerprint`` and the ``first`` identity of its component.
+
+    Tables with a row per document look small on disk long after their hash tables have become large, so all joins
+    of them are merge joins, which bring nothing together in one process.
+    """
     if shingle_words < 1 or not 0 <= max_distance < BITS:
         raise ValueError(f"Shingles need a word, and the distance must be from 0 to {BITS - 1}")
     fingerprint = in_chunks(partial(_fingerprints, shingle_words), "long", text_or_empty(f"{ROW}.text"))
     fingerprints = materialize(rows.select(*IDENTITY, fingerprint.alias("fingerprint")).distinct())
     components = connected_components(fingerprint_links(fingerprints, max_distance))
-    placed = fingerprints.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    placed = fingerprints.join(components.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
     placed = placed.withColumn("component", F.coalesce("component", "fingerprint"))
     firsts = placed.groupBy("component").agg(F.min(F.struct(*IDENTITY)).alias("first"))
-    return join_summary(placed, firsts, "component")
+    return join_summary(placed, firsts.hint("merge"), "component")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -145,7 +149,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     vote leaves its bit 0. All shingles of a text vote, however long it is, and an empty table gives no rows.
     """
     rows = with_identity(docs)
-    placed = rows.join(_memberships(rows, shingle_words, max_distance), IDENTITY)
+    placed = rows.join(_memberships(rows, shingle_words, max_distance).hint("merge"), IDENTITY)
     return unwrap(placed, fingerprint=F.col("fingerprint"), component_id=F.col("first.doc"))
 
 
@@ -153,4 +157,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """One unchanged row for each of the ``near_duplicate_groups``: the one with the least ``doc_id``."""
     rows = with_identity(docs)
     firsts = _memberships(rows, shingle_words, max_distance).where(F.col("first") == F.struct(*IDENTITY))
-    return unwrap(rows.join(firsts, IDENTITY, "left_semi").dropDuplicates(IDENTITY))
+    return unwrap(rows.join(firsts.hint("merge"), IDENTITY, "left_semi").dropDuplicates(IDENTITY))

@@ -12,7 +12,7 @@ import xxhash
 from tallymill.llm import queries, simhash
 from tests.comparing import assert_rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, words_in
-from tests.running import run_queries
+from tests.running import plan_of, run_queries
 
 
 def signed(bits: int) -> int:
@@ -94,3 +94,10 @@ def test_dropping_near_duplicates_broadcasts_no_signatures(spark):
 
 def test_grouping_near_duplicates_broadcasts_no_signatures(spark):
     assert joins_of_signatures(spark, simhash.near_duplicate_groups) == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize("operator", [simhash.near_duplicate_groups, simhash.drop_near_duplicates])
+def test_no_table_with_a_row_per_document_is_broadcast(spark, operator):
+    found = operator(documents(spark, [(1, "one small text"), (2, "another small text")]))
+    assert len(found.collect()) == 2
+    assert "Broadcast" not in plan_of(found)
