@@ -64,16 +64,18 @@ def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def with_folder_values(files: DataFrame, kinds: Sequence[tuple[str, str]]) -> DataFrame:
+def with_folder_values(files: DataFrame, kinds: Sequence[tuple[str, str]], listed_in: str | None = None) -> DataFrame:
     """Add the partition columns, given by name and type, to a file scan that was made without discovering them.
 
-    They follow from a file's path alone, so a filter on them still skips files unopened.
+    They follow from a file's path alone, so a filter on them still skips files unopened. In place of a scan, ``files``
+    may be a list with plain paths in the column ``listed_in``.
     """
-    path, values = F.col("_metadata.file_path"), {}
+    path, values = F.col(listed_in or "_metadata.file_path"), {}
     for depth, (name, kind) in enumerate(reversed(kinds), 2):
         folder = F.substring_index(F.substring_index(path, "/", -depth), "/", 1)
         # A value is escaped for its folder's name, and that name again for the file's URI.
         text = F.substring_index(folder, "=", -1)
-        value = F.when(text.contains("%"), _unescaped(_unescaped(text))).when(text != _NULL_VALUE, text)
+        unescaped = _unescaped(text if listed_in else _unescaped(text))
+        value = F.when(text.contains("%"), unescaped).when(text != _NULL_VALUE, text)
         files, values[name] = files.where(folder.startswith(f"{name}=")), value.try_cast(kind)
     return files.withColumns(values)

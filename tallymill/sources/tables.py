@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallymill.scratch import materialize, temporary_folder
 from tallymill.sources.files import SharedPath
 from tallymill.sources.parquet import empty_table, listing_in_few_tasks
+from tallymill.sources.small_files import SMALL_FILE_BYTES, list_files, with_file_rows
 from tallymill.sources.small_partitions import create_partitions, with_folder_values
 
 # An emptied partition holds a single row with this flag set and nulls elsewhere.
@@ -152,13 +153,39 @@ class StoredTable:
         empty = empty_table(self.spark, f"{self.schema}, {VACANT} boolean")
         if folders == [] or not self.exists():
             return empty
-        reader = self.spark.read.schema(empty.schema).options(basePath=self.path, pathGlobFilter="*.parquet")
         by_paths = not folders and self._has_many_partitions()
+        if by_paths and (root := self._mounted_root()):
+            return self._scan_by_size(root, empty)
+        return self._scan_paths(folders or [self.path], empty, by_paths)
+
+    def _scan_paths(self, paths: Sequence[str], like: DataFrame, by_paths: bool) -> DataFrame:
+        reader = self.spark.read.schema(like.schema).options(basePath=self.path, pathGlobFilter="*.parquet")
         with listing_in_few_tasks(self.spark):
-            files = reader.parquet(*(folders or [self.path]), recursiveFileLookup=by_paths)
+            files = reader.parquet(*paths, recursiveFileLookup=by_paths)
         if by_paths:
-            files = with_folder_values(files, [(name, dict(empty.dtypes)[name]) for name in self.partition_by])
-        return files.selectExpr(*self._columns(empty))
+            files = with_folder_values(files, self._partition_kinds(like))
+        return files.selectExpr(*self._columns(like))
+
+    def _scan_by_size(self, root: str, like: DataFrame) -> DataFrame:
+        """Tasks list all files and read the small ones, if those are many. Spark's reader gets the others."""
+        files = materialize(list_files(self.spark, root, self.partition_by))
+        is_small = F.col("_size") <= SMALL_FILE_BYTES
+        num_small = files.where(is_small).count()
+        if num_small <= MOST_DISCOVERED:
+            return self._scan_paths([self.path], like, by_paths=True)
+        small = with_folder_values(files.where(is_small), self._partition_kinds(like), "_file")
+        stored = like.drop(*self.partition_by).schema
+        rows = with_file_rows(small, num_small, root, stored).selectExpr(*self._columns(like))
+        large = [f"{root}/{name}" for (name,) in files.where(~is_small).select("_file").collect()]
+        return rows.union(self._scan_paths(large, like, by_paths=True)) if large else rows
+
+    def _partition_kinds(self, like: DataFrame) -> list[tuple[str, str]]:
+        return [(name, dict(like.dtypes)[name]) for name in self.partition_by]
+
+    def _mounted_root(self) -> str | None:
+        """Other file systems than a mounted one may need Hadoop's settings, which only Spark's own tasks have."""
+        root = SharedPath(self.spark, self.path).qualified()
+        return root if root.startswith("file:") else None
 
     def _has_many_partitions(self) -> bool:
         """A guess from the first folder at each level, for a table that the calendar does not bound."""
@@ -185,9 +212,7 @@ class StoredTable:
         return rows.repartitionByRange(writing_tasks(self.spark, *sizes.first()), *order)
 
     def _without_new_small_partitions(self, rows: DataFrame) -> DataFrame:
-        """Other file systems than a mounted one may need Hadoop's settings, which only Spark's writer has."""
-        root = SharedPath(self.spark, self.path).qualified()
-        if not root.startswith("file:"):
+        if not (root := self._mounted_root()):
             return rows
         # A vacancy has no mark, and is the only row of its partition.
         is_small = F.coalesce(SMALL, F.lit(True))
