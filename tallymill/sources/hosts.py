@@ -24,6 +24,7 @@ DEFAULT_PARALLEL_FETCHES = 4
 TIMEOUT_SECONDS = 60
 _COPY_BYTES = 1 << 20
 _TASK_BYTES = 32 << 20
+_TASK_ARCHIVES = 4_000
 _WEB_SCHEMES = ("http://", "https://")
 
 _RESULT_SCHEMA = "missing boolean, error string, path string, size_bytes bigint, sha256 string"
@@ -113,8 +114,11 @@ class RemoteHost:
         """The manifest's archives that the host has, readable any number of times while ``work_folder`` lasts."""
         landed = materialize(self.mirror(manifest, f"{work_folder}/archives"), work_folder).where("NOT missing")
         # Fetching is throttled for the host's sake; the work on what was fetched is not.
-        (size_bytes,) = landed.selectExpr("zeroifnull(sum(size_bytes))").first()
-        return landed.repartition(1 + size_bytes // _TASK_BYTES).selectExpr(
+        size_bytes, num_archives = landed.selectExpr("zeroifnull(sum(size_bytes))", "count(*)").first()
+        # Opening a small archive costs more than inflating it, so their number counts as well as their size.
+        num_cores = min(landed.sparkSession.sparkContext.defaultParallelism, num_archives)
+        num_tasks = max(1 + size_bytes // _TASK_BYTES, 1 + num_archives // _TASK_ARCHIVES, num_cores)
+        return landed.repartition(num_tasks).selectExpr(
             *DAY, "CAST(NULL AS bigint) AS archive_id", "error AS fetch_error", "path"
         )
 

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 from tallymill.jobs import ingest
+from tallymill.operators.market.archives import manifest
 from tallymill.sources import hosts
 from tallymill.sources.trade_store import read_trades, trade_store, write_days
 from tallymill.streaming.archives import ingest_published
@@ -102,3 +103,14 @@ def test_resuming_adds_small_days_without_a_commit(spark, tmp_path):
     ingest.ingest(_requests(spark), hosts.TableHost(_published(spark)), str(tmp_path), resume=True)
     assert _committed_days(tmp_path) == {"trade_date=2025-01-01"}
     assert_rows(_day_sizes(spark, tmp_path), [(january(1), 1), (january(2), 8)])
+
+
+def test_small_fetched_archives_are_opened_by_all_cores(spark, tmp_path):
+    (tmp_path / "host/ABC").mkdir(parents=True)
+    for day in range(1, 21):
+        (tmp_path / f"host/ABC/ABC-trades-{january(day)}.zip").write_bytes(zipped(EIGHT_TRADES_CSV))
+    host = hosts.open_host(spark, str(tmp_path / "host"))
+    wanted = manifest(ingest.requests_for(spark, ["abc"], end_date=january(20)), host.base_url)
+    fetched = host.fetch(wanted, str(tmp_path / "work"))
+    assert fetched.count() == 20
+    assert fetched.rdd.getNumPartitions() == min(spark.sparkContext.defaultParallelism, 20)
