@@ -37,22 +37,39 @@ def with_blocks(rows: DataFrame, order: Sequence[str], weight: int = 1) -> DataF
     return _cut(tasks.in_ranges(rows, order, rows.count() * weight), order, max(BLOCK_ROWS // weight, 1))
 
 
-def reduced_in_ranges(rows: DataFrame, order: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def reduced_in_ranges(
+    rows: DataFrame,
+    order: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    reduce_range: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """What ``reduce`` leaves of the rows, in ranges of ``order``; it merges only rows that agree in those columns.
 
     Copies meet in the range shuffle. Only if a sample shows a block's worth of one row are they reduced before.
+    ``reduce_range`` is a cheaper way to the same result for rows that have already met.
     """
     share = min(_DRAWS_PER_BLOCK / BLOCK_ROWS, 1.0)
     drawn = rows.select(*order).sample(share, seed=0).groupBy(*order).count()
     most_copies, num_drawn = drawn.selectExpr("zeroifnull(max(count))", "zeroifnull(sum(count))").first()
     num_rows = round(num_drawn / share)
     if most_copies <= _DRAWS_PER_BLOCK:
-        return reduce(tasks.in_ranges(rows, order, num_rows))
+        return (reduce_range or reduce)(tasks.in_ranges(rows, order, num_rows))
     return tasks.in_ranges(reduce(rows), order, num_rows)
 
 
 def _distinct_in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return reduced_in_ranges(rows, order, lambda some: some.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+    """A range is sorted anyway, which puts copies side by side. Grouping would hold its rows twice more."""
+    alike = Window.partitionBy(*order, *(name for name in rows.columns if name not in order)).orderBy(*order)
+    copies = F.count("*").over(alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    def by_grouping(some: DataFrame) -> DataFrame:
+        return some.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+    def by_sorting(some: DataFrame) -> DataFrame:
+        numbered = some.withColumns({"copies": copies, "_copy": F.row_number().over(alike)})
+        return numbered.where("_copy = 1").drop("_copy")
+
+    return reduced_in_ranges(rows, order, by_grouping, by_sorting)
 
 
 def distinct_with_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:

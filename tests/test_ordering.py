@@ -8,7 +8,7 @@ from tallymill.operators import ordering
 from tallymill.operators.ordering import BLOCK
 from tallymill.scratch import materialize
 from tests.comparing import assert_rows, rows_of
-from tests.running import plan_of
+from tests.running import plan_of, run_queries
 
 pytestmark = pytest.mark.usefixtures("tiny_blocks")
 
@@ -73,3 +73,19 @@ def test_ranks_run_on_through_long_ties(rows):
         so_far += count
         expected.append((item, count, position, so_far))
     assert_rows(ordering.ranked(counts, "count", "item", "so_far"), expected)
+
+
+def test_a_task_that_drops_copies_holds_its_rows_only_once(spark, rows):
+    def query(_spark, _tables):
+        return ordering.distinct_with_blocks(rows.union(rows), PLAIN).groupBy("copies").count()
+
+    finished = run_queries(spark, "", [query])[query].result()
+    (plan,) = finished.written_plans
+    assert "Aggregate" not in plan and plan.count("Sort [") == 1
+    assert_rows(finished.rows, [(2, 1000)])
+
+
+def test_rows_with_nulls_nans_or_either_zero_are_copies_too(spark):
+    values = [None, None, float("nan"), float("nan"), 0.0, -0.0, 1.0]
+    rows = spark.createDataFrame([(None, 1, value) for value in values], "key string, id long, value double")
+    assert_rows(ordering.distinct_with_blocks(rows, PLAIN).select("copies"), [(2,), (2,), (2,), (1,)])
