@@ -39,6 +39,11 @@ MAX_FILE_ROWS = 4_000_000
 # Spark discovers partitions in one thread, so beyond about this many the tasks take them from the files' paths.
 MOST_DISCOVERED = 2_000
 
+# Spark also commits them in one thread. Beyond this many small ones, tasks write those of a new table themselves,
+# unless that costs more: one partition's commit takes about as long as handing COMMIT_ROWS over to Arrow.
+MOST_COMMITTED = 200
+COMMIT_ROWS = 3_000
+
 
 def writing_tasks(spark: SparkSession, num_rows: int, num_partitions: int) -> int:
     """How many tasks should share a write. Going by bytes alone, Spark would leave hundreds of small files to one."""
@@ -103,10 +108,11 @@ class StoredTable:
 
         A sort gives a small partition one file and spreads a large one over many tasks. It reads its input more
         than once, so a caller with costly rows brings them suitably ``distributed`` instead. Such rows may be
-        marked as ``SMALL``; on a mounted file system their new partitions then appear one by one, each whole.
+        marked as ``SMALL``; on a mounted file system their new partitions then appear one by one, each whole. So do
+        those of a new table with many small partitions.
         """
         rows = _with_vacancies(rows if distributed else self._in_ranges(rows), emptied, self.partition_by)
-        if distributed and SMALL in rows.columns:
+        if SMALL in rows.columns:
             rows = self._without_new_small_partitions(rows)
         self._writer(rows.drop(SMALL)).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
@@ -208,8 +214,22 @@ class StoredTable:
         order = (*self.partition_by, *self.sort_by)
         if len(self.partition_by) == 1:
             return rows.repartitionByRange(*order)
-        sizes = rows.groupBy(*self.partition_by).count().agg(F.zeroifnull(F.sum("count")), F.count("*"))
-        return rows.repartitionByRange(writing_tasks(self.spark, *sizes.first()), *order)
+        sizes = rows.groupBy(*self.partition_by).count().withColumn(SMALL, F.col("count") < MIN_FILE_ROWS)
+        num_rows, num_partitions, small_rows, num_small = sizes.selectExpr(
+            "zeroifnull(sum(count))", "count(*)", f"sum(IF({SMALL}, count, 0))", f"count_if({SMALL})"
+        ).first()
+        has_many_small = num_small > max(MOST_COMMITTED, num_rows // COMMIT_ROWS)
+        if not has_many_small or self.exists() or not self._mounted_root():
+            return rows.repartitionByRange(writing_tasks(self.spark, num_rows, num_partitions), *order)
+        small_tasks = writing_tasks(self.spark, small_rows, num_small)
+        if num_small == num_partitions:
+            return rows.repartition(small_tasks, *self.partition_by).withColumn(SMALL, F.lit(True))
+        listed = materialize(sizes.where(~F.col(SMALL)))
+        is_listed = [rows[name].eqNullSafe(listed[name]) for name in self.partition_by]
+        large_tasks = writing_tasks(self.spark, num_rows - small_rows, num_partitions - num_small)
+        small = rows.join(listed, is_listed, "left_anti").repartition(small_tasks, *self.partition_by)
+        large = rows.join(listed, is_listed, "left_semi").repartitionByRange(large_tasks, *order)
+        return small.withColumn(SMALL, F.lit(True)).union(large.withColumn(SMALL, F.lit(False)))
 
     def _without_new_small_partitions(self, rows: DataFrame) -> DataFrame:
         if not (root := self._mounted_root()):

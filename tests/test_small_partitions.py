@@ -2,13 +2,15 @@
 
 from pathlib import Path
 
+import pytest
+
 from tallymill.jobs import ingest
 from tallymill.operators.market.archives import manifest
 from tallymill.sources import hosts
 from tallymill.sources.trade_store import read_trades, trade_store, write_days
 from tallymill.streaming.archives import ingest_published
 from tallymill.streaming.runner import read_stream
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.files import data_files
 from tests.made_up import EIGHT_TRADES_CSV, Trade, archive, frame, january, zipped
 from tests.running import plan_of
@@ -114,3 +116,14 @@ def test_small_fetched_archives_are_opened_by_all_cores(spark, tmp_path):
     fetched = host.fetch(wanted, str(tmp_path / "work"))
     assert fetched.count() == 20
     assert fetched.rdd.getNumPartitions() == min(spark.sparkContext.defaultParallelism, 20)
+
+
+@pytest.mark.parametrize("busy_trades, committed", [(3, {"symbol=A%2FB"}), (60, {"symbol=A%2FB", "symbol=BUSY"})])
+def test_a_new_store_commits_only_large_and_oddly_named_days(spark, tmp_path, monkeypatch, busy_trades, committed):
+    monkeypatch.setattr("tallymill.sources.tables.MIN_FILE_ROWS", 50)
+    thin = [Trade(symbol, 1) for symbol in ("A/B", *(f"S{number}" for number in range(210)))]
+    trades = frame(spark, "trades", [*thin, *thin, *(Trade("BUSY", number) for number in range(busy_trades))])
+    write_days(trades, store := trade_store(spark, str(tmp_path)))
+    assert {file.parents[1].name for file in tmp_path.glob("symbol=*/*/.*.crc")} == committed
+    assert len(data_files(tmp_path, "symbol=S*")) == 210
+    assert_rows(store.read().select(*trades.columns), rows_of(trades))
