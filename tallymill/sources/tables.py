@@ -177,13 +177,16 @@ class StoredTable:
         files = materialize(list_files(self.spark, root, self.partition_by))
         is_small = F.col("_size") <= SMALL_FILE_BYTES
         num_small = files.where(is_small).count()
-        if num_small <= MOST_DISCOVERED:
-            return self._scan_paths([self.path], like, by_paths=True)
-        small = with_folder_values(files.where(is_small), self._partition_kinds(like), "_file")
-        stored = like.drop(*self.partition_by).schema
-        rows = with_file_rows(small, num_small, root, stored).selectExpr(*self._columns(like))
-        large = [f"{root}/{name}" for (name,) in files.where(~is_small).select("_file").collect()]
-        return rows.union(self._scan_paths(large, like, by_paths=True)) if large else rows
+        scans = []
+        if num_small > MOST_DISCOVERED:
+            small = with_folder_values(files.where(is_small), self._partition_kinds(like), "_file")
+            rows = with_file_rows(small, num_small, root, like.drop(*self.partition_by).schema)
+            scans, files = [rows.selectExpr(*self._columns(like))], files.where(~is_small)
+        paths = sorted(f"{root}/{name}" for (name,) in files.select("_file").collect())
+        # Discovery stays cheap for a bounded number of files at a time, and spares taking a path apart for every row.
+        for first in range(0, len(paths), MOST_DISCOVERED):
+            scans.append(self._scan_paths(paths[first : first + MOST_DISCOVERED], like, by_paths=False))
+        return reduce(DataFrame.union, scans or [like])
 
     def _partition_kinds(self, like: DataFrame) -> list[tuple[str, str]]:
         return [(name, dict(like.dtypes)[name]) for name in self.partition_by]

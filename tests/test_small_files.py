@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.jobs import ingest
-from tallymill.sources import small_files, tables
+from tallymill.sources import hosts, small_files, tables
 from tallymill.sources.trade_store import trade_store, write_days
 from tests.comparing import assert_rows, rows_of
 from tests.files import data_files
-from tests.made_up import EIGHT_TRADES_CSV, Trade, archive, frame, zipped
+from tests.made_up import EIGHT_TRADES_CSV, Trade, archive, frame, january, zipped
+from tests.running import plan_of
 
 
 @pytest.fixture
@@ -46,3 +47,13 @@ def test_large_files_among_them_go_to_the_usual_reader(spark, store, monkeypatch
     num_large = sum(file.stat().st_size > 20_000 for file in data_files(store.path))
     assert sum("symbol=" in file for file in found.inputFiles()) == num_large > 0
     assert_rows(found, expected)
+
+
+def test_resuming_counts_large_days_without_parsing_a_path_per_row(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_DISCOVERED", 12)
+    monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 0)
+    assert "substring_index" not in plan_of(store.read())
+    requests = ingest.requests_for(spark, ["s0", "s31", "s9", "other"], end_date=january(1))
+    outcomes = ingest.ingest(requests, hosts.TableHost(frame(spark, "trade_archives", [])), store.path, resume=True)
+    expected = [("S0", "kept", 8), ("S31", "kept", 0), ("S9", "kept", 8), ("OTHER", "missing", 0)]
+    assert_rows(outcomes.select("symbol", "status", "num_trades"), expected)
