@@ -44,11 +44,12 @@ def within_buckets(trades: DataFrame, starts: DataFrame, width: int) -> DataFram
     return trades.where(" OR ".join(f"timestamp BETWEEN {first} AND {last}" for first, last in spans) or "false")
 
 
-def trade_sequence(trades: DataFrame, *columns: str, by_day: bool = False) -> DataFrame:
+def trade_sequence(trades: DataFrame, *columns: str, by_day: bool = False, short_blocks: bool = False) -> DataFrame:
     """Each trade once, with its symbol, time, id and ``columns``, in blocks along each symbol's time order.
 
-    ``by_day`` adds ``trade_date``, for sequences that restart at midnight.
+    ``by_day`` adds ``trade_date``, for sequences that restart at midnight. For ``short_blocks``, see
+    ``distinct_with_blocks``.
     """
     keys = ["symbol", "trade_date"] if by_day else ["symbol"]
     narrow = trades.withColumn("trade_date", utc_day("timestamp")).select(*keys, *TRADE_ORDER, *columns)
-    return distinct_with_blocks(narrow, ["symbol", *TRADE_ORDER]).drop("copies")
+    return distinct_with_blocks(narrow, ["symbol", *TRADE_ORDER], short_blocks).drop("copies")

@@ -22,7 +22,7 @@ MARKOUT_HORIZONS = {"price_1s": SECOND_MS, "price_1m": MINUTE_MS}
 
 def running_day_vwap(trades: DataFrame) -> DataFrame:
     """Each trade with the quantity and volume-weighted price of its symbol's UTC day so far, itself included."""
-    sequence = trade_sequence(usable_trades(trades), "price", "quantity", by_day=True)
+    sequence = trade_sequence(usable_trades(trades), "price", "quantity", by_day=True, short_blocks=True)
     so_far = running_sums(
         sequence,
         ["symbol", "trade_date"],
@@ -39,7 +39,8 @@ def turnover_bars(trades: DataFrame, bar_cents: int = 1_000_000) -> DataFrame:
     A trade goes whole to the bar in which it starts, so a large one can make bar numbers skip. Turnover is
     summed in whole cents, which keeps the borders exact.
     """
-    sequence = trade_sequence(usable_trades(trades).where(is_positive("quote_qty")), "price", "quantity", "quote_qty")
+    valued = usable_trades(trades).where(is_positive("quote_qty"))
+    sequence = trade_sequence(valued, "price", "quantity", "quote_qty", short_blocks=True)
     cents = F.floor(F.col("quote_qty") * 100).cast("decimal(20,0)")
     bar_no = F.call_function("div", F.col("cents_so_far") - cents, F.lit(bar_cents))
     return (

@@ -20,6 +20,7 @@ BLOCK_ROWS = 1_000_000
 # A row number within a task takes the low bits of ``monotonically_increasing_id``; the task's number has the others.
 _ROW_BITS = 33
 _DRAWS_PER_BLOCK = 20
+_SHORT_BLOCKS_PER_TASK = 16
 
 
 def _cut(in_ranges: DataFrame, order: Sequence[str], block_rows: int) -> DataFrame:
@@ -72,9 +73,14 @@ def _distinct_in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return reduced_in_ranges(rows, order, by_grouping, by_sorting)
 
 
-def distinct_with_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """``with_blocks`` of each different row, with its number of ``copies``."""
-    return _cut(_distinct_in_ranges(rows, order), order, BLOCK_ROWS)
+def distinct_with_blocks(rows: DataFrame, order: Sequence[str], short_blocks: bool = False) -> DataFrame:
+    """``with_blocks`` of each different row, with its number of ``copies``.
+
+    Blocks find their tasks by hash, so the more there are, the more of them meet in the unluckiest task. Many
+    ``short_blocks`` to a task even that out, and suit work whose blocks are cheap to connect, such as running sums.
+    """
+    most_rows = max(tasks.TASK_ROWS // _SHORT_BLOCKS_PER_TASK, 1) if short_blocks else BLOCK_ROWS
+    return _cut(_distinct_in_ranges(rows, order), order, min(most_rows, BLOCK_ROWS))
 
 
 def by_block(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,12 +1,13 @@
 """The number of tasks follows the number of rows, whatever the session's number of shuffle partitions."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import MINUTE_MS, Intervals
-from tallymill.operators import tasks
+from tallymill.operators import ordering, tasks
 from tallymill.operators.market import bars, quality, range_bars, sequences
 from tests.made_up import NEW_YEAR, Trade, frame
 from tests.running import run_queries
@@ -53,3 +54,12 @@ def test_the_running_average_runs_in_small_tasks(trades):
 
 def test_turnover_bars_run_in_small_tasks(trades):
     _assert_small_tasks(sequences.turnover_bars, trades)
+
+
+@pytest.mark.parametrize("operator", [sequences.turnover_bars, sequences.running_day_vwap])
+def test_no_task_of_a_running_sum_gets_several_shares_of_the_trades(spark, monkeypatch, operator):
+    monkeypatch.setattr(tasks, "TASK_ROWS", TASK_ROWS)
+    monkeypatch.setattr(sequences, "running_sums", summing := Mock(wraps=sequences.running_sums))
+    operator(frame(spark, "trades", [Trade("ABC", number) for number in range(100 * TASK_ROWS)]))
+    sizes = ordering.by_block(*summing.call_args.args[:2]).groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 2.5 * TASK_ROWS
