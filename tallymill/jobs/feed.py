@@ -1,5 +1,7 @@
 """Merging a feed of new, late, redelivered and corrected trades into a trade store and the bars built on it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +78,7 @@ def merge_feed(feed: DataFrame, store: StoredTable, bars: BarTable | None = None
     store.journal().recover()
     effective = _effective_deliveries(feed, store)
     moments = effective.selectExpr("symbol", "explode(array_compact(array(timestamp, former_timestamp))) AS timestamp")
-    places = filed(moments, store.partition_by)
+    places = materialize(filed(moments, store.partition_by).select(*store.partition_by).distinct())
     # Most deliveries are new trades. Without their keys the join can usually leave the stored rows where they are.
     replaced = materialize(effective.where("change != 'inserted'").select(*_KEY))
     merged = (
@@ -84,7 +86,5 @@ def merge_feed(feed: DataFrame, store: StoredTable, bars: BarTable | None = None
         .join(replaced, _KEY, "left_anti")
         .unionByName(filed(effective.select(*_DELIVERY), store.partition_by), allowMissingColumns=True)
     )
-    if bars is not None:
-        bars.refresh(moments, merged)
-    store.rewrite(merged, may_empty=places)
+    store.rewrite(merged, may_empty=places, beforehand=None if bars is None else partial(bars.refresh, moments))
     return effective.drop("former_timestamp")

@@ -7,7 +7,7 @@ A table takes one writer at a time.
 
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import takewhile
@@ -31,6 +31,9 @@ SMALL = "_small"
 # The partition columns whose number of values grows with time alone.
 _CALENDAR = ("trade_date", "last_date", "hour")
 
+# The partition column of a ``hash_bucket``, whose number of values is fixed.
+_BUCKET = "bucket"
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 MIN_FILE_ROWS = 100_000
@@ -56,6 +59,10 @@ def hash_bucket(key: str, num_buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), num_buckets).cast("int")
 
 
+def _folder_name(partition_by: Sequence[str]) -> Column:
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in partition_by))
+
+
 def _with_vacancies(rows: DataFrame, partitions: DataFrame | None, partition_by: Sequence[str]) -> DataFrame:
     if partitions is None:
         return rows
@@ -126,28 +133,38 @@ class StoredTable:
             rows = materialize(rows, work)
             self.rewrite(self.read_partitions(rows).join(rows, list(key), "left_anti").unionByName(rows))
 
-    def rewrite(self, rows: DataFrame, may_empty: DataFrame | None = None) -> None:
-        """Like ``replace``, for rows that were computed from this table and must not be lost in a crash."""
+    def rewrite(
+        self, rows: DataFrame, may_empty: DataFrame | None = None, beforehand: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Like ``replace``, for rows that were computed from this table and must not be lost in a crash.
+
+        For ``beforehand``, see ``Rewrite``.
+        """
         if self.exists():
-            self.journal().apply(Rewrite(self, rows, may_empty))
-        else:
-            self.replace(rows)
+            self.journal().apply(Rewrite(self, rows, may_empty, beforehand))
+            return
+        if beforehand:
+            beforehand(rows)
+        self.replace(rows)
 
     def journal(self) -> "Journal":
         """The journal for changes to this table alone."""
         return Journal(f"{self.path}/_journal", self)
 
     def _scan_partitions(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Only the days and hours of ``rows``, which the calendar bounds, are collected; a join does the rest."""
+        """Only the days, hours and buckets of ``rows``, which are bounded, are collected; a join does the rest."""
         by = list(by or self.partition_by)
         if not self.exists():
             return self._scan()
         wanted = rows.select(*by).distinct()
         if leading := list(takewhile(lambda name: name in _CALENDAR and name in by, self.partition_by)):
-            names = wanted.select(F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in leading)))
-            folders = (SharedPath(self.spark, self.path) / name for (name,) in names.distinct().collect() if name)
+            bounded = [*leading, _BUCKET] if _BUCKET in by else leading
+            names = wanted.select(_folder_name(leading), _folder_name(bounded)).distinct().collect()
+            folders = (SharedPath(self.spark, self.path) / name for name in sorted({top for top, _ in names if top}))
             scan = self._scan([str(folder) for folder in folders if folder.exists()])
-            return scan if leading == by else scan.join(wanted, by, "left_semi").select(*scan.columns)
+            if _BUCKET in by:
+                scan = scan.where(_folder_name(bounded).isin([name for _, name in names]))
+            return scan if bounded == by else scan.join(wanted, by, "left_semi").select(*scan.columns)
         ends = wanted.agg(*(F.array(F.min(name), F.max(name)) for name in by)).first()
         in_range = reduce(and_, (F.col(name).between(*both) for name, both in zip(by, ends)))
         # With a filter on the small side too, Spark uses the join to skip the partitions within the range.
@@ -248,11 +265,16 @@ class StoredTable:
 
 @dataclass(frozen=True)
 class Rewrite:
-    """New content for some partitions of a table. A partition in ``may_empty`` that gets no rows is emptied."""
+    """New content for some partitions of a table. A partition in ``may_empty`` that gets no rows is emptied.
+
+    ``beforehand`` is called while the table is still unchanged. It gets the rows as the journal saved them, so they
+    are not computed twice. If it fails, the table stays as it is.
+    """
 
     table: StoredTable
     rows: DataFrame
     may_empty: DataFrame | None = None
+    beforehand: Callable[[DataFrame], None] | None = None
 
 
 class Journal:
@@ -285,17 +307,30 @@ class Journal:
         change_id = change_id or uuid.uuid4().hex
         entry = self._pending / f"{change_id}.{uuid.uuid4().hex}"
         entry.make_folder()
-        for rewrite in rewrites:
-            rows = _with_vacancies(rewrite.rows, rewrite.may_empty, rewrite.table.partition_by)
-            rows.write.parquet(f"{entry}/{self._tables.index(rewrite.table)}")
+        try:
+            for rewrite in rewrites:
+                self._save(entry, rewrite)
+        except Exception:
+            entry.remove_if_made_here()
+            raise
         (entry / "_SAVED").make_file()
         self._publish(entry, change_id)
         entry.remove_if_made_here()
 
+    def _save(self, entry: SharedPath, rewrite: Rewrite) -> None:
+        rows = _with_vacancies(rewrite.rows, rewrite.may_empty, rewrite.table.partition_by)
+        rows.write.parquet(f"{entry}/{self._tables.index(rewrite.table)}")
+        if rewrite.beforehand:
+            rewrite.beforehand(self._saved(entry, rewrite.table).where(F.isnull(VACANT)).drop(VACANT))
+
+    def _saved(self, entry: SharedPath, table: StoredTable) -> DataFrame:
+        reader = table.spark.read.schema(f"{table.schema}, {VACANT} boolean")
+        return reader.parquet(f"{entry}/{self._tables.index(table)}")
+
     def _publish(self, entry: SharedPath, change_id: str) -> None:
         for number in filter(str.isdigit, entry.child_names()):
             table = self._tables[int(number)]
-            saved = table.spark.read.schema(f"{table.schema}, {VACANT} boolean").parquet(f"{entry}/{number}")
+            saved = self._saved(entry, table)
             rows = saved.where(F.isnull(VACANT)).drop(VACANT)
             filled = rows.select(*table.partition_by).distinct()
             table.replace(rows, emptied=saved.where(VACANT).join(filled, list(table.partition_by), "left_anti"))

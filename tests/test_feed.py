@@ -1,6 +1,7 @@
 """Merging the feed into a trade store and its candles."""
 
 import os
+import re
 
 import pytest
 
@@ -10,11 +11,11 @@ from tallymill.jobs.bar_tables import candle_table
 from tallymill.plans import store as plans
 from tallymill.plans.store import CANDLES_INCREMENTAL_MERGE_SQL, TRADES_UPSERT_SQL
 from tallymill.sources.catalog import read_table
-from tallymill.sources.trade_store import BY_DAY, BY_DAY_AND_BUCKET, BY_SYMBOL_AND_DAY, trade_store, write_days
+from tallymill.sources.trade_store import BY_DAY, BY_DAY_AND_BUCKET, BY_SYMBOL_AND_DAY, filed, trade_store, write_days
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.files import data_files, dying_in_write
 from tests.made_up import NEW_YEAR, Trade, delivery, frame
-from tests.running import run_queries
+from tests.running import plan_of, run_queries
 
 STORED = [Trade("ABC", number, timestamp=NEW_YEAR + day * DAY_MS) for number, day in enumerate([0, 0, 1, 2], 1)]
 # Trade 3, the only one of its day, moves to the day before; trade 5 is new.
@@ -120,3 +121,51 @@ def test_starting_a_store_shuffles_the_trades_once(spark, tmp_path):
 @pytest.mark.query(run=plans.trades_upsert)
 def test_only_delivered_rows_are_joined_with_their_changes(finished):
     assert "Union" in finished.plan.partition("Join")[0] and "isnotnull(delivery_id" in finished.plan
+
+
+def test_the_merged_trades_are_computed_once_for_store_and_bars(spark, tmp_path):
+    store, candles = _start(spark, tmp_path, BY_DAY_AND_BUCKET)
+
+    def merge(session, _tables):
+        feed.merge_feed(frame(session, "trade_feed", FEED), store, candles)
+        return candles.read()
+
+    finished = run_queries(spark, "", [merge])[merge].result()
+    assert len(re.findall(r"Join \[symbol#\d+, trade_id#.*LeftAnti", "\n".join(finished.written_plans))) == 1
+    assert_rows(finished.rows, CANDLES)
+
+
+def test_the_buckets_of_a_day_are_chosen_without_a_join(spark, tmp_path):
+    others = [trade._replace(symbol="XYZ") for trade in STORED]
+    store = feed.start_store(frame(spark, "trades", [*STORED, *others]), str(tmp_path))
+    found = store.read_partitions(filed(frame(spark, "trades", [STORED[0], others[2]]), BY_DAY_AND_BUCKET))
+    assert "Join" not in plan_of(found)
+    assert_rows(found.select(*Trade._fields), [*STORED[:2], others[2]])
+
+
+def test_a_failure_in_the_bars_leaves_the_store_and_its_journal_as_they_were(spark, tmp_path):
+    store, candles = _start(spark, tmp_path)
+    files = data_files(store.path)
+    with dying_in_write(2):
+        feed.merge_feed(frame(spark, "trade_feed", FEED), store, candles)
+    assert data_files(store.path) == files and not data_files(store.path, "_journal")
+
+
+def test_a_feed_starts_a_store_and_bars_that_do_not_exist_yet(spark, tmp_path):
+    store = trade_store(spark, str(tmp_path / "trades"), BY_DAY_AND_BUCKET)
+    candles = candle_table(spark, str(tmp_path / "candles"))
+    feed.merge_feed(frame(spark, "trade_feed", FEED), store, candles)
+    assert_rows(store.read().select(*Trade._fields), [MERGED[2], MERGED[4]])
+    assert_rows(candles.read(), [("ABC", NEW_YEAR, 2.0, 2.0, 1.0, 1.0, 2.0, 2, True)])
+
+
+def test_copies_count_once_and_a_null_symbol_matches_no_stored_trade(spark, tmp_path):
+    unnamed, unpriced = Trade(None, 1), Trade("", 1, price=None)
+    store = feed.start_store(frame(spark, "trades", 2 * [*STORED, unnamed, Trade("", 1)]), str(tmp_path / "trades"))
+    candles = candle_table(spark, str(tmp_path / "candles"))
+    candles.fill(store.read())
+    deliveries = 2 * [*FEED, delivery(4, unnamed), delivery(5, unpriced)]
+    feed.merge_feed(frame(spark, "trade_feed", deliveries), store, candles)
+    assert_rows(store.read().select(*Trade._fields), [*MERGED, unnamed, unnamed, unpriced])
+    odd = [(None, NEW_YEAR, 1.0, 1.0, 1.0, 1.0, 1.0, 1, False), ("", NEW_YEAR, None, None, None, None, 1.0, 1, True)]
+    assert_rows(candles.read(), [*CANDLES, *odd])
