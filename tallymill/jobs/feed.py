@@ -77,8 +77,11 @@ def merge_feed(feed: DataFrame, store: StoredTable, bars: BarTable | None = None
     """
     store.journal().recover()
     effective = _effective_deliveries(feed, store)
-    moments = effective.selectExpr("symbol", "explode(array_compact(array(timestamp, former_timestamp))) AS timestamp")
-    places = materialize(filed(moments, store.partition_by).select(*store.partition_by).distinct())
+    moments = effective.selectExpr(
+        "symbol", "timestamp AS new_time", "explode(array_compact(array(timestamp, former_timestamp))) AS timestamp"
+    )
+    entered = F.expr("bool_or(timestamp <=> new_time) AS entered")
+    places = materialize(filed(moments, store.partition_by).groupBy(*store.partition_by).agg(entered))
     # Most deliveries are new trades. Without their keys the join can usually leave the stored rows where they are.
     replaced = materialize(effective.where("change != 'inserted'").select(*_KEY))
     merged = (
@@ -86,5 +89,6 @@ def merge_feed(feed: DataFrame, store: StoredTable, bars: BarTable | None = None
         .join(replaced, _KEY, "left_anti")
         .unionByName(filed(effective.select(*_DELIVERY), store.partition_by), allowMissingColumns=True)
     )
-    store.rewrite(merged, may_empty=places, beforehand=None if bars is None else partial(bars.refresh, moments))
+    refresh_bars = None if bars is None else partial(bars.refresh, moments)
+    store.rewrite(merged, may_empty=places.where("NOT entered"), beforehand=refresh_bars)
     return effective.drop("former_timestamp")

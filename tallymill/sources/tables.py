@@ -7,13 +7,13 @@ A table takes one writer at a time.
 
 import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import takewhile
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.scratch import materialize, temporary_folder
@@ -110,15 +110,18 @@ class StoredTable:
         """Add ``rows``, in one file per partition unless that would be large."""
         self._writer(rows.hint("rebalance", *self.partition_by)).mode("append").parquet(self.path)
 
-    def replace(self, rows: DataFrame, emptied: DataFrame | None = None, distributed: bool = False) -> None:
+    def replace(
+        self, rows: DataFrame, emptied: DataFrame | None = None, distributed: bool = False, num_tasks: int | None = None
+    ) -> None:
         """Make ``rows`` the whole content of their partitions, empty those of ``emptied``, and leave the others.
 
         A sort gives a small partition one file and spreads a large one over many tasks. It reads its input more
         than once, so a caller with costly rows brings them suitably ``distributed`` instead. Such rows may be
         marked as ``SMALL``; on a mounted file system their new partitions then appear one by one, each whole. So do
-        those of a new table with many small partitions.
+        those of a new table with many small partitions. A caller that knows the ``writing_tasks`` of its rows passes
+        them as ``num_tasks``, which spares counting the rows for the sort.
         """
-        rows = _with_vacancies(rows if distributed else self._in_ranges(rows), emptied, self.partition_by)
+        rows = _with_vacancies(rows if distributed else self._in_ranges(rows, num_tasks), emptied, self.partition_by)
         if SMALL in rows.columns:
             rows = self._without_new_small_partitions(rows)
         self._writer(rows.drop(SMALL)).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
@@ -230,10 +233,12 @@ class StoredTable:
             for name, kind in like.dtypes
         ]
 
-    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+    def _in_ranges(self, rows: DataFrame, num_tasks: int | None) -> DataFrame:
         order = (*self.partition_by, *self.sort_by)
         if len(self.partition_by) == 1:
             return rows.repartitionByRange(*order)
+        if num_tasks:
+            return rows.repartitionByRange(num_tasks, *order)
         sizes = rows.groupBy(*self.partition_by).count().withColumn(SMALL, F.col("count") < MIN_FILE_ROWS)
         num_rows, num_partitions, small_rows, num_small = sizes.selectExpr(
             "zeroifnull(sum(count))", "count(*)", f"sum(IF({SMALL}, count, 0))", f"count_if({SMALL})"
@@ -277,6 +282,14 @@ class Rewrite:
     beforehand: Callable[[DataFrame], None] | None = None
 
 
+@dataclass(frozen=True)
+class _Tally:
+    """What is known of a table's saved rows without reading them. The defaults suit those of an earlier run."""
+
+    num_tasks: int | None = None
+    may_empty: bool = True
+
+
 class Journal:
     """Makes a rewrite of one or several tables all-or-nothing across crashes.
 
@@ -300,7 +313,7 @@ class Journal:
         for name in self._pending.child_names():
             change_id = name.rpartition(".")[0]
             if (self._pending / f"{name}/_SAVED").exists() and not self.has_applied(change_id):
-                self._publish(self._pending / name, change_id)
+                self._publish(self._pending / name, change_id, tallies={})
 
     def apply(self, *rewrites: Rewrite, change_id: str | None = None) -> None:
         """Carry out ``rewrites``. Name a change that must not happen twice, and ask ``has_applied`` first."""
@@ -308,30 +321,40 @@ class Journal:
         entry = self._pending / f"{change_id}.{uuid.uuid4().hex}"
         entry.make_folder()
         try:
-            for rewrite in rewrites:
-                self._save(entry, rewrite)
+            tallies = {rewrite.table.path: self._save(entry, rewrite) for rewrite in rewrites}
         except Exception:
             entry.remove_if_made_here()
             raise
         (entry / "_SAVED").make_file()
-        self._publish(entry, change_id)
+        self._publish(entry, change_id, tallies)
         entry.remove_if_made_here()
 
-    def _save(self, entry: SharedPath, rewrite: Rewrite) -> None:
-        rows = _with_vacancies(rewrite.rows, rewrite.may_empty, rewrite.table.partition_by)
-        rows.write.parquet(f"{entry}/{self._tables.index(rewrite.table)}")
+    def _save(self, entry: SharedPath, rewrite: Rewrite) -> _Tally:
+        """Write the new partitions into ``entry``, and count them on the way."""
+        table, written = rewrite.table, Observation()
+        rows = _with_vacancies(rewrite.rows, rewrite.may_empty, table.partition_by)
+        is_vacancy = F.isnotnull(VACANT) if VACANT in rows.columns else F.lit(False)
+        rows.observe(
+            written,
+            F.count_if(~is_vacancy).alias("rows"),
+            F.count_if(is_vacancy).alias("vacancies"),
+            F.approx_count_distinct(F.xxhash64(*table.partition_by)).alias("partitions"),
+        ).write.parquet(f"{entry}/{self._tables.index(table)}")
+        counts = written.get
         if rewrite.beforehand:
-            rewrite.beforehand(self._saved(entry, rewrite.table).where(F.isnull(VACANT)).drop(VACANT))
+            rewrite.beforehand(self._saved(entry, table).where(F.isnull(VACANT)).drop(VACANT))
+        return _Tally(writing_tasks(table.spark, counts["rows"], counts["partitions"]), counts["vacancies"] > 0)
 
     def _saved(self, entry: SharedPath, table: StoredTable) -> DataFrame:
         reader = table.spark.read.schema(f"{table.schema}, {VACANT} boolean")
         return reader.parquet(f"{entry}/{self._tables.index(table)}")
 
-    def _publish(self, entry: SharedPath, change_id: str) -> None:
+    def _publish(self, entry: SharedPath, change_id: str, tallies: Mapping[str, _Tally]) -> None:
         for number in filter(str.isdigit, entry.child_names()):
             table = self._tables[int(number)]
-            saved = self._saved(entry, table)
+            saved, tally = self._saved(entry, table), tallies.get(table.path, _Tally())
             rows = saved.where(F.isnull(VACANT)).drop(VACANT)
             filled = rows.select(*table.partition_by).distinct()
-            table.replace(rows, emptied=saved.where(VACANT).join(filled, list(table.partition_by), "left_anti"))
+            emptied = saved.where(VACANT).join(filled, list(table.partition_by), "left_anti")
+            table.replace(rows, emptied if tally.may_empty else None, num_tasks=tally.num_tasks)
         self.mark_applied(change_id)

@@ -169,3 +169,37 @@ def test_copies_count_once_and_a_null_symbol_matches_no_stored_trade(spark, tmp_
     assert_rows(store.read().select(*Trade._fields), [*MERGED, unnamed, unnamed, unpriced])
     odd = [(None, NEW_YEAR, 1.0, 1.0, 1.0, 1.0, 1.0, 1, False), ("", NEW_YEAR, None, None, None, None, 1.0, 1, True)]
     assert_rows(candles.read(), [*CANDLES, *odd])
+
+
+def test_folders_that_a_trade_enters_are_not_searched_for_emptied_ones(spark, tmp_path):
+    store = feed.start_store(frame(spark, "trades", STORED), str(tmp_path))
+    # The only trades of two days change places.
+    swapped = [STORED[2]._replace(timestamp=STORED[3].timestamp), STORED[3]._replace(timestamp=STORED[2].timestamp)]
+
+    def merge(session, _tables):
+        feed.merge_feed(frame(session, "trade_feed", [delivery(*numbered) for numbered in enumerate(swapped)]), store)
+        return store.read().select(*Trade._fields)
+
+    finished = run_queries(spark, "", [merge])[merge].result()
+    assert finished.written_plans[-1].count("FileScan") == 1
+    assert_rows(finished.rows, [*STORED[:2], *swapped])
+
+
+def test_a_rewrite_takes_no_pass_to_count_its_rows(spark, tmp_path):
+    store = feed.start_store(frame(spark, "trades", STORED), str(tmp_path))
+    rows, context = store.read(), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "rewrite")
+    try:
+        store.rewrite(rows)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # One job saves the rows, one draws the ranges, one shuffles and one writes.
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("rewrite")) <= 4
+    assert_rows(store.read().select(*Trade._fields), STORED)
+
+
+def test_a_delivery_without_a_time_still_empties_the_folder_that_its_trade_leaves(spark, tmp_path):
+    store = feed.start_store(frame(spark, "trades", STORED), str(tmp_path))
+    untimed = STORED[2]._replace(timestamp=None)
+    feed.merge_feed(frame(spark, "trade_feed", [(1, *untimed, None)]), store)
+    assert_rows(store.read().select(*Trade._fields), [*STORED[:2], untimed, STORED[3]])
