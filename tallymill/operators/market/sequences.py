trade_markouts: shuffle the trades once

Symptom: Markouts shuffled all trades to drop copies and again to attach prices, and each traded millisecond several times more.
Evidence: On 2.5 million trades (0.05 GB) the shuffles wrote 249 MB and read 319 MB; the largest task took 67 MB.
Fix: One shuffle by symbol and five-minute stretch now serves for copies, later prices and minute averages. A crowded stretch gets its prices per millisecond and is sliced over many tasks.
Effect: at 1 GB of input CPU 592 -> 438 s, shuffle 3.00 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.74 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 336 -> 76 MB; at 6 GB of input CPU 2401 -> 1407 s, shuffle 19.67 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 4.38 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 470 -> 503 MB; with hot keys, at 1 GB of input CPU 598 -> 434 s, shuffle 3.00 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.74 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 336 -> 76 MB.

@@ -4,13 +4,14 @@ One symbol, day or even millisecond may hold a large part of all trades, so none
 partition here: the work runs in blocks of bounded size. Repeated rows count once.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import MINUTE_MS, SECOND_MS, time_bucket
 from tallymill.functions.trades import TRADE_KEY, TRADE_ORDER, is_positive, trade_side
+from tallymill.operators import tasks
 from tallymill.operators.market.bars import candle_aggregates
 from tallymill.operators.market.cleaning import distinct_trades, trade_sequence, usable_trades
 from tallymill.operators.market.series import symbol_history
@@ -19,6 +20,13 @@ from tallymill.scratch import materialize
 
 MARKOUT_HORIZONS = {"price_1s": SECOND_MS, "price_1m": MINUTE_MS}
 
+_STRETCH_MS = 5 * MINUTE_MS
+_STRETCH = ["stretch", "symbol"]
+# A stretch is crowded if it would fill more than this share of a task. Its slices are much smaller, to spread evenly.
+_CROWDED_SHARE = 1 / 4
+_SLICE_SHARE = 1 / 64
+_FILL = (*TRADE_ORDER, "price", "quantity", "is_buyer_maker")
+
 
 def running_day_vwap(trades: DataFrame) -> DataFrame:
     """Each trade with the quantity and volume-weighted price of its symbol's UTC day so far, itself included."""
@@ -104,23 +112,36 @@ def aggregate_trades(trades: DataFrame, stripe_ids: int = 1 << 16) -> DataFrame:
     return runs.where(~at_edge).unionByName(_join_runs(runs.where(at_edge)))
 
 
-def _with_later_prices(ticks: DataFrame, horizons: Mapping[str, int]) -> DataFrame:
-    """Add to each symbol's traded milliseconds the ``last_price`` that prevails each of ``horizons`` later.
-
-    Time is cut into stretches, and the start of each is also lent to the one before. A window then holds at most
-    one row per millisecond of a stretch and its look-ahead.
-    """
-    reach = max(horizons.values())
-    width = 10 * reach
-    timestamp = F.col("timestamp")
-    own_stretch = time_bucket(timestamp, width)
-    stretches = F.sequence(time_bucket(timestamp - reach, width), own_stretch, F.lit(width))
-    by_time = Window.partitionBy("symbol", "stretch").orderBy("timestamp")
+def _with_later_prices(rows: DataFrame, keys: Sequence[str], order: str, horizons: Mapping[str, int]) -> DataFrame:
+    """Add the price that prevails each of ``horizons`` later: that of the row with the highest ``order`` by then."""
+    by_time = Window.partitionBy(*keys).orderBy("timestamp")
+    last_price = F.max_by(F.when(F.isnotnull("trade_id"), F.col("price")), order)
     later = {
-        name: F.last("last_price").over(by_time.rangeBetween(Window.unboundedPreceding, horizon))
+        name: last_price.over(by_time.rangeBetween(Window.unboundedPreceding, horizon))
         for name, horizon in horizons.items()
     }
-    return ticks.withColumn("stretch", F.explode(stretches)).withColumns(later).where(F.col("stretch") == own_stretch)
+    return rows.withColumns(later)
+
+
+def _in_slices(fills: DataFrame, crowded: DataFrame, horizons: Mapping[str, int]) -> DataFrame:
+    """Share the fills of each ``crowded`` stretch among the slices 1 to ``num_slices``; all others get ``slice`` 0.
+
+    A slice does not see all prices of its stretch. Its fills therefore get their later ones here, from one row per
+    millisecond, under the names of ``horizons`` with ``sliced_`` in front.
+    """
+    tick, named = [*_STRETCH, "timestamp"], {f"sliced_{name}": horizon for name, horizon in horizons.items()}
+    whole = fills.join(crowded, _STRETCH, "left_anti").withColumn("slice", F.lit(0))
+    sliced = fills.join(crowded, _STRETCH)
+    last_trade = F.max("trade_id").alias("trade_id"), F.max_by("price", "trade_id").alias("price")
+    marks = _with_later_prices(sliced.groupBy(*tick).agg(*last_trade), _STRETCH, "timestamp", named)
+    own_slice = F.zeroifnull(F.pmod(F.xxhash64(*TRADE_ORDER), "num_slices")) + 1
+    marked = sliced.join(marks.select(*tick, *named), tick).withColumn("slice", own_slice).drop("num_slices")
+    return whole.unionByName(marked, allowMissingColumns=True)
+
+
+def _in_every_slice(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    slices = F.coalesce(F.sequence(F.lit(1), "num_slices"), F.array(F.lit(0)))
+    return rows.join(crowded, _STRETCH, "left").withColumn("slice", F.explode(slices)).drop("num_slices")
 
 
 def markouts(trades: DataFrame, horizons: Mapping[str, int] = MARKOUT_HORIZONS) -> DataFrame:
@@ -128,14 +149,44 @@ def markouts(trades: DataFrame, horizons: Mapping[str, int] = MARKOUT_HORIZONS)
 
     ``horizons`` maps column names to milliseconds after the trade. The price prevailing then is that of the
     symbol's last trade up to that time, which may be the trade itself.
+
+    The trades are shuffled once, into stretches of whole minutes, and the start of each stretch is also lent to the
+    one before. The stretches are counted at once, so that one with too many trades for a task can be sliced.
     """
-    tick = ["symbol", "timestamp"]
-    # With the joins' own null filters stated up front, both uses of the fills share one shuffle.
-    usable = usable_trades(trades).withColumn("open_time", time_bucket("timestamp", MINUTE_MS))
-    usable = usable.where("symbol IS NOT NULL AND timestamp IS NOT NULL AND open_time IS NOT NULL")
-    fills = usable.select(*tick, "open_time", "trade_id", "price", "quantity", "is_buyer_maker").distinct()
-    ticks = usable.groupBy(*tick, "open_time").agg(F.max_by("price", "trade_id").alias("last_price"))
+    reach = max(horizons.values())
+    width = (reach // _STRETCH_MS + 1) * _STRETCH_MS
+    timestamp, open_time = F.col("timestamp"), F.col("open_time")
+    own_stretch = time_bucket(timestamp, width)
+    stretches = F.sequence(time_bucket(timestamp - reach, width), own_stretch, F.lit(width))
+    # With the join's own null filters stated up front, both uses of the fills share one shuffle.
+    usable = usable_trades(trades).where("symbol IS NOT NULL AND timestamp IS NOT NULL")
+    rows, keys = usable.select(F.explode(stretches).alias("stretch"), "symbol", *_FILL), _STRETCH
+
+    sizes, share = rows.groupBy(*_STRETCH).count(), F.col("count") / tasks.TASK_ROWS
+    num_rows, num_crowded = sizes.agg(F.zeroifnull(F.sum("count")), F.count_if(share > _CROWDED_SHARE)).first()
+    if num_crowded:
+        num_slices = F.ceil(share / _SLICE_SHARE).alias("num_slices")
+        crowded = materialize(sizes.where(share > _CROWDED_SHARE).select(*_STRETCH, num_slices))
+        rows, keys = _in_slices(rows, crowded, horizons), [*_STRETCH, "slice"]
+
+    # Copies tie in this order, so only the first of them has its rank as its position.
+    in_order = Window.partitionBy(*keys).orderBy(*TRADE_ORDER, *rows.drop(*keys, *TRADE_ORDER).columns)
+    numbers = {"position": F.row_number().over(in_order), "rank": F.rank().over(in_order)}
+    fills = tasks.for_groups(rows, keys, num_rows).withColumns(numbers).where("position = rank")
+    is_own = (F.col("stretch") == own_stretch) & F.isnotnull("quantity")
+
     prior_vwap = F.lag(F.expr("sum(price * quantity) / sum(quantity)")).over(symbol_history())
-    minutes = fills.groupBy("symbol", "open_time").agg(prior_vwap.alias("prior_vwap"))
-    marks = _with_later_prices(ticks, horizons).join(minutes, ["symbol", "open_time"])
-    return fills.join(marks, tick).select(*TRADE_KEY, trade_side().alias("side"), "price", "prior_vwap", *horizons)
+    by_minute = fills.where(is_own).withColumn("open_time", time_bucket(timestamp, MINUTE_MS))
+    minutes = by_minute.groupBy("symbol", "open_time").agg(prior_vwap.alias("prior_vwap"))
+    minutes = minutes.withColumn("stretch", time_bucket(open_time, width))
+    priced = _with_later_prices(fills, keys, "position", horizons).where(is_own)
+    if num_crowded:
+        minutes = _in_every_slice(minutes, crowded)
+        is_whole = F.col("slice") == 0
+        chosen = {name: F.when(is_whole, F.col(name)).otherwise(F.col(f"sliced_{name}")) for name in horizons}
+        priced = priced.withColumns(chosen)
+
+    # A stretch has few minutes. With the minute among its keys, the join would shuffle the trades again.
+    in_minute = timestamp.between(open_time, open_time + (MINUTE_MS - 1))
+    marked = priced.join(minutes, keys).where(in_minute)
+    return marked.select(*TRADE_KEY, trade_side().alias("side"), "price", "prior_vwap", *horizons)
